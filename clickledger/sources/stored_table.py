@@ -111,6 +111,23 @@ class StoredTable:
                 self._commit(base, base.folders, marks)
         return dates
 
+    def compact(self) -> None:
+        """Rewrite the parts that appends have spread over several folders. No row changes."""
+        scattered = [part for part, folders in self._newest().folders.items() if len(folders) > 1]
+        dates = [None if part == _UNDATED else date.fromisoformat(part) for part in scattered]
+        if dates:
+            self.replace_dates(self.read(dates), dates)
+
+    def superseded_folders(self) -> list[str]:
+        """The data folders that the table no longer uses, for a retention job to clear.
+
+        A write in progress is not yet in use either, so ask between writes.
+        """
+        in_use = {folder for folders in self._newest().folders.values() for folder in folders}
+        names = SharedPath(self.spark, f"{self.path}/data").child_names()
+        written = [folder for name in names for folder in self._parts_in(f"data/{name}").values()]
+        return sorted(f"{self.path}/{folder}" for folder in written if folder not in in_use)
+
     def _write(self, rows: DataFrame) -> dict[str, str]:
         """Write ``rows`` where no reader looks yet, and return the new folder of each part."""
         rows = rows.select(*self.schema.names)
@@ -119,43 +136,64 @@ class StoredTable:
         target = f"{self.path}/{folder}"
         if self._date is None:
             rows.write.parquet(target)
+        else:
+            part = F.coalesce(self._date.cast("string"), F.lit(_UNDATED))
+            # Rebalancing gives a quiet date one file and spreads a busy date over many tasks.
+            balanced = rows.withColumn(_PARTITION, part).hint("rebalance", _PARTITION)
+            balanced.write.partitionBy(_PARTITION).parquet(target)
+        return self._parts_in(folder)
+
+    def _parts_in(self, folder: str) -> dict[str, str]:
+        if self._date is None:
             return {_UNDATED: folder}
-        # Rebalancing gives a quiet date one file and spreads a busy date over many tasks.
-        dated = rows.withColumn(_PARTITION, F.coalesce(self._date.cast("string"), F.lit(_UNDATED)))
-        dated.hint("rebalance", _PARTITION).write.partitionBy(_PARTITION).parquet(target)
         return {
             name.removeprefix(f"{_PARTITION}="): f"{folder}/{name}"
-            for name in SharedPath(self.spark, target).child_names()
+            for name in SharedPath(self.spark, f"{self.path}/{folder}").child_names()
             if name.startswith(_PARTITION)
         }
 
     def _commit(self, base: _Commit, folders: dict[str, list[str]], marks: Marks | None) -> None:
         all_marks = {**base.marks, **(marks or {})}
         commit = _Commit(base.version + 1, self.schema.simpleString(), folders, all_marks)
-        self._commit_file(commit.version).publish_json(asdict(commit))
+        _commit_file(self.spark, self.path, commit.version).publish_json(asdict(commit))
         self._seen = commit
 
     def _newest(self) -> _Commit:
-        """Find the last commit. Versions have no gaps, so doubling steps replace a listing."""
-        version, step = self._seen.version, 1
-        while step:
-            if self._commit_file(version + step).exists():
-                version, step = version + step, step * 2
-            else:
-                step //= 2
-        if version != self._seen.version:
-            commit = _Commit(**self._commit_file(version).read_json())
+        commit = _newest_commit(self.spark, self.path, self._seen)
+        if commit.version:
             self._require_columns(commit.columns)
-            self._seen = commit
-        return self._seen
-
-    def _commit_file(self, version: int) -> SharedPath:
-        return SharedPath(self.spark, f"{self.path}/commits/{version:010d}.json")
+        self._seen = commit
+        return commit
 
     def _require_columns(self, columns: str) -> None:
         if columns != self.schema.simpleString():
             raise ValueError(f"{self.path}: expected {self.schema.simpleString()}, got {columns}")
 
 
+def read_stored(spark: SparkSession, path: str) -> DataFrame:
+    """The current rows of any stored table, under the columns it was written with."""
+    commit = _newest_commit(spark, path, _Commit())
+    if not commit.version:
+        raise FileNotFoundError(f"There is no stored table at {path}")
+    return StoredTable(spark, path, StructType.fromDDL(commit.columns)).read()
+
+
+def _newest_commit(spark: SparkSession, path: str, known: _Commit) -> _Commit:
+    """Versions have no gaps, so doubling steps from a known one replace listing all commits."""
+    version, step = known.version, 1
+    while step:
+        if _commit_file(spark, path, version + step).exists():
+            version, step = version + step, step * 2
+        else:
+            step //= 2
+    if version == known.version:
+        return known
+    return _Commit(**_commit_file(spark, path, version).read_json())
+
+
+def _commit_file(spark: SparkSession, path: str, version: int) -> SharedPath:
+    return SharedPath(spark, f"{path}/commits/{version:010d}.json")
+
+
 def _part_names(dates: Dates) -> set[str]:
     return {_UNDATED if day is None else day.isoformat() for day in dates}
