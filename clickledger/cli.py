@@ -16,11 +16,12 @@ from dataclasses import asdict
 from datetime import date, datetime
 from pathlib import Path
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from clickledger import schemas
 from clickledger.catalog import folder_jobs
 from clickledger.functions import clock
+from clickledger.operators.events import KeyReport
 from clickledger.plans import event_table, imports, warehouse
 from clickledger.plans.etl import run_etl
 from clickledger.plans.fact import fact_from_sources
@@ -73,9 +74,9 @@ def fact(
     spark: SparkSession, tracking: Location, jobs: Location, output: Location, strict: bool = False
 ) -> object:
     """Append the hourly fact of the whole log to a table, and count the invalid keys."""
-    keys = Observation()
+    keys = KeyReport()
     output.append(fact_from_sources(spark, tracking, jobs, strict=strict, report=keys))
-    return keys.get
+    return keys.counts()
 
 
 def stage(

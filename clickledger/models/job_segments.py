@@ -49,10 +49,10 @@ def segment_jobs(spark: SparkSession, data_dir: str, model_path: str | None = No
     """Put every job with at least ten clicks into one of five segments.
 
     The scaling and the centres are saved at ``model_path``, by default a new folder, so that later
-    jobs can be assigned without training again.
+    jobs can be assigned without training again. Jobs that are all alike need no model.
     """
     profiles = materialize(job_profiles(read_table(spark, data_dir, "tracking")))
-    if profiles.isEmpty():
+    if _with_point(profiles).select("point").distinct().limit(2).count() < 2:
         return profiles.withColumn("segment", F.lit(0))
     model = train_segments(profiles)
     model.save(model_path or new_folder(spark, "segment-model"))

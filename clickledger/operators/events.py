@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -42,20 +43,39 @@ def has_placement() -> Column:
     return (F.col("job_id") != 0) & (F.col("publisher_id") != 0)
 
 
+class KeyReport:
+    """Counts the rows of a log and its invalid keys while a job reads it, with no extra pass."""
+
+    def watch(self, checked: DataFrame) -> DataFrame:
+        self._checked = checked
+        self._observation = Observation()
+        return checked.observe(self._observation, *self._totals())
+
+    def counts(self) -> dict[str, int]:
+        """``rows_read`` and ``invalid_rows``. Waits until the job's result has been computed."""
+        try:
+            return self._observation.get
+        except Py4JJavaError:
+            # Adaptive execution drops a stage that yields no rows, and its metrics with it.
+            return self._checked.agg(*self._totals()).first().asDict()
+
+    @staticmethod
+    def _totals() -> list[Column]:
+        invalid = F.count_if(~F.col("key_is_valid"))
+        return [F.count("*").alias("rows_read"), invalid.alias("invalid_rows")]
+
+
 def timed_events(
-    tracking: DataFrame, *, strict: bool = False, report: Observation | str | None = None
+    tracking: DataFrame, *, strict: bool = False, report: KeyReport | None = None
 ) -> DataFrame:
     """Rows with a valid ``create_time``, plus its time as ``event_second`` since the epoch.
 
-    Other rows are dropped, or fail the job if ``strict``. ``report`` receives ``rows_read`` and
-    ``invalid_rows`` from whichever action reads the result, at no extra pass over the log.
+    Other rows are counted in ``report`` and dropped, or fail the job if ``strict``.
     """
     checked = tracking.withColumn("key_is_valid", has_valid_key())
     is_valid = F.col("key_is_valid")
-    if report is not None:
-        checked = checked.observe(
-            report, F.count("*").alias("rows_read"), F.count_if(~is_valid).alias("invalid_rows")
-        )
+    if report:
+        checked = report.watch(checked)
     if strict:
         complaint = F.format_string("create_time is not a version-1 UUID: %s", "create_time")
         is_valid = F.assert_true(is_valid, complaint).isNull()

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickledger import schemas
@@ -22,6 +22,7 @@ from clickledger.functions.funnel import (
 from clickledger.functions.numbers import ratio_or_zero, sums
 from clickledger.operators.events import (
     EVENT_IDS,
+    KeyReport,
     event_hour,
     fill_unknowns,
     funnel_events,
@@ -39,7 +40,7 @@ def build_fact(
     owners: DataFrame,
     *,
     strict: bool = False,
-    report: Observation | str | None = None,
+    report: KeyReport | None = None,
     source: str = EVENT_SOURCE,
 ) -> DataFrame:
     """Raw events to the 14-column fact, in one scan and one aggregation.

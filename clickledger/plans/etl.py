@@ -12,13 +12,13 @@ import uuid
 from dataclasses import asdict, dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickledger import schemas
 from clickledger.functions import clock
 from clickledger.operators.dimensions import job_owners
-from clickledger.operators.events import FIRST_CURSOR, written_after
+from clickledger.operators.events import FIRST_CURSOR, KeyReport, written_after
 from clickledger.operators.hourly import build_fact
 from clickledger.sources.csv_files import read_staged_fact, write_staged_fact
 from clickledger.sources.database import Warehouse
@@ -95,11 +95,11 @@ def stage_run(
         return Receipt(run, cursor.isoformat())
 
     next_cursor = clock.from_micros(newest)
-    keys = Observation()
+    keys = KeyReport()
     rows = written_after(tracking, cursor, next_cursor)
     attempt = (run_folder / uuid.uuid4().hex).uri
     write_staged_fact(build_fact(rows, job_owners(jobs), strict=strict, report=keys), attempt)
-    receipt = Receipt(run, next_cursor.isoformat(), attempt, **keys.get)
+    receipt = Receipt(run, next_cursor.isoformat(), attempt, **keys.counts())
     receipt_file.publish_json(asdict(receipt))
     return receipt
 

@@ -2,18 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from clickledger import schemas
 from clickledger.functions.funnel import CLICK, CONVERSION, FUNNEL_TYPES, QUALIFIED, UNQUALIFIED
 from clickledger.operators.dimensions import job_owners, same_id_owners
+from clickledger.operators.events import KeyReport
 from clickledger.operators.hourly import build_fact, merge_metric_tables, metric_table
 from clickledger.sources.csv_files import read_as_text
 from clickledger.sources.location import Location, read_table, table_location
 
-# The name under which query listeners receive the key counts, unless the caller observes them.
-KEY_REPORT = "event_keys"
-
 
 def fact_from_sources(
     spark: SparkSession,
@@ -21,7 +19,7 @@ def fact_from_sources(
     jobs: Location,
     *,
     strict: bool = False,
-    report: Observation | str = KEY_REPORT,
+    report: KeyReport | None = None,
 ) -> DataFrame:
     """The hourly fact with each job's owning company, from tables in any format.
 
@@ -42,15 +40,14 @@ def fact_with_company_files(tracking: DataFrame, company_path: str) -> DataFrame
 
 
 def hourly_fact(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    strict: bool = False,
-    report: Observation | str = KEY_REPORT,
+    spark: SparkSession, data_dir: str, *, strict: bool = False, report: KeyReport | None = None
 ) -> DataFrame:
-    """Hourly spend, mean bid and funnel counts per job, publisher, campaign and group."""
+    """Hourly spend, mean bid and funnel counts per job, publisher, campaign and group.
+
+    The number of invalid keys goes to ``report`` and to the session's query listeners.
+    """
     tracking, jobs = table_location(data_dir, "tracking"), table_location(data_dir, "job")
-    return fact_from_sources(spark, tracking, jobs, strict=strict, report=report)
+    return fact_from_sources(spark, tracking, jobs, strict=strict, report=report or KeyReport())
 
 
 def hourly_clicks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -96,23 +96,29 @@ class DatabaseTable:
         side.create_if_absent(self.spark, numbered.schema)
         try:
             side.append(numbered)
-            columns = ", ".join(self._quote(name) for name in self.schema.names)
             with self._transaction() as connection:
-                _execute(
-                    connection,
-                    f"INSERT INTO {self._name} ({columns})"
-                    f" SELECT {columns} FROM (SELECT DISTINCT * FROM {side_name}) delivered",
-                )
+                _execute(connection, self._copy_statement(side_name))
                 self._record(connection, marks or {})
         finally:
             with self._transaction() as connection:
                 _execute(connection, f"DROP TABLE {side_name}")
 
     def _numbered(self, rows: DataFrame) -> DataFrame:
-        """Number the rows so that a retried task repeats its numbers, whatever order it read in."""
+        """Give rows a number that a retried task repeats, and a stamp that it does not."""
         names = self.schema.names
+        stamp = F.java_method(F.lit("java.lang.System"), F.lit("nanoTime")).cast("bigint")
         ordered = rows.select(*names).sortWithinPartitions(*names)
-        return ordered.withColumn("load_row", F.monotonically_increasing_id())
+        return ordered.withColumns({"load_row": F.monotonically_increasing_id(), "load_stamp": stamp})
+
+    def _copy_statement(self, side_name: str) -> str:
+        columns = ", ".join(map(self._quote, self.schema.names))
+        number, stamp = self._quote("load_row"), self._quote("load_stamp")
+        return (
+            f"INSERT INTO {self._name} ({columns}) SELECT {columns} FROM {side_name} JOIN"
+            f" (SELECT {number} AS kept_row, MAX({stamp}) AS kept_stamp"
+            f" FROM {side_name} GROUP BY {number}) kept"
+            f" ON {number} = kept_row AND {stamp} = kept_stamp"
+        )
 
     def _record(self, connection: Any, marks: Marks) -> None:
         table = self._marks.options["dbtable"]
