@@ -30,9 +30,9 @@ from clickledger.plans.lookups import PUBLISHER_IDS, copy_job_dimension
 from clickledger.plans.refresh import fact_store, refresh_fact
 from clickledger.plans.staging import load_staged_files, stage_fact
 from clickledger.session import build_session
-from clickledger.sources.database import DatabaseTable, Warehouse
 from clickledger.sources.location import Location
-from clickledger.sources.stored_table import StoredTable, read_stored
+from clickledger.sources.stored_table import read_stored
+from clickledger.sources.targets import open_target
 from clickledger.streaming.budget_alerts import BudgetAlertJob
 from clickledger.streaming.click_bursts import ClickBurstJob
 from clickledger.streaming.closed_hours import ClosedHoursJob
@@ -66,7 +66,7 @@ def etl(
     strict: bool = False,
 ) -> object:
     """Extract new events, build the hourly fact, stage it as CSV and load the warehouse."""
-    target = _result_table(spark, table)
+    target = open_target(spark, table, schemas.HOURLY_FACT)
     return asdict(run_etl(spark, tracking, jobs, staging, target, cursor, until, strict=strict))
 
 
@@ -94,7 +94,8 @@ def stage(
 
 def load(spark: SparkSession, files: str, table: Location, quarantine: str) -> object:
     """Load staged CSV files into the warehouse table, setting damaged lines aside."""
-    return asdict(load_staged_files(spark, files, _result_table(spark, table), quarantine))
+    target = open_target(spark, table, schemas.HOURLY_FACT)
+    return asdict(load_staged_files(spark, files, target, quarantine))
 
 
 def refresh(
@@ -309,12 +310,6 @@ def _inputs(spark: SparkSession, tracking: Location, jobs: Location) -> tuple[Da
     return tracking.read(spark, schemas.TRACKING), jobs.read(spark, schemas.JOB)
 
 
-def _result_table(spark: SparkSession, location: Location) -> Warehouse:
-    if location.format == "jdbc":
-        return DatabaseTable(spark, location, schemas.HOURLY_FACT)
-    return StoredTable(spark, location.path, schemas.HOURLY_FACT)
-
-
 def _deliver(rows: DataFrame, output: Location | None) -> None:
     if output:
         output.append(rows)

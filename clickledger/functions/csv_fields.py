@@ -14,6 +14,9 @@ from clickledger.functions.numbers import is_finite
 
 # Possessive quantifiers keep matching linear and off the stack, however long a field is.
 _FIELD = r'"[^"]*+(?:""[^"]*+)*+"|[^",]*+'
+_WELL_QUOTED_LINE = rf"\A(?:{_FIELD})(?:,(?:{_FIELD}))*+\z"
+# Nearly every line has no quotes, or only those of an empty last field, and needs just a split.
+_PLAIN_LINE = r'\A[^"]*+(?:(?<=,)"")?\z'
 _INTEGER = r"\A[+-]?[0-9]++\z"
 _NUMBER = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?0*[0-9]{1,4})?\z"
 _DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
@@ -22,10 +25,10 @@ _TIME = r" [0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,6})?\z"
 
 def split_fields(line: Column) -> Column:
     """The fields of a line without their quotes; null if a quote is stray or unclosed."""
-    quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
-    return F.when(~line.contains('"'), F.split(line, ",")).when(
-        line.rlike(rf"\A(?:{_FIELD})(?:,(?:{_FIELD}))*+\z"), F.transform(quoted_fields, _unquote)
-    )
+    plain = F.split(F.substring_index(line, '"', 1), ",")
+    matched = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
+    unquoted = F.transform(matched, _unquote)
+    return F.when(line.rlike(_PLAIN_LINE), plain).when(line.rlike(_WELL_QUOTED_LINE), unquoted)
 
 
 def _unquote(field: Column) -> Column:
@@ -64,8 +67,7 @@ def as_whole_number(text: Column) -> Column:
 
 def as_hour(text: Column) -> Column:
     """A whole number from 0 to 23."""
-    hour = as_whole_number(text)
-    return F.when(hour.isin(*range(24)), hour.try_cast("int"))
+    return F.get(F.sequence(F.lit(0), F.lit(23)), as_whole_number(text).try_cast("int"))
 
 
 def as_double(text: Column) -> Column:

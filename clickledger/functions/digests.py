@@ -11,11 +11,9 @@ _LANES = 3
 def multiset_digest(value: Column) -> Column:
     """An aggregate that is equal for groups holding the same values equally often, in any order.
 
-    It adds up three independent 64-bit hashes of each value. Sums combine on the map side, so no
-    task sees a whole group.
+    It adds up three independent 64-bit hashes of each value and skips nulls. Sums combine on the
+    map side, so no task sees a whole group.
     """
-    lanes = [
-        F.sum(F.xxhash64(F.lit(lane), value).cast("decimal(20,0)")).cast("string")
-        for lane in range(_LANES)
-    ]
-    return F.md5(F.concat_ws(",", *lanes))
+    hashes = [F.when(value.isNotNull(), F.xxhash64(F.lit(lane), value)) for lane in range(_LANES)]
+    totals = [F.sum(hashed.cast("decimal(20,0)")).cast("string") for hashed in hashes]
+    return F.md5(F.concat_ws(",", *totals))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickledger.functions.funnel import CLICK
@@ -12,19 +12,31 @@ from clickledger.operators.joins import join_summary
 from clickledger.sources.location import read_table
 from clickledger.workspace import materialize, scratch_folder
 
+# Iterations between two writes share one shuffle by job, but each of them doubles the plan.
+_ITERATIONS_PER_WRITE = 3
+
 
 def allocate_clicks(tracking: DataFrame, iterations: int = 20) -> DataFrame:
     """Each known placement's clicks, plus its share of those with unknown ids.
 
     This is expectation maximisation for a table with partly classified counts. Clicks that know
     only their job, only their publisher or neither form pools. Every iteration splits each pool
-    among its placements in proportion to their previous estimates, and is written to shared storage.
+    among its placements in proportion to their previous estimates.
     """
     with scratch_folder(tracking.sparkSession, "allocation") as scratch:
         counts = materialize(funnel_events(tracking, CLICK).groupBy(*PLACEMENT).count(), scratch)
+        common_pool, publishers = counts.agg(
+            F.sum(F.when(F.expr("job_id = 0 AND publisher_id = 0"), F.col("count"))),
+            F.count_distinct("publisher_id"),
+        ).first()
         estimates = _with_pools(counts)
-        for _ in range(iterations):
-            estimates = _redistributed(materialize(estimates, scratch))
+        for done in range(iterations):
+            if done == 0 or done % _ITERATIONS_PER_WRITE == 1:
+                estimates = materialize(estimates, scratch)
+            # The first iteration hands out every pool, so the total does not change after it.
+            if done <= 1:
+                (total,) = estimates.agg(F.sum("estimated_clicks")).first()
+            estimates = _redistributed(estimates, (common_pool or 0) / (total or 1), publishers)
         return materialize(estimates.select(*PLACEMENT, "known_clicks", "estimated_clicks"))
 
 
@@ -34,28 +46,31 @@ def allocate_unattributed_clicks(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def _with_pools(counts: DataFrame) -> DataFrame:
-    """The known placements with their first estimate and the sizes of the pools they draw on."""
-    job_only = counts.where("publisher_id = 0").selectExpr("job_id", "count AS job_pool")
-    publisher_only = counts.where("job_id = 0").selectExpr("publisher_id", "count AS publisher_pool")
-    neither = counts.where("job_id = 0 AND publisher_id = 0").select("count")
+    """The known placements with their first estimate and their job's and publisher's pool."""
+    by_job = counts.where("publisher_id = 0").selectExpr("job_id", "count AS job_pool")
+    by_publisher = counts.where("job_id = 0").selectExpr("publisher_id", "count AS publisher_pool")
     return (
         counts.where(has_placement())
         .selectExpr(*PLACEMENT, "count AS known_clicks", "double(count) AS estimated_clicks")
-        .join(job_only, "job_id", "left")
-        .join(publisher_only, "publisher_id", "left")
-        .withColumn("common_pool", neither.scalar())
-        .withColumns(zero_if_absent("job_pool", "publisher_pool", "common_pool"))
+        .join(by_job, "job_id", "left")
+        .join(by_publisher, "publisher_id", "left")
+        .withColumns(zero_if_absent("job_pool", "publisher_pool"))
     )
 
 
-def _redistributed(estimates: DataFrame) -> DataFrame:
-    def rate(pool: str, *keys: str) -> DataFrame:
-        """The pooled clicks that one estimated click attracts."""
-        share = F.max(f"{pool}_pool") / F.sum("estimated_clicks")
-        return estimates.groupBy(*keys).agg(share.alias(f"{pool}_rate"))
-
-    rated = join_summary(estimates, rate("publisher", "publisher_id"), "publisher_id")
-    rated = join_summary(rated, rate("job", "job_id"), "job_id")
-    attracted = F.col("job_rate") + F.col("publisher_rate") + rate("common").scalar()
-    updated = F.col("known_clicks") + F.col("estimated_clicks") * attracted
-    return rated.withColumn("estimated_clicks", updated).select(*estimates.columns)
+def _redistributed(estimates: DataFrame, common_rate: float, publishers: int) -> DataFrame:
+    """One iteration. A job has one row per publisher, so it fits a window; a publisher does not."""
+    estimate = F.col("estimated_clicks")
+    job_rate = F.col("job_pool") / F.sum(estimate).over(Window.partitionBy("job_id"))
+    publisher_rates = estimates.groupBy("publisher_id").agg(
+        (F.max("publisher_pool") / F.sum(estimate)).alias("publisher_rate")
+    )
+    rated = join_summary(
+        estimates.withColumn("job_rate", job_rate),
+        publisher_rates,
+        "publisher_id",
+        counted_keys=publishers,
+    )
+    attracted = estimate * (F.col("job_rate") + F.col("publisher_rate") + common_rate)
+    updated = rated.withColumn("estimated_clicks", F.col("known_clicks") + attracted)
+    return updated.drop("job_rate", "publisher_rate")

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
+from functools import cache
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -51,26 +52,23 @@ COMPANY_COLUMNS = tuple(
 )
 
 
-def data_lines(lines: DataFrame) -> DataFrame:
-    """Every line but the first of each file, which is the header whatever it holds."""
-    return lines.where(F.col("line_no") > 1)
+def is_data_line() -> Column:
+    """True for every line but the first of each file, which is the header whatever it holds."""
+    return F.col("line_no") > 1
 
 
-def parse_lines(lines: DataFrame, columns: Sequence[CsvColumn]) -> DataFrame:
-    """The data lines with their typed ``columns`` and the verdict ``is_valid``.
+def parse_lines(lines: DataFrame, columns: tuple[CsvColumn, ...]) -> DataFrame:
+    """The data lines with their typed ``columns`` and the verdict ``is_valid``."""
+    return with_fields(lines.where(is_data_line()), columns)
+
+
+def with_fields(lines: DataFrame, columns: tuple[CsvColumn, ...]) -> DataFrame:
+    """Add the typed ``columns`` of each ``line``, and the verdict ``is_valid``.
 
     A line is valid if it has exactly one field per column and every field fits.
     """
-    split = _computed_once(data_lines(lines), fields=csv_fields.split_fields(F.col("line")))
-    texts = [F.get("fields", position) for position in range(len(columns))]
-    typed = _computed_once(
-        split, **{column.name: column.parse(text) for column, text in zip(columns, texts)}
-    )
-    is_valid = F.size("fields") == len(columns)
-    for column, text in zip(columns, texts):
-        fits = F.col(column.name).isNotNull()
-        is_valid &= (fits | (text == "")) if column.may_be_empty else fits
-    return typed.withColumn("is_valid", is_valid.eqNullSafe(True)).drop("fields")
+    typed, is_valid = _line_reader(columns)
+    return lines.select("*", F.inline_outer(typed)).withColumn("is_valid", is_valid).drop("fields")
 
 
 def valid_lines(parsed: DataFrame) -> DataFrame:
@@ -83,11 +81,21 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
     return parsed.where("NOT is_valid").select(*schemas.FILE_LINES.names)
 
 
-def _computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Add costly columns through a one-row generator.
+@cache
+def _line_reader(columns: tuple[CsvColumn, ...]) -> tuple[Column, Column]:
+    """An array holding one struct of a line's values, and the verdict over that struct's fields.
 
-    After a plain projection, the optimizer would paste the expressions into every later filter and
-    evaluate them once per mention.
+    The function over a one-element array splits each line once. As plain columns, the parsers would
+    be repeated in every later filter and compile into one method too large for the JVM to optimize.
     """
-    values = F.struct(*[value.alias(name) for name, value in columns.items()])
-    return rows.select("*", F.inline_outer(F.array(values)))
+
+    def values(fields: Column) -> Column:
+        typed = [c.parse(F.get(fields, place)).alias(c.name) for place, c in enumerate(columns)]
+        return F.struct(fields.alias("fields"), *typed)
+
+    is_valid = F.size("fields") == len(columns)
+    for place, column in enumerate(columns):
+        fits = F.col(column.name).isNotNull()
+        is_valid &= (fits | (F.get("fields", place) == "")) if column.may_be_empty else fits
+    split = F.array(csv_fields.split_fields(F.col("line")))
+    return F.transform(split, values), is_valid.eqNullSafe(True)

@@ -65,8 +65,7 @@ def hourly_totals() -> list[Column]:
 
 def label_hours(totals: DataFrame) -> DataFrame:
     """Turn totals per ``event_hour`` into the metric layout, with date, hour and mean bid."""
-    start = F.col("event_hour") * clock.HOUR
-    labels = {"Date": clock.date_of(start), "Hour": clock.hour_of(start), "bid_set": _mean_bid()}
+    labels = {**_date_and_hour(), "bid_set": _mean_bid()}
     return totals.withColumns(labels).select(*schemas.HOURLY_METRICS.names)
 
 
@@ -93,11 +92,24 @@ def with_owners(metrics: DataFrame, owners: DataFrame, source: str = EVENT_SOURC
     )
 
 
+def totals_by_type(events: DataFrame) -> DataFrame:
+    """The number of ``events`` and their spend per ids, ``event_hour`` and ``custom_track``."""
+    grouped = events.groupBy(*EVENT_IDS, event_hour(), "custom_track")
+    return grouped.agg(F.count("*").alias("events"), click_spend("spend_hour"))
+
+
+def metrics_of_type(totals: DataFrame, event_type: str) -> DataFrame:
+    """One type's share of :func:`totals_by_type`: its count and, for clicks, spend and mean bid."""
+    count = F.col("events").alias(COUNT_COLUMN[event_type])
+    mean_bid = (F.col("spend_hour") / F.col("events")).alias("bid_set")
+    metrics = ["spend_hour", count, mean_bid] if event_type == CLICK else [count]
+    own = totals.where(is_type(event_type)).withColumns(_date_and_hour())
+    return own.select(*FACT_KEY, *metrics)
+
+
 def metric_table(tracking: DataFrame, event_type: str) -> DataFrame:
-    """The hourly table of one event type: its count and, for clicks, spend and mean bid."""
-    count = COUNT_COLUMN[event_type]
-    columns = ("spend_hour", count, "bid_set") if event_type == CLICK else (count,)
-    return hourly_metrics(funnel_events(tracking, event_type)).select(*FACT_KEY, *columns)
+    """The hourly table of one event type, from the raw log."""
+    return metrics_of_type(totals_by_type(funnel_events(tracking, event_type)), event_type)
 
 
 def merge_metric_tables(tables: Iterable[DataFrame]) -> DataFrame:
@@ -114,5 +126,10 @@ def merge_metric_tables(tables: Iterable[DataFrame]) -> DataFrame:
     return stacked.groupBy(*FACT_KEY).agg(*[F.max(name).alias(name) for name in metrics])
 
 
+def _date_and_hour() -> dict[str, Column]:
+    start = F.col("event_hour") * clock.HOUR
+    return {"Date": clock.date_of(start), "Hour": clock.hour_of(start)}
+
+
 def _mean_bid() -> Column:
     return ratio_or_zero("spend_hour", "clicks")

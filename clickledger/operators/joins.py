@@ -6,9 +6,17 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+# Narrow summary rows up to this number take a few megabytes.
+BROADCAST_ROWS = 100_000
+
 
 def join_summary(
-    rows: DataFrame, summary: DataFrame, on: str | Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    summary: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    *,
+    counted_keys: int | None = None,
 ) -> DataFrame:
     """Join ``rows`` to an aggregate that has one row per join key.
 
@@ -16,5 +24,9 @@ def join_summary(
     shuffle. An aggregate is already partitioned by its key, gets no shuffle, and so would send all
     rows of a hot key through one task, just as a window would. Rebalancing the small side restores
     the split. Spark still broadcasts it whenever its measured size allows.
+
+    If the caller has ``counted_keys`` and they are few, the summary is broadcast from the start.
     """
-    return rows.join(summary.hint("rebalance"), on if isinstance(on, str) else list(on), how)
+    is_small = counted_keys is not None and counted_keys <= BROADCAST_ROWS
+    hinted = summary.hint("broadcast" if is_small else "rebalance")
+    return rows.join(hinted, on if isinstance(on, str) else list(on), how)

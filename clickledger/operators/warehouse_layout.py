@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickledger import schemas
+from clickledger.functions.numbers import or_zero, without_nan
 from clickledger.operators.events import EVENT_IDS
 from clickledger.operators.joins import join_summary
 
@@ -18,6 +19,9 @@ WAREHOUSE_NAMES = {
     "qualified": "qualified_application",
 }
 
+# Amounts closer than half a cent agree.
+SPEND_TOLERANCE = 0.005
+
 
 def to_warehouse_layout(fact: DataFrame) -> DataFrame:
     """Rename and reorder the fact. ``id`` is left to the target; impressions are not tracked."""
@@ -29,12 +33,35 @@ def to_warehouse_layout(fact: DataFrame) -> DataFrame:
     )
 
 
+def to_fact_layout(warehouse: DataFrame) -> DataFrame:
+    """Warehouse rows under the fact's names, with absent ids and figures as 0."""
+    renamed = warehouse.withColumnsRenamed({new: old for old, new in WAREHOUSE_NAMES.items()})
+    return renamed.fillna(0, subset=schemas.HOURLY_METRICS.names).select(*schemas.HOURLY_FACT.names)
+
+
+def has_real_hour() -> Column:
+    """Whether the row has a date and an hour from 0 to 23. Never null."""
+    return F.col("dates").isNotNull() & F.col("hours").between(0, 23).eqNullSafe(True)
+
+
+def spend_disagrees() -> Column:
+    """Whether spend differs from clicks times mean bid, with null and NaN as 0. Never null."""
+    gap = F.abs(or_zero("spend_hour") - F.zeroifnull("clicks") * or_zero("bid_set"))
+    return (without_nan(gap) > SPEND_TOLERANCE).eqNullSafe(True)
+
+
 def natural_key() -> Column:
     """The six values that identify an hour of traffic. A null id means the same as 0."""
     ids = [F.zeroifnull(name).alias(name) for name in EVENT_IDS]
     return F.struct(*ids, "dates", "hours")
 
 
+def newest_rows(warehouse: DataFrame) -> DataFrame:
+    """The row with the greatest id of each natural key."""
+    newest = warehouse.groupBy(natural_key()).agg(F.max_by(F.struct("*"), "id").alias("newest"))
+    return newest.select("newest.*")
+
+
 def merge_fresh_rows(old: DataFrame, fresh: DataFrame) -> DataFrame:
     """Let each fresh row replace all old rows with its key, and say what happened in ``action``.
 

@@ -1,8 +1,8 @@
 """The scheduled chain as one application: extract, build the fact, stage it and load it.
 
-A run is named after its cursor. Once its files are complete it publishes a receipt beside them, and
-its load commits together with its name. Starting the same run again therefore skips whatever is
-already done, and a stop at any point loads nothing twice.
+A run covers the span of write times from its cursor to the newest row it finds. Once its files are
+complete it publishes a receipt beside them, and its load commits together with that span. Starting
+the same run again therefore skips whatever is already done, and no stop loads anything twice.
 """
 
 from __future__ import annotations
@@ -21,10 +21,10 @@ from clickledger.operators.dimensions import job_owners
 from clickledger.operators.events import FIRST_CURSOR, KeyReport, written_after
 from clickledger.operators.hourly import build_fact
 from clickledger.sources.csv_files import read_staged_fact, write_staged_fact
-from clickledger.sources.database import Warehouse
 from clickledger.sources.files import SharedPath
 from clickledger.sources.location import Location, table_location
 from clickledger.sources.stored_table import StoredTable
+from clickledger.sources.targets import Target
 from clickledger.workspace import new_folder
 
 log = logging.getLogger(__name__)
@@ -32,9 +32,9 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Receipt:
-    """What a run staged. ``next_cursor`` is the ISO time to start the following run from."""
+    """What a run staged: the rows written after ``cursor``, through ``next_cursor`` (ISO times)."""
 
-    run: str
+    cursor: str
     next_cursor: str
     folder: str | None = None
     rows_read: int = 0
@@ -46,7 +46,7 @@ def run_etl(
     tracking: Location,
     jobs: Location,
     staging: str,
-    table: Warehouse,
+    table: Target,
     cursor: datetime | None = None,
     until: datetime | None = None,
     *,
@@ -84,31 +84,42 @@ def stage_run(
 
     A run that finds no rows leaves no receipt, so the same cursor can be tried again later.
     """
-    run = f"run-{clock.utc(cursor):%Y%m%dT%H%M%S.%f}"
-    run_folder = SharedPath(tracking.sparkSession, staging) / run
+    cursor = clock.utc(cursor)
+    run_folder = SharedPath(tracking.sparkSession, staging) / f"run-{cursor:%Y%m%dT%H%M%S.%f}"
     receipt_file = run_folder / "_receipt.json"
     if receipt_file.exists():
         return Receipt(**receipt_file.read_json())
 
     (newest,) = written_after(tracking, cursor, until).agg(F.unix_micros(F.max("ts"))).first()
     if newest is None:
-        return Receipt(run, cursor.isoformat())
+        return Receipt(cursor.isoformat(), cursor.isoformat())
 
     next_cursor = clock.from_micros(newest)
     keys = KeyReport()
     rows = written_after(tracking, cursor, next_cursor)
     attempt = (run_folder / uuid.uuid4().hex).uri
     write_staged_fact(build_fact(rows, job_owners(jobs), strict=strict, report=keys), attempt)
-    receipt = Receipt(run, next_cursor.isoformat(), attempt, **keys.counts())
+    receipt = Receipt(cursor.isoformat(), next_cursor.isoformat(), attempt, **keys.counts())
     receipt_file.publish_json(asdict(receipt))
     return receipt
 
 
-def load_run(spark: SparkSession, receipt: Receipt, table: Warehouse) -> None:
-    """Load a staged run by column position, unless the table already holds it."""
-    if receipt.folder and not table.mark(receipt.run):
-        marks = {receipt.run: True, "cursor": receipt.next_cursor}
-        table.append(read_staged_fact(spark, receipt.folder), marks)
+def load_run(spark: SparkSession, receipt: Receipt, table: Target) -> None:
+    """Load a staged run by column position, unless the table already holds its span.
+
+    A run that repeats only part of an earlier one is refused, since its totals cannot be split.
+    """
+    if receipt.folder is None:
+        return
+    start, end = clock.utc(receipt.cursor), clock.utc(receipt.next_cursor)
+    loaded = [(clock.utc(low), clock.utc(high)) for low, high in table.mark("loaded_spans", [])]
+    if any(low <= start and end <= high for low, high in loaded):
+        return
+    if any(low < end and start < high for low, high in loaded):
+        raise ValueError(f"Some rows written between {start} and {end} are already loaded")
+    spans = [(low.isoformat(), high.isoformat()) for low, high in _joined([*loaded, (start, end)])]
+    marks = {"loaded_spans": spans, "cursor": spans[-1][1]}
+    table.append(read_staged_fact(spark, receipt.folder), marks)
 
 
 def etl_end_to_end(
@@ -120,3 +131,13 @@ def etl_end_to_end(
     tracking, jobs = table_location(data_dir, "tracking"), table_location(data_dir, "job")
     run_etl(spark, tracking, jobs, f"{folder}/staging", table, cursor)
     return table.read()
+
+
+def _joined(spans: list[tuple[datetime, datetime]]) -> list[tuple[datetime, datetime]]:
+    """The spans in order, with those that meet made one, so that regular runs leave one entry."""
+    joined: list[tuple[datetime, datetime]] = []
+    for start, end in sorted(spans):
+        if joined and joined[-1][1] == start:
+            start = joined.pop()[0]
+        joined.append((start, end))
+    return joined

@@ -50,8 +50,8 @@ def latest_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def newest_event(spark: SparkSession, data_dir: str) -> DataFrame:
     """The key and time of the newest event. Each task keeps one row; nothing is sorted."""
-    events = timed_events(scan_tracking(spark, data_dir)).select(_recency().alias("newest"))
-    return events.orderBy(F.desc("newest")).limit(1).select(*_key_and_time())
+    newest = timed_events(scan_tracking(spark, data_dir)).agg(F.max(_recency()).alias("newest"))
+    return newest.dropna().select(*_key_and_time())
 
 
 def newest_event_per_job(spark: SparkSession, data_dir: str) -> DataFrame:

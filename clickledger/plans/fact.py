@@ -7,10 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 from clickledger import schemas
 from clickledger.functions.funnel import CLICK, CONVERSION, FUNNEL_TYPES, QUALIFIED, UNQUALIFIED
 from clickledger.operators.dimensions import job_owners, same_id_owners
-from clickledger.operators.events import KeyReport
-from clickledger.operators.hourly import build_fact, merge_metric_tables, metric_table
+from clickledger.operators.events import KeyReport, funnel_events
+from clickledger.operators.hourly import (
+    build_fact,
+    merge_metric_tables,
+    metric_table,
+    metrics_of_type,
+    totals_by_type,
+)
 from clickledger.sources.csv_files import read_as_text
 from clickledger.sources.location import Location, read_table, table_location
+from clickledger.workspace import new_folder
 
 
 def fact_from_sources(
@@ -39,6 +46,14 @@ def fact_with_company_files(tracking: DataFrame, company_path: str) -> DataFrame
     return build_fact(tracking, same_id_owners(companies))
 
 
+def write_metric_tables(tracking: DataFrame, folder: str) -> dict[str, DataFrame]:
+    """The hourly table of each event type, written below a new ``folder`` in one scan of the log."""
+    totals = totals_by_type(funnel_events(tracking))
+    totals.write.partitionBy("custom_track").parquet(folder)
+    written = Location(folder).read(tracking.sparkSession, totals.schema)
+    return {event_type: metrics_of_type(written, event_type) for event_type in FUNNEL_TYPES}
+
+
 def hourly_fact(
     spark: SparkSession, data_dir: str, *, strict: bool = False, report: KeyReport | None = None
 ) -> DataFrame:
@@ -73,4 +88,4 @@ def hourly_unqualified(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four hourly tables side by side, null where an hour has no events of a type."""
     tracking = read_table(spark, data_dir, "tracking")
-    return merge_metric_tables(metric_table(tracking, kind) for kind in FUNNEL_TYPES)
+    return merge_metric_tables(write_metric_tables(tracking, new_folder(spark, "metrics")).values())

@@ -26,7 +26,7 @@ from clickledger.operators.hourly import add_to_fact, hourly_metrics
 from clickledger.plans.event_log import DEFAULT_CUT
 from clickledger.sources.location import Location, no_rows, read_tables
 from clickledger.sources.stored_table import Marks, StoredTable
-from clickledger.workspace import new_folder
+from clickledger.workspace import cached, new_folder
 
 log = logging.getLogger(__name__)
 
@@ -39,10 +39,10 @@ def fact_store(spark: SparkSession, path: str) -> StoredTable:
     return StoredTable(spark, path, schemas.HOURLY_FACT, by_date="Date")
 
 
-def count_events(store: StoredTable, events: DataFrame, jobs: DataFrame, marks: Marks) -> set[date]:
-    """Add funnel events to the stored fact, rewriting only their dates, and return those dates."""
+def add_metrics(store: StoredTable, metrics: DataFrame, jobs: DataFrame, marks: Marks) -> set[date]:
+    """Add hourly metrics to the stored fact, rewriting only their dates, and return those dates."""
     owners = job_owners(jobs)
-    return store.merge(hourly_metrics(events), lambda old, new: add_to_fact(old, new, owners), marks)
+    return store.merge(metrics, lambda old, new: add_to_fact(old, new, owners), marks)
 
 
 def refresh_fact(
@@ -51,21 +51,21 @@ def refresh_fact(
     """Count the rows written since the stored cursor, and return the dates that changed."""
     cursor = clock.utc(store.mark("cursor", FIRST_CURSOR))
     unread = written_after(tracking, until=until).where(~_before_second_of(cursor))
-    (newest,) = unread.agg(F.unix_micros(F.max("ts"))).first()
-    if newest is None:
+    seen = _kept_copy(store, store.mark("cursor_rows"))
+    newest, found = unread.agg(F.unix_micros(F.max("ts")), F.count("*")).first()
+    if not found or (newest <= clock.to_micros(cursor) and found <= seen.count()):
         return set()
 
     next_cursor = clock.from_micros(newest)
     copy_name = f"cursor_rows/{uuid.uuid4().hex}"
     Location(f"{store.path}/{copy_name}").append(unread.where(_in_second_of(next_cursor)))
     rows = unread.where(_before_second_of(next_cursor)).unionByName(_kept_copy(store, copy_name))
-
-    seen = _kept_copy(store, store.mark("cursor_rows"))
     stragglers = rows.where(_in_second_of(cursor)).exceptAll(seen)
     new_rows = rows.where(~_in_second_of(cursor)).unionByName(stragglers)
 
     marks = {"cursor": next_cursor.isoformat(), "cursor_rows": copy_name}
-    dates = count_events(store, funnel_events(new_rows), jobs, marks)
+    with cached(hourly_metrics(funnel_events(new_rows))) as metrics:
+        dates = add_metrics(store, metrics, jobs, marks)
     log.info("Refreshed %d dates of %s through %s", len(dates), store.path, next_cursor)
     return dates
 

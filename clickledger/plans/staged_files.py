@@ -1,21 +1,22 @@
 """Looking after the staging area: what each file holds, compaction and repair.
 
 The functions take files as rows of ``file_name``, ``line_no`` and ``line``, which
-``sources.csv_files.read_lines`` produces from a folder.
+``sources.text_files.read_lines`` produces from a folder.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickledger import schemas
 from clickledger.functions.digests import multiset_digest
 from clickledger.operators.csv_lines import (
     STAGED_FACT_COLUMNS,
-    data_lines,
+    is_data_line,
     parse_lines,
     valid_lines,
+    with_fields,
 )
 from clickledger.operators.dimensions import job_owners
 from clickledger.operators.hourly import add_up
@@ -37,36 +38,32 @@ def rerun_files(lines: DataFrame) -> DataFrame:
 
     Files are compared by digest, so they are neither sorted nor paired up.
     """
-    digest = multiset_digest(F.col("line")).alias("digest")
-    files = data_lines(lines).groupBy("file_name").agg(digest)
-    originals = files.groupBy("digest").agg(F.min("file_name").alias("rerun_of"))
-    return join_summary(files, originals, "digest").where("file_name != rerun_of").drop("digest")
+    return _reruns_among(lines.groupBy("file_name").agg(_digest()))
 
 
 def file_manifest(lines: DataFrame) -> DataFrame:
     """One row per file: its loadable and damaged lines, dates, totals and the file it repeats."""
-    loads = F.col("is_valid")
-    totals = (
-        parse_lines(lines, STAGED_FACT_COLUMNS)
+    loads = is_data_line() & F.col("is_valid")
+    files = materialize(
+        with_fields(lines, STAGED_FACT_COLUMNS)
         .groupBy("file_name")
         .agg(
-            F.count("*").alias("data_lines"),
+            F.count_if(is_data_line()).alias("data_lines"),
             F.count_if(loads).alias("loaded_lines"),
-            F.count_if(~loads).alias("rejected_lines"),
+            F.count_if(is_data_line() & ~loads).alias("rejected_lines"),
             F.min(F.when(loads, F.col("Date"))).alias("first_date"),
             F.max(F.when(loads, F.col("Date"))).alias("last_date"),
-            F.sum(F.when(loads, F.col("clicks"))).alias("clicks"),
-            F.sum(F.when(loads, F.col("spend_hour"))).alias("spend"),
+            F.sum(F.when(loads, F.col("clicks")).otherwise(0)).alias("clicks"),
+            F.sum(F.when(loads, F.col("spend_hour")).otherwise(0.0)).alias("spend"),
+            _digest(),
         )
     )
-    files = lines.select("file_name").distinct()
-    manifest = files.join(totals, "file_name", "left").fillna(0)
-    return manifest.join(rerun_files(lines), "file_name", "left")
+    return files.drop("digest").join(_reruns_among(files), "file_name", "left")
 
 
 def compact_lines(lines: DataFrame, path: str) -> DataFrame:
     """Store one row per fact key at ``path``, adding up split hours and ignoring reruns."""
-    originals = lines.join(rerun_files(lines), "file_name", "left_anti")
+    originals = lines.join(materialize(rerun_files(lines)), "file_name", "left_anti")
     compacted = add_up(
         staged_rows(originals),
         F.max("sources").alias("sources"),
@@ -108,3 +105,15 @@ def repair_company_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every staged line whose company came from the legacy lookup, with its correction."""
     lines, jobs = read_tables(spark, data_dir, "staged_result_csv", "job")
     return repair_companies(lines, jobs, new_folder(spark, "repaired"))
+
+
+def _digest() -> Column:
+    """An aggregate over a file's lines that identifies its data lines; null if it has none."""
+    digest = multiset_digest(F.when(is_data_line(), F.col("line")))
+    return F.when(F.bool_or(is_data_line()), digest).alias("digest")
+
+
+def _reruns_among(files: DataFrame) -> DataFrame:
+    originals = files.groupBy("digest").agg(F.min("file_name").alias("rerun_of"))
+    reruns = join_summary(files, originals, "digest").where("file_name != rerun_of")
+    return reruns.select("file_name", "rerun_of")

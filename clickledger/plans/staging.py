@@ -10,21 +10,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickledger import schemas
-from clickledger.operators.csv_lines import (
-    STAGED_FACT_COLUMNS,
-    parse_lines,
-    rejected_lines,
-    valid_lines,
-)
+from clickledger.operators.csv_lines import STAGED_FACT_COLUMNS, rejected_lines, valid_lines
 from clickledger.operators.dimensions import job_owners
 from clickledger.operators.events import FIRST_CURSOR, written_after
 from clickledger.operators.hourly import build_fact
 from clickledger.plans.event_log import DEFAULT_CUT
-from clickledger.sources.csv_files import read_lines, read_staged_fact, write_staged_fact
-from clickledger.sources.database import Warehouse
+from clickledger.sources.csv_files import read_staged_fact, write_staged_fact
 from clickledger.sources.location import read_tables
 from clickledger.sources.stored_table import StoredTable
-from clickledger.workspace import cached, new_folder
+from clickledger.sources.targets import Target
+from clickledger.sources.text_files import parsed_files, scan_text
+from clickledger.workspace import new_folder
 
 log = logging.getLogger(__name__)
 
@@ -55,7 +51,7 @@ def stage_fact(
 
 
 def load_staged_files(
-    spark: SparkSession, path: str, table: Warehouse, quarantine_path: str
+    spark: SparkSession, path: str, table: Target, quarantine_path: str
 ) -> LoadReport:
     """Append the CSV files at ``path`` to the warehouse table, creating it if it is absent.
 
@@ -63,7 +59,7 @@ def load_staged_files(
     name and line number, before the load commits, so none can go missing unrecorded.
     """
     table.create_if_absent()
-    with cached(parse_lines(read_lines(spark, path), STAGED_FACT_COLUMNS)) as parsed:
+    with parsed_files(scan_text(spark, path), path, STAGED_FACT_COLUMNS) as parsed:
         counts = parsed.agg(F.count_if("is_valid"), F.count_if(~F.col("is_valid"))).first()
         StoredTable(spark, quarantine_path, schemas.FILE_LINES).append(rejected_lines(parsed))
         table.append(valid_lines(parsed))

@@ -1,4 +1,4 @@
-"""Maintaining the 16-column warehouse table: publish, merge and backfill."""
+"""Maintaining the 16-column warehouse table: publish, merge, backfill and repair."""
 
 from __future__ import annotations
 
@@ -8,11 +8,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickledger import schemas
+from clickledger.functions.numbers import or_zero
 from clickledger.operators.dimensions import job_owners
 from clickledger.operators.hourly import build_fact
-from clickledger.operators.warehouse_layout import merge_fresh_rows, to_warehouse_layout
+from clickledger.operators.warehouse_layout import (
+    WAREHOUSE_KEY,
+    has_real_hour,
+    merge_fresh_rows,
+    newest_rows,
+    spend_disagrees,
+    to_warehouse_layout,
+)
 from clickledger.sources.location import Location, read_table, read_tables
 from clickledger.sources.stored_table import StoredTable
+from clickledger.sources.targets import open_target
 from clickledger.workspace import cached, materialize, new_folder
 
 
@@ -27,18 +36,20 @@ def fresh_rows(tracking: DataFrame, jobs: DataFrame) -> DataFrame:
 
 
 def publish_rows(fresh: DataFrame, target: Location, *, target_assigns_ids: bool = False) -> None:
-    """Append rows to a database table or a folder, under ids above all that it holds.
+    """Append rows to a database or stored table in one commit, under ids above all that it holds.
 
     The ids are unique but not consecutive, so tasks need not agree on them. Set
-    ``target_assigns_ids`` for an existing table whose ``id`` increments by itself.
+    ``target_assigns_ids`` for an existing database table whose ``id`` increments by itself.
     """
-    if target_assigns_ids:
-        target.append(fresh.drop("id"))
-        return
-    spark = fresh.sparkSession
-    target.create_if_absent(spark, schemas.WAREHOUSE_EVENTS)
-    (greatest,) = target.read(spark, schemas.WAREHOUSE_EVENTS).agg(F.max("id")).first()
-    target.append(fresh.withColumn("id", F.monotonically_increasing_id() + (greatest or 0) + 1))
+    rows = fresh.drop("id") if target_assigns_ids else fresh
+    table = open_target(rows.sparkSession, target, schemas.like(rows.schema))
+    table.create_if_absent()
+    if not target_assigns_ids:
+        (greatest,) = table.read().agg(F.max("id")).first()
+        # Sorting makes a retried task give every row the id that the lost one gave it.
+        ordered = rows.sortWithinPartitions(*WAREHOUSE_KEY)
+        rows = ordered.withColumn("id", F.monotonically_increasing_id() + (greatest or 0) + 1)
+    table.append(rows)
 
 
 def merge_into_warehouse(store: StoredTable, fresh: DataFrame) -> DataFrame:
@@ -67,13 +78,35 @@ def backfill_dates(store: StoredTable, fresh: DataFrame, first: date, last: date
     store.replace_dates(fresh.where(F.col("dates").between(first, last)), dates)
 
 
+def repair_rows(warehouse: DataFrame, jobs: DataFrame, folder: str) -> DataFrame:
+    """Store the warehouse at ``folder/rows`` so that it keeps the fact's laws, and return it.
+
+    Each key keeps its newest row, under its job's owner. Spend is what was paid, so a mean bid that
+    disagrees with it is derived anew. Superseded rows and those beyond repair (no real hour, or
+    spend without clicks) go unchanged to ``folder/quarantine``.
+    """
+    spark = warehouse.sparkSession
+    mean_bid = F.when(spend_disagrees(), F.try_divide(or_zero("spend_hour"), "clicks"))
+    store = warehouse_store(spark, f"{folder}/rows")
+    store.replace(
+        newest_rows(warehouse.where(has_real_hour()))
+        .withColumn("bid_set", mean_bid.otherwise(F.col("bid_set")))
+        .where(~spend_disagrees())
+        .drop("company_id")
+        .join(job_owners(jobs), "job_id", "left")
+    )
+    quarantine = StoredTable(spark, f"{folder}/quarantine", schemas.WAREHOUSE_EVENTS)
+    quarantine.replace(warehouse.join(store.read(), "id", "left_anti"))
+    return store.read()
+
+
 def publish_warehouse_events(
     spark: SparkSession, data_dir: str, target: Location | None = None
 ) -> DataFrame:
-    """Publish the log's hourly fact to ``target``, by default a new folder, and read it back."""
+    """Publish the log's hourly fact to ``target``, by default a new table, and read it back."""
     target = target or Location(new_folder(spark, "published"))
     publish_rows(fresh_rows(*read_tables(spark, data_dir, "tracking", "job")), target)
-    return target.read(spark, schemas.WAREHOUSE_EVENTS)
+    return open_target(spark, target, schemas.WAREHOUSE_EVENTS).read()
 
 
 def upsert_warehouse_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,6 +127,12 @@ def backfill_warehouse_dates(
     return store.read()
 
 
+def repair_warehouse_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A copy of the warehouse table with one consistent row per hourly key."""
+    tables = read_tables(spark, data_dir, "warehouse_events", "job")
+    return repair_rows(*tables, new_folder(spark, "repaired-warehouse"))
+
+
 def _stored_copy(spark: SparkSession, data_dir: str) -> StoredTable:
     store = warehouse_store(spark, new_folder(spark, "warehouse"))
     store.replace(read_table(spark, data_dir, "warehouse_events"))

@@ -5,18 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickledger.functions.numbers import or_zero, without_nan
 from clickledger.operators.dimensions import job_owners
 from clickledger.operators.events import funnel_events
 from clickledger.operators.hourly import hourly_metrics
 from clickledger.operators.joins import join_summary
-from clickledger.operators.warehouse_layout import WAREHOUSE_KEY, WAREHOUSE_NAMES, natural_key
+from clickledger.operators.warehouse_layout import (
+    SPEND_TOLERANCE,
+    WAREHOUSE_KEY,
+    WAREHOUSE_NAMES,
+    has_real_hour,
+    natural_key,
+    spend_disagrees,
+)
 from clickledger.sources.location import read_tables
 from clickledger.workspace import materialize
 
-# Amounts closer than half a cent agree.
-SPEND_TOLERANCE = 0.005
-
 
 def compare_with_log(tracking: DataFrame, warehouse: DataFrame) -> DataFrame:
     """Both sides' clicks, conversions and spend per hourly key, on the dates that both cover."""
@@ -79,11 +82,10 @@ def broken_rules(warehouse: DataFrame, jobs: DataFrame) -> DataFrame:
     superseded = join_summary(timed, newest.where("copies > 1"), "key").where("id < newest_id")
 
     owners = job_owners(jobs).select("job_id", F.struct("company_id").alias("job"))
-    spend_gap = F.abs(or_zero("spend_hour") - F.zeroifnull("clicks") * or_zero("bid_set"))
     same_company = F.col("company_id").eqNullSafe(F.col("job.company_id"))
     rules = {
-        "bad_time": F.col("dates").isNull() | ~F.col("hours").between(0, 23).eqNullSafe(True),
-        "spend_mismatch": without_nan(spend_gap) > SPEND_TOLERANCE,
+        "bad_time": ~has_real_hour(),
+        "spend_mismatch": spend_disagrees(),
         "wrong_company": F.col("job").isNotNull() & ~same_company,
     }
     names = F.array(*[F.when(is_broken, name) for name, is_broken in rules.items()])

@@ -18,6 +18,11 @@ def layout(*bases: T.StructType, **columns: T.DataType) -> T.StructType:
     return T.StructType(inherited + [T.StructField(name, kind) for name, kind in columns.items()])
 
 
+def like(schema: T.StructType) -> T.StructType:
+    """The same columns, all nullable, whatever a query happens to know about its own result."""
+    return layout(**{column.name: column.dataType for column in schema})
+
+
 TRACKING = layout(
     create_time=STRING,
     bid=DOUBLE,

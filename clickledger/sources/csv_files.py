@@ -2,15 +2,10 @@
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clickledger import schemas
-from clickledger.operators.running import running_sum, with_running
-from clickledger.sources.files import SharedPath
 from clickledger.sources.location import conform
 
 # Headed UTF-8 with inner quotes doubled and padding kept.
@@ -62,39 +57,3 @@ def read_export(spark: SparkSession, path: str, schema: T.StructType) -> DataFra
         **DIALECT, multiLine="true", enforceSchema="false", mode="FAILFAST"
     )
     return conform(reader.csv(path), schema)
-
-
-def scan_text(spark: SparkSession, path: str, *, streaming: bool = False) -> DataFrame:
-    """The lines of all files at or below ``path``, ready for :func:`number_lines`.
-
-    ``file_name`` is relative to ``path``. Blank lines are kept.
-    """
-    reader = spark.readStream if streaming else spark.read
-    root = re.escape(SharedPath(spark, path).absolute_path())
-    file_path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-    below_root = F.nullif(F.regexp_extract(file_path, f"{root}/(.+)", 1), F.lit(""))
-    return reader.text(path, recursiveFileLookup=True).select(
-        F.coalesce(below_root, F.col("_metadata.file_name")).alias("file_name"),
-        F.col("_metadata.file_block_start").alias("block_start"),
-        F.col("value").alias("line"),
-    )
-
-
-def number_lines(scanned: DataFrame) -> DataFrame:
-    """Give scanned lines their ``line_no`` within the file.
-
-    A large file is read and numbered block by block, so it never passes through one task.
-    """
-    numbered = with_running(
-        scanned.withColumn("read_order", F.monotonically_increasing_id()),
-        {"line_no": running_sum(F.lit(1))},
-        keys=["file_name"],
-        order=["read_order"],
-        slice_by=F.col("block_start"),
-    )
-    return numbered.select(*schemas.FILE_LINES.names)
-
-
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The files at or below ``path`` as rows of ``file_name``, ``line_no`` and ``line``."""
-    return number_lines(scan_text(spark, path))

@@ -7,7 +7,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
 from dataclasses import replace
-from typing import Any, Protocol
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,19 +21,6 @@ _ID_RANGE = schemas.layout(least_id=schemas.BIGINT, greatest_id=schemas.BIGINT)
 _MARKS = schemas.layout(mark_name=schemas.STRING, mark_value=schemas.STRING)
 
 
-class Warehouse(Protocol):
-    """A load target: a :class:`DatabaseTable` or a ``StoredTable``."""
-
-    def create_if_absent(self) -> None: ...
-
-    def append(self, rows: DataFrame, marks: Marks | None = None) -> None:
-        """Add the rows and record the marks, all or nothing."""
-
-    def mark(self, name: str, default: Any = None) -> Any: ...
-
-    def read(self) -> DataFrame: ...
-
-
 def split_by_id(spark: SparkSession, source: Location, column: str, parts: int) -> Location:
     """The same database table, read over ``parts`` connections by ranges of an integer column.
 
@@ -107,8 +94,8 @@ class DatabaseTable:
         """Give rows a number that a retried task repeats, and a stamp that it does not."""
         names = self.schema.names
         stamp = F.java_method(F.lit("java.lang.System"), F.lit("nanoTime")).cast("bigint")
-        ordered = rows.select(*names).sortWithinPartitions(*names)
-        return ordered.withColumns({"load_row": F.monotonically_increasing_id(), "load_stamp": stamp})
+        labels = {"load_row": F.monotonically_increasing_id(), "load_stamp": stamp}
+        return rows.select(*names).sortWithinPartitions(*names).withColumns(labels)
 
     def _copy_statement(self, side_name: str) -> str:
         columns = ", ".join(map(self._quote, self.schema.names))

@@ -21,7 +21,6 @@ from pyspark.sql.types import StructType
 
 from clickledger.sources.files import SharedPath
 from clickledger.sources.location import no_rows
-from clickledger.workspace import cached
 
 Marks = Mapping[str, Any]
 Dates = Collection[date | None]
@@ -101,14 +100,16 @@ class StoredTable:
         combine: Callable[[DataFrame, DataFrame], DataFrame],
         marks: Marks | None = None,
     ) -> set[date | None]:
-        """Replace the dates that ``changes`` touch by ``combine(stored, changes)``; return them."""
-        with cached(changes):
-            dates = self.dates_of(changes)
-            if dates:
-                self.replace_dates(combine(self.read(dates), changes), dates, marks)
-            elif marks:
-                base = self._newest()
-                self._commit(base, base.folders, marks)
+        """Replace the dates that ``changes`` touch by ``combine(stored, changes)``; return them.
+
+        ``changes`` is read twice, so cache it if it is costly.
+        """
+        dates = self.dates_of(changes)
+        if dates:
+            self.replace_dates(combine(self.read(dates), changes), dates, marks)
+        elif marks:
+            base = self._newest()
+            self._commit(base, base.folders, marks)
         return dates
 
     def compact(self) -> None:

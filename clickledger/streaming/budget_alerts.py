@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import AbstractContextManager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from clickledger.operators.running import running_sum, with_running
 from clickledger.sources.location import Location
 from clickledger.sources.stored_table import Marks, StoredTable
 from clickledger.streaming.job import TableJob, Update, adding_on
+from clickledger.workspace import cached
 
 THRESHOLD_PERCENTS = [50, 80, 100]
 
@@ -43,8 +46,8 @@ class BudgetAlertJob(TableJob):
     def rows(self) -> DataFrame:
         return funnel_events(written_after(self.tracking()), CLICK).select("group_id", "ts", "bid")
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        super().apply(batch.groupBy("group_id", "ts").agg(F.sum("bid").alias("cost")), batch_id)
+    def prepared(self, batch: DataFrame) -> AbstractContextManager[DataFrame]:
+        return cached(batch.groupBy("group_id", "ts").agg(F.sum("bid").alias("cost")))
 
     def updates(self) -> list[tuple[StoredTable, Update]]:
         return [(self.alerts, self._raise_alerts), (self.balances, self._move_balances)]

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from contextlib import AbstractContextManager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from clickledger import schemas
-from clickledger.operators.events import EVENT_IDS, funnel_events
-from clickledger.plans.refresh import count_events, fact_store
+from clickledger.operators.events import funnel_events
+from clickledger.operators.hourly import hourly_metrics
+from clickledger.plans.refresh import add_metrics, fact_store
 from clickledger.sources.location import Location
 from clickledger.sources.stored_table import Marks, StoredTable
 from clickledger.streaming.job import TableJob, Update
+from clickledger.workspace import cached
 
 
 class HourlyFactJob(TableJob):
@@ -24,8 +28,10 @@ class HourlyFactJob(TableJob):
         self.fact = fact_store(spark, f"{folder}/fact")
 
     def rows(self) -> DataFrame:
-        events = funnel_events(self.tracking())
-        return events.select(*EVENT_IDS, "event_second", "custom_track", "bid")
+        return funnel_events(self.tracking()).drop("create_time", "ts")
+
+    def prepared(self, batch: DataFrame) -> AbstractContextManager[DataFrame]:
+        return cached(hourly_metrics(batch))
 
     def updates(self) -> list[tuple[StoredTable, Update]]:
         return [(self.fact, self._count)]
@@ -33,5 +39,5 @@ class HourlyFactJob(TableJob):
     def result(self) -> DataFrame:
         return self.fact.read()
 
-    def _count(self, events: DataFrame, marks: Marks) -> None:
-        count_events(self.fact, events, self.jobs.read(self.spark, schemas.JOB), marks)
+    def _count(self, metrics: DataFrame, marks: Marks) -> None:
+        add_metrics(self.fact, metrics, self.jobs.read(self.spark, schemas.JOB), marks)

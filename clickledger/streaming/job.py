@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable
+from contextlib import AbstractContextManager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -92,7 +93,13 @@ class TableJob(StreamJob):
     def updates(self) -> list[tuple[StoredTable, Update]]:
         """The tables in the order in which they take a batch, each with its update."""
 
-    def table(self, name: str, schema: StructType, by_date: Column | str | None = None) -> StoredTable:
+    def prepared(self, batch: DataFrame) -> AbstractContextManager[DataFrame]:
+        """The batch in the form that the updates take, kept on the executors while they run."""
+        return cached(batch)
+
+    def table(
+        self, name: str, schema: StructType, by_date: Column | str | None = None
+    ) -> StoredTable:
         return StoredTable(self.spark, f"{self.folder}/{name}", schema, by_date)
 
     def start(self, interval: str | None = SCHEDULE) -> list[StreamingQuery]:
@@ -102,7 +109,7 @@ class TableJob(StreamJob):
         return [start_query(writer, f"{self.folder}/progress", interval)]
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
+        with self.prepared(batch) as rows:
             for table, update in self.updates():
                 if table.mark("batch", -1) < batch_id:
-                    update(batch, {"batch": batch_id})
+                    update(rows, {"batch": batch_id})

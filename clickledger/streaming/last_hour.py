@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import AbstractContextManager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from clickledger.operators.events import funnel_events
 from clickledger.sources.location import Location
 from clickledger.sources.stored_table import Marks, StoredTable
 from clickledger.streaming.job import TableJob, Update, adding_on
+from clickledger.workspace import cached
 
 WINDOW_SECONDS = clock.HOUR
 SLIDE_SECONDS = 5 * clock.MINUTE
@@ -39,18 +42,19 @@ class LastHourJob(TableJob):
         slot = clock.period_of(F.col("event_second"), SLIDE_SECONDS).alias("slot")
         return funnel_events(self.tracking()).select("publisher_id", slot, "custom_track", "bid")
 
+    def prepared(self, batch: DataFrame) -> AbstractContextManager[DataFrame]:
+        return cached(batch.groupBy("publisher_id", "slot").agg(*type_counts(), click_spend()))
+
     def updates(self) -> list[tuple[StoredTable, Update]]:
         return [(self.windows, self._add)]
 
     def result(self) -> DataFrame:
         return self.windows.read()
 
-    def _add(self, events: DataFrame, marks: Marks) -> None:
+    def _add(self, slots: DataFrame, marks: Marks) -> None:
         first_slots = F.sequence(F.col("slot") - (WINDOW_SECONDS // SLIDE_SECONDS - 1), "slot")
         changes = (
-            events.groupBy("publisher_id", "slot")
-            .agg(*type_counts(), click_spend())
-            .withColumn("first_slot", F.explode(first_slots))
+            slots.withColumn("first_slot", F.explode(first_slots))
             .withColumn("window_start", F.timestamp_seconds(F.col("first_slot") * SLIDE_SECONDS))
             .select(*PUBLISHER_WINDOWS.names)
         )

@@ -2,21 +2,18 @@
 
 from __future__ import annotations
 
+from contextlib import AbstractContextManager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickledger import schemas
 from clickledger.functions.funnel import FUNNEL_COUNTS
 from clickledger.functions.numbers import sums
-from clickledger.operators.csv_lines import (
-    STAGED_FACT_COLUMNS,
-    parse_lines,
-    rejected_lines,
-    valid_lines,
-)
-from clickledger.sources.csv_files import number_lines, scan_text
+from clickledger.operators.csv_lines import STAGED_FACT_COLUMNS, rejected_lines, valid_lines
 from clickledger.sources.location import Location
 from clickledger.sources.stored_table import Marks, StoredTable
+from clickledger.sources.text_files import parsed_files, scan_text
 from clickledger.streaming.job import TableJob, Update, adding_on
 
 LOADED_FACT = schemas.layout(schemas.HOURLY_FACT, file_name=schemas.STRING)
@@ -46,8 +43,8 @@ class StagedFileJob(TableJob):
     def rows(self) -> DataFrame:
         return scan_text(self.spark, self.source.path, streaming=True)
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        super().apply(parse_lines(number_lines(batch), STAGED_FACT_COLUMNS), batch_id)
+    def prepared(self, batch: DataFrame) -> AbstractContextManager[DataFrame]:
+        return parsed_files(batch, self.source.path, STAGED_FACT_COLUMNS)
 
     def updates(self) -> list[tuple[StoredTable, Update]]:
         return [

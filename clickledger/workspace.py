@@ -22,7 +22,7 @@ def shared_root(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not _runs_on_one_machine(context.master):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="clickledger-"))
     return context.getCheckpointDir()
@@ -64,3 +64,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def _runs_on_one_machine(master: str) -> bool:
+    return bool(re.fullmatch(r"local|local(-cluster)?\[.*\]", master))

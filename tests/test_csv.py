@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from clickledger import schemas
 from clickledger.functions import csv_fields
 from clickledger.plans.imports import import_events, import_tables
-from clickledger.sources.csv_files import read_lines
 from clickledger.sources.location import Location
 from clickledger.sources.stored_table import read_stored
+from clickledger.sources.text_files import read_lines
 from tests.builders import frame
 from tests.comparison import rows_of
 
