@@ -5,14 +5,19 @@ from __future__ import annotations
 import importlib
 import inspect
 import pkgutil
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from datetime import date, datetime
+from typing import get_type_hints
 
 from pyspark.sql import DataFrame, SparkSession
 
 from clickledger import models, plans, quality, reports, sketches
+from clickledger.functions import clock
 
 FolderJob = Callable[[SparkSession, str], DataFrame]
 
+_FROM_TEXT = {datetime: clock.utc, date: date.fromisoformat, int: int, str | None: str}
+
 
 def folder_jobs() -> dict[str, FolderJob]:
     """Every public function of the job packages that needs only a session and a data folder."""
@@ -29,3 +34,13 @@ def folder_jobs() -> dict[str, FolderJob]:
         and not name.startswith("_")
         and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
     }
+
+
+def read_parameters(job: FolderJob, texts: Mapping[str, str]) -> dict[str, object]:
+    """Further arguments for a job, converted from text to the types that it declares."""
+    hints = get_type_hints(job)
+    readers = {name: _FROM_TEXT[hint] for name, hint in hints.items() if hint in _FROM_TEXT}
+    unknown = sorted(texts.keys() - readers.keys())
+    if unknown:
+        raise ValueError(f"{job.__name__} takes {sorted(readers)}, not {unknown}")
+    return {name: readers[name](text) for name, text in texts.items()}

@@ -1,8 +1,8 @@
 """Run the library's jobs from a shell or a scheduler.
 
-A table is given as a Parquet path, or as @FILE where FILE holds JSON with "format", "options" and
-optionally "path". That keeps credentials off the command line. Times are ISO text, in UTC unless
-they name a zone.
+A table is given as the path of Parquet files or of a stored table, or as @FILE where FILE holds
+JSON with "format", "options" and optionally "path", "columns" and "bulk_load". That keeps
+credentials off the command line. Times are ISO text, in UTC unless they name a zone.
 """
 
 from __future__ import annotations
@@ -11,223 +11,17 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Callable, Sequence
-from dataclasses import asdict
-from datetime import date, datetime
+from collections.abc import Sequence
+from datetime import date
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
-from clickledger import schemas
 from clickledger.catalog import folder_jobs
+from clickledger.commands import COMMANDS, STREAMS
 from clickledger.functions import clock
-from clickledger.operators.events import KeyReport
-from clickledger.plans import event_table, imports, warehouse
-from clickledger.plans.etl import run_etl
-from clickledger.plans.fact import fact_from_sources
-from clickledger.plans.generation import generate_events
-from clickledger.plans.lookups import PUBLISHER_IDS, copy_job_dimension
-from clickledger.plans.refresh import fact_store, refresh_fact
-from clickledger.plans.staging import load_staged_files, stage_fact
 from clickledger.session import build_session
 from clickledger.sources.location import Location
-from clickledger.sources.stored_table import read_stored
-from clickledger.sources.targets import open_target
-from clickledger.streaming.budget_alerts import BudgetAlertJob
-from clickledger.streaming.click_bursts import ClickBurstJob
-from clickledger.streaming.closed_hours import ClosedHoursJob
-from clickledger.streaming.hourly_fact import HourlyFactJob
-from clickledger.streaming.ingest import IngestJob
-from clickledger.streaming.last_hour import LastHourJob
-from clickledger.streaming.staged_files import StagedFileJob
-from clickledger.streaming.unexplained_conversions import UnexplainedConversionJob
-
-# Each streaming job, with the options that name the dimension tables it needs.
-STREAMS = {
-    "hourly-fact": (HourlyFactJob, ["jobs"]),
-    "ingest": (IngestJob, []),
-    "staged-files": (StagedFileJob, []),
-    "closed-hours": (ClosedHoursJob, []),
-    "last-hour": (LastHourJob, []),
-    "budget-alerts": (BudgetAlertJob, ["groups"]),
-    "unexplained-conversions": (UnexplainedConversionJob, []),
-    "click-bursts": (ClickBurstJob, []),
-}
-
-
-def etl(
-    spark: SparkSession,
-    tracking: Location,
-    jobs: Location,
-    staging: str,
-    table: Location,
-    cursor: datetime | None = None,
-    until: datetime | None = None,
-    strict: bool = False,
-) -> object:
-    """Extract new events, build the hourly fact, stage it as CSV and load the warehouse."""
-    target = open_target(spark, table, schemas.HOURLY_FACT)
-    return asdict(run_etl(spark, tracking, jobs, staging, target, cursor, until, strict=strict))
-
-
-def fact(
-    spark: SparkSession, tracking: Location, jobs: Location, output: Location, strict: bool = False
-) -> object:
-    """Append the hourly fact of the whole log to a table, and count the invalid keys."""
-    keys = KeyReport()
-    output.append(fact_from_sources(spark, tracking, jobs, strict=strict, report=keys))
-    return keys.counts()
-
-
-def stage(
-    spark: SparkSession,
-    tracking: Location,
-    jobs: Location,
-    staging: str,
-    cursor: datetime,
-    until: datetime | None = None,
-    single_file: bool = False,
-) -> None:
-    """Append the hourly fact of the events after a cursor to a staging folder as CSV."""
-    stage_fact(*_inputs(spark, tracking, jobs), staging, cursor, until, single_file=single_file)
-
-
-def load(spark: SparkSession, files: str, table: Location, quarantine: str) -> object:
-    """Load staged CSV files into the warehouse table, setting damaged lines aside."""
-    target = open_target(spark, table, schemas.HOURLY_FACT)
-    return asdict(load_staged_files(spark, files, target, quarantine))
-
-
-def refresh(
-    spark: SparkSession,
-    tracking: Location,
-    jobs: Location,
-    store: str,
-    until: datetime | None = None,
-) -> object:
-    """Bring a stored hourly fact up to date from its saved cursor."""
-    dates = refresh_fact(fact_store(spark, store), *_inputs(spark, tracking, jobs), until)
-    return {"changed_dates": sorted(day.isoformat() for day in dates)}
-
-
-def publish(
-    spark: SparkSession,
-    tracking: Location,
-    jobs: Location,
-    output: Location,
-    target_assigns_ids: bool = False,
-) -> None:
-    """Append the hourly fact to a table in the 16-column warehouse layout."""
-    fresh = warehouse.fresh_rows(*_inputs(spark, tracking, jobs))
-    warehouse.publish_rows(fresh, output, target_assigns_ids=target_assigns_ids)
-
-
-def merge(spark: SparkSession, tracking: Location, jobs: Location, store: str) -> None:
-    """Merge the hourly fact into a stored warehouse table, replacing stale hours."""
-    fresh = warehouse.fresh_rows(*_inputs(spark, tracking, jobs))
-    warehouse.merge_into_warehouse(warehouse.warehouse_store(spark, store), fresh)
-
-
-def backfill(
-    spark: SparkSession, tracking: Location, jobs: Location, store: str, first: date, last: date
-) -> None:
-    """Rebuild a range of dates in a stored warehouse table from the log."""
-    fresh = warehouse.fresh_rows(*_inputs(spark, tracking, jobs))
-    warehouse.backfill_dates(warehouse.warehouse_store(spark, store), fresh, first, last)
-
-
-def validate(spark: SparkSession, tracking: Location, folder: str) -> object:
-    """Sort raw events into a clean and a quarantine table, and count the broken rules."""
-    return event_table.validate_events(tracking.read(spark, schemas.TRACKING), folder).rule_counts
-
-
-def upsert_events(spark: SparkSession, tracking: Location, store: str) -> None:
-    """Merge raw events into a stored table that keeps the last write of each key."""
-    batch = tracking.read(spark, schemas.TRACKING)
-    event_table.upsert_events(event_table.event_store(spark, store), batch)
-
-
-def import_tables(spark: SparkSession, exports: list[str], folder: str) -> object:
-    """Load CSV exports of relational tables into typed stored tables, and profile their columns."""
-    paths = dict(export.split("=", 1) for export in exports)
-    return [column.asDict() for column in imports.import_tables(spark, paths, folder).collect()]
-
-
-def import_events(spark: SparkSession, files: str, output: Location) -> None:
-    """Append a CSV dump of raw events to the event table."""
-    imports.import_events(spark, files, output)
-
-
-def copy_jobs(spark: SparkSession, jobs: Location, store: str) -> None:
-    """Replace the stored job lookup by the current job table."""
-    copy_job_dimension(spark, jobs, store)
-
-
-def generate(
-    spark: SparkSession,
-    jobs: Location,
-    publishers: Location,
-    output: Location,
-    count: int,
-    seed: int,
-    write_time: datetime | None = None,
-) -> None:
-    """Append synthetic events for the given jobs and publishers to the event table."""
-    dimensions = jobs.read(spark, schemas.JOB), publishers.read(spark, PUBLISHER_IDS)
-    output.append(generate_events(*dimensions, count, seed, write_time))
-
-
-def stream(
-    spark: SparkSession,
-    kind: str,
-    source: Location,
-    folder: str,
-    jobs: Location | None = None,
-    groups: Location | None = None,
-    once: bool = False,
-) -> None:
-    """Run a streaming job every five minutes, resuming from its folder."""
-    job_class, needed = STREAMS[kind]
-    dimensions = [{"jobs": jobs, "groups": groups}[name] for name in needed]
-    if None in dimensions:
-        raise SystemExit(f"The {kind} stream needs --{' --'.join(needed)}")
-    job = job_class(spark, source, folder, *dimensions)
-    if once:
-        job.catch_up()
-    else:
-        job.start()
-        spark.streams.awaitAnyTermination()
-
-
-def run(spark: SparkSession, job: str, data_dir: str, output: Location | None = None) -> None:
-    """Run a report, audit or model on a data folder, and save or preview its result."""
-    _deliver(folder_jobs()[job](spark, data_dir), output)
-
-
-def export(spark: SparkSession, store: str, output: Location | None = None) -> None:
-    """Save or preview the current rows of a stored table."""
-    _deliver(read_stored(spark, store), output)
-
-
-COMMANDS: tuple[Callable[..., object], ...] = (
-    etl,
-    fact,
-    stage,
-    load,
-    refresh,
-    publish,
-    merge,
-    backfill,
-    validate,
-    upsert_events,
-    import_tables,
-    import_events,
-    copy_jobs,
-    generate,
-    stream,
-    run,
-    export,
-)
 
 
 def parse_location(text: str) -> Location:
@@ -236,6 +30,11 @@ def parse_location(text: str) -> Location:
     return Location(text)
 
 
+def assignment(text: str) -> tuple[str, str]:
+    name, value = text.split("=", 1)
+    return name, value
+
+
 def _options() -> dict[str, dict]:
     """How each command parameter is read. A parameter without a default is required."""
 
@@ -248,6 +47,9 @@ def _options() -> dict[str, dict]:
     def switch(meaning: str) -> dict:
         return {"action": "store_true", "help": meaning}
 
+    def assignments(form: str, meaning: str) -> dict:
+        return {"type": assignment, "nargs": "+", "metavar": form, "help": meaning}
+
     return {
         "tracking": table("the raw event log"),
         "jobs": table("the job table"),
@@ -261,7 +63,8 @@ def _options() -> dict[str, dict]:
         "staging": {"help": "staging folder"},
         "files": {"help": "CSV file or folder"},
         "quarantine": {"help": "folder of the stored table for damaged lines"},
-        "exports": {"nargs": "+", "metavar": "NAME=PATH", "help": "a table and its CSV export"},
+        "exports": assignments("NAME=PATH", "a table and its CSV export"),
+        "parameters": assignments("NAME=VALUE", "dates, times and numbers that the job takes"),
         "data_dir": {"help": "folder that holds each table as NAME.parquet"},
         "cursor": time("read rows written after this time"),
         "until": time("read no rows written after this time"),
@@ -304,14 +107,3 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     report = options.pop("command")(spark or build_session(), **options)
     if report is not None:
         print(json.dumps(report))
-
-
-def _inputs(spark: SparkSession, tracking: Location, jobs: Location) -> tuple[DataFrame, DataFrame]:
-    return tracking.read(spark, schemas.TRACKING), jobs.read(spark, schemas.JOB)
-
-
-def _deliver(rows: DataFrame, output: Location | None) -> None:
-    if output:
-        output.append(rows)
-    else:
-        rows.show(truncate=False)

@@ -18,28 +18,17 @@ TICK_LIMIT = 1 << 60
 # The variant bits "10" leave this many bits of the last two groups free.
 SUFFIX_BITS = 62
 
+_VERSION_1 = r"\A\p{XDigit}{8}-\p{XDigit}{4}-1\p{XDigit}{3}-\p{XDigit}{4}-\p{XDigit}{12}\z"
 
-def is_time_uuid(key: Column) -> Column:
-    """Whether the whole text is 8-4-4-4-12 hex digits, in any case, of version 1. Never null.
 
-    Every event passes through here. Checking bytes at fixed offsets takes about half the time of a
-    regular expression.
-    """
-    raw = key.cast("binary")
-    groups = [raw.substr(*place) for place in ((1, 8), (10, 4), (15, 4), (20, 4), (25, 12))]
-    return (
-        key.isNotNull()
-        & (F.octet_length(key) == 36)
-        & (raw.substr(9, 1) == b"-")
-        & (raw.substr(14, 2) == b"-1")
-        & (raw.substr(19, 1) == b"-")
-        & (raw.substr(24, 1) == b"-")
-        & F.unhex(F.concat(*groups).cast("string")).isNotNull()
-    )
+def is_time_uuid(key: Column) -> Column:
+    """Whether the whole text is 8-4-4-4-12 hex digits, in any case, of version 1. Never null."""
+    return key.isNotNull() & key.rlike(_VERSION_1)
 
 
 def uuid_ticks(key: Column) -> Column:
     """The tick count of a key that passes :func:`is_time_uuid`; arbitrary for any other."""
+    # Cutting bytes is cheaper than cutting text, which has to be walked character by character.
     raw = key.cast("binary")
     digits = F.concat(raw.substr(16, 3), raw.substr(10, 4), raw.substr(1, 8)).cast("string")
     return F.conv(digits, 16, 10).try_cast("bigint")

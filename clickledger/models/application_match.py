@@ -12,9 +12,10 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickledger import defaults
 from clickledger.functions import clock
 from clickledger.functions.numbers import clamp, without_nan
-from clickledger.models.evaluation import DEFAULT_HOLDOUT_START, Prediction, Quality
+from clickledger.models.evaluation import Prediction, Quality
 from clickledger.operators.dimensions import job_lookup
 from clickledger.sources.location import read_tables
 from clickledger.workspace import cached, new_folder
@@ -79,11 +80,17 @@ def match_probabilities(
 
 
 def predict_application_match(
-    spark: SparkSession, data_dir: str, holdout_start: datetime = DEFAULT_HOLDOUT_START
+    spark: SparkSession,
+    data_dir: str,
+    holdout_start: datetime = defaults.HOLDOUT_START,
+    model_path: str | None = None,
 ) -> DataFrame:
-    """The chance of a match for every application of the held-out period."""
+    """The chance of a match for every application of the held-out period.
+
+    The model is saved at ``model_path``, by default a new folder.
+    """
     applications, jobs = read_tables(spark, data_dir, "job_application", "job")
-    model_path = new_folder(spark, "match-model")
+    model_path = model_path or new_folder(spark, "match-model")
     return match_probabilities(applications, jobs, holdout_start, model_path).reported()
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from clickledger.functions.funnel import CLICK
 from clickledger.functions.numbers import zero_if_absent
 from clickledger.operators.events import PLACEMENT, funnel_events, has_placement
-from clickledger.operators.joins import join_summary
+from clickledger.operators.joins import broadcast_if_small
 from clickledger.sources.location import read_table
 from clickledger.workspace import materialize, scratch_folder
 
@@ -65,11 +65,8 @@ def _redistributed(estimates: DataFrame, common_rate: float, publishers: int) ->
     publisher_rates = estimates.groupBy("publisher_id").agg(
         (F.max("publisher_pool") / F.sum(estimate)).alias("publisher_rate")
     )
-    rated = join_summary(
-        estimates.withColumn("job_rate", job_rate),
-        publisher_rates,
-        "publisher_id",
-        counted_keys=publishers,
+    rated = estimates.withColumn("job_rate", job_rate).join(
+        broadcast_if_small(publisher_rates, publishers), "publisher_id"
     )
     attracted = estimate * (F.col("job_rate") + F.col("publisher_rate") + common_rate)
     updated = rated.withColumn("estimated_clicks", F.col("known_clicks") + attracted)

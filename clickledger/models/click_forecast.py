@@ -11,6 +11,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from clickledger import defaults
 from clickledger.functions.funnel import CLICK, type_counts
 from clickledger.models.evaluation import Prediction, Quality
 from clickledger.operators.events import event_date, funnel_events
@@ -61,7 +62,7 @@ def weekly_forecast(
 
 
 def forecast_campaign_clicks(
-    spark: SparkSession, data_dir: str, first_day: date = date(2024, 3, 4)
+    spark: SparkSession, data_dir: str, first_day: date = defaults.FORECAST_START
 ) -> DataFrame:
     """Every campaign's expected clicks on the seven days from ``first_day``, for budget planning."""
     return weekly_forecast(read_table(spark, data_dir, "tracking"), first_day).reported()

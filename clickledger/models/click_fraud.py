@@ -21,7 +21,7 @@ from clickledger.functions.funnel import CLICK, CONVERSION, click_spend, is_type
 from clickledger.functions.numbers import clamp, sums
 from clickledger.operators.dimensions import bid_limits, in_ascending_order
 from clickledger.operators.events import PLACEMENT, funnel_events, has_placement
-from clickledger.operators.joins import join_summary
+from clickledger.operators.joins import broadcast_if_small, join_summary
 from clickledger.sources.location import read_tables
 from clickledger.workspace import materialize
 
@@ -73,9 +73,10 @@ def _hourly_patterns(tracking: DataFrame, publishers: DataFrame) -> DataFrame:
     """Totals per placement and hour. Timing comes from counts per minute, so nothing is sorted."""
     off_price = (F.col("bid") < F.col("min_bid")) | (F.col("bid") > F.col("max_bid"))
     hour_start = F.timestamp_seconds(clock.period_of(F.col("minute"), 60) * clock.HOUR)
+    limits = broadcast_if_small(in_ascending_order(bid_limits(publishers)))
     return (
         funnel_events(tracking.where(has_placement()), CLICK, CONVERSION)
-        .join(in_ascending_order(bid_limits(publishers)), "publisher_id", "left")
+        .join(limits, "publisher_id", "left")
         .groupBy(*PLACEMENT, clock.period_of(F.col("event_second"), clock.MINUTE).alias("minute"))
         .agg(
             *type_counts(CLICK, CONVERSION),

@@ -7,10 +7,11 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickledger import defaults
 from clickledger.functions import clock
 from clickledger.functions.funnel import CLICK, CONVERSION, is_type
 from clickledger.functions.numbers import zero_if_absent
-from clickledger.models.evaluation import DEFAULT_HOLDOUT_START, Prediction, Quality
+from clickledger.models.evaluation import Prediction, Quality
 from clickledger.models.shrinkage import with_shrunken_rate
 from clickledger.operators.dimensions import job_lookup
 from clickledger.operators.events import PLACEMENT, funnel_events, has_placement
@@ -46,7 +47,7 @@ def conversion_shares(tracking: DataFrame, jobs: DataFrame, holdout_start: datet
 
 
 def predict_conversion_share(
-    spark: SparkSession, data_dir: str, holdout_start: datetime = DEFAULT_HOLDOUT_START
+    spark: SparkSession, data_dir: str, holdout_start: datetime = defaults.HOLDOUT_START
 ) -> DataFrame:
     """The predicted conversion share of every placement that is active in the held-out period."""
     tracking, jobs = read_tables(spark, data_dir, "tracking", "job")

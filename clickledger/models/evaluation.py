@@ -7,13 +7,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from clickledger.functions import clock
-
 log = logging.getLogger(__name__)
 
-# Unless told otherwise, the data-folder jobs learn from before this time and test on the rest.
-DEFAULT_HOLDOUT_START = clock.utc("2024-02-26 00:00:00")
-
 
 @dataclass(frozen=True)
 class Quality:

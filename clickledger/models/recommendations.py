@@ -16,8 +16,9 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from clickledger import defaults
 from clickledger.functions import clock
-from clickledger.models.evaluation import DEFAULT_HOLDOUT_START, Prediction, Quality
+from clickledger.models.evaluation import Prediction, Quality
 from clickledger.operators.joins import join_summary
 from clickledger.operators.ranking import top_per_group
 from clickledger.operators.running import running_sum, with_range_slices, with_running
@@ -70,7 +71,7 @@ def job_recommendations(applications: DataFrame, holdout_start: datetime, k: int
 
 
 def recommend_jobs(
-    spark: SparkSession, data_dir: str, holdout_start: datetime = DEFAULT_HOLDOUT_START
+    spark: SparkSession, data_dir: str, holdout_start: datetime = defaults.HOLDOUT_START
 ) -> DataFrame:
     """Ten jobs for every registered applicant, best first."""
     applications = read_table(spark, data_dir, "job_application")

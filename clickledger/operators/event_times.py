@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from clickledger.functions import clock, timeuuid
 from clickledger.operators.events import has_valid_key, timed_events
-from clickledger.operators.joins import join_summary
+from clickledger.operators.joins import join_salted
 
 _DETAILS = ("bid", "job_id", "campaign_id", "custom_track", "group_id", "publisher_id")
 
@@ -39,7 +39,7 @@ def key_times(tracking: DataFrame) -> DataFrame:
 
 def with_times_from(tracking: DataFrame, times: DataFrame) -> DataFrame:
     """Replace ``ts`` from any table that is unique on ``create_time``; other keys drop out."""
-    timed = join_summary(tracking.drop("ts"), times.select("create_time", "ts"), "create_time")
+    timed = join_salted(tracking.drop("ts"), times.select("create_time", "ts"), "create_time")
     return timed.select("create_time", "ts", *_DETAILS)
 
 

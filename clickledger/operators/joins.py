@@ -5,18 +5,32 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-# Narrow summary rows up to this number take a few megabytes.
+# Narrow rows up to this number take a few megabytes.
 BROADCAST_ROWS = 100_000
 
+# A key with this many rows is hot.
+HOT_KEY_ROWS = 10_000
+
+_MAX_SALTED_KEYS = 500
+_SALTS_PER_PARTITION = 4
+_SAMPLE_SHARE = 0.01
+
+
+def broadcast_if_small(lookup: DataFrame, size: int | None = None) -> DataFrame:
+    """Mark a narrow ``lookup`` for broadcast if it has few rows, which are counted unless given.
+
+    Spark cannot tell the size of a database table or an aggregate in advance, and would shuffle
+    the other side before it finds out. A larger lookup is joined as in :func:`join_summary`.
+    """
+    if size is None:
+        size = lookup.limit(BROADCAST_ROWS + 1).count()
+    return lookup.hint("broadcast" if size <= BROADCAST_ROWS else "rebalance")
+
 
 def join_summary(
-    rows: DataFrame,
-    summary: DataFrame,
-    on: str | Sequence[str],
-    how: str = "inner",
-    *,
-    counted_keys: int | None = None,
+    rows: DataFrame, summary: DataFrame, on: str | Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """Join ``rows`` to an aggregate that has one row per join key.
 
@@ -24,9 +38,34 @@ def join_summary(
     shuffle. An aggregate is already partitioned by its key, gets no shuffle, and so would send all
     rows of a hot key through one task, just as a window would. Rebalancing the small side restores
     the split. Spark still broadcasts it whenever its measured size allows.
+    """
+    return rows.join(summary.hint("rebalance"), on if isinstance(on, str) else list(on), how)
+
+
+def join_salted(
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    how: str = "inner",
+    *,
+    counts: DataFrame | None = None,
+) -> DataFrame:
+    """An inner or left join of two large tables that spreads the hot keys of ``rows`` over tasks.
 
-    If the caller has ``counted_keys`` and they are few, the summary is broadcast from the start.
+    A hot key's rows are salted by the task that read them, which a retry repeats, and its lookup
+    rows are copied once per salt. ``counts`` gives each ``key`` and its ``count``; by default they
+    are estimated from a sample of ``rows``. They only steer the work and never change the result.
     """
-    is_small = counted_keys is not None and counted_keys <= BROADCAST_ROWS
-    hinted = summary.hint("broadcast" if is_small else "rebalance")
-    return rows.join(hinted, on if isinstance(on, str) else list(on), how)
+    if counts is None:
+        estimate = (F.count("*") / _SAMPLE_SHARE).alias("count")
+        counts = rows.select(key).sample(_SAMPLE_SHARE, seed=0).groupBy(key).agg(estimate)
+    hottest = counts.where(F.col("count") >= HOT_KEY_ROWS).orderBy(F.desc("count"))
+    hot_keys = [row[key] for row in hottest.take(_MAX_SALTED_KEYS)]
+    if not hot_keys:
+        return rows.join(lookup, key, how)
+
+    salts = _SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ways = F.when(F.col(key).isin(hot_keys) | F.col(key).isNull(), salts).otherwise(1)
+    salted = rows.withColumn("_salt", F.spark_partition_id() % ways)
+    copies = lookup.dropna(subset=key).withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
+    return salted.join(copies, [key, "_salt"], how).drop("_salt")

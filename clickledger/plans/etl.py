@@ -20,11 +20,11 @@ from clickledger.functions import clock
 from clickledger.operators.dimensions import job_owners
 from clickledger.operators.events import FIRST_CURSOR, KeyReport, written_after
 from clickledger.operators.hourly import build_fact
-from clickledger.sources.csv_files import read_staged_fact, write_staged_fact
+from clickledger.sources.csv_files import write_staged_fact
 from clickledger.sources.files import SharedPath
 from clickledger.sources.location import Location, table_location
 from clickledger.sources.stored_table import StoredTable
-from clickledger.sources.targets import Target
+from clickledger.sources.targets import Target, load_staged_fact
 from clickledger.workspace import new_folder
 
 log = logging.getLogger(__name__)
@@ -119,7 +119,7 @@ def load_run(spark: SparkSession, receipt: Receipt, table: Target) -> None:
         raise ValueError(f"Some rows written between {start} and {end} are already loaded")
     spans = [(low.isoformat(), high.isoformat()) for low, high in _joined([*loaded, (start, end)])]
     marks = {"loaded_spans": spans, "cursor": spans[-1][1]}
-    table.append(read_staged_fact(spark, receipt.folder), marks)
+    load_staged_fact(spark, receipt.folder, table, marks)
 
 
 def etl_end_to_end(

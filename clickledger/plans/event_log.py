@@ -7,6 +7,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickledger import defaults
 from clickledger.functions import clock
 from clickledger.functions.timeuuid import second_of_ticks, uuid_ticks
 from clickledger.operators.event_times import key_times, with_event_time, with_times_from
@@ -14,9 +15,6 @@ from clickledger.operators.events import FIRST_CURSOR, fill_unknowns, timed_even
 from clickledger.sources.location import read_table
 from clickledger.workspace import materialize
 
-# The cursor that the data-folder jobs use when the caller gives none.
-DEFAULT_CUT = clock.utc("2024-02-12 09:30:00")
-
 
 def scan_tracking(spark: SparkSession, data_dir: str) -> DataFrame:
     """The eight declared columns of the whole event log."""
@@ -24,7 +22,7 @@ def scan_tracking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def extract_new_events(
-    spark: SparkSession, data_dir: str, cursor: datetime = DEFAULT_CUT
+    spark: SparkSession, data_dir: str, cursor: datetime = defaults.CURSOR
 ) -> DataFrame:
     """The raw rows written strictly after ``cursor``, unchanged. The filter reaches the source."""
     return written_after(scan_tracking(spark, data_dir), cursor)
@@ -49,9 +47,9 @@ def latest_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def newest_event(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The key and time of the newest event. Each task keeps one row; nothing is sorted."""
-    newest = timed_events(scan_tracking(spark, data_dir)).agg(F.max(_recency()).alias("newest"))
-    return newest.dropna().select(*_key_and_time())
+    """The key and time of the newest event. Each task keeps one row; the log is not sorted."""
+    events = timed_events(scan_tracking(spark, data_dir)).select(_recency().alias("newest"))
+    return events.orderBy(F.desc("newest")).limit(1).select(*_key_and_time())
 
 
 def newest_event_per_job(spark: SparkSession, data_dir: str) -> DataFrame:

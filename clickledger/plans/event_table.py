@@ -9,13 +9,13 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickledger import schemas
+from clickledger import defaults, schemas
 from clickledger.functions import clock
 from clickledger.functions.funnel import FUNNEL_TYPES, is_type
 from clickledger.functions.numbers import is_finite
 from clickledger.functions.timeuuid import uuid_second
 from clickledger.operators.events import FIRST_CURSOR, has_valid_key, written_after
-from clickledger.plans.event_log import DEFAULT_CUT
+from clickledger.operators.joins import join_salted
 from clickledger.sources.location import Location, read_table
 from clickledger.sources.stored_table import StoredTable
 from clickledger.workspace import materialize, new_folder, scratch_folder
@@ -64,8 +64,8 @@ def _with_reasons(tracking: DataFrame, scratch: str) -> DataFrame:
     Spark knows their size and can usually join them without moving the events.
     """
     keyed = tracking.withColumn("key", F.when(has_valid_key(), F.lower("create_time")))
-    repeats = keyed.groupBy("key").count().where(F.col("count") > 1)
-    marked = keyed.join(materialize(repeats, scratch), "key", "left")
+    repeats = materialize(keyed.groupBy("key").count().where(F.col("count") > 1), scratch)
+    marked = join_salted(keyed, repeats, "key", "left", counts=repeats)
     broken = {
         "bad_uuid": F.col("key").isNull(),
         "repeated_key": F.col("count").isNotNull(),
@@ -105,7 +105,9 @@ def validate_tracking(spark: SparkSession, data_dir: str) -> DataFrame:
     return validate_events(tracking, new_folder(spark, "validated")).quarantine
 
 
-def upsert_tracking(spark: SparkSession, data_dir: str, cut: datetime = DEFAULT_CUT) -> DataFrame:
+def upsert_tracking(
+    spark: SparkSession, data_dir: str, cut: datetime = defaults.CURSOR
+) -> DataFrame:
     """Fill a new event table with the rows after ``cut``, then the history, and return it."""
     tracking = read_table(spark, data_dir, "tracking")
     store = event_store(spark, new_folder(spark, "events"))

@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickledger import schemas
+from clickledger import defaults, schemas
 from clickledger.functions import clock, draws, timeuuid
 from clickledger.functions.funnel import CLICK, CONVERSION, QUALIFIED, UNQUALIFIED
 from clickledger.operators.dimensions import grouped_jobs, job_lookup, publisher_ids
@@ -19,9 +19,6 @@ from clickledger.workspace import new_folder
 # The mix of event types in generated traffic, in percent.
 TYPE_WEIGHTS = {CLICK: 70, CONVERSION: 10, QUALIFIED: 10, UNQUALIFIED: 10}
 
-# The data-folder jobs stamp this time unless told otherwise, which makes them repeatable.
-DEFAULT_WRITE_TIME = clock.utc("2024-03-11 00:00:00")
-
 _EVENTS_PER_TASK = 4_000_000
 
 
@@ -83,7 +80,7 @@ def generate_tracking(
     data_dir: str,
     events_per_job: int = 50,
     seed: int = 42,
-    write_time: datetime = DEFAULT_WRITE_TIME,
+    write_time: datetime = defaults.WRITE_TIME,
 ) -> DataFrame:
     """Append generated traffic for the jobs and publishers to a new event table, and return it."""
     jobs, publishers = read_tables(spark, data_dir, "job", "master_publisher")
@@ -93,7 +90,7 @@ def generate_tracking(
 
 
 def assign_time_uuid(
-    spark: SparkSession, data_dir: str, write_time: datetime = DEFAULT_WRITE_TIME
+    spark: SparkSession, data_dir: str, write_time: datetime = defaults.WRITE_TIME
 ) -> DataFrame:
     """Keys and write stamps under which the applications can be replayed into the event log."""
     return application_keys(read_table(spark, data_dir, "job_application"), write_time)

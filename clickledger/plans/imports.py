@@ -12,12 +12,12 @@ from pyspark.sql.types import StructField
 
 from clickledger import schemas
 from clickledger.sources.csv_files import read_export
-from clickledger.sources.location import Location
+from clickledger.sources.location import Location, table_location
 from clickledger.sources.stored_table import StoredTable
 
 
 def import_tables(spark: SparkSession, exports: Mapping[str, str], folder: str) -> DataFrame:
-    """Load each export into a typed table ``folder/<name>``, and profile what arrived.
+    """Load each export into a typed table of the data ``folder``, and profile what arrived.
 
     ``exports`` maps table names to CSV paths. An import replaces the table, so repeating it doubles
     nothing. The tables load side by side, which keeps the cluster busy when most are small.
@@ -25,7 +25,7 @@ def import_tables(spark: SparkSession, exports: Mapping[str, str], folder: str)
 
     def load(name: str) -> DataFrame:
         schema = schemas.RELATIONAL_TABLES[name]
-        table = StoredTable(spark, f"{folder}/{name}", schema)
+        table = StoredTable(spark, table_location(folder, name).path, schema)
         table.replace(read_export(spark, exports[name], schema))
         return table.read()
 

@@ -29,6 +29,11 @@ def copy_job_dimension(
     return lookup.read()
 
 
+def as_job_source(path: str) -> Location:
+    """A lookup table in place of the job table, which spares its database the scheduled reads."""
+    return Location(path, columns={"id": "job_id"})
+
+
 def key_pools(spark: SparkSession, jobs: Location, publishers: Location) -> DataFrame:
     """The ids that generated events can carry, each with its weight and share of its pool."""
     job_keys = jobs.read(spark, schemas.JOB).withColumnsRenamed(

@@ -18,21 +18,18 @@ from datetime import date, datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickledger import schemas
+from clickledger import defaults, schemas
 from clickledger.functions import clock
 from clickledger.operators.dimensions import job_owners
 from clickledger.operators.events import FIRST_CURSOR, funnel_events, written_after
 from clickledger.operators.hourly import add_to_fact, hourly_metrics
-from clickledger.plans.event_log import DEFAULT_CUT
-from clickledger.sources.location import Location, no_rows, read_tables
+from clickledger.sources.declared import no_rows
+from clickledger.sources.location import Location, read_tables
 from clickledger.sources.stored_table import Marks, StoredTable
 from clickledger.workspace import cached, new_folder
 
 log = logging.getLogger(__name__)
 
-# Where the runs of a catch-up stop by default. None reads to the end of the log.
-DEFAULT_STOPS = (DEFAULT_CUT, clock.utc("2024-03-01 14:35:00"), None, None)
-
 
 def fact_store(spark: SparkSession, path: str) -> StoredTable:
     """An hourly fact stored by date, with one row per key."""
@@ -71,7 +68,7 @@ def refresh_fact(
 
 
 def incremental_refresh(
-    spark: SparkSession, data_dir: str, stops: Sequence[datetime | None] = DEFAULT_STOPS
+    spark: SparkSession, data_dir: str, stops: Sequence[datetime | None] = defaults.REFRESH_STOPS
 ) -> DataFrame:
     """Let a new store catch up with the log in one run per stop, and return the store."""
     tracking, jobs = read_tables(spark, data_dir, "tracking", "job")

@@ -41,6 +41,11 @@ def rerun_files(lines: DataFrame) -> DataFrame:
     return _reruns_among(lines.groupBy("file_name").agg(_digest()))
 
 
+def without_reruns(lines: DataFrame) -> DataFrame:
+    """The lines of the files that repeat no earlier-named file."""
+    return lines.join(materialize(rerun_files(lines)), "file_name", "left_anti")
+
+
 def file_manifest(lines: DataFrame) -> DataFrame:
     """One row per file: its loadable and damaged lines, dates, totals and the file it repeats."""
     loads = is_data_line() & F.col("is_valid")
@@ -63,9 +68,8 @@ def file_manifest(lines: DataFrame) -> DataFrame:
 
 def compact_lines(lines: DataFrame, path: str) -> DataFrame:
     """Store one row per fact key at ``path``, adding up split hours and ignoring reruns."""
-    originals = lines.join(materialize(rerun_files(lines)), "file_name", "left_anti")
     compacted = add_up(
-        staged_rows(originals),
+        staged_rows(without_reruns(lines)),
         F.max("sources").alias("sources"),
         F.max("company_id").alias("company_id"),
         F.count("*").alias("pieces"),

@@ -9,12 +9,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickledger import schemas
+from clickledger import defaults, schemas
 from clickledger.operators.csv_lines import STAGED_FACT_COLUMNS, rejected_lines, valid_lines
 from clickledger.operators.dimensions import job_owners
 from clickledger.operators.events import FIRST_CURSOR, written_after
 from clickledger.operators.hourly import build_fact
-from clickledger.plans.event_log import DEFAULT_CUT
 from clickledger.sources.csv_files import read_staged_fact, write_staged_fact
 from clickledger.sources.location import read_tables
 from clickledger.sources.stored_table import StoredTable
@@ -69,7 +68,7 @@ def load_staged_files(
 
 
 def stage_hourly_fact_csv(
-    spark: SparkSession, data_dir: str, cut: datetime = DEFAULT_CUT
+    spark: SparkSession, data_dir: str, cut: datetime = defaults.CURSOR
 ) -> DataFrame:
     """Stage the log in two runs, through ``cut`` and after it, and read the folder back."""
     tracking, jobs = read_tables(spark, data_dir, "tracking", "job")

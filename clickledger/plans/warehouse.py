@@ -7,7 +7,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickledger import schemas
+from clickledger import defaults, schemas
 from clickledger.functions.numbers import or_zero
 from clickledger.operators.dimensions import job_owners
 from clickledger.operators.hourly import build_fact
@@ -118,8 +118,8 @@ def upsert_warehouse_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def backfill_warehouse_dates(
     spark: SparkSession,
     data_dir: str,
-    first: date = date(2024, 1, 17),
-    last: date = date(2024, 1, 23),
+    first: date = defaults.BACKFILL_FIRST,
+    last: date = defaults.BACKFILL_LAST,
 ) -> DataFrame:
     """Rebuild a range of dates from the log in a stored copy of the warehouse table."""
     store = _stored_copy(spark, data_dir)

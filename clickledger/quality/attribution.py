@@ -8,8 +8,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickledger import schemas
 from clickledger.functions import clock
 from clickledger.functions.funnel import CONVERSION, click_spend
+from clickledger.operators.dimensions import job_lookup
 from clickledger.operators.events import EVENT_IDS, PLACEMENT, event_date, funnel_events
 from clickledger.sources.location import read_table, read_tables
 
@@ -83,6 +85,33 @@ def daily_gaps(tracking: DataFrame, jobs: DataFrame) -> DataFrame:
     )
 
 
+def likely_job_rows(tracking: DataFrame, jobs: DataFrame, groups: DataFrame) -> DataFrame:
+    """A stand-in row for each job that has traffic but is absent from the job table.
+
+    It takes the campaign and group that its events name together most often, the smaller ids on a
+    tie, and that group's company. ``agreement`` is the share of its events that name this pair.
+    """
+    most_named = F.struct(-F.col("events"), "campaign_id", "group_id")
+    votes = (
+        funnel_events(tracking.where(F.col("job_id") != 0))
+        .groupBy("job_id", "campaign_id", "group_id")
+        .agg(F.count("*").alias("events"), click_spend())
+        .join(job_lookup(jobs), "job_id", "left_anti")
+        .groupBy("job_id")
+        .agg(
+            F.nullifzero(F.min(most_named)["campaign_id"]).alias("campaign_id"),
+            F.nullifzero(F.min(most_named)["group_id"]).alias("group_id"),
+            F.sum("events").alias("event_count"),
+            (F.max("events") / F.sum("events")).alias("agreement"),
+            F.sum("spend").alias("spend"),
+        )
+    )
+    owners = groups.select(F.col("id").alias("group_id"), "company_id")
+    return votes.join(owners, "group_id", "left").select(
+        *schemas.JOB_LOOKUP.names, "event_count", "agreement", "spend"
+    )
+
+
 def conversion_balance(tracking: DataFrame, applications: DataFrame) -> DataFrame:
     """Tracked conversions against stored applications, per job, publisher and day."""
     tracked = funnel_events(tracking, CONVERSION).select(
@@ -112,6 +141,11 @@ def attribution_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_gaps(*read_tables(spark, data_dir, "tracking", "job"))
 
 
+def infer_missing_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who probably owns each deleted job that still has traffic, so its spend can be billed."""
+    return likely_job_rows(*read_tables(spark, data_dir, "tracking", "job", "job_group"))
+
+
 def applications_vs_conversions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where conversion tracking and the application table disagree."""
     return conversion_balance(*read_tables(spark, data_dir, "tracking", "job_application"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from clickledger.functions.funnel import CLICK
 from clickledger.operators.dimensions import bid_limits
 from clickledger.operators.events import funnel_events
+from clickledger.operators.joins import broadcast_if_small
 from clickledger.sources.location import read_tables
 
 
@@ -17,7 +18,7 @@ def limit_breaches(tracking: DataFrame, publishers: DataFrame) -> DataFrame:
     excess = F.when(too_high, F.col("bid") - F.col("max_bid")).otherwise(0.0)
     return (
         funnel_events(tracking.dropna(subset=["bid", "publisher_id"]), CLICK)
-        .join(bid_limits(publishers), "publisher_id")
+        .join(broadcast_if_small(bid_limits(publishers)), "publisher_id")
         .groupBy("publisher_id", "job_id")
         .agg(
             F.count("*").alias("priced_clicks"),

@@ -11,7 +11,7 @@ from clickledger.functions.numbers import sums, without_nan, zero_if_absent
 from clickledger.operators.components import connected_components
 from clickledger.operators.dimensions import job_owners
 from clickledger.operators.events import PLACEMENT, funnel_events
-from clickledger.operators.joins import join_summary
+from clickledger.operators.joins import join_salted, join_summary
 from clickledger.operators.overlaps import most_similar, neighbour_counts
 from clickledger.operators.running import (
     running_max,
@@ -123,16 +123,15 @@ def identities(applications: DataFrame) -> DataFrame:
         .where("holders > 1")
     )
     edges = join_summary(claims, shared, ["kind", "value"]).select("a", F.col("id").alias("b"))
-    labelled = (
-        applications.select(F.col("id").alias("node"))
-        .join(connected_components(edges), "node", "left")
-        .withColumn("component", F.coalesce("component", "node"))
-    )
-    summaries = labelled.groupBy("component").agg(
+    linked = connected_components(edges)
+    summaries = linked.groupBy("component").agg(
         F.min("node").alias("identity_id"), F.count("*").alias("identity_size")
     )
-    return join_summary(labelled, summaries, "component").select(
-        F.col("node").alias("application_id"), "identity_id", "identity_size"
+    named = join_salted(linked, summaries, "component").withColumnRenamed("node", "id")
+    return applications.join(named, "id", "left").select(
+        F.col("id").alias("application_id"),
+        F.coalesce("identity_id", "id").alias("identity_id"),
+        F.coalesce("identity_size", F.lit(1)).alias("identity_size"),
     )
 
 

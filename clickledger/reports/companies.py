@@ -1,14 +1,12 @@
-"""What advertisers spend and owe, and who looks after them."""
+"""What advertisers spend, and who looks after them."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickledger.functions import clock
 from clickledger.functions.funnel import CLICK, FUNNEL_COUNTS, click_spend, type_counts
-from clickledger.functions.numbers import or_zero, ratio_or_zero, sums, zero_if_absent
-from clickledger.functions.timeuuid import uuid_second
+from clickledger.functions.numbers import ratio_or_zero, sums, zero_if_absent
 from clickledger.operators.dimensions import job_owners
 from clickledger.operators.events import funnel_events
 from clickledger.operators.joins import join_summary
@@ -43,34 +41,6 @@ def drill_down(tracking: DataFrame, jobs: DataFrame) -> DataFrame:
     )
 
 
-def monthly_statements(tracking: DataFrame, jobs: DataFrame, companies: DataFrame) -> DataFrame:
-    """Each company's click spend and fees per month.
-
-    Copies and retries of a click are charged once, at their lowest bid.
-    """
-    charges = (
-        funnel_events(tracking.dropna(subset="job_id"), CLICK)
-        .groupBy("job_id", F.lower("create_time").alias("key"))
-        .agg(F.min("bid").alias("charge"), F.count("*").alias("copies"))
-    )
-    month = F.trunc(clock.date_of(uuid_second(F.col("key"))), "month").alias("month_start")
-    job_months = charges.groupBy("job_id", month).agg(
-        F.count("*").alias("billed_clicks"),
-        F.sum(F.col("copies") - 1).alias("repeats_waived"),
-        F.sum("charge").alias("spend"),
-    )
-    terms = companies.select(F.col("id").alias("company_id"), "flat_rate", "percentage_of_click")
-    fee = or_zero("flat_rate") + F.col("spend") * or_zero("percentage_of_click") / 100
-    return (
-        job_months.join(job_owners(jobs), "job_id")
-        .groupBy("company_id", "month_start")
-        .agg(*sums("billed_clicks", "repeats_waived", "spend"))
-        .join(terms, "company_id")
-        .withColumns({"fee": fee, "amount_due": F.col("spend") + fee})
-        .drop("flat_rate", "percentage_of_click")
-    )
-
-
 def portfolios(assignees: DataFrame, jobs: DataFrame, tracking: DataFrame) -> DataFrame:
     """The companies, jobs, clicks and spend in each staff user's care.
 
@@ -105,11 +75,6 @@ def company_campaign_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return drill_down(*read_tables(spark, data_dir, "tracking", "job"))
 
 
-def company_monthly_billing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The monthly statement of every company with clicks."""
-    return monthly_statements(*read_tables(spark, data_dir, "tracking", "job", "company"))
-
-
 def assignee_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each staff user looks after, with credit shared for jointly managed companies."""
     return portfolios(*read_tables(spark, data_dir, "user_client_assignee", "job", "tracking"))

@@ -10,6 +10,7 @@ from clickledger.functions.funnel import CLICK, CONVERSION, FUNNEL_COUNTS, click
 from clickledger.functions.numbers import sums, zero_if_absent
 from clickledger.operators.dimensions import job_owners
 from clickledger.operators.events import PLACEMENT, event_hour, funnel_events
+from clickledger.operators.joins import broadcast_if_small
 from clickledger.operators.series import fill_gaps
 from clickledger.sources.location import read_table, read_tables
 
@@ -84,7 +85,7 @@ def local_heatmap(tracking: DataFrame, publishers: DataFrame) -> DataFrame:
     all_clicks = F.sum("clicks").over(Window.partitionBy("publisher_id"))
     return (
         funnel_events(tracking)
-        .join(utc_offsets(publishers), "publisher_id", "left")
+        .join(broadcast_if_small(utc_offsets(publishers)), "publisher_id", "left")
         .groupBy(
             "publisher_id",
             (F.weekday(clock.date_of(local)) + 1).alias("local_weekday"),

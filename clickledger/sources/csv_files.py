@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from clickledger import schemas
-from clickledger.sources.location import conform
+from clickledger.sources.declared import conform
 
 # Headed UTF-8 with inner quotes doubled and padding kept.
 DIALECT = {

@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
 from dataclasses import replace
+from string import Template
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -65,6 +66,10 @@ class DatabaseTable:
             createTableColumnTypes="mark_name VARCHAR(255), mark_value VARCHAR(2000)",
         )
 
+    @property
+    def loads_files(self) -> bool:
+        return self._location.bulk_load is not None
+
     def read(self) -> DataFrame:
         return self._location.read(self.spark, self.schema)
 
@@ -90,6 +95,19 @@ class DatabaseTable:
             with self._transaction() as connection:
                 _execute(connection, f"DROP TABLE {side_name}")
 
+    def load_files(self, folder: str, marks: Marks | None = None) -> None:
+        """Have the warehouse fetch a folder of staged files itself, in one transaction.
+
+        This runs the location's ``bulk_load`` statement, in which ``$table`` stands for the table
+        and ``$folder`` for the folder without its scheme. On Redshift, that would be
+        ``COPY $table FROM 's3://$folder/part-' IAM_ROLE default CSV IGNOREHEADER 1``.
+        """
+        literal = folder.rpartition("://")[2].replace("'", "''")
+        statement = Template(self._location.bulk_load).substitute(table=self._name, folder=literal)
+        with self._transaction() as connection:
+            _execute(connection, statement)
+            self._record(connection, marks or {})
+
     def _numbered(self, rows: DataFrame) -> DataFrame:
         """Give rows a number that a retried task repeats, and a stamp that it does not."""
         names = self.schema.names

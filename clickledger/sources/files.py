@@ -24,6 +24,12 @@ class SharedPath:
     def exists(self) -> bool:
         return self.filesystem.exists(self.handle)
 
+    def is_folder(self) -> bool:
+        return self.filesystem.isDirectory(self.handle)
+
+    def total_bytes(self) -> int:
+        return self.filesystem.getContentSummary(self.handle).getLength()
+
     def absolute_path(self) -> str:
         """The path from the root of its file system, without scheme or host."""
         return self.filesystem.makeQualified(self.handle).toUri().getPath()

@@ -5,26 +5,36 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
 from clickledger import schemas
+from clickledger.sources.declared import conform, no_rows
+from clickledger.sources.stored_table import is_stored_table, read_stored
 
 # These take the declared schema directly. Connectors bring their own, which is cast afterwards.
 _FILE_FORMATS = frozenset({"parquet", "orc", "avro", "json", "csv"})
 
+# By default a file stream silently skips a file that is dated a week before the newest one.
+FILE_STREAM_OPTIONS = {"maxFileAge": "36500d"}
+
 
 @dataclass(frozen=True)
 class Location:
-    """A table in files or behind a connector.
+    """A table in files, in a stored table or behind a connector.
 
-    ``options`` go to Spark unchanged. They may hold credentials, so they are never printed.
+    ``options`` go to Spark unchanged. ``columns`` maps a declared column to the name it is read
+    from, where the two differ. ``bulk_load`` is the statement with which a warehouse fetches
+    staged files itself; see ``DatabaseTable.load_files``. Options and statement may hold
+    credentials, so they are never printed.
     """
 
     path: str | None = None
     format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    columns: Mapping[str, str] = field(default_factory=dict)
+    bulk_load: str | None = field(default=None, repr=False)
 
     @classmethod
     def cassandra(cls, keyspace: str, table: str, **options: str) -> Location:
@@ -35,59 +45,57 @@ class Location:
         )
 
     @classmethod
-    def jdbc(cls, url: str, table: str, **options: str) -> Location:
+    def jdbc(cls, url: str, table: str, bulk_load: str | None = None, **options: str) -> Location:
         """A database table."""
-        return cls(format="jdbc", options={"url": url, "dbtable": table, **options})
+        options = {"url": url, "dbtable": table, **options}
+        return cls(format="jdbc", options=options, bulk_load=bulk_load)
 
     @classmethod
     def jdbc_query(cls, url: str, query: str, **options: str) -> Location:
         """The result of a query that the database runs itself."""
         return cls.jdbc(url, f"({query}) query_result", **options)
 
-    def read(self, spark: SparkSession, schema: T.StructType) -> DataFrame:
-        reader = spark.read.format(self.format).options(**self.options)
-        if self.format in _FILE_FORMATS:
-            return reader.schema(schema).load(self.path)
-        return conform(reader.load(self.path), schema)
+    def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
+        if self._is_stored_table(spark):
+            stored = read_stored(spark, self.path)
+            return conform(stored, self._at_source(schema)).toDF(*schema.names)
+        return self._load(spark.read, schema)
 
-    def read_stream(self, spark: SparkSession, schema: T.StructType) -> DataFrame:
-        reader = spark.readStream.format(self.format).options(**self.options)
-        if self.format in _FILE_FORMATS:
-            return reader.schema(schema).load(self.path)
-        return conform(reader.load(self.path), schema)
+    def read_stream(self, spark: SparkSession, schema: StructType) -> DataFrame:
+        self._refuse_stored_table(spark)
+        return self._load(spark.readStream.options(**FILE_STREAM_OPTIONS), schema)
 
-    def create_if_absent(self, spark: SparkSession, schema: T.StructType) -> None:
+    def create_if_absent(self, spark: SparkSession, schema: StructType) -> None:
         self._write(no_rows(spark, schema), "ignore")
 
     def append(self, rows: DataFrame) -> None:
         self._write(rows, "append")
 
-    def _write(self, rows: DataFrame, mode: str) -> None:
-        rows.write.format(self.format).options(**self.options).mode(mode).save(self.path)
-
-
-def conform(rows: DataFrame, schema: T.StructType) -> DataFrame:
-    """Pick the columns of ``schema`` by name, in any case, and cast them to its types."""
-    found = {column.name.lower(): column.dataType for column in rows.schema}
+    def _load(self, reader: DataFrameReader | DataStreamReader, schema: StructType) -> DataFrame:
+        reader = reader.format(self.format).options(**self.options)
+        if self.format in _FILE_FORMATS:
+            rows = reader.schema(self._at_source(schema)).load(self.path)
+        else:
+            rows = conform(reader.load(self.path), self._at_source(schema))
+        return rows.toDF(*schema.names) if self.columns else rows
 
-    def cast(wanted: T.StructField) -> Column:
-        value = F.col(wanted.name)
-        from_text = isinstance(found.get(wanted.name.lower()), T.StringType)
-        if from_text and isinstance(wanted.dataType, T.IntegralType):
-            value = F.regexp_replace(value, r"\.0*\z", "")
-        return value.cast(wanted.dataType).alias(wanted.name)
+    def _at_source(self, schema: StructType) -> StructType:
+        return schemas.layout(**{self.columns.get(c.name, c.name): c.dataType for c in schema})
 
-    return rows.select(*[cast(wanted) for wanted in schema])
+    def _write(self, rows: DataFrame, mode: str) -> None:
+        self._refuse_stored_table(rows.sparkSession)
+        rows.write.format(self.format).options(**self.options).mode(mode).save(self.path)
 
+    def _is_stored_table(self, spark: SparkSession) -> bool:
+        return self.format == "parquet" and is_stored_table(spark, self.path)
 
-def no_rows(spark: SparkSession, schema: T.StructType) -> DataFrame:
-    """An empty table that the optimizer knows to be empty."""
-    nulls = [f"CAST(NULL AS {c.dataType.simpleString()}) AS `{c.name}`" for c in schema]
-    return spark.range(0).limit(0).selectExpr(*nulls)
+    def _refuse_stored_table(self, spark: SparkSession) -> None:
+        if self._is_stored_table(spark):
+            raise ValueError(f"{self.path} is a stored table, and its commits cannot be bypassed")
 
 
 def table_location(data_dir: str, name: str) -> Location:
-    """A data folder holds each table as ``<name>.parquet``, a file or a folder of files."""
+    """A data folder holds each table as ``<name>.parquet``: a file, a folder or a stored table."""
     return Location(f"{data_dir}/{name}.parquet")
 
 

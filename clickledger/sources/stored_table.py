@@ -19,8 +19,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from clickledger.sources.declared import no_rows
 from clickledger.sources.files import SharedPath
-from clickledger.sources.location import no_rows
 
 Marks = Mapping[str, Any]
 Dates = Collection[date | None]
@@ -28,6 +28,8 @@ Dates = Collection[date | None]
 _PARTITION = "stored_date"
 _UNDATED = "none"
 
+_SMALL_FOLDER_BYTES = 1 << 30
+
 
 @dataclass(frozen=True)
 class _Commit:
@@ -60,10 +62,7 @@ class StoredTable:
         """The current rows. With ``dates``, no file of any other date is listed or opened."""
         folders = self._newest().folders
         parts = folders.keys() if dates is None else folders.keys() & _part_names(dates)
-        paths = [f"{self.path}/{folder}" for part in sorted(parts) for folder in folders[part]]
-        if not paths:
-            return no_rows(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)
+        return self._rows_in([folder for part in sorted(parts) for folder in folders[part]])
 
     def mark(self, name: str, default: Any = None) -> Any:
         """The value last committed under ``name``."""
@@ -112,12 +111,18 @@ class StoredTable:
             self._commit(base, base.folders, marks)
         return dates
 
-    def compact(self) -> None:
-        """Rewrite the parts that appends have spread over several folders. No row changes."""
-        scattered = [part for part, folders in self._newest().folders.items() if len(folders) > 1]
-        dates = [None if part == _UNDATED else date.fromisoformat(part) for part in scattered]
-        if dates:
-            self.replace_dates(self.read(dates), dates)
+    def compact(self, small_bytes: int = _SMALL_FOLDER_BYTES) -> None:
+        """Fold the small folders that appends have left in each part into one. No row changes."""
+        base = self._newest()
+        folders = dict(base.folders)
+        for part, held in base.folders.items():
+            small = [folder for folder in held if self._at(folder).total_bytes() < small_bytes]
+            if len(small) > 1:
+                folded = _new_data_folder()
+                self._rows_in(small).hint("rebalance").write.parquet(self._at(folded).uri)
+                folders[part] = [*sorted(set(held) - set(small)), folded]
+        if folders != base.folders:
+            self._commit(base, folders, None)
 
     def superseded_folders(self) -> list[str]:
         """The data folders that the table no longer uses, for a retention job to clear.
@@ -125,31 +130,38 @@ class StoredTable:
         A write in progress is not yet in use either, so ask between writes.
         """
         in_use = {folder for folders in self._newest().folders.values() for folder in folders}
-        names = SharedPath(self.spark, f"{self.path}/data").child_names()
-        written = [folder for name in names for folder in self._parts_in(f"data/{name}").values()]
-        return sorted(f"{self.path}/{folder}" for folder in written if folder not in in_use)
+        writes = [f"data/{name}" for name in self._at("data").child_names()]
+        written = {part for write in writes for part in self._dates_in(write).values() or [write]}
+        return sorted(f"{self.path}/{folder}" for folder in written - in_use)
+
+    def _at(self, folder: str) -> SharedPath:
+        return SharedPath(self.spark, f"{self.path}/{folder}")
+
+    def _rows_in(self, folders: list[str]) -> DataFrame:
+        if not folders:
+            return no_rows(self.spark, self.schema)
+        paths = [f"{self.path}/{folder}" for folder in folders]
+        return self.spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)
 
     def _write(self, rows: DataFrame) -> dict[str, str]:
         """Write ``rows`` where no reader looks yet, and return the new folder of each part."""
         rows = rows.select(*self.schema.names)
         self._require_columns(rows.schema.simpleString())
-        folder = f"data/{uuid.uuid4().hex}"
+        folder = _new_data_folder()
         target = f"{self.path}/{folder}"
         if self._date is None:
             rows.write.parquet(target)
-        else:
-            part = F.coalesce(self._date.cast("string"), F.lit(_UNDATED))
-            # Rebalancing gives a quiet date one file and spreads a busy date over many tasks.
-            balanced = rows.withColumn(_PARTITION, part).hint("rebalance", _PARTITION)
-            balanced.write.partitionBy(_PARTITION).parquet(target)
-        return self._parts_in(folder)
-
-    def _parts_in(self, folder: str) -> dict[str, str]:
-        if self._date is None:
             return {_UNDATED: folder}
+        part = F.coalesce(self._date.cast("string"), F.lit(_UNDATED))
+        # Rebalancing gives a quiet date one file and spreads a busy date over many tasks.
+        balanced = rows.withColumn(_PARTITION, part).hint("rebalance", _PARTITION)
+        balanced.write.partitionBy(_PARTITION).parquet(target)
+        return self._dates_in(folder)
+
+    def _dates_in(self, folder: str) -> dict[str, str]:
         return {
             name.removeprefix(f"{_PARTITION}="): f"{folder}/{name}"
-            for name in SharedPath(self.spark, f"{self.path}/{folder}").child_names()
+            for name in self._at(folder).child_names()
             if name.startswith(_PARTITION)
         }
 
@@ -171,12 +183,32 @@ class StoredTable:
             raise ValueError(f"{self.path}: expected {self.schema.simpleString()}, got {columns}")
 
 
-def read_stored(spark: SparkSession, path: str) -> DataFrame:
+def is_stored_table(spark: SparkSession, path: str) -> bool:
+    folder = SharedPath(spark, path)
+    return folder.is_folder() and _commit_file(spark, folder.uri, 1).exists()
+
+
+def read_stored(spark: SparkSession, path: str, dates: Dates | None = None) -> DataFrame:
     """The current rows of any stored table, under the columns it was written with."""
+    return _as_written(spark, path).read(dates)
+
+
+def compact_stored(spark: SparkSession, path: str) -> list[str]:
+    """Compact any stored table between two writes, and list the folders it no longer uses."""
+    table = _as_written(spark, path)
+    table.compact()
+    return table.superseded_folders()
+
+
+def _as_written(spark: SparkSession, path: str) -> StoredTable:
     commit = _newest_commit(spark, path, _Commit())
     if not commit.version:
         raise FileNotFoundError(f"There is no stored table at {path}")
-    return StoredTable(spark, path, StructType.fromDDL(commit.columns)).read()
+    return StoredTable(spark, path, StructType.fromDDL(commit.columns))
+
+
+def _new_data_folder() -> str:
+    return f"data/{uuid.uuid4().hex}"
 
 
 def _newest_commit(spark: SparkSession, path: str, known: _Commit) -> _Commit:

@@ -7,6 +7,7 @@ from typing import Any, Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from clickledger.sources.csv_files import read_staged_fact
 from clickledger.sources.database import DatabaseTable
 from clickledger.sources.location import Location
 from clickledger.sources.stored_table import Marks, StoredTable
@@ -32,3 +33,11 @@ def open_target(spark: SparkSession, location: Location, schema: StructType) ->
     if location.format == "parquet":
         return StoredTable(spark, location.path, schema)
     raise ValueError(f"A load cannot commit as a whole to format {location.format!r}")
+
+
+def load_staged_fact(spark: SparkSession, folder: str, table: Target, marks: Marks) -> None:
+    """Add a folder of staged fact files to a table, past Spark if the warehouse can fetch them."""
+    if isinstance(table, DatabaseTable) and table.loads_files:
+        table.load_files(folder, marks)
+    else:
+        table.append(read_staged_fact(spark, folder), marks)

@@ -16,16 +16,21 @@ from pyspark.sql import functions as F
 from clickledger import schemas
 from clickledger.operators.csv_lines import CsvColumn, is_data_line, with_fields
 from clickledger.sources.files import SharedPath
+from clickledger.sources.location import FILE_STREAM_OPTIONS, Location
 from clickledger.workspace import cached, materialize, scratch_folder
 
 _BLOCK = ["file_path", "file_block_start"]
 
 
-def scan_text(spark: SparkSession, path: str, *, streaming: bool = False) -> DataFrame:
+def scan_text(spark: SparkSession, path: str) -> DataFrame:
     """Every ``line`` of the files at or below ``path``, blank ones included, with its block."""
-    reader = spark.readStream if streaming else spark.read
-    block = [f"_metadata.{name}" for name in _BLOCK]
-    return reader.text(path, recursiveFileLookup=True).selectExpr(*block, "value AS line")
+    return _with_block(spark.read.text(path, recursiveFileLookup=True))
+
+
+def watch_text(spark: SparkSession, source: Location) -> DataFrame:
+    """The rows of :func:`scan_text` as a stream of the files that appear in a folder."""
+    reader = spark.readStream.options(**{**FILE_STREAM_OPTIONS, **source.options})
+    return _with_block(reader.text(source.path, recursiveFileLookup=True))
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -46,6 +51,10 @@ def parsed_files(
         yield _numbered(parsed, path, scratch).where(is_data_line())
 
 
+def _with_block(text: DataFrame) -> DataFrame:
+    return text.selectExpr(*[f"_metadata.{name}" for name in _BLOCK], "value AS line")
+
+
 def _with_read_order(scanned: DataFrame) -> DataFrame:
     return scanned.withColumn("read_order", F.monotonically_increasing_id())
 

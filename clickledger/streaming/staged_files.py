@@ -13,7 +13,7 @@ from clickledger.functions.numbers import sums
 from clickledger.operators.csv_lines import STAGED_FACT_COLUMNS, rejected_lines, valid_lines
 from clickledger.sources.location import Location
 from clickledger.sources.stored_table import Marks, StoredTable
-from clickledger.sources.text_files import parsed_files, scan_text
+from clickledger.sources.text_files import parsed_files, watch_text
 from clickledger.streaming.job import TableJob, Update, adding_on
 
 LOADED_FACT = schemas.layout(schemas.HOURLY_FACT, file_name=schemas.STRING)
@@ -41,7 +41,7 @@ class StagedFileJob(TableJob):
         self.quarantine = self.table("quarantine", schemas.FILE_LINES)
 
     def rows(self) -> DataFrame:
-        return scan_text(self.spark, self.source.path, streaming=True)
+        return watch_text(self.spark, self.source)
 
     def prepared(self, batch: DataFrame) -> AbstractContextManager[DataFrame]:
         return parsed_files(batch, self.source.path, STAGED_FACT_COLUMNS)

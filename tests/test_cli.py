@@ -73,3 +73,43 @@ def test_importing_exports(spark, command, tmp_path):
     frame(spark, schemas.JOB, [{"id": 1}]).write.csv(f"{tmp_path}/jobs", header=True)
     profile = command("import-tables --exports job=~/jobs --folder ~/tables")
     assert {column["column_name"] for column in profile} == set(schemas.JOB.names)
+    assert "|1 " in command("run --job extract_job_dimension --data-dir ~/tables")
+
+
+def test_stored_tables_feed_later_commands(spark, command, tmp_path):
+    command("upsert-events --tracking ~/tracking.parquet --store ~/events")
+    command("copy-jobs --jobs ~/job.parquet --store ~/lookup")
+    lookup = {"path": f"{tmp_path}/lookup", "columns": {"id": "job_id"}}
+    (tmp_path / "lookup.json").write_text(json.dumps(lookup))
+    line = "fact --tracking ~/events --jobs @~/lookup.json --output"
+    assert command(f"{line} ~/fact") == {"rows_read": 2, "invalid_rows": 0}
+    assert spark.read.parquet(f"{tmp_path}/fact").count() == 2
+    with pytest.raises(ValueError, match="is a stored table"):
+        command(f"{line} ~/events")
+
+
+def test_a_job_takes_its_parameters_as_text(spark, command, tmp_path):
+    line = "run --job extract_new_events --data-dir ~ --output ~/new --parameters"
+    command(f"{line} cursor=2024-01-01T09:00:00")
+    assert spark.read.parquet(f"{tmp_path}/new").count() == 2
+    with pytest.raises(SystemExit, match="takes .'cursor'."):
+        command(f"{line} since=2024-01-01")
+
+
+def test_looking_after_the_staging_folder_and_the_warehouse(spark, command, tmp_path):
+    for _ in range(2):
+        command(f"stage {INPUTS} --staging ~/staging --cursor 2000-01-01 --single-file")
+        command("load --files ~/staging --table ~/result --quarantine ~/rejects")
+    command("audit-staging --files ~/staging --output ~/manifest")
+    assert spark.read.parquet(f"{tmp_path}/manifest").dropna(subset="rerun_of").count() == 1
+    command("fold-staging --files ~/staging --store ~/folded")
+    assert read_stored(spark, f"{tmp_path}/folded").count() == 2
+    assert len(command("compact --store ~/result")["superseded_folders"]) == 2
+    assert read_stored(spark, f"{tmp_path}/result").count() == 6
+
+
+def test_merging_company_exports(command, tmp_path):
+    # The cut line is made up for the test.
+    (tmp_path / "company.csv").write_text("\n".join(["header", "5" + "," * 17, "6,cut"]))
+    line = "merge-companies --files ~/company.csv --store ~/company --folder ~/import"
+    assert [command(line), command(line)] == [{"inserted": 1}, {"kept": 1}]

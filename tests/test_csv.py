@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 from clickledger import schemas
 from clickledger.functions import csv_fields
 from clickledger.plans.imports import import_events, import_tables
-from clickledger.sources.location import Location
-from clickledger.sources.stored_table import read_stored
+from clickledger.sources.location import Location, read_table
 from clickledger.sources.text_files import read_lines
 from tests.builders import frame
 from tests.comparison import rows_of
@@ -80,7 +79,7 @@ def test_an_import_keeps_every_character_and_never_doubles_rows(spark, tmp_path)
     for _ in range(2):
         profile = import_tables(spark, {"master_role": f"{tmp_path}/role.csv"}, f"{tmp_path}/tables")
     created, modified = datetime(2022, 3, 13, 2, 30), datetime(2022, 1, 1, 0, 0, 0, 120)
-    assert rows_of(read_stored(spark, f"{tmp_path}/tables/master_role")) == [
+    assert rows_of(read_table(spark, f"{tmp_path}/tables", "master_role")) == [
         (1, "a\\", created, None, modified, 1, 'x, "y"\n', " 007 ", "😀", None),
         (2**53 + 1, "a\\", *[None] * 8),
     ]

@@ -1,6 +1,7 @@
 """The JDBC routes, against the in-process, in-memory Derby that ships with Spark."""
 
 import uuid
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,10 +9,11 @@ from pyspark.sql import functions as F
 from clickledger import schemas
 from clickledger.operators.events import FIRST_CURSOR
 from clickledger.plans.etl import etl_end_to_end, run_etl
-from clickledger.plans.lookups import PUBLISHER_IDS, copy_job_dimension, key_pools
+from clickledger.plans.fact import fact_from_sources
+from clickledger.plans.lookups import PUBLISHER_IDS, as_job_source, copy_job_dimension, key_pools
 from clickledger.plans.warehouse import publish_warehouse_events
 from clickledger.sources.database import DatabaseTable, split_by_id
-from clickledger.sources.location import Location, table_location
+from clickledger.sources.location import Location, read_table, table_location
 from tests.builders import event, frame, write_folder
 from tests.comparison import assert_same_table, rows_of
 
@@ -80,3 +82,24 @@ def test_publishing_to_a_database_table(spark, url, data_dir):
         published = publish_warehouse_events(spark, data_dir, Location.jdbc(url, "published"))
     assert published.columns == schemas.WAREHOUSE_EVENTS.names
     assert len(set(rows_of(published, "id"))) == published.count() == 10
+
+
+def test_a_warehouse_fetches_each_staged_run_itself_and_once(spark, url, data_dir, tmp_path):
+    # Derby has no COPY, so this stand-in records the folder that it is sent to.
+    statement = """INSERT INTO $table ("sources") VALUES ('$folder')"""
+    table = DatabaseTable(spark, Location.jdbc(url, "hourly", statement), schemas.HOURLY_FACT)
+    sources = table_location(data_dir, "tracking"), table_location(data_dir, "job")
+    for _ in range(2):
+        receipt = run_etl(spark, *sources, f"file://{tmp_path}/today's", table, FIRST_CURSOR)
+    ((folder,),) = rows_of(table.read(), "sources")
+    assert f"file://{folder}" == receipt.folder and list(Path(folder).glob("part-*.csv"))
+    assert table.mark("cursor") == receipt.next_cursor
+
+
+def test_the_copied_lookup_stands_in_for_the_job_table(spark, url, data_dir, tmp_path):
+    jobs = Location.jdbc(url, "job")
+    jobs.append(read_table(spark, data_dir, "job"))
+    copy_job_dimension(spark, jobs, f"{tmp_path}/lookup")
+    tracking = table_location(data_dir, "tracking")
+    from_lookup = fact_from_sources(spark, tracking, as_job_source(f"{tmp_path}/lookup"))
+    assert_same_table(from_lookup, fact_from_sources(spark, tracking, jobs))

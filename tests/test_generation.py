@@ -4,7 +4,8 @@ from collections import Counter
 from datetime import datetime
 
 from clickledger import schemas
-from clickledger.plans.generation import DEFAULT_WRITE_TIME, generate_events, generate_tracking
+from clickledger.defaults import WRITE_TIME
+from clickledger.plans.generation import generate_events, generate_tracking
 from clickledger.sources.location import read_tables
 from tests.builders import frame, time_key
 from tests.comparison import rows_of
@@ -39,7 +40,7 @@ def test_keys_are_unique_and_lie_in_the_second_of_writing(spark, awkward_dir):
         for seed in (1, 2)
         for row in rows_of(generate_tracking(spark, awkward_dir, seed=seed), "create_time", "ts")
     ]
-    first_tick = uuid.UUID(time_key(DEFAULT_WRITE_TIME)).time
+    first_tick = uuid.UUID(time_key(WRITE_TIME)).time
     assert len(set(rows)) == len(rows)
     for text, written in rows:
         key = uuid.UUID(text)
@@ -49,10 +50,10 @@ def test_keys_are_unique_and_lie_in_the_second_of_writing(spark, awkward_dir):
 
 def test_rows_do_not_depend_on_how_the_work_is_divided(spark, awkward_dir, configure):
     tables = read_tables(spark, awkward_dir, "job", "master_publisher")
-    expected = rows_of(generate_events(*tables, 500, 42, DEFAULT_WRITE_TIME))
+    expected = rows_of(generate_events(*tables, 500, 42, WRITE_TIME))
     configure({"spark.sql.shuffle.partitions": "3", "spark.sql.autoBroadcastJoinThreshold": "-1"})
     shuffled = [table.repartition(5) for table in tables]
-    assert rows_of(generate_events(*shuffled, 500, 42, DEFAULT_WRITE_TIME)) == expected
+    assert rows_of(generate_events(*shuffled, 500, 42, WRITE_TIME)) == expected
 
 
 def test_empty_pools_give_null(spark):

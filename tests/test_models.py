@@ -9,13 +9,13 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from clickledger import schemas
+from clickledger.defaults import HOLDOUT_START as HOLDOUT
 from clickledger.functions import clock
 from clickledger.models.application_match import match_probabilities
 from clickledger.models.click_allocation import allocate_unattributed_clicks
 from clickledger.models.click_forecast import weekly_forecast
 from clickledger.models.click_fraud import detect_click_fraud, robot_scores
 from clickledger.models.conversion_share import conversion_shares
-from clickledger.models.evaluation import DEFAULT_HOLDOUT_START as HOLDOUT
 from clickledger.models.job_segments import FEATURES, assign_segments, segment_jobs
 from clickledger.models.recommendations import job_recommendations
 from clickledger.operators.events import timed_events

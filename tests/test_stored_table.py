@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from clickledger import schemas, workspace
 from clickledger.sources.files import SharedPath
-from clickledger.sources.stored_table import StoredTable, read_stored
+from clickledger.sources.stored_table import StoredTable, compact_stored, read_stored
 from tests.builders import frame
 from tests.comparison import rows_of
 from tests.failures import stopping_before_commit_to
@@ -62,6 +62,16 @@ def test_compaction_changes_files_but_no_rows(spark, table):
     assert table.mark("step") == 1
 
 
+def test_compaction_spares_large_folders_and_keeps_rows_under_their_date(spark, table):
+    table.append(amounts(spark, (MONDAY, 7)))
+    table.compact(small_bytes=1)
+    assert table.superseded_folders() == []
+    assert len(compact_stored(spark, table.path)) == 2
+    assert rows_of(read_stored(spark, table.path, [MONDAY])) == [(MONDAY, 1), (MONDAY, 7)]
+    table.replace_dates(amounts(spark), [MONDAY])
+    assert rows_of(table.read()) == [(None, 0), (TUESDAY, 2)]
+
+
 def test_other_columns_are_refused(spark, table):
     with pytest.raises(ValueError, match="expected"):
         StoredTable(spark, table.path, schemas.JOB).read()

@@ -1,5 +1,6 @@
 """Each streaming job across late rows, restarts and a stop before every one of its commits."""
 
+import os
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
@@ -99,6 +100,8 @@ def test_each_staged_file_loads_once(new_job):
     (landing / "a.csv").write_text("\n".join(lines))
     job.catch_up()
     (landing / "b.csv").write_text("\n".join(lines))
+    # A file restored from an archive keeps its old date.
+    os.utime(landing / "b.csv", (0, 0))
     catch_up_with_stops(job)
     assert rows_of(job.result()) == [(date(2024, 1, 2), 1, 4, 2, 6.0, 12, 4, 0, 0)]
     assert rows_of(job.warehouse.read(), "file_name") == [("a.csv",)] * 2 + [("b.csv",)] * 2

@@ -6,7 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickledger import schemas
-from clickledger.plans import companies, event_table, staged_files, warehouse
+from clickledger.plans import companies, event_table, history, staged_files, warehouse
+from clickledger.plans.refresh import fact_store, refresh_fact
+from clickledger.quality.warehouse import broken_rules
 from clickledger.sources.location import Location, read_table, read_tables
 from clickledger.sources.stored_table import StoredTable, read_stored
 from clickledger.statements import statements
@@ -106,3 +108,19 @@ def test_a_repair_stores_every_row_and_changes_only_the_company(spark, awkward_d
     assert_same_table(repaired.select(unchanged), staged_files.staged_rows(lines).select(unchanged))
     owners = dict(rows_of(jobs, "id", "company_id"))
     assert all(owners.get(job) == owner for job, owner in rows_of(repaired, "job_id", "company_id"))
+
+
+def test_a_repaired_warehouse_breaks_no_rule_and_loses_no_row(spark, awkward_dir, tmp_path):
+    table, jobs = read_tables(spark, awkward_dir, "warehouse_events", "job")
+    repaired = warehouse.repair_rows(table, jobs, str(tmp_path))
+    assert broken_rules(repaired, jobs).isEmpty()
+    quarantined = read_stored(spark, f"{tmp_path}/quarantine")
+    assert_same_table(repaired.union(quarantined).select("id"), table.select("id"))
+
+
+def test_history_cannot_be_seeded_over_counted_events(spark, awkward_dir, tmp_path):
+    tables = read_tables(spark, awkward_dir, "warehouse_events", "staged_result_csv", "job")
+    store = fact_store(spark, str(tmp_path))
+    refresh_fact(store, *read_tables(spark, awkward_dir, "tracking", "job"))
+    with pytest.raises(ValueError, match="has been refreshed"):
+        history.seed_history(store, *tables, date(2024, 1, 1), date(2024, 1, 15))
