@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import asdict
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from clickledger import schemas
 from clickledger.catalog import folder_jobs, read_parameters
+from clickledger.functions import clock
 from clickledger.operators.events import KeyReport
 from clickledger.plans import companies, event_table, imports, staged_files, warehouse
 from clickledger.plans.etl import run_etl
@@ -31,6 +32,10 @@ from clickledger.streaming.last_hour import LastHourJob
 from clickledger.streaming.staged_files import StagedFileJob
 from clickledger.streaming.unexplained_conversions import UnexplainedConversionJob
 
+# Commands that save a cursor stop this far behind the clock by default. That gives writers time to
+# finish, and keeps a row stamped in the future from dragging the cursor past rows yet to come.
+SETTLING_TIME = timedelta(minutes=5)
+
 # Each streaming job, with the options that name the dimension tables it needs.
 STREAMS = {
     "hourly-fact": (HourlyFactJob, ["jobs"]),
@@ -56,6 +61,7 @@ def etl(
 ) -> object:
     """Extract new events, build the hourly fact, stage it as CSV and load the warehouse."""
     target = open_target(spark, table, schemas.HOURLY_FACT)
+    until = until or _settled_time()
     return asdict(run_etl(spark, tracking, jobs, staging, target, cursor, until, strict=strict))
 
 
@@ -95,6 +101,7 @@ def refresh(
     until: datetime | None = None,
 ) -> object:
     """Bring a stored hourly fact up to date from its saved cursor."""
+    until = until or _settled_time()
     dates = refresh_fact(fact_store(spark, store), *_inputs(spark, tracking, jobs), until)
     return {"changed_dates": sorted(day.isoformat() for day in dates)}
 
@@ -256,6 +263,10 @@ COMMANDS: tuple[Callable[..., object], ...] = (
 )
 
 
+def _settled_time() -> datetime:
+    return clock.current_second() - SETTLING_TIME
+
+
 def _inputs(spark: SparkSession, tracking: Location, jobs: Location) -> tuple[DataFrame, DataFrame]:
     return tracking.read(spark, schemas.TRACKING), jobs.read(spark, schemas.JOB)
 

@@ -28,6 +28,9 @@ _NEUTRAL_SCORE = 0.5
 # The ridge penalty, as the inverse prior variance of a category's effect on the log odds.
 _PRIOR_PRECISION = 25.0
 
+# Each iteration reads all examples. Further ones improve the loss by about one part in 10,000.
+_PASSES = 30
+
 # The screening score and the yes-or-no inputs are stretched so that the penalty barely binds them.
 _SCORE_STRETCH = 4.0
 _FLAG_STRETCH = 2.0
@@ -54,7 +57,7 @@ def train_match_model(features: DataFrame, weights: int = HASHED_WEIGHTS) -> Pip
     with cached(examples):
         hasher = FeatureHasher(inputCols=list(_inputs()), outputCol="features", numFeatures=weights)
         regression = LogisticRegression(
-            regParam=_PRIOR_PRECISION / examples.count(), standardization=False, tol=1e-5
+            regParam=_PRIOR_PRECISION / examples.count(), standardization=False, maxIter=_PASSES
         )
         return Pipeline(stages=[hasher, regression]).fit(examples)
 
@@ -76,7 +79,8 @@ def match_probabilities(
     train_match_model(application_features(applications.where(is_past), jobs)).save(model_path)
     arrivals = application_features(applications.where(~is_past), jobs)
     scored = score_applications(PipelineModel.load(model_path), arrivals)
-    return Prediction(scored.select("application_id", "match_probability"), _ranking_quality(scored))
+    rows = scored.select("application_id", "match_probability")
+    return Prediction(rows, _ranking_quality(scored))
 
 
 def predict_application_match(

@@ -12,7 +12,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickledger import defaults
+from clickledger.functions import clock
 from clickledger.functions.funnel import CLICK, type_counts
+from clickledger.functions.numbers import sums
 from clickledger.models.evaluation import Prediction, Quality
 from clickledger.operators.events import event_date, funnel_events
 from clickledger.sources.location import read_table
@@ -21,8 +23,8 @@ from clickledger.workspace import materialize
 WEEK = 7
 HALF_LIFE_DAYS = 5.0
 
-# A day counts for at most this multiple of the level, plus a margin for small campaigns, so that
-# one burst of robot clicks does not lift a whole week.
+# A day counts for at most this multiple of the other days' level, plus a margin for small
+# campaigns, so that one flood of robot clicks or copies does not lift a whole week.
 _SPIKE_FACTOR = 2.5
 _SPIKE_MARGIN = 10.0
 
@@ -30,7 +32,7 @@ _SPIKE_MARGIN = 10.0
 def weekly_forecast(
     tracking: DataFrame, first_day: date, half_life_days: float = HALF_LIFE_DAYS
 ) -> Prediction:
-    """Seven days from ``first_day`` for every campaign with earlier clicks, learnt from those alone.
+    """Seven days from ``first_day`` for each campaign with earlier clicks, learnt from those.
 
     The baseline repeats the same weekday of the week before.
     """
@@ -64,27 +66,39 @@ def weekly_forecast(
 def forecast_campaign_clicks(
     spark: SparkSession, data_dir: str, first_day: date = defaults.FORECAST_START
 ) -> DataFrame:
-    """Every campaign's expected clicks on the seven days from ``first_day``, for budget planning."""
+    """Every campaign's expected clicks in the week from ``first_day``, for budget planning."""
     return weekly_forecast(read_table(spark, data_dir, "tracking"), first_day).reported()
 
 
 def _weekday_rhythm(history: DataFrame) -> Column:
-    """Seven factors from Monday on that average 1. A weekday never seen counts as average."""
-    per_day = F.sum("clicks") / F.count_distinct("event_date")
-    means = dict(history.groupBy(F.weekday("event_date")).agg(per_day).collect())
-    average = sum(means.values()) / len(means) if means else 1.0
-    return F.lit([means.get(weekday, average) / average for weekday in range(WEEK)])
+    """Seven factors from Monday on that average 1. A weekday never seen counts as average.
+
+    Each date is compared with its own week, and the median over the weeks ignores a freak one.
+    """
+    own_week = Window.partitionBy(clock.monday_of(F.col("event_date")))
+    typical = dict(
+        history.groupBy("event_date")
+        .agg(*sums("clicks"))
+        .withColumn("relative", F.col("clicks") / F.avg("clicks").over(own_week))
+        .groupBy(F.weekday("event_date"))
+        .agg(F.median("relative"))
+        .collect()
+    )
+    average = sum(typical.values()) / len(typical) if typical else 1.0
+    return F.lit([typical.get(weekday, average) / average for weekday in range(WEEK)])
 
 
 def _levels(history: DataFrame, rhythm: Column, first_day: date, half_life: float) -> DataFrame:
-    """Each campaign's level. Days without clicks need no rows: they only add to the total weight."""
+    """Each campaign's level. Days without clicks need no rows: they only add to the weights."""
     decay = 0.5 ** (1 / half_life)
     campaign = Window.partitionBy("campaign_id")
     age = F.datediff(F.lit(first_day), "event_date")
     days_observed = F.greatest(F.max(age).over(campaign), F.lit(WEEK))
     weight = (1 - decay) * decay ** (age - 1) / (1 - decay**days_observed)
     adjusted = F.col("clicks") / rhythm[F.weekday("event_date")]
-    ceiling = _SPIKE_FACTOR * F.sum(F.col("weight") * adjusted).over(campaign) + _SPIKE_MARGIN
+    weighted = F.col("weight") * adjusted
+    other_days = (F.sum(weighted).over(campaign) - weighted) / (1 - F.col("weight"))
+    ceiling = _SPIKE_FACTOR * other_days + _SPIKE_MARGIN
     return (
         history.withColumn("weight", weight)
         .withColumn("calmed", F.least(adjusted, ceiling))

@@ -37,7 +37,7 @@ _FUNNEL_LIMIT = 5.0
 
 
 def robot_scores(tracking: DataFrame, publishers: DataFrame, threshold: float = 0.5) -> DataFrame:
-    """One row per placement and hour with clicks, with its evidence and ``fraud_score`` from 0 to 1.
+    """Every placement's hours with clicks, with their evidence and ``fraud_score`` from 0 to 1.
 
     From ``threshold`` on the hour is suspect, and the part of its spend that its conversions do not
     account for is disputed.
@@ -45,6 +45,7 @@ def robot_scores(tracking: DataFrame, publishers: DataFrame, threshold: float =
     hours = materialize(_hourly_patterns(tracking, publishers))
     usual_rate = (F.sum("conversions") + 0.5) / (F.sum("clicks") + 5)
     norms = hours.groupBy("publisher_id").agg(usual_rate.alias("usual_rate"))
+    if_evenly_spread = 1 + (F.col("clicks") - 1) / 60
     evidence = join_summary(hours.where("clicks > 0"), norms, "publisher_id").select(
         *PLACEMENT,
         "hour_start",
@@ -52,7 +53,7 @@ def robot_scores(tracking: DataFrame, publishers: DataFrame, threshold: float =
         "spend",
         "conversions",
         (F.col("clicks") * F.col("usual_rate")).alias("expected_conversions"),
-        (F.col("same_minute") / F.col("clicks") / (1 + (F.col("clicks") - 1) / 60)).alias("crowding"),
+        (F.col("same_minute") / F.col("clicks") / if_evenly_spread).alias("crowding"),
         (F.col("off_price") / F.col("clicks")).alias("off_price_share"),
     )
     unexplained = clamp(1 - F.col("conversions") / F.col("expected_conversions"), 0.0, 1.0)

@@ -1,4 +1,4 @@
-"""Segments of jobs with similar volume, price and conversion, whose bids can be managed together."""
+"""Segments of jobs with similar volume, price and conversion, to manage their bids together."""
 
 from __future__ import annotations
 

@@ -41,8 +41,10 @@ _STRAND_LENGTH = 10_000
 _PAGE = 16
 
 
-def job_recommendations(applications: DataFrame, holdout_start: datetime, k: int = 10) -> Prediction:
-    """``k`` new jobs for each user who applied before ``holdout_start``, learnt from that time alone.
+def job_recommendations(
+    applications: DataFrame, holdout_start: datetime, k: int = 10
+) -> Prediction:
+    """``k`` new jobs for each user who applied before ``holdout_start``, learnt from that time.
 
     Quality is the number of users who later applied to one of them. The baseline recommends the
     jobs with the most applicants.
@@ -103,7 +105,7 @@ def _demand(history: DataFrame, now: datetime) -> DataFrame:
 
 
 def _linked_jobs(history: DataFrame, demand: DataFrame) -> DataFrame:
-    """Each job's list: the share of its links that lead to another job, times that one's momentum."""
+    """Each job's list: the share of its links that lead to another, times that one's momentum."""
     strand = F.pmod(F.xxhash64("job_id"), F.ceil(F.col("history_length") / _STRAND_LENGTH))
     in_order = Window.partitionBy("user_id", strand).orderBy("applied_at", "job_id")
     following = F.collect_list("job_id").over(in_order.rowsBetween(1, LINK_DISTANCE))
@@ -126,7 +128,11 @@ def _best_unseen(readers: DataFrame, entries: DataFrame, history: DataFrame, k:
     order = ["descending", "job_id"]
     sliced = with_range_slices(entries.withColumn("descending", -F.col("score")), "list", *order)
     ranked = with_running(
-        sliced, {"place": running_sum(F.lit(1))}, keys=["list"], order=order, slice_by=F.col("slice")
+        sliced,
+        {"place": running_sum(F.lit(1))},
+        keys=["list"],
+        order=order,
+        slice_by=F.col("slice"),
     )
     depth = F.least(F.col("history_length") + k, F.col("count"))
     candidates = (

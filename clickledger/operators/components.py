@@ -20,7 +20,7 @@ _STEPS_PER_DRAW = 2
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Label each ``node`` of the undirected edges (``a``, ``b``) with one node of its ``component``.
+    """Label each ``node`` of undirected edges (``a``, ``b``) with one node of its ``component``.
 
     A node whose only edges lead to itself is left out. Each step is written to shared storage, and
     a hub's edges are only ever aggregated or joined, never gathered.

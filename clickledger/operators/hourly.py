@@ -19,7 +19,7 @@ from clickledger.functions.funnel import (
     is_type,
     type_counts,
 )
-from clickledger.functions.numbers import ratio_or_zero, sums
+from clickledger.functions.numbers import ratio_or_zero, sums, zero_if_absent
 from clickledger.operators.events import (
     EVENT_IDS,
     KeyReport,
@@ -126,6 +126,13 @@ def merge_metric_tables(tables: Iterable[DataFrame]) -> DataFrame:
     return stacked.groupBy(*FACT_KEY).agg(*[F.max(name).alias(name) for name in metrics])
 
 
+def fact_from_metric_tables(tables: Iterable[DataFrame], owners: DataFrame) -> DataFrame:
+    """The fact from the four hourly tables. An hour that a table lacks counts as 0 there."""
+    merged = merge_metric_tables(tables)
+    filled = merged.withColumns(zero_if_absent("spend_hour", "bid_set", *FUNNEL_COUNTS))
+    return with_owners(filled, owners)
+
+
 def _date_and_hour() -> dict[str, Column]:
     start = F.col("event_hour") * clock.HOUR
     return {"Date": clock.date_of(start), "Hour": clock.hour_of(start)}

@@ -67,5 +67,6 @@ def join_salted(
     salts = _SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ways = F.when(F.col(key).isin(hot_keys) | F.col(key).isNull(), salts).otherwise(1)
     salted = rows.withColumn("_salt", F.spark_partition_id() % ways)
-    copies = lookup.dropna(subset=key).withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
+    every_salt = F.explode(F.sequence(F.lit(0), ways - 1))
+    copies = lookup.dropna(subset=key).withColumn("_salt", every_salt)
     return salted.join(copies, [key, "_salt"], how).drop("_salt")

@@ -1,8 +1,8 @@
 """Who shares groups with whom, exactly, without listing the pairs of a large group.
 
-Users share chats and jobs share applicants. A group of *n* members holds *n*² pairs, so only groups
-up to a fixed size are paired directly, which keeps that work linear in the input. Larger groups are
-accounted for in two other ways, and no membership is dropped:
+Users share chats and jobs share applicants. A group's pairs grow with the square of its size, so
+only groups up to a fixed size are paired directly, which keeps that work linear in the input.
+Larger groups are accounted for in two other ways, and no membership is dropped:
 
 * Members who sit in exactly the same large groups form a *cohort*, and are handled as one.
 * A cohort's largest group is its *anchor*. It is never expanded, only counted and probed.
@@ -88,9 +88,10 @@ def _overlaps(memberships: DataFrame, limit: int) -> Iterator[tuple[DataFrame, _
     small = memberships.where(F.col("size").between(2, limit)).select("group", "member")
     pairs = (
         small.join(small.toDF("group", "other"), "group")
-        .where("member != other")
+        .where("member < other")
         .groupBy("member", "other")
         .agg(F.count("*").alias("shared_small"))
+        .selectExpr("stack(2, member, other, other, member) AS (member, other)", "shared_small")
     )
     large = memberships.where(F.col("size") > limit)
     if large.isEmpty():

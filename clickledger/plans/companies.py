@@ -58,7 +58,8 @@ def term_periods(companies: DataFrame, exported: DataFrame) -> DataFrame:
     ``valid_to`` is the start of the next period, and null for the current one.
     """
     columns = ["id", "last_modified_date", *TERMS]
-    versions = _versions(companies.select(columns), exported.select(*columns, "file_name", "line_no"))
+    placed = exported.select(*columns, "file_name", "line_no")
+    versions = _versions(companies.select(columns), placed)
     dated = _winners(versions.dropna(subset="last_modified_date"), "id", "last_modified_date")
     timeline = with_range_slices(
         dated.select(

@@ -78,7 +78,7 @@ def _with_reasons(tracking: DataFrame, scratch: str) -> DataFrame:
 
 
 def event_store(spark: SparkSession, path: str) -> StoredTable:
-    """An event table stored by the date inside each key, so all writes of a key meet in one part."""
+    """An event table stored by the date inside each key, so a key's writes meet in one part."""
     key_date = clock.date_of(uuid_second(F.col("create_time")))
     return StoredTable(spark, path, schemas.TRACKING, by_date=key_date)
 

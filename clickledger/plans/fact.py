@@ -47,7 +47,7 @@ def fact_with_company_files(tracking: DataFrame, company_path: str) -> DataFrame
 
 
 def write_metric_tables(tracking: DataFrame, folder: str) -> dict[str, DataFrame]:
-    """The hourly table of each event type, written below a new ``folder`` in one scan of the log."""
+    """The hourly table of each event type, written below a new ``folder`` in one scan."""
     totals = totals_by_type(funnel_events(tracking))
     totals.write.partitionBy("custom_track").parquet(folder)
     written = Location(folder).read(tracking.sparkSession, totals.schema)

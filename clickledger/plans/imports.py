@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import inheritable_thread_target
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
@@ -29,8 +30,11 @@ def import_tables(spark: SparkSession, exports: Mapping[str, str], folder: str)
         table.replace(read_export(spark, exports[name], schema))
         return table.read()
 
+    # Each thread gets its own copy of the caller's job group, so the import can be cancelled.
+    in_job_group = inheritable_thread_target(spark)
     with ThreadPoolExecutor() as pool:
-        return column_profile(dict(zip(exports, pool.map(load, exports), strict=True)))
+        loads = {name: pool.submit(in_job_group(load), name) for name in exports}
+    return column_profile({name: loaded.result() for name, loaded in loads.items()})
 
 
 def import_events(spark: SparkSession, path: str, event_table: Location) -> None:
@@ -44,32 +48,46 @@ def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     Each table is read once. Its cells are counted per value first, which spreads a column over
     all tasks and collapses its common values before the shuffle.
     """
-    cells = reduce(DataFrame.union, (_cells(name, rows) for name, rows in tables.items()))
-    column = ("table_name", "column_name", "is_text")
-    values = cells.groupBy(*column, "value").agg(F.sum("weight").alias("rows"))
-    length = F.zeroifnull(F.sum(F.char_length("value") * F.col("rows")))
-    return (
-        values.groupBy(*column)
+    cells = [_cells(number, rows) for number, rows in enumerate(tables.values())]
+    value, rows = F.col("value"), F.col("rows")
+    totals = (
+        reduce(DataFrame.union, cells)
+        .groupBy("table", "column", value)
+        .agg(F.sum("weight").alias("rows"))
+        .groupBy("table", "column")
         .agg(
-            F.sum("rows").alias("row_count"),
-            F.sum(F.when(F.col("value").isNull(), F.col("rows"))).alias("null_count"),
-            F.count("value").alias("distinct_count"),
-            F.when(F.col("is_text"), length).alias("text_length"),
+            F.sum(rows).alias("row_count"),
+            F.sum(F.when(value.isNull(), rows)).alias("null_count"),
+            F.count(value).alias("distinct_count"),
+            F.zeroifnull(F.sum(F.char_length(value) * rows)).alias("length"),
         )
-        .drop("is_text")
     )
 
+    def of_column(describe: Callable[[StructField], object]) -> Column:
+        described = [[describe(column) for column in table.schema] for table in tables.values()]
+        return F.lit(described)[F.col("table")][F.col("column")]
+
+    is_text = of_column(lambda column: column.dataType == schemas.STRING)
+    return totals.select(
+        F.lit(list(tables))[F.col("table")].alias("table_name"),
+        of_column(lambda column: column.name).alias("column_name"),
+        "row_count",
+        "null_count",
+        "distinct_count",
+        F.when(is_text, F.col("length")).alias("text_length"),
+    )
+
+
+def _cells(table: int, rows: DataFrame) -> DataFrame:
+    """One row per cell, under the numbers of its table and column, which are cheaper than names.
 
-def _cells(table_name: str, rows: DataFrame) -> DataFrame:
-    """One row per cell. A weightless row of nulls keeps the columns of an empty table listed."""
+    A weightless row of nulls keeps the columns of an empty table listed.
+    """
     weightless = rows.sparkSession.range(1, numPartitions=1).select(F.lit(0).alias("weight"))
     weighted = rows.withColumn("weight", F.lit(1)).unionByName(weightless, allowMissingColumns=True)
-    cells = ", ".join(
-        f"'{column.name}', {column.dataType == schemas.STRING}, {_comparable_text(column)}"
-        for column in rows.schema
-    )
-    stacked = F.expr(f"stack({len(rows.schema)}, {cells})").alias("column_name", "is_text", "value")
-    return weighted.select(F.lit(table_name).alias("table_name"), "weight", stacked)
+    texts = ", ".join(map(_comparable_text, rows.schema))
+    cells = F.posexplode(F.expr(f"array({texts})")).alias("column", "value")
+    return weighted.select(F.lit(table).alias("table"), "weight", cells)
 
 
 def _comparable_text(column: StructField) -> str:

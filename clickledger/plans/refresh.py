@@ -48,17 +48,17 @@ def refresh_fact(
     """Count the rows written since the stored cursor, and return the dates that changed."""
     cursor = clock.utc(store.mark("cursor", FIRST_CURSOR))
     unread = written_after(tracking, until=until).where(~_before_second_of(cursor))
-    seen = _kept_copy(store, store.mark("cursor_rows"))
+    seen = _kept_copy(store, store.mark("cursor_rows")).where(_in_second_of(cursor))
     newest, found = unread.agg(F.unix_micros(F.max("ts")), F.count("*")).first()
     if not found or (newest <= clock.to_micros(cursor) and found <= seen.count()):
         return set()
 
     next_cursor = clock.from_micros(newest)
+    on_boundary = _in_second_of(cursor) | _in_second_of(next_cursor)
     copy_name = f"cursor_rows/{uuid.uuid4().hex}"
-    Location(f"{store.path}/{copy_name}").append(unread.where(_in_second_of(next_cursor)))
-    rows = unread.where(_before_second_of(next_cursor)).unionByName(_kept_copy(store, copy_name))
-    stragglers = rows.where(_in_second_of(cursor)).exceptAll(seen)
-    new_rows = rows.where(~_in_second_of(cursor)).unionByName(stragglers)
+    unread.where(on_boundary).write.parquet(f"{store.path}/{copy_name}")
+    surplus = _kept_copy(store, copy_name).exceptAll(seen)
+    new_rows = unread.where(~on_boundary).unionByName(surplus)
 
     marks = {"cursor": next_cursor.isoformat(), "cursor_rows": copy_name}
     with cached(hourly_metrics(funnel_events(new_rows))) as metrics:

@@ -54,7 +54,7 @@ def missing_ids(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def daily_gaps(tracking: DataFrame, jobs: DataFrame) -> DataFrame:
-    """Per day and publisher, events with no job or a wrong campaign or group, and unbilled spend."""
+    """Per day and publisher, events with a missing job or wrong ids, and unbilled spend."""
     traffic = (
         funnel_events(tracking)
         .groupBy(event_date(), *EVENT_IDS)

@@ -13,7 +13,7 @@ from clickledger.sources.location import read_tables
 
 
 def limit_breaches(tracking: DataFrame, publishers: DataFrame) -> DataFrame:
-    """The placements with clicks priced outside their publisher's limits, and the amount overpaid."""
+    """Placements with clicks priced outside their publisher's limits, and the amount overpaid."""
     too_low, too_high = F.col("bid") < F.col("min_bid"), F.col("bid") > F.col("max_bid")
     excess = F.when(too_high, F.col("bid") - F.col("max_bid")).otherwise(0.0)
     return (

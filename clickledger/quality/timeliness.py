@@ -70,7 +70,8 @@ def daily_lags(tracking: DataFrame, percents: Sequence[int] = (50, 95, 99)) -> D
     They are read off cumulative counts per distinct lag, so no task sorts a day's events.
     """
     lag = (F.unix_seconds("ts") - F.col("event_second")).alias("lag")
-    histogram = materialize(timed_events(written_after(tracking)).groupBy(event_date(), lag).count())
+    events = timed_events(written_after(tracking))
+    histogram = materialize(events.groupBy(event_date(), lag).count())
     days = histogram.groupBy("event_date").agg(F.sum("count").alias("event_count"))
     cumulative = with_running(
         histogram,

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickledger.operators.dimensions import job_owners
-from clickledger.operators.events import funnel_events
+from clickledger.operators.events import event_date, funnel_events
 from clickledger.operators.hourly import hourly_metrics
 from clickledger.operators.joins import join_summary
 from clickledger.operators.warehouse_layout import (
@@ -22,8 +24,13 @@ from clickledger.workspace import materialize
 
 
 def compare_with_log(tracking: DataFrame, warehouse: DataFrame) -> DataFrame:
-    """Both sides' clicks, conversions and spend per hourly key, on the dates that both cover."""
-    metrics = hourly_metrics(funnel_events(tracking)).withColumnsRenamed(WAREHOUSE_NAMES)
+    """Both sides' clicks, conversions and spend per hourly key, on the dates that both cover.
+
+    The events of other dates are dropped as they are read, before any shuffle.
+    """
+    timed = warehouse.dropna(subset=["dates", "hours"]).fillna(0)
+    events = funnel_events(tracking).where(event_date().isin(_dates_of(timed)))
+    metrics = hourly_metrics(events).withColumnsRenamed(WAREHOUSE_NAMES)
     logged = materialize(
         metrics.select(
             *WAREHOUSE_KEY,
@@ -32,9 +39,8 @@ def compare_with_log(tracking: DataFrame, warehouse: DataFrame) -> DataFrame:
             F.col("spend_hour").alias("log_spend"),
         )
     )
-    timed = warehouse.dropna(subset=["dates", "hours"]).fillna(0)
     stored = (
-        _on_dates_of(timed, logged)
+        timed.where(F.col("dates").isin(_dates_of(logged)))
         .groupBy(*WAREHOUSE_KEY)
         .agg(
             F.sum("clicks").alias("warehouse_clicks"),
@@ -53,8 +59,7 @@ def compare_with_log(tracking: DataFrame, warehouse: DataFrame) -> DataFrame:
         .when(agree, "equal")
         .otherwise("different")
     )
-    both_sides = _on_dates_of(logged, timed).join(stored, list(WAREHOUSE_KEY), "full")
-    return both_sides.select(
+    return logged.join(stored, list(WAREHOUSE_KEY), "full").select(
         *WAREHOUSE_KEY,
         "log_clicks",
         "warehouse_clicks",
@@ -66,9 +71,9 @@ def compare_with_log(tracking: DataFrame, warehouse: DataFrame) -> DataFrame:
     )
 
 
-def _on_dates_of(rows: DataFrame, other: DataFrame) -> DataFrame:
-    """The rows whose date ``other`` has too. Writing the dates lets Spark see how few they are."""
-    return rows.join(materialize(other.select("dates").distinct()), "dates", "left_semi")
+def _dates_of(rows: DataFrame) -> list[date]:
+    """The calendar bounds their number."""
+    return [day for (day,) in rows.select("dates").distinct().collect()]
 
 
 def broken_rules(warehouse: DataFrame, jobs: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ _MIN_STDDEV = 0.001
 
 
 def trailing_weeks(tracking: DataFrame) -> DataFrame:
-    """For each campaign and day with events, the last seven calendar days against the seven before."""
+    """Per campaign and day with events, the last seven calendar days against the seven before."""
     by_day = Window.partitionBy("campaign_id").orderBy("day")
     this_week, week_before = by_day.rangeBetween(-6, 0), by_day.rangeBetween(-13, -7)
     weeks = (

@@ -46,7 +46,8 @@ def portfolios(assignees: DataFrame, jobs: DataFrame, tracking: DataFrame) -> Da
 
     ``credited_spend`` divides a company's spend among all users who look after it.
     """
-    assignments = assignees.where("is_active = 1").select("user_id", "company_id").dropna().distinct()
+    active = assignees.where("is_active = 1")
+    assignments = active.select("user_id", "company_id").dropna().distinct()
     job_traffic = (
         funnel_events(tracking, CLICK).groupBy("job_id").agg(*type_counts(CLICK), click_spend())
     )

@@ -51,7 +51,8 @@ def costliest_jobs(tracking: DataFrame, jobs: DataFrame, k: int = 5) -> DataFram
         .join(job_owners(jobs).dropna(), "job_id")
     )
     totals = job_weeks.groupBy(*company_week).agg(F.sum("spend").alias("company_spend"))
-    top = top_per_group(job_weeks, company_week, [as_money("spend").desc(), "job_id"], k, "job_rank")
+    by_spend = [as_money("spend").desc(), "job_id"]
+    top = top_per_group(job_weeks, company_week, by_spend, k, "job_rank")
     return top.join(totals, company_week).select(
         *company_week,
         "job_rank",

@@ -63,7 +63,8 @@ def last_clicks(tracking: DataFrame, lookback_seconds: int = clock.DAY) -> DataF
     period = clock.period_of(second, lookback_seconds)
     own_place = F.struct(period.alias("period"), second.alias("second"))
     # Each click also competes for one slot that opens the following period.
-    next_opening = F.struct((period + 1).alias("period"), F.lit(None).cast("bigint").alias("second"))
+    before_any_second = F.lit(None).cast("bigint")
+    next_opening = F.struct((period + 1).alias("period"), before_any_second.alias("second"))
     places = F.when(is_type(CLICK), F.array(own_place, next_opening)).otherwise(F.array(own_place))
     seconds = (
         funnel_events(placed, CLICK, CONVERSION)

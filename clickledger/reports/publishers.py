@@ -62,11 +62,12 @@ def hourly_series(tracking: DataFrame) -> DataFrame:
     in_order = Window.partitionBy("publisher_id").orderBy("event_hour")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
     amounts = ["clicks", "conversion", "spend"]
+    mean_bid = F.try_divide("spend", "clicks")
     return fill_gaps(hours, "publisher_id", "event_hour", amounts).select(
         "publisher_id",
         F.timestamp_seconds(F.col("event_hour") * clock.HOUR).alias("hour_start"),
         *amounts,
-        F.last(F.try_divide("spend", "clicks"), ignorenulls=True).over(so_far).alias("last_bid_set"),
+        F.last(mean_bid, ignorenulls=True).over(so_far).alias("last_bid_set"),
         F.sum("clicks").over(in_order.rowsBetween(-23, 0)).alias("clicks_24h"),
     )
 
@@ -80,7 +81,7 @@ def utc_offsets(publishers: DataFrame) -> DataFrame:
 
 
 def local_heatmap(tracking: DataFrame, publishers: DataFrame) -> DataFrame:
-    """Traffic per publisher, local weekday (1 is Monday) and local hour; UTC if the zone is unknown."""
+    """Traffic per publisher, local weekday (1 is Monday) and hour; UTC if the zone is unknown."""
     local = F.col("event_second") + F.zeroifnull("offset")
     all_clicks = F.sum("clicks").over(Window.partitionBy("publisher_id"))
     return (

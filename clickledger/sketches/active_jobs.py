@@ -26,10 +26,11 @@ DAILY_SUMMARIES = schemas.layout(
 
 def daily_summaries(tracking: DataFrame) -> DataFrame:
     """Per publisher and day, the exact number of events and a summary of their job ids."""
+    jobs = F.hll_sketch_agg("job_id", _PRECISION)
     return (
         funnel_events(tracking.where(F.col("job_id") != 0))
         .groupBy("publisher_id", event_date())
-        .agg(F.count("*").alias("event_count"), F.hll_sketch_agg("job_id", _PRECISION).alias("jobs"))
+        .agg(F.count("*").alias("event_count"), jobs.alias("jobs"))
     )
 
 
@@ -37,9 +38,10 @@ def jobs_per_period(summaries: DataFrame) -> DataFrame:
     """Estimates per day, per week from Monday and overall, from the daily summaries alone."""
     day = F.col("event_date")
     starts = {"day": day, "week": clock.monday_of(day), "all": F.lit(None).cast("date")}
-    periods = summaries.withColumns(starts).unpivot(summaries.columns, list(starts), "grain", "start")
     return (
-        periods.groupBy("publisher_id", "grain", "start")
+        summaries.withColumns(starts)
+        .unpivot(summaries.columns, list(starts), "grain", "start")
+        .groupBy("publisher_id", "grain", "start")
         .agg(
             F.coalesce("start", F.min(day)).alias("period_start"),
             F.sum("event_count").alias("event_count"),

@@ -15,7 +15,9 @@ from clickledger.workspace import materialize
 TRACKED_PLACEMENTS = 98_000
 
 
-def top_placements(tracking: DataFrame, k: int = 20, tracked: int = TRACKED_PLACEMENTS) -> DataFrame:
+def top_placements(
+    tracking: DataFrame, k: int = 20, tracked: int = TRACKED_PLACEMENTS
+) -> DataFrame:
     """The ``k`` placements with the most clicks, their estimated counts and the exact total.
 
     The summary names only placements that stand out from its error. If traffic is so flat that

@@ -37,7 +37,9 @@ class BudgetAlertJob(TableJob):
     committed before the balances move, so a replayed batch starts from the same balances.
     """
 
-    def __init__(self, spark: SparkSession, source: Location, folder: str, groups: Location) -> None:
+    def __init__(
+        self, spark: SparkSession, source: Location, folder: str, groups: Location
+    ) -> None:
         super().__init__(spark, source, folder)
         self.groups = groups
         self.alerts = self.table("alerts", ALERTS)

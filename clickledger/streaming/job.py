@@ -111,5 +111,8 @@ class TableJob(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         with self.prepared(batch) as rows:
             for table, update in self.updates():
-                if table.mark("batch", -1) < batch_id:
+                applied = table.mark("batch", -1)
+                if applied > batch_id:
+                    raise RuntimeError(f"{table.path} is ahead of the stream's saved progress")
+                if applied < batch_id:
                     update(rows, {"batch": batch_id})

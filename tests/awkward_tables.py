@@ -102,7 +102,8 @@ def _tracking(rng: random.Random) -> list[dict]:
     rows.append({**endless, "create_time": time_key("2024-02-20", 1), "campaign_id": 55})
     # Each far-off key has its own publisher and campaign, to keep gap-free series short.
     for own_id, moment in enumerate(["1582-10-15 05:00", "1969-12-31 23:59:59", "5000-01-01"], 60):
-        far_off = {"create_time": time_key(moment, 1), "publisher_id": own_id, "campaign_id": own_id}
+        own_ids = {"publisher_id": own_id, "campaign_id": own_id}
+        far_off = {"create_time": time_key(moment, 1), **own_ids}
         rows.append({**endless, **far_off, "bid": 1.0, "ts": utc("2024-02-02")})
     return rows
 
@@ -141,7 +142,8 @@ def _companies(rng: random.Random) -> list[dict]:
 
 
 def _publishers(rng: random.Random) -> list[dict]:
-    zones = ["(UTC+05:45) East", "(UTC-03:30) West", "(UTC+5:30)", " (UTC+01:00)", "(UTC-00:07)", None]
+    zones = ["(UTC+05:45) East", "(UTC-03:30) West", "(UTC+5:30)", " (UTC+01:00)"]
+    zones += ["(UTC-00:07)", None]
     limits = [(0.5, 2.0), (2.0, 0.5), (None, 1.0), (math.nan, math.nan), (0.25, None)]
     lists = [
         '[{"id":1},{"id":1},{"id":2,"companyName":"stale"},{"id":404}]',
@@ -181,8 +183,12 @@ def _applications(rng: random.Random) -> list[dict]:
             {
                 "id": application_id,
                 "created_date": rng.choice([moment] * 20 + [None, utc("1969-12-31 23:59:59.5")]),
-                "email": rng.choice([None, "", " ", address, f" {address.upper()} ", "a@agency.test"]),
-                "phone_number": rng.choice([None, "ask me", "12345", phone, f"({phone[:3]}) {phone[3:]}"]),
+                "email": rng.choice(
+                    [None, "", " ", address, f" {address.upper()} ", "a@agency.test"]
+                ),
+                "phone_number": rng.choice(
+                    [None, "ask me", "12345", phone, f"({phone[:3]}) {phone[3:]}"]
+                ),
                 "user_id": rng.choice([None, None, None, rng.randint(1, 20), int(phone)]),
                 "job_id": rng.choice(JOB_IDS),
                 "publisher_id": rng.choice(PUBLISHER_IDS),
@@ -198,7 +204,8 @@ def _applications(rng: random.Random) -> list[dict]:
 
 
 def _chats(rng: random.Random) -> list[dict]:
-    items = [*map(str, range(12)), " 3 ", "003", "", "x", "-1", "1.0", "&4", "5\n", "9" * 18, "9" * 19]
+    items = [*map(str, range(12)), " 3 ", "003", "", "x", "-1", "1.0", "&4", "5\n"]
+    items += ["9" * 18, "9" * 19]
     names = ["&&".join(rng.choices(items, k=rng.randint(1, 5))) for _ in range(60)]
     crowds = ["&&".join(map(str, range(start, start + 150))) for start in (5, 100)]
     return [
@@ -241,7 +248,7 @@ def _warehouse(rng: random.Random) -> list[dict]:
 
 def _damaged(rng: random.Random, fields: list[str], replacements: list[str]) -> str:
     """The fields as a line, in about half of the cases with one of them swapped or a bad length."""
-    fields = [f'"{field}"' if rng.random() < 0.03 and '"' not in field else field for field in fields]
+    fields = [f'"{text}"' if rng.random() < 0.03 and '"' not in text else text for text in fields]
     if rng.random() < 0.5:
         fields[rng.randrange(len(fields))] = rng.choice(replacements)
     line = ",".join(fields)
@@ -250,7 +257,8 @@ def _damaged(rng: random.Random, fields: list[str], replacements: list[str]) ->
 
 _ODD_FIELDS = [
     *["", '""', '"', 'a"b', '"a,b"', '"a""b"', '"a"b', " 1", "1 ", "n/a", "NaN", "Infinity", "1d"],
-    *["+5", "-5", "007", "5.", ".5", "1.5", "24", "3.1E9", "1e2", "15E-1", "1E999", "1E-30", "0x1F"],
+    *["+5", "-5", "007", "5.", ".5", "1.5", "24"],
+    *["3.1E9", "1e2", "15E-1", "1E999", "1E-30", "0x1F"],
     *["2147483648", "9007199254740993", "9007199254740993.0", "9223372036854775808"],
     *["2024-02-29", "2023-02-29", "2024-1-5", "2024-01-05 24:00:00", "2024-01-05T10:00:00"],
     *["2024-01-05 10:00:00.5", "2024-01-05 10:00:00.1234567", "2024-01-05 10:00:60"],
@@ -287,4 +295,5 @@ def _company_lines(rng: random.Random) -> list[dict]:
 
     header = ",".join(schemas.COMPANY.names)
     names = ("company-a.csv", "company-B.csv", "company-c.csv")
-    return [row for name in names for row in file_lines(name, header, *(line() for _ in range(400)))]
+    bodies = {name: [line() for _ in range(400)] for name in names}
+    return [row for name, body in bodies.items() for row in file_lines(name, header, *body)]

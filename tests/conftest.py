@@ -14,7 +14,7 @@ from tests.builders import write_folder
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
-    """A local session in a zone with a half-hour offset and daylight saving, which must not show."""
+    """A session in a zone with a half-hour offset and daylight saving, which must not show."""
     home = tmp_path_factory.mktemp("spark")
     settings = {
         "spark.sql.shuffle.partitions": "8",

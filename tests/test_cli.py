@@ -3,6 +3,7 @@ import json
 import pytest
 
 from clickledger import cli, schemas
+from clickledger.functions.clock import utc
 from clickledger.sources.stored_table import read_stored
 from tests.builders import event, frame, write_folder
 
@@ -10,7 +11,8 @@ from tests.builders import event, frame, write_folder
 @pytest.fixture
 def command(spark, tmp_path, capsys):
     """Run a command line in which ``~`` stands for the test's folder, and return its report."""
-    events = [event("2024-01-01 09:00:00"), event("2024-01-02"), event("2024-01-02", create_time="")]
+    events = [event("2024-01-01 09:00:00"), event("2024-01-02")]
+    events.append(event("2024-01-02", create_time=""))
     write_folder(tmp_path, tracking=events, job=[{"id": 7}], master_publisher=[{"id": 1}])
 
     def run(line):
@@ -32,6 +34,13 @@ def test_the_scheduled_chain_resumes_by_itself(spark, command, tmp_path):
     assert "Cassandra" in command("export --store ~/result")
 
 
+def test_a_row_stamped_in_the_future_does_not_move_the_cursor(command, tmp_path):
+    events = [event("2024-01-01"), event("2024-01-01", ts=utc("2999-01-01"))]
+    write_folder(tmp_path, tracking=events)
+    receipt = command(f"etl {INPUTS} --staging ~/staging --table ~/result")
+    assert utc(receipt["next_cursor"]) == utc("2024-01-01")
+
+
 def test_staging_and_loading_as_separate_steps(command):
     command(f"stage {INPUTS} --staging ~/staging --cursor 2000-01-01 --single-file")
     report = command("load --files ~/staging --table ~/result --quarantine ~/rejects")
@@ -39,14 +48,15 @@ def test_staging_and_loading_as_separate_steps(command):
 
 
 def test_table_maintenance(spark, command, tmp_path):
-    assert command(f"refresh {INPUTS} --store ~/fact") == {"changed_dates": ["2024-01-01", "2024-01-02"]}
+    refreshed = command(f"refresh {INPUTS} --store ~/fact")
+    assert refreshed == {"changed_dates": ["2024-01-01", "2024-01-02"]}
     command(f"backfill {INPUTS} --store ~/warehouse --first 2024-01-02 --last 2024-01-02")
     assert read_stored(spark, f"{tmp_path}/warehouse").count() == 1
     command(f"merge {INPUTS} --store ~/warehouse")
     command("upsert-events --tracking ~/tracking.parquet --store ~/events")
     command("copy-jobs --jobs ~/job.parquet --store ~/lookup")
-    sizes = [read_stored(spark, f"{tmp_path}/{n}").count() for n in ("warehouse", "events", "lookup")]
-    assert sizes == [2, 2, 1]
+    for name, size in {"warehouse": 2, "events": 2, "lookup": 1}.items():
+        assert read_stored(spark, f"{tmp_path}/{name}").count() == size
     assert command("validate --tracking ~/tracking.parquet --folder ~/checked")["bad_uuid"] == 1
 
 

@@ -63,7 +63,9 @@ def test_lines_are_numbered_across_the_blocks_of_a_large_file(spark, tmp_path, c
         (root / name).write_text("\n".join(lines) + "\n")
     configure({"spark.sql.files.maxPartitionBytes": "1000"})
     assert rows_of(read_lines(spark, str(root))) == [
-        (name, number, line) for name, lines in files.items() for number, line in enumerate(lines, 1)
+        (name, number, line)
+        for name, lines in files.items()
+        for number, line in enumerate(lines, 1)
     ]
 
 
@@ -76,8 +78,9 @@ ROLE_EXPORT = (
 
 def test_an_import_keeps_every_character_and_never_doubles_rows(spark, tmp_path):
     (tmp_path / "role.csv").write_text(ROLE_EXPORT)
+    exports = {"master_role": f"{tmp_path}/role.csv"}
     for _ in range(2):
-        profile = import_tables(spark, {"master_role": f"{tmp_path}/role.csv"}, f"{tmp_path}/tables")
+        profile = import_tables(spark, exports, f"{tmp_path}/tables")
     created, modified = datetime(2022, 3, 13, 2, 30), datetime(2022, 1, 1, 0, 0, 0, 120)
     assert rows_of(read_table(spark, f"{tmp_path}/tables", "master_role")) == [
         (1, "a\\", created, None, modified, 1, 'x, "y"\n', " 007 ", "😀", None),
@@ -113,4 +116,5 @@ def test_event_dumps_append_with_exact_ids(spark, tmp_path):
         import_events(spark, f"{tmp_path}/{number}.csv", table)
     blank, (key, bid, *rest) = rows_of(table.read(spark, schemas.TRACKING))
     assert blank == (None,) * 8
-    assert key == "key\n" and math.isnan(bid) and rest == [None, "Click ", None, 2**53 + 1, -1, None]
+    assert key == "key\n" and math.isnan(bid)
+    assert rest == [None, "Click ", None, 2**53 + 1, -1, None]

@@ -13,7 +13,9 @@ from clickledger.sources.location import read_table
 from tests.builders import UUID_EPOCH, event, frame, time_key
 from tests.comparison import rows_of
 
-VERSION_1 = re.compile(r"[0-9a-f]{8}-[0-9a-f]{4}-1[0-9a-f]{3}-[0-9a-f]{4}-[0-9a-f]{12}", re.I | re.A)
+VERSION_1 = re.compile(
+    r"[0-9a-f]{8}-[0-9a-f]{4}-1[0-9a-f]{3}-[0-9a-f]{4}-[0-9a-f]{12}", re.I | re.A
+)
 
 
 def decoded(spark, keys):

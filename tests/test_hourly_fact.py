@@ -4,9 +4,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickledger import schemas
+from clickledger.functions.funnel import FUNNEL_TYPES
 from clickledger.operators.dimensions import job_owners
 from clickledger.operators.events import KeyReport
-from clickledger.operators.hourly import FACT_KEY, build_fact, merge_metric_tables, metric_table
+from clickledger.operators.hourly import (
+    FACT_KEY,
+    build_fact,
+    fact_from_metric_tables,
+    merge_metric_tables,
+    metric_table,
+)
 from clickledger.plans.fact import fact_from_sources, fact_with_company_files, hourly_fact
 from clickledger.sources.location import Location
 from tests.builders import event, frame
@@ -52,7 +59,8 @@ def test_fact_worked_out_by_hand(tracking, jobs):
 
 def test_invalid_keys_of_any_type_are_counted(spark, jobs):
     keys = KeyReport()
-    fact = build_fact(frame(spark, schemas.TRACKING, EVENTS + INVALID), job_owners(jobs), report=keys)
+    damaged = frame(spark, schemas.TRACKING, EVENTS + INVALID)
+    fact = build_fact(damaged, job_owners(jobs), report=keys)
     assert len(fact.collect()) == 5
     assert keys.counts() == {"rows_read": 14, "invalid_rows": 2}
 
@@ -96,6 +104,13 @@ def test_legacy_lookup_matches_job_ids_to_company_ids(tracking, tmp_path, lines,
 def test_any_metric_tables_merge_like_a_full_join(tracking):
     clicks = metric_table(tracking, "click")
     notes = metric_table(tracking, "qualified").select(*FACT_KEY, F.lit("late").alias("note"))
-    assert_same_table(merge_metric_tables([clicks, notes]), clicks.join(notes, list(FACT_KEY), "full"))
+    joined = clicks.join(notes, list(FACT_KEY), "full")
+    assert_same_table(merge_metric_tables([clicks, notes]), joined)
     with pytest.raises(ValueError, match="one table only"):
         merge_metric_tables([clicks, clicks])
+
+
+def test_the_four_hourly_tables_add_up_to_the_fact(tracking, jobs):
+    tables = [metric_table(tracking, event_type) for event_type in FUNNEL_TYPES]
+    owners = job_owners(jobs)
+    assert_same_table(fact_from_metric_tables(tables, owners), build_fact(tracking, owners))

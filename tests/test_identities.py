@@ -16,9 +16,11 @@ def test_identities_equal_brute_force(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     applications = read_table(spark, data_dir, "job_application")
     first_holder, edges = {}, []
-    for row_id, user, email, phone in rows_of(applications, "id", "user_id", "email", "phone_number"):
+    contacts = rows_of(applications, "id", "user_id", "email", "phone_number")
+    for row_id, user, email, phone in contacts:
         digits = re.sub("[^0-9]", "", phone or "")
-        values = [row_id, user, (email or "").strip(" ").lower() or None, digits[6:] and digits or None]
+        address = (email or "").strip(" ").lower()
+        values = [row_id, user, address or None, digits if len(digits) >= 7 else None]
         claims = [claim for claim in enumerate(values) if claim[1] is not None]
         edges += [(first_holder.setdefault(claim, row_id), row_id) for claim in claims]
     roots = smallest_connected(edges)

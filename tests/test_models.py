@@ -73,7 +73,8 @@ def test_match_scores_ignore_later_verdicts_and_survive_odd_rows(spark, awkward_
 
 
 def test_conversion_shares_beat_the_overall_share(spark, large_sample_dir):
-    prediction = conversion_shares(*read_tables(spark, large_sample_dir, "tracking", "job"), HOLDOUT)
+    tracking, jobs = read_tables(spark, large_sample_dir, "tracking", "job")
+    prediction = conversion_shares(tracking, jobs, HOLDOUT)
     shares = {row[:2]: row[4] for row in rows_of(prediction.rows)}
     held_out = run_sql(
         f"{statements()['funnel_events']} WHERE event_date >= '{HOLDOUT.date()}'"
@@ -102,6 +103,14 @@ def test_forecast_beats_repeating_last_week(spark, large_sample_dir, first_day):
     assert quality.cases > 3_500 and quality.model < quality.baseline
 
 
+def test_a_flood_of_copied_clicks_does_not_spoil_the_forecast(spark, large_sample_dir):
+    click = frame(spark, schemas.TRACKING, [event("2024-02-20 08:00:00", campaign_id=5)])
+    flood = click.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(150_000)))).drop("copy")
+    tracking = read_table(spark, large_sample_dir, "tracking").union(flood)
+    quality = weekly_forecast(tracking, date(2024, 3, 4)).quality
+    assert quality.model < quality.baseline
+
+
 def test_forecast_keeps_a_steady_rhythm_and_ignores_the_future(spark):
     start = clock.utc("2024-01-01 12:00:00")
     week = [8, 8, 8, 8, 6, 2, 2]
@@ -109,7 +118,8 @@ def test_forecast_keeps_a_steady_rhythm_and_ignores_the_future(spark):
     future = [event("2024-01-22", campaign_id=campaign) for campaign in (4, 5) for _ in range(50)]
     tracking = frame(spark, schemas.TRACKING, [*past, *future, event(start, campaign_id=None)])
     assert rows_of(weekly_forecast(tracking, date(2024, 1, 22)).rows) == [
-        (4, date(2024, 1, 22 + day), clicks, pytest.approx(clicks)) for day, clicks in enumerate(week)
+        (4, date(2024, 1, 22 + day), clicks, pytest.approx(clicks))
+        for day, clicks in enumerate(week)
     ]
 
 
@@ -122,7 +132,8 @@ def test_segments_are_tight_and_the_saved_model_repeats_them(spark, request, tmp
     distances = ((points.to_numpy()[:, None] - centres.to_numpy()) ** 2).sum(axis=2)
     assert list(centres.index) == [0, 1, 2, 3, 4]
     assert (distances.argmin(axis=1) == jobs.segment).mean() >= 0.98
-    assert distances[jobs.index, jobs.segment].sum() <= ((points - points.mean()) ** 2).sum().sum() / 2
+    overall_spread = ((points - points.mean()) ** 2).sum().sum()
+    assert distances[jobs.index, jobs.segment].sum() <= overall_spread / 2
     saved = PipelineModel.load(f"{tmp_path}/model")
     assert_same_table(assign_segments(saved, rows.drop("segment")), rows)
 
@@ -131,14 +142,16 @@ def test_segments_survive_few_identical_or_endless_jobs(spark, tmp_path, awkward
     twins = [event("2024-01-01", job_id=job) for job in (1, 2) for _ in range(10)]
     rows = rows_of(segment_jobs(spark, write_folder(tmp_path, tracking=twins)), "segment")
     assert len(rows) == 2 and rows[0] == rows[1]
-    assert all(0 <= segment < 5 for (segment,) in rows_of(segment_jobs(spark, awkward_dir), "segment"))
+    awkward = rows_of(segment_jobs(spark, awkward_dir), "segment")
+    assert all(0 <= segment < 5 for (segment,) in awkward)
 
 
 def test_recommendations_beat_the_most_popular_jobs(spark, large_sample_dir):
     applications = read_table(spark, large_sample_dir, "job_application")
     prediction = job_recommendations(applications, HOLDOUT)
     past, later, offered = defaultdict(set), defaultdict(set), defaultdict(list)
-    for created, user, job in rows_of(applications.select("created_date", "user_id", "job_id").dropna()):
+    usable = applications.select("created_date", "user_id", "job_id").dropna()
+    for created, user, job in rows_of(usable):
         if clock.utc(created) < HOLDOUT:
             past[user].add(job)
         elif user in past and job not in past[user]:
@@ -162,7 +175,8 @@ def test_recommendations_beat_the_most_popular_jobs(spark, large_sample_dir):
 
 def test_a_busy_user_gets_all_that_is_left_and_the_future_is_ignored(spark):
     pairs = [(1, job, "2024-01-01") for job in range(60)] + [(2, 0, "1970-01-01")]
-    pairs += [(3, job, "2024-01-02") for job in (70, 71)] + [(1, 70, "2024-03-01"), (4, 80, "2024-03-01")]
+    pairs += [(3, job, "2024-01-02") for job in (70, 71)]
+    pairs += [(1, 70, "2024-03-01"), (4, 80, "2024-03-01")]
     rows = [{"user_id": u, "job_id": j, "created_date": clock.utc(t)} for u, j, t in pairs]
     offered = job_recommendations(frame(spark, schemas.JOB_APPLICATION, rows), HOLDOUT).rows
     assert rows_of(offered.where("user_id = 1")) == [(1, 1, 70), (1, 2, 71)]
@@ -191,7 +205,8 @@ def test_planted_robots_are_found_and_busy_honest_hours_are_not(spark):
 
 def test_every_hour_with_clicks_gets_a_fraud_score(spark, awkward_dir):
     events = run_sql(statements()["funnel_events"], awkward_dir).to_pylist()
-    hours = Counter((e["job_id"], e["publisher_id"], e["hour_start"]) for e in events if e["is_click"])
+    clicked = [e for e in events if e["is_click"]]
+    hours = Counter((e["job_id"], e["publisher_id"], e["hour_start"]) for e in clicked)
     scores = detect_click_fraud(spark, awkward_dir)
     expected = sorted((*hour, clicks) for hour, clicks in hours.items() if all(hour))
     assert rows_of(scores, "job_id", "publisher_id", "hour_start", "clicks") == expected

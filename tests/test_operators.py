@@ -26,8 +26,10 @@ def numbers(spark, names, rows):
 def test_sliced_running_aggregates_equal_a_plain_window(spark, configure, include_current):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     rng = random.Random(1)
-    values = [(rng.choice([0, 0, 0, 1, 2]), t, rng.choice([None, *range(-9, 9)])) for t in range(500)]
-    rows = running.with_range_slices(numbers(spark, ["key", "time", "value"], values), "key", "time")
+    keys, amounts = [0, 0, 0, 1, 2], [None, *range(-9, 9)]
+    values = [(rng.choice(keys), time, rng.choice(amounts)) for time in range(500)]
+    table = numbers(spark, ["key", "time", "value"], values)
+    rows = running.with_range_slices(table, "key", "time")
     assert rows.where("key = 0").select("slice").distinct().count() > 3
 
     value = F.col("value")
@@ -59,7 +61,8 @@ def test_positions_are_dense(spark):
 def test_intervals_merge_across_slices(spark, slice_length):
     rng = random.Random(slice_length)
     starts = [(rng.randrange(3), rng.randrange(-700, 700)) for _ in range(400)]
-    intervals = [(key, t, t + rng.choice([0] * 20 + [4, 80]), rng.randrange(9)) for key, t in starts]
+    lengths = [0] * 20 + [4, 80]
+    intervals = [(key, t, t + rng.choice(lengths), rng.randrange(9)) for key, t in starts]
     runs = []
     for key, first, last, amount in sorted(intervals):
         if runs and runs[-1][0] == key and first - runs[-1][2] <= 3:
@@ -74,7 +77,8 @@ def test_components_of_a_long_chain_a_star_and_random_edges(spark):
     rng = random.Random(2)
     edges = [(n, n + 1) for n in range(600)] + [(5_000, n) for n in range(1_000, 1_500)]
     edges += [(-rng.randrange(1, 400), -rng.randrange(400, 800)) for _ in range(450)]
-    labels = dict(rows_of(connected_components(numbers(spark, ["a", "b"], [*edges, (9_999, 9_999)]))))
+    graph = numbers(spark, ["a", "b"], [*edges, (9_999, 9_999)])
+    labels = dict(rows_of(connected_components(graph)))
     expected = smallest_connected(edges)
     assert labels.keys() == expected.keys()
     assert all(expected[label] == expected[node] for node, label in labels.items())

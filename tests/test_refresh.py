@@ -21,7 +21,8 @@ def refresh(store, events):
 
 
 def assert_holds(store, events):
-    tracking, jobs = frame(store.spark, schemas.TRACKING, events), frame(store.spark, schemas.JOB, [])
+    tracking = frame(store.spark, schemas.TRACKING, events)
+    jobs = frame(store.spark, schemas.JOB, [])
     assert_same_table(store.read(), build_fact(tracking, job_owners(jobs)))
 
 
@@ -42,7 +43,8 @@ def test_a_late_event_rewrites_only_its_own_date(store):
 
 def test_rows_written_later_within_the_cursor_second_count_once(store):
     events = list(FIRST_EVENTS)
-    for straggler in (FIRST_EVENTS[1], event(f"{CURSOR}.7"), event(f"{CURSOR}.2"), event("2024-01-03")):
+    same_second = [FIRST_EVENTS[1], event(f"{CURSOR}.7"), event(f"{CURSOR}.2")]
+    for straggler in [*same_second, event("2024-01-03")]:
         events.append(straggler)
         refresh(store, events)
         assert_holds(store, events)

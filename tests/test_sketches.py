@@ -33,7 +33,9 @@ def many_clicks(spark, count, job_id):
         "custom_track": F.lit("click"),
         "job_id": F.expr(job_id),
     }
-    columns = [known.get(c.name, F.lit(None)).cast(c.dataType).alias(c.name) for c in schemas.TRACKING]
+    columns = [
+        known.get(c.name, F.lit(None)).cast(c.dataType).alias(c.name) for c in schemas.TRACKING
+    ]
     return spark.range(count).select(*columns)
 
 

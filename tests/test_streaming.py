@@ -65,6 +65,14 @@ def test_late_events_correct_their_hour_and_a_replay_counts_nothing(new_job):
     assert job.fact.read([date(2024, 3, 1)]).inputFiles() == march_files
 
 
+def test_lost_progress_stops_the_job_instead_of_skipping_batches(new_job):
+    job = new_job(LastHourJob)
+    job.windows.append(job.result(), {"batch": 5})
+    deliver(job, event("2024-01-01"))
+    with pytest.raises(Exception, match="ahead of the stream"):
+        job.catch_up()
+
+
 def test_a_running_job_picks_up_files_on_its_schedule(new_job):
     job = new_job(LastHourJob)
     deliver(job, event("2024-01-01 00:04:59", bid=2.0))
@@ -96,7 +104,8 @@ def test_each_staged_file_loads_once(new_job):
     landing = Path(job.source.path)
     landing.mkdir()
     # The cut line is made up for the test.
-    lines = [FACT_HEADER, *['9.0,1.0,2.0,0.0,2024-01-02,3,1.5,3,0.5,1,0,0,Cassandra,""'] * 2, "9.0,1"]
+    whole, cut = '9.0,1.0,2.0,0.0,2024-01-02,3,1.5,3,0.5,1,0,0,Cassandra,""', "9.0,1"
+    lines = [FACT_HEADER, whole, whole, cut]
     (landing / "a.csv").write_text("\n".join(lines))
     job.catch_up()
     (landing / "b.csv").write_text("\n".join(lines))
@@ -139,7 +148,8 @@ def test_each_budget_alert_is_raised_once_in_its_own_batch(new_job):
 
 def test_a_late_click_withdraws_a_flag_across_midnight(new_job):
     job = new_job(UnexplainedConversionJob)
-    times = ["2024-01-01 23:49:59", "2024-01-01 23:50:00", "2024-01-02 00:20:00", "2024-01-02 00:20:01"]
+    times = ["2024-01-01 23:49:59", "2024-01-01 23:50:00"]
+    times += ["2024-01-02 00:20:00", "2024-01-02 00:20:01"]
     conversions = [event(time, "conversion") for time in times]
     feed(job, *conversions, event(times[0], publisher_id=2))
     assert job.result().count() == 4

@@ -79,7 +79,8 @@ def test_validation_loses_no_row_and_counts_each_rule(spark, awkward_dir, tmp_pa
     tracking = read_table(spark, awkward_dir, "tracking")
     outcome = event_table.validate_events(tracking, f"{tmp_path}/checked")
     assert_same_table(outcome.clean.union(outcome.quarantine.drop("reasons")), tracking)
-    reasons = [rule for (text,) in rows_of(outcome.quarantine, "reasons") for rule in text.split(",")]
+    texts = rows_of(outcome.quarantine, "reasons")
+    reasons = [rule for (text,) in texts for rule in text.split(",")]
     assert outcome.rule_counts == {rule: reasons.count(rule) for rule in event_table.RULES}
     assert all(outcome.rule_counts.values())
 
