@@ -84,12 +84,12 @@ def with_range_slices(rows: DataFrame, *order: str) -> DataFrame:
     return materialize(rows.repartitionByRange(*order).withColumn("slice", F.spark_partition_id()))
 
 
-def with_positions(rows: DataFrame, unique_key: str, name: str = "position") -> DataFrame:
-    """Number the rows 0, 1, 2, ... in an order that depends only on the values of the key."""
+def with_positions(rows: DataFrame, unique_key: str, within: Sequence[str] = ()) -> DataFrame:
+    """Add ``position``: 0, 1, 2, ... per group, in an order that depends only on the keys."""
     return with_running(
         rows,
-        {name: running_sum(F.lit(1))},
-        keys=[],
+        {"position": running_sum(F.lit(1))},
+        keys=within,
         order=[unique_key],
         slice_by=F.pmod(F.xxhash64(unique_key), F.lit(_NUMBERING_SLICES)),
         include_current=False,

@@ -2,31 +2,34 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickledger.operators.joins import broadcast_if_small
 from clickledger.operators.running import with_positions
 from clickledger.workspace import materialize
 
 
-@dataclass(frozen=True)
-class Pool:
-    """Dimension rows numbered from 0, so that drawing one is a join on an evenly spread key."""
-
-    rows: DataFrame
-    size: int
-
-    @classmethod
-    def of(cls, rows: DataFrame, unique_key: str) -> Pool:
-        numbered = materialize(with_positions(rows, unique_key, "_slot"))
-        return cls(numbered, numbered.count())
-
-    def deal(self, targets: DataFrame, column: str, bits: Column) -> DataFrame:
-        """Give each target ``column`` from the pool row that its random ``bits`` pick.
-
-        Rows are drawn with replacement, so a repeated value weighs more. An empty pool gives null.
-        """
-        picks = targets.withColumn("_slot", F.pmod(bits, F.lit(max(self.size, 1))))
-        return picks.join(self.rows.select("_slot", column), "_slot", "left").drop("_slot")
+def with_drawn_values(
+    rows: DataFrame, pools: Mapping[str, DataFrame], bits: Callable[[str], Column]
+) -> DataFrame:
+    """Add one column per pool, holding the value that the random ``bits`` for its name pick.
+
+    A pool has two columns, a unique id and a value. Draws are with replacement, so a repeated value
+    weighs more, and an empty pool gives null. The entries are numbered from 0, which makes a draw
+    a join on an evenly spread key.
+    """
+    entries = [
+        pool.toDF("id", "value").withColumn("pool", F.lit(name)) for name, pool in pools.items()
+    ]
+    numbered = materialize(with_positions(reduce(DataFrame.union, entries), "id", within=["pool"]))
+    sizes = dict(numbered.groupBy("pool").count().collect())
+    for name in pools:
+        size = sizes.get(name, 0)
+        pool = numbered.where(F.col("pool") == name).select("position", "value").toDF("_slot", name)
+        picks = rows.withColumn("_slot", F.pmod(bits(name), F.lit(max(size, 1))))
+        rows = picks.join(broadcast_if_small(pool, size), "_slot", "left").drop("_slot")
+    return rows

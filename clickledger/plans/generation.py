@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from clickledger import defaults, schemas
 from clickledger.functions import clock, draws, timeuuid
 from clickledger.functions.funnel import CLICK, CONVERSION, QUALIFIED, UNQUALIFIED
-from clickledger.operators.dimensions import grouped_jobs, job_lookup, publisher_ids
+from clickledger.operators.dimensions import grouped_jobs, publisher_ids
 from clickledger.operators.event_times import with_time_uuid, with_write_time
-from clickledger.operators.sampling import Pool
+from clickledger.operators.sampling import with_drawn_values
 from clickledger.sources.location import Location, read_table, read_tables
 from clickledger.workspace import new_folder
 
@@ -42,16 +42,13 @@ def generate_events(
     def bits(purpose: str) -> Column:
         return draws.draw(seed, purpose, number)
 
-    job_pool = Pool.of(job_lookup(jobs), "job_id")
     pools = {
-        "job_id": job_pool,
-        "campaign_id": job_pool,
-        "group_id": Pool.of(grouped_jobs(jobs), "job_id"),
-        "publisher_id": Pool.of(publisher_ids(publishers), "publisher_id"),
+        "job_id": jobs.select("id", "id"),
+        "campaign_id": jobs.select("id", "campaign_id"),
+        "group_id": grouped_jobs(jobs),
+        "publisher_id": publisher_ids(publishers).select("publisher_id", "publisher_id"),
     }
-    events = spark.range(count, numPartitions=tasks)
-    for column, pool in pools.items():
-        events = pool.deal(events, column, bits(column))
+    events = with_drawn_values(spark.range(count, numPartitions=tasks), pools, bits)
 
     first_tick = timeuuid.ticks_of(clock.instant(write_time.replace(microsecond=0)))
     ticks = first_tick + draws.uniform_int(bits("tick"), 0, timeuuid.TICKS_PER_SECOND - 1)
