@@ -24,7 +24,7 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return pa.table(database.sql(sql))
 
 
-def assert_same_table(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
+def assert_same_table(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Equal column names, types and rows. Doubles may differ by the order they were added in."""
     actual, expected = _plain(actual), _plain(expected)
     assert actual.schema == expected.schema, f"{actual.schema}\n!=\n{expected.schema}"

@@ -5,20 +5,27 @@ import pytest
 from clickledger.catalog import folder_jobs
 from clickledger.statements import statements
 from tests.comparison import assert_same_table, run_sql
+from tests.side_by_side import started_jobs
 
 JOBS = folder_jobs()
 SQL = statements()
 
 
+@pytest.fixture(scope="module")
+def runs(spark, request):
+    with started_jobs(spark, request, JOBS) as started:
+        yield started
+
+
 @pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir", "empty_dir"])
 @pytest.mark.parametrize("name", sorted(JOBS.keys() & SQL.keys()))
-def test_job_equals_its_statement(spark, request, name, folder):
-    data_dir = request.getfixturevalue(folder)
-    expected = run_sql(SQL[name], data_dir)
+def test_job_equals_its_statement(runs, request, name, folder):
+    expected = run_sql(SQL[name], request.getfixturevalue(folder))
     assert expected.num_rows or folder == "empty_dir"
-    assert_same_table(JOBS[name](spark, data_dir), expected)
+    assert_same_table(runs[name, folder].result(), expected)
 
 
+@pytest.mark.parametrize("folder", ["empty_dir"])
 @pytest.mark.parametrize("name", sorted(JOBS.keys() - SQL.keys()))
-def test_other_jobs_give_no_rows_for_no_input(spark, empty_dir, name):
-    assert JOBS[name](spark, empty_dir).collect() == []
+def test_other_jobs_give_no_rows_for_no_input(runs, name, folder):
+    assert runs[name, folder].result().num_rows == 0
