@@ -20,6 +20,7 @@ from pyspark.sql import SparkSession
 from clickledger.catalog import folder_jobs
 from clickledger.commands import COMMANDS, STREAMS
 from clickledger.functions import clock
+from clickledger.schemas import RELATIONAL_TABLES
 from clickledger.session import build_session
 from clickledger.sources.location import Location
 
@@ -55,7 +56,7 @@ def _options() -> dict[str, dict]:
         "jobs": table("the job table"),
         "groups": table("the job group table"),
         "publishers": table("the publisher table"),
-        "source": table("where new events or files arrive"),
+        "source": table("where the rows or files come from"),
         "table": table("the warehouse table: a stored table or a JDBC table"),
         "output": table("where to append the result"),
         "store": {"help": "folder of a stored table"},
@@ -77,6 +78,7 @@ def _options() -> dict[str, dict]:
         "single_file": switch("write one file; for small runs only"),
         "target_assigns_ids": switch("leave the id column to the database"),
         "once": switch("stop when the available input is consumed"),
+        "name": {"choices": list(RELATIONAL_TABLES)},
         "kind": {"choices": list(STREAMS)},
         "job": {"choices": sorted(folder_jobs()), "metavar": "NAME", "help": "%(choices)s"},
     }

@@ -149,6 +149,11 @@ def import_tables(spark: SparkSession, exports: list[tuple[str, str]], folder: s
     return [column.asDict() for column in profile.collect()]
 
 
+def copy_table(spark: SparkSession, source: Location, name: str, data_dir: str) -> None:
+    """Copy a relational table from a database or from files into a data folder."""
+    imports.copy_table(spark, source, data_dir, name)
+
+
 def import_events(spark: SparkSession, files: str, output: Location) -> None:
     """Append a CSV dump of raw events to the event table."""
     imports.import_events(spark, files, output)
@@ -250,6 +255,7 @@ COMMANDS: tuple[Callable[..., object], ...] = (
     validate,
     upsert_events,
     import_tables,
+    copy_table,
     import_events,
     merge_companies,
     audit_staging,

@@ -1,4 +1,4 @@
-"""Set-up jobs that load CSV exports of the relational tables and of the event log."""
+"""Set-up jobs that fill a data folder from CSV exports or from the operational database."""
 
 from __future__ import annotations
 
@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from clickledger import schemas
+from clickledger.plans.warehouse import warehouse_store
 from clickledger.sources.csv_files import read_export
+from clickledger.sources.database import split_by_id
 from clickledger.sources.location import Location, table_location
 from clickledger.sources.stored_table import StoredTable
 
@@ -25,9 +27,8 @@ def import_tables(spark: SparkSession, exports: Mapping[str, str], folder: str)
     """
 
     def load(name: str) -> DataFrame:
-        schema = schemas.RELATIONAL_TABLES[name]
-        table = StoredTable(spark, table_location(folder, name).path, schema)
-        table.replace(read_export(spark, exports[name], schema))
+        table = _folder_table(spark, folder, name)
+        table.replace(read_export(spark, exports[name], table.schema))
         return table.read()
 
     # Each thread gets its own copy of the caller's job group, so the import can be cancelled.
@@ -37,6 +38,14 @@ def import_tables(spark: SparkSession, exports: Mapping[str, str], folder: str)
     return column_profile({name: loaded.result() for name, loaded in loads.items()})
 
 
+def copy_table(
+    spark: SparkSession, source: Location, folder: str, name: str, connections: int = 8
+) -> None:
+    """Replace the relational table ``name`` in the data ``folder`` by the rows at ``source``."""
+    table = _folder_table(spark, folder, name)
+    table.replace(split_by_id(spark, source, "id", connections).read(spark, table.schema))
+
+
 def import_events(spark: SparkSession, path: str, event_table: Location) -> None:
     """Append a CSV dump of raw events to the event table, repeats and invalid events included."""
     event_table.append(read_export(spark, path, schemas.TRACKING))
@@ -78,6 +87,14 @@ def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def _folder_table(spark: SparkSession, folder: str, name: str) -> StoredTable:
+    """The warehouse table is stored by date, ready for merges and backfills."""
+    path = table_location(folder, name).path
+    if name == "warehouse_events":
+        return warehouse_store(spark, path)
+    return StoredTable(spark, path, schemas.RELATIONAL_TABLES[name])
+
+
 def _cells(table: int, rows: DataFrame) -> DataFrame:
     """One row per cell, under the numbers of its table and column, which are cheaper than names.
 

@@ -37,6 +37,7 @@ class _Commit:
     columns: str = ""
     folders: dict[str, list[str]] = field(default_factory=dict)
     marks: dict[str, Any] = field(default_factory=dict)
+    is_dated: bool = False
 
 
 class StoredTable:
@@ -61,6 +62,8 @@ class StoredTable:
     def read(self, dates: Dates | None = None) -> DataFrame:
         """The current rows. With ``dates``, no file of any other date is listed or opened."""
         folders = self._newest().folders
+        if dates is not None:
+            self._require_parts(is_dated=True)
         parts = folders.keys() if dates is None else folders.keys() & _part_names(dates)
         return self._rows_in([folder for part in sorted(parts) for folder in folders[part]])
 
@@ -147,6 +150,7 @@ class StoredTable:
         """Write ``rows`` where no reader looks yet, and return the new folder of each part."""
         rows = rows.select(*self.schema.names)
         self._require_columns(rows.schema.simpleString())
+        self._require_parts(is_dated=self._date is not None)
         folder = _new_data_folder()
         target = f"{self.path}/{folder}"
         if self._date is None:
@@ -166,8 +170,13 @@ class StoredTable:
         }
 
     def _commit(self, base: _Commit, folders: dict[str, list[str]], marks: Marks | None) -> None:
-        all_marks = {**base.marks, **(marks or {})}
-        commit = _Commit(base.version + 1, self.schema.simpleString(), folders, all_marks)
+        commit = _Commit(
+            version=base.version + 1,
+            columns=self.schema.simpleString(),
+            folders=folders,
+            marks={**base.marks, **(marks or {})},
+            is_dated=base.is_dated if base.version else self._date is not None,
+        )
         _commit_file(self.spark, self.path, commit.version).publish_json(asdict(commit))
         self._seen = commit
 
@@ -175,6 +184,8 @@ class StoredTable:
         commit = _newest_commit(self.spark, self.path, self._seen)
         if commit.version:
             self._require_columns(commit.columns)
+        elif any(name.endswith(".parquet") or "=" in name for name in self._at("").child_names()):
+            raise ValueError(f"{self.path} holds plain Parquet, which a stored table would hide")
         self._seen = commit
         return commit
 
@@ -182,6 +193,10 @@ class StoredTable:
         if columns != self.schema.simpleString():
             raise ValueError(f"{self.path}: expected {self.schema.simpleString()}, got {columns}")
 
+    def _require_parts(self, *, is_dated: bool) -> None:
+        if self._seen.version and self._seen.is_dated != is_dated:
+            raise ValueError(f"{self.path} is {'not ' if is_dated else ''}stored by date")
+
 
 def is_stored_table(spark: SparkSession, path: str) -> bool:
     folder = SharedPath(spark, path)

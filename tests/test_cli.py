@@ -1,11 +1,14 @@
 import json
+from datetime import date
 
 import pytest
 
 from clickledger import cli, schemas
 from clickledger.functions.clock import utc
+from clickledger.sources.location import read_table
 from clickledger.sources.stored_table import read_stored
 from tests.builders import event, frame, write_folder
+from tests.comparison import rows_of
 
 
 @pytest.fixture
@@ -123,3 +126,13 @@ def test_merging_company_exports(command, tmp_path):
     (tmp_path / "company.csv").write_text("\n".join(["header", "5" + "," * 17, "6,cut"]))
     line = "merge-companies --files ~/company.csv --store ~/company --folder ~/import"
     assert [command(line), command(line)] == [{"inserted": 1}, {"kept": 1}]
+
+
+def test_merging_into_a_warehouse_table_that_was_brought_over(spark, command, tmp_path):
+    ids = {"id": 5, "job_id": 7, "publisher_id": 1, "campaign_id": 4, "group_id": 2}
+    stale = {**ids, "dates": date(2024, 1, 1), "hours": 9, "clicks": 99}
+    write_folder(tmp_path, warehouse_events=[stale])
+    command("copy-table --source ~/warehouse_events.parquet --name warehouse_events --data-dir ~/d")
+    command(f"merge {INPUTS} --store ~/d/warehouse_events.parquet")
+    merged = read_table(spark, f"{tmp_path}/d", "warehouse_events")
+    assert rows_of(merged, "id", "clicks") == [(None, 1), (5, 1)]

@@ -79,6 +79,24 @@ def test_other_columns_are_refused(spark, table):
         table.append(table.read().withColumn("amount", F.lit("one")))
 
 
+def test_a_table_is_either_stored_by_date_or_not(spark, table, tmp_path):
+    with pytest.raises(ValueError, match="is stored by date"):
+        StoredTable(spark, table.path, LAYOUT).append(amounts(spark, (MONDAY, 3)))
+    undated = StoredTable(spark, f"{tmp_path}/undated", LAYOUT)
+    undated.append(table.read())
+    with pytest.raises(ValueError, match="is not stored by date"):
+        StoredTable(spark, undated.path, LAYOUT, "day").replace_dates(table.read(), [MONDAY])
+    with pytest.raises(ValueError, match="is not stored by date"):
+        read_stored(spark, undated.path, [MONDAY])
+
+
+@pytest.mark.parametrize("partitions", [[], ["day"]])
+def test_a_folder_of_plain_parquet_is_not_taken_over(spark, tmp_path, partitions):
+    amounts(spark, *FIRST_ROWS).write.partitionBy(partitions).parquet(f"{tmp_path}/plain")
+    with pytest.raises(ValueError, match="plain Parquet"):
+        StoredTable(spark, f"{tmp_path}/plain", LAYOUT).create_if_absent()
+
+
 def test_a_commit_cannot_be_published_twice(spark, tmp_path):
     commit = SharedPath(spark, f"{tmp_path}/1.json")
     commit.publish_json("first")
