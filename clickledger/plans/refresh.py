@@ -58,7 +58,8 @@ def refresh_fact(
     copy_name = f"cursor_rows/{uuid.uuid4().hex}"
     unread.where(on_boundary).write.parquet(f"{store.path}/{copy_name}")
     surplus = _kept_copy(store, copy_name).exceptAll(seen)
-    new_rows = unread.where(~on_boundary).unionByName(surplus)
+    # A live log grows between scans. What has arrived beyond the next cursor waits for its run.
+    new_rows = unread.where(~on_boundary & _before_second_of(next_cursor)).unionByName(surplus)
 
     marks = {"cursor": next_cursor.isoformat(), "cursor_rows": copy_name}
     with cached(hourly_metrics(funnel_events(new_rows))) as metrics:

@@ -1,12 +1,15 @@
+import uuid
 from datetime import date
 
 import pytest
 
 from clickledger import schemas
+from clickledger.functions import clock
 from clickledger.functions.clock import utc
 from clickledger.operators.dimensions import job_owners
 from clickledger.operators.hourly import build_fact
 from clickledger.plans.refresh import fact_store, refresh_fact
+from clickledger.sources.location import Location
 from tests.builders import event, frame
 from tests.comparison import assert_same_table
 from tests.failures import stopping_before_commit_to
@@ -63,3 +66,22 @@ def test_a_stop_before_the_cursor_is_stored_counts_nothing_twice(store):
     assert utc(store.mark("cursor")) == utc(CURSOR)
     refresh(store, events)
     assert_holds(store, events)
+
+
+def test_a_row_that_reaches_a_live_log_during_a_run_counts_once(spark, tmp_path, monkeypatch):
+    url = f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
+    log = Location.jdbc(url, "tracking", pushDownPredicate="false")
+    log.append(frame(spark, schemas.TRACKING, FIRST_EVENTS))
+    arrival = event("2024-01-02 09:00:05")
+    from_micros = clock.from_micros
+
+    def arrive_once_the_cursor_is_chosen(micros):
+        log.append(frame(spark, schemas.TRACKING, [arrival]))
+        monkeypatch.undo()
+        return from_micros(micros)
+
+    monkeypatch.setattr(clock, "from_micros", arrive_once_the_cursor_is_chosen)
+    store = fact_store(spark, str(tmp_path))
+    for _ in range(2):
+        refresh_fact(store, log.read(spark, schemas.TRACKING), frame(spark, schemas.JOB, []))
+    assert_holds(store, [*FIRST_EVENTS, arrival])
