@@ -9,18 +9,14 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from clickledger import schemas
-
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run DuckDB SQL with every table of a data folder as a view."""
     with duckdb.connect() as database:
         database.execute("SET TimeZone = 'UTC'")
-        for name in schemas.TABLES:
-            path = Path(data_dir) / f"{name}.parquet"
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                database.execute(f"CREATE VIEW {name} AS SELECT * FROM '{files}'")
+        for path in Path(data_dir).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            database.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{files}'")
         return pa.table(database.sql(sql))
 
 
@@ -53,7 +49,8 @@ def _tuples(table: pa.Table) -> list[tuple]:
 
 def _sorted_rows(table: pa.Table) -> list[tuple]:
     """Sorted on the exact columns first, so that noise in a double cannot change the order."""
-    fields = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
+    flat = [field for field in table.schema if not pa.types.is_nested(field.type)]
+    fields = sorted(flat, key=lambda field: pa.types.is_floating(field.type))
     return _tuples(table.sort_by([(field.name, "ascending") for field in fields]))
 
 
