@@ -7,25 +7,30 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickledger.workspace import materialize
+
 # Narrow rows up to this number take a few megabytes.
 BROADCAST_ROWS = 100_000
 
 # A key with this many rows is hot.
 HOT_KEY_ROWS = 10_000
 
-_MAX_SALTED_KEYS = 500
 _SALTS_PER_PARTITION = 4
 _SAMPLE_SHARE = 0.01
 
 
+def counted(lookup: DataFrame) -> int:
+    """The number of rows, counted only as far as it takes to rule out a broadcast."""
+    return lookup.limit(BROADCAST_ROWS + 1).count()
+
+
 def broadcast_if_small(lookup: DataFrame, size: int | None = None) -> DataFrame:
     """Mark a narrow ``lookup`` for broadcast if it has few rows, which are counted unless given.
 
     Spark cannot tell the size of a database table or an aggregate in advance, and would shuffle
     the other side before it finds out. A larger lookup is joined as in :func:`join_summary`.
     """
-    if size is None:
-        size = lookup.limit(BROADCAST_ROWS + 1).count()
+    size = counted(lookup) if size is None else size
     return lookup.hint("broadcast" if size <= BROADCAST_ROWS else "rebalance")
 
 
@@ -42,6 +47,13 @@ def join_summary(
     return rows.join(summary.hint("rebalance"), on if isinstance(on, str) else list(on), how)
 
 
+def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, how: str = "left") -> DataFrame:
+    """Join rows to a narrow dimension: by broadcast if it is counted as small, else salted."""
+    if counted(lookup) <= BROADCAST_ROWS:
+        return rows.join(F.broadcast(lookup), key, how)
+    return join_salted(rows, lookup, key, how)
+
+
 def join_salted(
     rows: DataFrame,
     lookup: DataFrame,
@@ -53,20 +65,22 @@ def join_salted(
     """An inner or left join of two large tables that spreads the hot keys of ``rows`` over tasks.
 
     A hot key's rows are salted by the task that read them, which a retry repeats, and its lookup
-    rows are copied once per salt. ``counts`` gives each ``key`` and its ``count``; by default they
+    rows are copied once per salt. ``counts`` gives each ``key`` once, with its ``count``; by default they
     are estimated from a sample of ``rows``. They only steer the work and never change the result.
+    As many keys are salted as can be broadcast, so any other holds a negligible share of the rows.
     """
     if counts is None:
         estimate = (F.count("*") / _SAMPLE_SHARE).alias("count")
         counts = rows.select(key).sample(_SAMPLE_SHARE, seed=0).groupBy(key).agg(estimate)
-    hottest = counts.where(F.col("count") >= HOT_KEY_ROWS).orderBy(F.desc("count"))
-    hot_keys = [row[key] for row in hottest.take(_MAX_SALTED_KEYS)]
-    if not hot_keys:
+    hot = counts.where(F.col("count") >= HOT_KEY_ROWS)
+    if hot.isEmpty():
         return rows.join(lookup, key, how)
 
+    hottest = hot.orderBy(F.desc("count")).limit(BROADCAST_ROWS)
+    flags = F.broadcast(materialize(hottest.select(key, F.lit(True).alias("_is_hot"))))
+    rows, lookup = (side.join(flags, key, "left") for side in (rows, lookup.dropna(subset=key)))
     salts = _SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ways = F.when(F.col(key).isin(hot_keys) | F.col(key).isNull(), salts).otherwise(1)
-    salted = rows.withColumn("_salt", F.spark_partition_id() % ways)
-    every_salt = F.explode(F.sequence(F.lit(0), ways - 1))
-    copies = lookup.dropna(subset=key).withColumn("_salt", every_salt)
+    ways = F.when(F.col(key).isNull() | F.col("_is_hot"), salts).otherwise(1)
+    salted = rows.withColumn("_salt", F.spark_partition_id() % ways).drop("_is_hot")
+    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1))).drop("_is_hot")
     return salted.join(copies, [key, "_salt"], how).drop("_salt")
