@@ -34,7 +34,7 @@ _GRAM_BYTES = 6
 
 # A count ratio is shrunk by this many imaginary average documents, and ignored below the floor.
 _PRIOR_DOCUMENTS = 4
-_EVIDENCE_FLOOR = 1.5
+_EVIDENCE_FLOOR = 1.0
 
 _WINDOWS_AT_ONCE = 256
 _CHANNELS = ("word", "character")
