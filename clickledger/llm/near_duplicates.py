@@ -16,10 +16,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickledger.llm.clusters import clusters, followed
 from clickledger.llm.rows import keyed_bytes, keyed_rows
 from clickledger.llm.shingle_sets import Similarity
 from clickledger.llm.tasks import BATCH_BYTES, map_batches, map_groups, map_texts, settle
-from clickledger.operators.components import connected_components
 from clickledger.operators.joins import broadcast_if_small, join_salted, join_summary
 from clickledger.workspace import materialize, scratch_folder
 
@@ -105,16 +105,14 @@ class _Linker:
 
     def components(self, block_nodes: int) -> DataFrame:
         """The ``component`` of each ``node`` that is linked with another."""
-        stars = connected_components(self._confirmed(self._leader_seats()))
+        stars = clusters(self._confirmed(self._leader_seats()), self._scratch)
         seats = map_batches(
             self._tiles(stars, block_nodes),
             self._similarity.screen,
             "panel long, node long, component long, partners array<long>",
         )
-        merges = connected_components(self._confirmed(seats)).toDF("component", "merged")
-        placed = join_summary(_placed(self._suspects, stars), merges, "component", "left")
-        components = placed.select("node", F.coalesce("merged", "component").alias("component"))
-        return materialize(components, self._scratch)
+        merges = clusters(self._confirmed(seats), self._scratch)
+        return followed(_placed(self._suspects.select("node"), stars), merges)
 
     def _leader_seats(self) -> DataFrame:
         """A panel of two for each node and the leader that it meets in most buckets."""
