@@ -63,6 +63,7 @@ def _options() -> dict[str, dict]:
         "folder": {"help": "folder for everything that the job writes"},
         "staging": {"help": "staging folder"},
         "files": {"help": "CSV file or folder"},
+        "company_files": {"help": "company CSV exports, for the legacy lookup in place of --jobs"},
         "quarantine": {"help": "folder of the stored table for damaged lines"},
         "exports": assignments("NAME=PATH", "a table and its CSV export"),
         "parameters": assignments("NAME=VALUE", "dates, times and numbers that the job takes"),
@@ -70,6 +71,9 @@ def _options() -> dict[str, dict]:
         "cursor": time("read rows written after this time"),
         "until": time("read no rows written after this time"),
         "write_time": time("stamp of the new rows; now by default"),
+        "run_time": time("when the cycle is scheduled"),
+        "run_no": {"type": int, "help": "number under which the cycle's rows are loaded"},
+        "cut_off": {"type": date.fromisoformat, "help": "first date that stays live"},
         "first": {"type": date.fromisoformat, "help": "first date of the range"},
         "last": {"type": date.fromisoformat, "help": "last date of the range"},
         "count": {"type": int, "help": "number of events"},
@@ -78,6 +82,7 @@ def _options() -> dict[str, dict]:
         "single_file": switch("write one file; for small runs only"),
         "target_assigns_ids": switch("leave the id column to the database"),
         "once": switch("stop when the available input is consumed"),
+        "finish": switch("like --once, when no more input will come: closes what is still open"),
         "name": {"choices": list(RELATIONAL_TABLES)},
         "kind": {"choices": list(STREAMS)},
         "job": {"choices": sorted(folder_jobs()), "metavar": "NAME", "help": "%(choices)s"},

@@ -4,19 +4,20 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import asdict
-from datetime import date, datetime, timedelta
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from clickledger import schemas
 from clickledger.catalog import folder_jobs, read_parameters
-from clickledger.functions import clock
 from clickledger.operators.events import KeyReport
 from clickledger.plans import companies, event_table, imports, staged_files, warehouse
+from clickledger.plans.archive import archive_events, retention_date, tier_store
+from clickledger.plans.chain import NUMBERED_FACT, Chain
 from clickledger.plans.etl import run_etl
 from clickledger.plans.fact import fact_from_sources
 from clickledger.plans.generation import generate_events
-from clickledger.plans.lookups import PUBLISHER_IDS, copy_job_dimension
+from clickledger.plans.lookups import PUBLISHER_IDS, CompanyFiles, copy_job_dimension, read_owners
 from clickledger.plans.refresh import fact_store, refresh_fact
 from clickledger.plans.staging import load_staged_files, stage_fact
 from clickledger.sources.location import Location
@@ -32,10 +33,6 @@ from clickledger.streaming.last_hour import LastHourJob
 from clickledger.streaming.staged_files import StagedFileJob
 from clickledger.streaming.unexplained_conversions import UnexplainedConversionJob
 
-# Commands that save a cursor stop this far behind the clock by default. That gives writers time to
-# finish, and keeps a row stamped in the future from dragging the cursor past rows yet to come.
-SETTLING_TIME = timedelta(minutes=5)
-
 # Each streaming job, with the options that name the dimension tables it needs.
 STREAMS = {
     "hourly-fact": (HourlyFactJob, ["jobs"]),
@@ -52,39 +49,65 @@ STREAMS = {
 def etl(
     spark: SparkSession,
     tracking: Location,
-    jobs: Location,
     staging: str,
     table: Location,
+    jobs: Location | None = None,
+    company_files: str | None = None,
     cursor: datetime | None = None,
     until: datetime | None = None,
     strict: bool = False,
 ) -> object:
     """Extract new events, build the hourly fact, stage it as CSV and load the warehouse."""
-    target = open_target(spark, table, schemas.HOURLY_FACT)
-    until = until or _settled_time()
-    return asdict(run_etl(spark, tracking, jobs, staging, target, cursor, until, strict=strict))
+    owners, target = _owners(jobs, company_files), open_target(spark, table, schemas.HOURLY_FACT)
+    return asdict(run_etl(spark, tracking, owners, staging, target, cursor, until, strict=strict))
+
+
+def cycle(
+    spark: SparkSession,
+    tracking: Location,
+    jobs: Location,
+    publishers: Location,
+    staging: str,
+    table: Location,
+    run_no: int,
+    run_time: datetime,
+    count: int,
+    seed: int,
+) -> object:
+    """Generate events into the event table, then stage and load all that is new."""
+    events = open_target(spark, tracking, schemas.TRACKING, retention_date())
+    chain = Chain(spark, jobs, publishers, events, staging, open_target(spark, table, NUMBERED_FACT))
+    return [asdict(receipt) for receipt in chain.run(run_no, run_time, count, seed)]
 
 
 def fact(
-    spark: SparkSession, tracking: Location, jobs: Location, output: Location, strict: bool = False
+    spark: SparkSession,
+    tracking: Location,
+    output: Location,
+    jobs: Location | None = None,
+    company_files: str | None = None,
+    strict: bool = False,
 ) -> object:
     """Append the hourly fact of the whole log to a table, and count the invalid keys."""
-    keys = KeyReport()
-    output.append(fact_from_sources(spark, tracking, jobs, strict=strict, report=keys))
+    owners, keys = _owners(jobs, company_files), KeyReport()
+    output.append(fact_from_sources(spark, tracking, owners, strict=strict, report=keys))
     return keys.counts()
 
 
 def stage(
     spark: SparkSession,
     tracking: Location,
-    jobs: Location,
     staging: str,
     cursor: datetime,
+    jobs: Location | None = None,
+    company_files: str | None = None,
     until: datetime | None = None,
     single_file: bool = False,
 ) -> None:
     """Append the hourly fact of the events after a cursor to a staging folder as CSV."""
-    stage_fact(*_inputs(spark, tracking, jobs), staging, cursor, until, single_file=single_file)
+    events = tracking.read(spark, schemas.TRACKING)
+    owners = read_owners(spark, _owners(jobs, company_files))
+    stage_fact(events, owners, staging, cursor, until, single_file=single_file)
 
 
 def load(spark: SparkSession, files: str, table: Location, quarantine: str) -> object:
@@ -101,7 +124,6 @@ def refresh(
     until: datetime | None = None,
 ) -> object:
     """Bring a stored hourly fact up to date from its saved cursor."""
-    until = until or _settled_time()
     dates = refresh_fact(fact_store(spark, store), *_inputs(spark, tracking, jobs), until)
     return {"changed_dates": sorted(day.isoformat() for day in dates)}
 
@@ -143,6 +165,17 @@ def upsert_events(spark: SparkSession, tracking: Location, store: str) -> None:
     event_table.upsert_events(event_table.event_store(spark, store), batch)
 
 
+def archive(
+    spark: SparkSession, store: str, folder: str, cut_off: date, tracking: Location | None = None
+) -> object:
+    """Move old events from a live stored table to an archive, after adding any given events."""
+    live = tier_store(spark, store)
+    if tracking:
+        live.append(tracking.read(spark, schemas.TRACKING))
+    moved = archive_events(live, tier_store(spark, folder), cut_off)
+    return {"moved_dates": [day.isoformat() for day in moved]}
+
+
 def import_tables(spark: SparkSession, exports: list[tuple[str, str]], folder: str) -> object:
     """Load CSV exports of relational tables into a data folder, and profile their columns."""
     profile = imports.import_tables(spark, dict(exports), folder)
@@ -203,6 +236,7 @@ def stream(
     jobs: Location | None = None,
     groups: Location | None = None,
     once: bool = False,
+    finish: bool = False,
 ) -> None:
     """Run a streaming job every five minutes, resuming from its folder."""
     job_class, needed = STREAMS[kind]
@@ -210,11 +244,12 @@ def stream(
     if None in dimensions:
         raise SystemExit(f"The {kind} stream needs --{' --'.join(needed)}")
     job = job_class(spark, source, folder, *dimensions)
-    if once:
+    if finish:
+        job.finish()
+    elif once:
         job.catch_up()
     else:
-        job.start()
-        spark.streams.awaitAnyTermination()
+        job.start().awaitTermination()
 
 
 def run(
@@ -245,6 +280,7 @@ def compact(spark: SparkSession, store: str) -> object:
 
 COMMANDS: tuple[Callable[..., object], ...] = (
     etl,
+    cycle,
     fact,
     stage,
     load,
@@ -254,6 +290,7 @@ COMMANDS: tuple[Callable[..., object], ...] = (
     backfill,
     validate,
     upsert_events,
+    archive,
     import_tables,
     copy_table,
     import_events,
@@ -269,8 +306,10 @@ COMMANDS: tuple[Callable[..., object], ...] = (
 )
 
 
-def _settled_time() -> datetime:
-    return clock.current_second() - SETTLING_TIME
+def _owners(jobs: Location | None, company_files: str | None) -> Location | CompanyFiles:
+    if (jobs is None) == (company_files is None):
+        raise SystemExit("Give either --jobs or --company-files")
+    return jobs or CompanyFiles(company_files)
 
 
 def _inputs(spark: SparkSession, tracking: Location, jobs: Location) -> tuple[DataFrame, DataFrame]:

@@ -7,22 +7,23 @@ their dates as arguments or from their stored progress, and never use these.
 from datetime import date
 
 from clickledger.functions.clock import utc
+from clickledger.operators.events import END_OF_TIME
 
 CURSOR = utc("2024-02-12 09:30:00")
 
-# Where the runs of a catch-up stop. None reads to the end of the log.
-REFRESH_STOPS = (CURSOR, utc("2024-03-01 14:35:00"), None, None)
+# Where the runs of a catch-up stop.
+REFRESH_STOPS = (CURSOR, utc("2024-03-01 14:35:00"), END_OF_TIME, END_OF_TIME)
 
 # A fixed stamp on new rows makes the jobs that write them repeatable.
 WRITE_TIME = utc("2024-03-11 00:00:00")
 
+CYCLE_TIMES = tuple(utc(f"2024-03-12 {time}") for time in ("00:50", "00:55", "01:00"))
+
+ARCHIVE_CUT_OFFS = (date(2024, 2, 1), date(2024, 3, 1), date(2024, 3, 1))
+
 BACKFILL_FIRST = date(2024, 1, 17)
 BACKFILL_LAST = date(2024, 1, 23)
 
-# The first dates that the staged files and the log cover.
-STAGING_START = date(2024, 1, 1)
-LOG_START = date(2024, 1, 15)
-
 # Models learn from before these times and are judged on the rest.
 HOLDOUT_START = utc("2024-02-26 00:00:00")
 FORECAST_START = date(2024, 3, 4)

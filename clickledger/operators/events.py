@@ -6,7 +6,7 @@ inside ``create_time`` is the event's own and decides its date and hour.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, Observation
@@ -20,12 +20,26 @@ from clickledger.functions.timeuuid import is_time_uuid, uuid_second
 # Where a job that has never run starts reading.
 FIRST_CURSOR = clock.utc("2000-01-01 00:00:00")
 
+# Where a job stops that may read everything, because its log has ceased to grow.
+END_OF_TIME = clock.utc(datetime.max)
+
+SETTLING_TIME = timedelta(minutes=5)
+
 EVENT_IDS = ("job_id", "publisher_id", "campaign_id", "group_id")
 
 # One job shown on one publisher.
 PLACEMENT = ("job_id", "publisher_id")
 
 
+def settled_time() -> datetime:
+    """Where a job that saves a cursor stops by default: a little behind the clock.
+
+    That gives writers time to finish their second, and keeps a row stamped in the future from
+    dragging the cursor past rows yet to come.
+    """
+    return clock.current_second() - SETTLING_TIME
+
+
 def written_after(
     tracking: DataFrame, cursor: datetime = FIRST_CURSOR, until: datetime | None = None
 ) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable
 from functools import reduce
 
@@ -69,6 +70,11 @@ def label_hours(totals: DataFrame) -> DataFrame:
     return totals.withColumns(labels).select(*schemas.HOURLY_METRICS.names)
 
 
+def fact_hour() -> Column:
+    """The ``Date`` and ``Hour`` of a row as hours since the epoch."""
+    return F.unix_date("Date").cast("long") * 24 + F.col("Hour")
+
+
 def add_up(pieces: DataFrame, *further: Column) -> DataFrame:
     """Fold several metric rows per key into one, with any ``further`` aggregates beside them.
 
@@ -92,24 +98,22 @@ def with_owners(metrics: DataFrame, owners: DataFrame, source: str = EVENT_SOURC
     )
 
 
-def totals_by_type(events: DataFrame) -> DataFrame:
-    """The number of ``events`` and their spend per ids, ``event_hour`` and ``custom_track``."""
-    grouped = events.groupBy(*EVENT_IDS, event_hour(), "custom_track")
-    return grouped.agg(F.count("*").alias("events"), click_spend("spend_hour"))
-
+def metric_table(tracking: DataFrame, event_type: str) -> DataFrame:
+    """The hourly table of one event type: its count and, for clicks, spend and mean bid."""
+    return _of_type(hourly_metrics(funnel_events(tracking, event_type)), event_type)
 
-def metrics_of_type(totals: DataFrame, event_type: str) -> DataFrame:
-    """One type's share of :func:`totals_by_type`: its count and, for clicks, spend and mean bid."""
-    count = F.col("events").alias(COUNT_COLUMN[event_type])
-    mean_bid = (F.col("spend_hour") / F.col("events")).alias("bid_set")
-    metrics = ["spend_hour", count, mean_bid] if event_type == CLICK else [count]
-    own = totals.where(is_type(event_type)).withColumns(_date_and_hour())
-    return own.select(*FACT_KEY, *metrics)
 
+def metric_tables(tracking: DataFrame) -> dict[str, DataFrame]:
+    """The hourly table of each event type. Used together, they share one scan and one shuffle.
 
-def metric_table(tracking: DataFrame, event_type: str) -> DataFrame:
-    """The hourly table of one event type, from the raw log."""
-    return metrics_of_type(totals_by_type(funnel_events(tracking, event_type)), event_type)
+    The grand totals go to the session's query listeners. Observing them also keeps the optimizer
+    from giving each table a narrower scan of its own.
+    """
+    events = funnel_events(tracking).select("*", event_hour()).withColumns(_date_and_hour())
+    totals = events.groupBy(*FACT_KEY).agg(*hourly_totals())
+    shared = totals.observe(f"totals-{uuid.uuid4().hex}", *sums("spend_hour", *FUNNEL_COUNTS))
+    metrics = shared.withColumn("bid_set", _mean_bid())
+    return {event_type: _of_type(metrics, event_type) for event_type in FUNNEL_TYPES}
 
 
 def merge_metric_tables(tables: Iterable[DataFrame]) -> DataFrame:
@@ -133,6 +137,12 @@ def fact_from_metric_tables(tables: Iterable[DataFrame], owners: DataFrame) -> D
     return with_owners(filled, owners)
 
 
+def _of_type(metrics: DataFrame, event_type: str) -> DataFrame:
+    count = COUNT_COLUMN[event_type]
+    columns = ["spend_hour", count, "bid_set"] if event_type == CLICK else [count]
+    return metrics.where(F.col(count) > 0).select(*FACT_KEY, *columns)
+
+
 def _date_and_hour() -> dict[str, Column]:
     start = F.col("event_hour") * clock.HOUR
     return {"Date": clock.date_of(start), "Hour": clock.hour_of(start)}

@@ -44,6 +44,7 @@ def merge_exports(store: StoredTable, exported: DataFrame) -> DataFrame:
 
     Absence from an export deletes nothing, and an outdated export never wins.
     """
+    store = store.pinned()
     newest = _winners(_versions(store.read(), exported), "id")
     action = F.when(F.col("is_stored"), "kept").when(F.col("was_stored"), "updated")
     labelled = newest.select(*schemas.COMPANY.names, action.otherwise("inserted").alias("action"))

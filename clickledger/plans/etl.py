@@ -2,7 +2,8 @@
 
 A run covers the span of write times from its cursor to the newest row it finds. Once its files are
 complete it publishes a receipt beside them, and its load commits together with that span. Starting
-the same run again therefore skips whatever is already done, and no stop loads anything twice.
+the same run again therefore skips whatever is already done, and no stop loads anything twice. Of
+two runs that overlap, the later one fails or finds nothing left to do.
 """
 
 from __future__ import annotations
@@ -11,16 +12,25 @@ import logging
 import uuid
 from dataclasses import asdict, dataclass
 from datetime import datetime
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickledger import schemas
 from clickledger.functions import clock
-from clickledger.operators.dimensions import job_owners
-from clickledger.operators.events import FIRST_CURSOR, KeyReport, written_after
+from clickledger.operators.events import (
+    END_OF_TIME,
+    FIRST_CURSOR,
+    KeyReport,
+    settled_time,
+    written_after,
+)
 from clickledger.operators.hourly import build_fact
+from clickledger.plans.lookups import CompanyFiles, read_owners
 from clickledger.sources.csv_files import write_staged_fact
+from clickledger.sources.declared import conform, inexact_integers
 from clickledger.sources.files import SharedPath
 from clickledger.sources.location import Location, table_location
 from clickledger.sources.stored_table import StoredTable
@@ -29,22 +39,31 @@ from clickledger.workspace import new_folder
 
 log = logging.getLogger(__name__)
 
+_RECEIPT = "_receipt.json"
+
 
 @dataclass(frozen=True)
 class Receipt:
-    """What a run staged: the rows written after ``cursor``, through ``next_cursor`` (ISO times)."""
+    """What a run staged: the rows written after ``cursor``, through ``next_cursor`` (ISO times).
+
+    ``rejected_rows`` had an id that is no exact integer, and lie as Parquet in ``quarantine``. The
+    others are ``rows_read``, among which ``invalid_rows`` had no valid key.
+    """
 
     cursor: str
     next_cursor: str
     folder: str | None = None
     rows_read: int = 0
     invalid_rows: int = 0
+    rejected_rows: int = 0
+    quarantine: str | None = None
+    run_no: int | None = None
 
 
 def run_etl(
     spark: SparkSession,
     tracking: Location,
-    jobs: Location,
+    owners: Location | CompanyFiles,
     staging: str,
     table: Target,
     cursor: datetime | None = None,
@@ -54,18 +73,21 @@ def run_etl(
 ) -> Receipt:
     """Bring the events written after ``cursor`` into the warehouse table.
 
-    Without a cursor, the run continues from the table's last load. On a live log, set ``until`` a
-    little in the past, so that no writer is still filling the second at which the run stops.
+    Without a cursor, the run continues from the table's last load. Without ``until`` it stops at the
+    settled time, so that no writer is still filling its last second. ``owners`` is the job table, or
+    the company exports for the legacy lookup.
     """
     table.create_if_absent()
-    receipt = stage_run(
-        tracking.read(spark, schemas.TRACKING),
-        jobs.read(spark, schemas.JOB),
-        staging,
-        clock.utc(cursor or table.mark("cursor", FIRST_CURSOR)),
-        until,
-        strict=strict,
-    )
+    cursor = clock.utc(cursor or table.mark("cursor", FIRST_CURSOR))
+    events = tracking.read_unchecked(spark, schemas.TRACKING)
+    receipt = _published_receipt(spark, staging, cursor)
+    if receipt is None:
+        due = written_after(events, cursor, until or settled_time())
+        (newest,) = due.agg(F.unix_micros(F.max("ts"))).first()
+        if newest is None:
+            return Receipt(cursor.isoformat(), cursor.isoformat())
+        span = cursor, clock.from_micros(newest)
+        receipt = stage_run(events, read_owners(spark, owners), staging, *span, strict=strict)
     load_run(spark, receipt, table)
     log.info("Finished %s", receipt)
     return receipt
@@ -73,34 +95,31 @@ def run_etl(
 
 def stage_run(
     tracking: DataFrame,
-    jobs: DataFrame,
+    owners: DataFrame,
     staging: str,
     cursor: datetime,
-    until: datetime | None = None,
+    next_cursor: datetime,
     *,
     strict: bool = False,
+    run_no: int | None = None,
 ) -> Receipt:
-    """Stage one run in a folder of its own, unless it already has a receipt.
-
-    A run that finds no rows leaves no receipt, so the same cursor can be tried again later.
-    """
-    cursor = clock.utc(cursor)
-    run_folder = SharedPath(tracking.sparkSession, staging) / f"run-{cursor:%Y%m%dT%H%M%S.%f}"
-    receipt_file = run_folder / "_receipt.json"
-    if receipt_file.exists():
-        return Receipt(**receipt_file.read_json())
-
-    (newest,) = written_after(tracking, cursor, until).agg(F.unix_micros(F.max("ts"))).first()
-    if newest is None:
-        return Receipt(cursor.isoformat(), cursor.isoformat())
-
-    next_cursor = clock.from_micros(newest)
-    keys = KeyReport()
-    rows = written_after(tracking, cursor, next_cursor)
-    attempt = (run_folder / uuid.uuid4().hex).uri
-    write_staged_fact(build_fact(rows, job_owners(jobs), strict=strict, report=keys), attempt)
-    receipt = Receipt(cursor.isoformat(), next_cursor.isoformat(), attempt, **keys.counts())
-    receipt_file.publish_json(asdict(receipt))
+    """Stage a span of write times in a folder of its own, unless its cursor has a receipt."""
+    spark = tracking.sparkSession
+    if receipt := _published_receipt(spark, staging, cursor):
+        return receipt
+    run_folder, attempt = _run_folder(spark, staging, cursor), uuid.uuid4().hex
+    rows, rejects = written_after(tracking, cursor, next_cursor), {}
+    if faults := inexact_integers(rows, schemas.TRACKING):
+        is_damaged, quarantine = reduce(or_, faults), (run_folder / "_quarantine" / attempt).uri
+        rows.where(is_damaged).write.parquet(quarantine)
+        rejects = {"rejected_rows": spark.read.parquet(quarantine).count(), "quarantine": quarantine}
+        rows = conform(rows.where(~is_damaged), schemas.TRACKING)
+
+    keys, folder = KeyReport(), (run_folder / attempt).uri
+    write_staged_fact(build_fact(rows, owners, strict=strict, report=keys), folder)
+    span = cursor.isoformat(), next_cursor.isoformat()
+    receipt = Receipt(*span, folder, **keys.counts(), **rejects, run_no=run_no)
+    (run_folder / _RECEIPT).publish_json(asdict(receipt))
     return receipt
 
 
@@ -111,6 +130,7 @@ def load_run(spark: SparkSession, receipt: Receipt, table: Target) -> None:
     """
     if receipt.folder is None:
         return
+    table = table.pinned()
     start, end = clock.utc(receipt.cursor), clock.utc(receipt.next_cursor)
     loaded = [(clock.utc(low), clock.utc(high)) for low, high in table.mark("loaded_spans", [])]
     if any(low <= start and end <= high for low, high in loaded):
@@ -119,7 +139,8 @@ def load_run(spark: SparkSession, receipt: Receipt, table: Target) -> None:
         raise ValueError(f"Some rows written between {start} and {end} are already loaded")
     spans = [(low.isoformat(), high.isoformat()) for low, high in _joined([*loaded, (start, end)])]
     marks = {"loaded_spans": spans, "cursor": spans[-1][1]}
-    load_staged_fact(spark, receipt.folder, table, marks)
+    labels = {} if receipt.run_no is None else {"run_no": receipt.run_no}
+    load_staged_fact(spark, receipt.folder, table, marks, **labels)
 
 
 def etl_end_to_end(
@@ -129,10 +150,19 @@ def etl_end_to_end(
     folder = new_folder(spark, "etl")
     table = StoredTable(spark, f"{folder}/result", schemas.HOURLY_FACT)
     tracking, jobs = table_location(data_dir, "tracking"), table_location(data_dir, "job")
-    run_etl(spark, tracking, jobs, f"{folder}/staging", table, cursor)
+    run_etl(spark, tracking, jobs, f"{folder}/staging", table, cursor, END_OF_TIME)
     return table.read()
 
 
+def _run_folder(spark: SparkSession, staging: str, cursor: datetime) -> SharedPath:
+    return SharedPath(spark, staging) / f"run-{clock.utc(cursor):%Y%m%dT%H%M%S.%f}"
+
+
+def _published_receipt(spark: SparkSession, staging: str, cursor: datetime) -> Receipt | None:
+    file = _run_folder(spark, staging, cursor) / _RECEIPT
+    return Receipt(**file.read_json()) if file.exists() else None
+
+
 def _joined(spans: list[tuple[datetime, datetime]]) -> list[tuple[datetime, datetime]]:
     """The spans in order, with those that meet made one, so that regular runs leave one entry."""
     joined: list[tuple[datetime, datetime]] = []

@@ -12,6 +12,7 @@ from clickledger.functions import clock
 from clickledger.functions.timeuuid import second_of_ticks, uuid_ticks
 from clickledger.operators.event_times import key_times, with_event_time, with_times_from
 from clickledger.operators.events import FIRST_CURSOR, fill_unknowns, timed_events, written_after
+from clickledger.operators.upserts import among
 from clickledger.sources.location import read_table
 from clickledger.workspace import materialize
 
@@ -55,7 +56,11 @@ def newest_event(spark: SparkSession, data_dir: str) -> DataFrame:
 def newest_event_per_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each job's newest event, and for how long the job has been silent at the end of the log."""
     events = fill_unknowns(timed_events(scan_tracking(spark, data_dir)))
-    per_job = events.groupBy("job_id").agg(F.max(_recency()).alias("newest"))
+    ticked = events.select("job_id", "create_time", uuid_ticks(F.col("create_time")).alias("ticks"))
+    # A maximum of numbers needs no sort, so keys are compared only among the events at that time.
+    latest = materialize(ticked.groupBy("job_id").agg(F.max("ticks").alias("ticks")))
+    tied = among(ticked, latest, F.col("job_id"))
+    per_job = tied.groupBy("job_id").agg(F.max(_recency()).alias("newest"))
     newest = materialize(per_job.select("job_id", *_key_and_time()))
     second = F.unix_seconds("event_time")
     return newest.withColumn("idle_seconds", newest.agg(F.max(second)).scalar() - second)

@@ -16,6 +16,7 @@ from clickledger.functions.numbers import is_finite
 from clickledger.functions.timeuuid import uuid_second
 from clickledger.operators.events import FIRST_CURSOR, has_valid_key, written_after
 from clickledger.operators.joins import join_salted
+from clickledger.operators.upserts import upsert
 from clickledger.sources.location import Location, read_table
 from clickledger.sources.stored_table import StoredTable
 from clickledger.workspace import materialize, new_folder, scratch_folder
@@ -87,16 +88,18 @@ def upsert_events(store: StoredTable, batch: DataFrame) -> None:
     """Merge a batch so that each valid key, in lower case, keeps only its last write.
 
     The winner is a maximum over the rows themselves, so batches may come in any order or twice.
+    Stored rows under other keys are neither shuffled nor written.
     """
     writes = batch.where(has_valid_key()).withColumn("create_time", F.lower("create_time"))
-    dates = store.dates_of(writes)
-    winners = (
-        store.read(dates)
-        .unionByName(writes)
-        .groupBy("create_time")
-        .agg(F.max(F.struct(*_PRECEDENCE)).alias("winner"))
-    )
-    store.replace_dates(winners.select("create_time", "winner.*"), dates)
+    key_hour = clock.period_of(uuid_second(F.col("create_time")), clock.HOUR)
+    with scratch_folder(store.spark, "writes") as scratch:
+        upsert(store, materialize(writes, scratch), ["create_time"], _last_writes, key_hour)
+
+
+def _last_writes(stored: DataFrame, writes: DataFrame) -> DataFrame:
+    winner = F.max(F.struct(*_PRECEDENCE)).alias("winner")
+    winners = stored.unionByName(writes).groupBy("create_time").agg(winner)
+    return winners.select("create_time", "winner.*")
 
 
 def validate_tracking(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,25 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clickledger import schemas
-from clickledger.functions.funnel import CLICK, CONVERSION, FUNNEL_TYPES, QUALIFIED, UNQUALIFIED
-from clickledger.operators.dimensions import job_owners, same_id_owners
-from clickledger.operators.events import KeyReport, funnel_events
-from clickledger.operators.hourly import (
-    build_fact,
-    merge_metric_tables,
-    metric_table,
-    metrics_of_type,
-    totals_by_type,
-)
-from clickledger.sources.csv_files import read_as_text
+from clickledger.functions.funnel import CLICK, CONVERSION, QUALIFIED, UNQUALIFIED
+from clickledger.operators.events import KeyReport
+from clickledger.operators.hourly import build_fact, merge_metric_tables, metric_table, metric_tables
+from clickledger.plans.lookups import CompanyFiles, read_owners
 from clickledger.sources.location import Location, read_table, table_location
-from clickledger.workspace import new_folder
 
 
 def fact_from_sources(
     spark: SparkSession,
     tracking: Location,
-    jobs: Location,
+    owners: Location | CompanyFiles,
     *,
     strict: bool = False,
     report: KeyReport | None = None,
@@ -33,25 +25,13 @@ def fact_from_sources(
     ``report`` receives the number of rows with an invalid ``create_time`` once the fact has been
     computed. With ``strict``, the first such row fails the job instead.
     """
-    owners = job_owners(jobs.read(spark, schemas.JOB))
-    return build_fact(tracking.read(spark, schemas.TRACKING), owners, strict=strict, report=report)
+    events = tracking.read(spark, schemas.TRACKING)
+    return build_fact(events, read_owners(spark, owners), strict=strict, report=report)
 
 
 def fact_with_company_files(tracking: DataFrame, company_path: str) -> DataFrame:
-    """The hourly fact under the legacy lookup, with company ids from CSV exports.
-
-    Quoting is off while reading, so that damage further along a line cannot hide its id.
-    """
-    companies = read_as_text(tracking.sparkSession, company_path, schemas.COMPANY, quote="")
-    return build_fact(tracking, same_id_owners(companies))
-
-
-def write_metric_tables(tracking: DataFrame, folder: str) -> dict[str, DataFrame]:
-    """The hourly table of each event type, written below a new ``folder`` in one scan."""
-    totals = totals_by_type(funnel_events(tracking))
-    totals.write.partitionBy("custom_track").parquet(folder)
-    written = Location(folder).read(tracking.sparkSession, totals.schema)
-    return {event_type: metrics_of_type(written, event_type) for event_type in FUNNEL_TYPES}
+    """The hourly fact under the legacy lookup, with company ids from CSV exports."""
+    return build_fact(tracking, read_owners(tracking.sparkSession, CompanyFiles(company_path)))
 
 
 def hourly_fact(
@@ -87,5 +67,4 @@ def hourly_unqualified(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four hourly tables side by side, null where an hour has no events of a type."""
-    tracking = read_table(spark, data_dir, "tracking")
-    return merge_metric_tables(write_metric_tables(tracking, new_folder(spark, "metrics")).values())
+    return merge_metric_tables(metric_tables(read_table(spark, data_dir, "tracking")).values())

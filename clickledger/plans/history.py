@@ -1,61 +1,68 @@
-"""One continuous hourly fact from the three places that each hold a stretch of it.
+"""One continuous hourly fact from the three places that each hold a part of it.
 
-The log reaches back only so far. The dates before it survive in the staged files, and those before
-that only in the warehouse table. Where they overlap, the source closer to the events is used.
+The log reaches back only so far. Earlier hours survive in the staged files or in the warehouse table.
+Each key is taken from one source alone, the one closest to the events that has it.
 """
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickledger import defaults, schemas
+from clickledger import schemas
+from clickledger.functions import clock
 from clickledger.operators.dimensions import job_owners
-from clickledger.operators.hourly import add_up, with_owners
+from clickledger.operators.events import END_OF_TIME, funnel_events, settled_time, written_after
+from clickledger.operators.hourly import FACT_KEY, add_up, hourly_metrics, with_owners
 from clickledger.operators.warehouse_layout import has_real_hour, newest_rows, to_fact_layout
-from clickledger.plans.refresh import fact_store, refresh_fact
+from clickledger.plans.refresh import cursor_marks, fact_store
 from clickledger.plans.staged_files import staged_rows, without_reruns
 from clickledger.sources.location import read_tables
 from clickledger.sources.stored_table import StoredTable
 from clickledger.workspace import new_folder
 
 
-def seed_history(
+def rebuild_history(
     store: StoredTable,
     warehouse: DataFrame,
     staged_lines: DataFrame,
+    tracking: DataFrame,
     jobs: DataFrame,
-    staging_start: date,
-    log_start: date,
+    until: datetime | None = None,
 ) -> None:
-    """Fill a fact store with the dates before ``log_start``, ahead of its first refresh.
+    """Fill a new fact store, and set its cursor so that refreshes continue where the log was left.
 
-    Dates before ``staging_start`` take the newest warehouse row of each key. Later ones add up the
-    staged lines, without reruns. Every row gets its job's real owner.
+    The log counts through ``until``, by default the settled time, and with its rows that have no
+    ``ts``. A key that it lacks adds up its staged lines, without reruns; failing those, it takes its
+    newest warehouse row. Every row gets its job's real owner.
     """
+    store = store.pinned()
     if store.mark("cursor") is not None:
-        raise ValueError(f"{store.path} has been refreshed; seeding it would lose counted events")
-    if log_start < staging_start:
-        raise ValueError(f"The log starts on {log_start}, before staging does on {staging_start}")
-    published = newest_rows(warehouse.where(has_real_hour() & (F.col("dates") < staging_start)))
-    staged = staged_rows(without_reruns(staged_lines)).select(*schemas.HOURLY_FACT.names)
-    before_log = (F.col("Date") >= staging_start) & (F.col("Date") < log_start)
-    pieces = to_fact_layout(published).unionByName(staged.where(before_log))
-    store.replace(with_owners(add_up(pieces), job_owners(jobs)))
-
-
-def rebuild_fact_history(
-    spark: SparkSession,
-    data_dir: str,
-    staging_start: date = defaults.STAGING_START,
-    log_start: date = defaults.LOG_START,
-) -> DataFrame:
+        raise ValueError(f"{store.path} has been refreshed; rebuilding it could lose counted events")
+    log = tracking.where(F.isnull("ts") | (F.col("ts") <= clock.instant(until or settled_time())))
+    best_first = [
+        hourly_metrics(funnel_events(log)),
+        add_up(staged_rows(without_reruns(staged_lines))),
+        add_up(to_fact_layout(newest_rows(warehouse.where(has_real_hour())))),
+    ]
+    ranked = [rows.withColumn("rank", F.lit(rank)) for rank, rows in enumerate(best_first)]
+    figures = [name for name in schemas.HOURLY_METRICS.names if name not in FACT_KEY]
+    chosen = (
+        reduce(DataFrame.unionByName, ranked)
+        .groupBy(*FACT_KEY)
+        .agg(*[F.min_by(name, "rank").alias(name) for name in figures])
+    )
+    (newest,) = written_after(log).agg(F.unix_micros(F.max("ts"))).first()
+    marks = None if newest is None else cursor_marks(store, log, clock.from_micros(newest))
+    store.replace(with_owners(chosen, job_owners(jobs)), marks)
+
+
+def rebuild_fact_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly fact over all time, from the warehouse table, the staged files and the log."""
     names = ("warehouse_events", "staged_result_csv", "tracking", "job")
-    warehouse, staged_lines, tracking, jobs = read_tables(spark, data_dir, *names)
     store = fact_store(spark, new_folder(spark, "fact-history"))
-    seed_history(store, warehouse, staged_lines, jobs, staging_start, log_start)
-    refresh_fact(store, tracking, jobs)
+    rebuild_history(store, *read_tables(spark, data_dir, *names), END_OF_TIME)
     return store.read()

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickledger import schemas
-from clickledger.operators.dimensions import job_lookup, publisher_ids, same_id_owners
+from clickledger.operators.dimensions import job_lookup, job_owners, publisher_ids, same_id_owners
+from clickledger.sources.csv_files import read_as_text
 from clickledger.sources.database import split_by_id
 from clickledger.sources.location import Location, read_table, table_location
 from clickledger.sources.stored_table import StoredTable
@@ -16,6 +19,23 @@ from clickledger.workspace import new_folder
 PUBLISHER_IDS = schemas.layout(id=schemas.BIGINT)
 
 
+@dataclass(frozen=True)
+class CompanyFiles:
+    """Company CSV exports, as the source of the legacy lookup in place of the job table."""
+
+    path: str
+
+
+def read_owners(spark: SparkSession, source: Location | CompanyFiles) -> DataFrame:
+    """``job_id`` and ``company_id``, from a job table or under the legacy lookup.
+
+    Quoting is off while reading exports, so that damage further along a line cannot hide its id.
+    """
+    if isinstance(source, CompanyFiles):
+        return same_id_owners(read_as_text(spark, source.path, schemas.COMPANY, quote=""))
+    return job_owners(source.read(spark, schemas.JOB))
+
+
 def copy_job_dimension(
     spark: SparkSession, jobs: Location, path: str, connections: int = 8
 ) -> DataFrame:

@@ -10,26 +10,25 @@ WITH pieces AS (
         coalesce(clicks, 0) AS clicks,
         coalesce(conversion, 0) AS conversion,
         coalesce(qualified_application, 0) AS qualified,
-        coalesce(disqualified_application, 0) AS unqualified
+        coalesce(disqualified_application, 0) AS unqualified,
+        3 AS preference
     FROM warehouse_events
-    WHERE dates < DATE '2024-01-01' AND id NOT IN (
+    WHERE id NOT IN (
         SELECT id FROM check_warehouse_events WHERE rule_name IN ('bad_time', 'superseded')
     )
     UNION ALL BY NAME
-    SELECT * FROM compact_staged_results WHERE "Date" BETWEEN '2024-01-01' AND '2024-01-14'
+    SELECT *, 2 AS preference FROM compact_staged_results
     UNION ALL BY NAME
-    SELECT * FROM etl_end_to_end
+    SELECT *, 1 AS preference FROM hourly_fact
 )
 SELECT
-    p.job_id, p.publisher_id, p.campaign_id, p.group_id, "Date", "Hour",
-    sum(p.spend_hour) AS spend_hour,
-    sum(p.clicks)::BIGINT AS clicks,
-    coalesce(sum(p.spend_hour) / nullif(sum(p.clicks), 0), 0) AS bid_set,
-    sum(conversion)::BIGINT AS conversion,
-    sum(qualified)::BIGINT AS qualified,
-    sum(unqualified)::BIGINT AS unqualified,
+    p.job_id, p.publisher_id, p.campaign_id, p.group_id, "Date", "Hour", spend_hour, clicks,
+    coalesce(spend_hour / nullif(clicks, 0), 0) AS bid_set,
+    conversion, qualified, unqualified,
     'Cassandra' AS sources,
     job.company_id
 FROM pieces p
 LEFT JOIN job ON job.id = p.job_id
-GROUP BY ALL
+QUALIFY preference = min(preference) OVER (
+    PARTITION BY p.job_id, p.publisher_id, p.campaign_id, p.group_id, "Date", "Hour"
+)

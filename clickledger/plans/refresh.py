@@ -1,11 +1,12 @@
 """Keeping a stored hourly fact current, at a cost that follows the new rows and not the history.
 
 A run reads the log from its cursor on, a filter that the source can apply, and adds those events to
-the dates they belong to. Late events thereby correct past hours.
+the keys they belong to. Late events thereby correct past hours, and no other row is rewritten.
 
 Writers stamp whole seconds, so more rows can still arrive within the cursor's own second. Each run
 keeps a copy of the rows it saw in that second. The next run reads the second again and counts only
-the surplus. Fact, cursor and copy become visible in one commit.
+the surplus. Fact, cursor and copy become visible in one commit, which fails if another run has
+committed since this one read its cursor.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ import logging
 import uuid
 from collections.abc import Sequence
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,12 +23,13 @@ from pyspark.sql import functions as F
 from clickledger import defaults, schemas
 from clickledger.functions import clock
 from clickledger.operators.dimensions import job_owners
-from clickledger.operators.events import FIRST_CURSOR, funnel_events, written_after
-from clickledger.operators.hourly import add_to_fact, hourly_metrics
+from clickledger.operators.events import FIRST_CURSOR, funnel_events, settled_time, written_after
+from clickledger.operators.hourly import FACT_KEY, add_to_fact, fact_hour, hourly_metrics
+from clickledger.operators.upserts import upsert
 from clickledger.sources.declared import no_rows
 from clickledger.sources.location import Location, read_tables
 from clickledger.sources.stored_table import Marks, StoredTable
-from clickledger.workspace import cached, new_folder
+from clickledger.workspace import cached, materialize, new_folder, scratch_folder
 
 log = logging.getLogger(__name__)
 
@@ -37,39 +40,46 @@ def fact_store(spark: SparkSession, path: str) -> StoredTable:
 
 
 def add_metrics(store: StoredTable, metrics: DataFrame, jobs: DataFrame, marks: Marks) -> set[date]:
-    """Add hourly metrics to the stored fact, rewriting only their dates, and return those dates."""
-    owners = job_owners(jobs)
-    return store.merge(metrics, lambda old, new: add_to_fact(old, new, owners), marks)
+    """Add hourly metrics to the stored fact, writing only their keys, and return their dates."""
+    combine = partial(add_to_fact, owners=job_owners(jobs))
+    return upsert(store, metrics, FACT_KEY, combine, fact_hour(), marks)
 
 
 def refresh_fact(
     store: StoredTable, tracking: DataFrame, jobs: DataFrame, until: datetime | None = None
 ) -> set[date]:
-    """Count the rows written since the stored cursor, and return the dates that changed."""
+    """Count the rows written since the stored cursor, and return the dates that changed.
+
+    The log is scanned once, through ``until`` or else the settled time.
+    """
+    store = store.pinned()
     cursor = clock.utc(store.mark("cursor", FIRST_CURSOR))
-    unread = written_after(tracking, until=until).where(~_before_second_of(cursor))
     seen = _kept_copy(store, store.mark("cursor_rows")).where(_in_second_of(cursor))
-    newest, found = unread.agg(F.unix_micros(F.max("ts")), F.count("*")).first()
-    if not found or (newest <= clock.to_micros(cursor) and found <= seen.count()):
-        return set()
-
-    next_cursor = clock.from_micros(newest)
-    on_boundary = _in_second_of(cursor) | _in_second_of(next_cursor)
-    copy_name = f"cursor_rows/{uuid.uuid4().hex}"
-    unread.where(on_boundary).write.parquet(f"{store.path}/{copy_name}")
-    surplus = _kept_copy(store, copy_name).exceptAll(seen)
-    # A live log grows between scans. What has arrived beyond the next cursor waits for its run.
-    new_rows = unread.where(~on_boundary & _before_second_of(next_cursor)).unionByName(surplus)
-
-    marks = {"cursor": next_cursor.isoformat(), "cursor_rows": copy_name}
-    with cached(hourly_metrics(funnel_events(new_rows))) as metrics:
-        dates = add_metrics(store, metrics, jobs, marks)
-    log.info("Refreshed %d dates of %s through %s", len(dates), store.path, next_cursor)
+    due = written_after(tracking, until=until or settled_time()).where(~_before_second_of(cursor))
+    with scratch_folder(store.spark, "unread") as scratch:
+        unread = materialize(due, scratch)
+        newest, found = unread.agg(F.unix_micros(F.max("ts")), F.count("*")).first()
+        if not found or (newest <= clock.to_micros(cursor) and found <= seen.count()):
+            return set()
+
+        marks = cursor_marks(store, unread, clock.from_micros(newest))
+        surplus = unread.where(_in_second_of(cursor)).exceptAll(seen)
+        new_rows = unread.where(~_in_second_of(cursor)).unionByName(surplus)
+        with cached(hourly_metrics(funnel_events(new_rows))) as metrics:
+            dates = add_metrics(store, metrics, jobs, marks)
+    log.info("Refreshed %d dates of %s through %s", len(dates), store.path, marks["cursor"])
     return dates
 
 
+def cursor_marks(store: StoredTable, counted: DataFrame, cursor: datetime) -> Marks:
+    """Keep a copy of the ``counted`` rows in the cursor's second, and give the marks to commit."""
+    name = f"cursor_rows/{uuid.uuid4().hex}"
+    counted.where(_in_second_of(cursor)).write.parquet(f"{store.path}/{name}")
+    return {"cursor": cursor.isoformat(), "cursor_rows": name}
+
+
 def incremental_refresh(
-    spark: SparkSession, data_dir: str, stops: Sequence[datetime | None] = defaults.REFRESH_STOPS
+    spark: SparkSession, data_dir: str, stops: Sequence[datetime] = defaults.REFRESH_STOPS
 ) -> DataFrame:
     """Let a new store catch up with the log in one run per stop, and return the store."""
     tracking, jobs = read_tables(spark, data_dir, "tracking", "job")

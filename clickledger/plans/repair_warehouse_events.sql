@@ -8,7 +8,7 @@ WITH judged AS (
     )
 )
 SELECT judged.* EXCLUDE (is_off) REPLACE (
-    job.company_id AS company_id,
+    CASE WHEN job.id IS NULL THEN judged.company_id ELSE job.company_id END AS company_id,
     CASE
         WHEN NOT is_off THEN bid_set
         WHEN NOT isnan(spend_hour) THEN spend_hour / clicks

@@ -20,7 +20,7 @@ from clickledger.operators.csv_lines import (
 )
 from clickledger.operators.dimensions import job_owners
 from clickledger.operators.hourly import add_up
-from clickledger.operators.joins import join_summary
+from clickledger.operators.joins import join_lookup, join_summary
 from clickledger.sources.location import read_table, read_tables
 from clickledger.sources.stored_table import StoredTable
 from clickledger.workspace import materialize, new_folder
@@ -82,7 +82,7 @@ def compact_lines(lines: DataFrame, path: str) -> DataFrame:
 def repair_companies(lines: DataFrame, jobs: DataFrame, path: str) -> DataFrame:
     """Store all staged rows at ``path`` under their job's real owner, and list the changes."""
     staged = staged_rows(lines).withColumnRenamed("company_id", "old_company_id")
-    repaired = materialize(staged.join(job_owners(jobs), "job_id", "left"))
+    repaired = materialize(join_lookup(staged, job_owners(jobs), "job_id"))
     StoredTable(lines.sparkSession, path, schemas.HOURLY_FACT).replace(repaired)
     return repaired.where(~F.col("old_company_id").eqNullSafe(F.col("company_id"))).select(
         "file_name",

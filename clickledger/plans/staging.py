@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickledger import defaults, schemas
-from clickledger.operators.csv_lines import STAGED_FACT_COLUMNS, rejected_lines, valid_lines
+from clickledger.operators.csv_lines import STAGED_FACT_COLUMNS
 from clickledger.operators.dimensions import job_owners
 from clickledger.operators.events import FIRST_CURSOR, written_after
 from clickledger.operators.hourly import build_fact
@@ -34,7 +34,7 @@ class LoadReport:
 
 def stage_fact(
     tracking: DataFrame,
-    jobs: DataFrame,
+    owners: DataFrame,
     folder: str,
     cursor: datetime = FIRST_CURSOR,
     until: datetime | None = None,
@@ -43,9 +43,10 @@ def stage_fact(
 ) -> None:
     """Append the fact of the rows written after ``cursor`` to a staging folder.
 
-    Earlier files stay as they are, so an hour that spans two runs has a row from each.
+    ``owners`` maps ``job_id`` to ``company_id``. Earlier files stay as they are, so an hour that
+    spans two runs has a row from each.
     """
-    fact = build_fact(written_after(tracking, cursor, until), job_owners(jobs))
+    fact = build_fact(written_after(tracking, cursor, until), owners)
     write_staged_fact(fact, folder, single_file=single_file)
 
 
@@ -59,10 +60,9 @@ def load_staged_files(
     """
     table.create_if_absent()
     with parsed_files(scan_text(spark, path), path, STAGED_FACT_COLUMNS) as parsed:
-        counts = parsed.agg(F.count_if("is_valid"), F.count_if(~F.col("is_valid"))).first()
-        StoredTable(spark, quarantine_path, schemas.FILE_LINES).append(rejected_lines(parsed))
-        table.append(valid_lines(parsed))
-    report = LoadReport(*counts)
+        StoredTable(spark, quarantine_path, schemas.FILE_LINES).append(parsed.rejected)
+        table.append(parsed.valid)
+    report = LoadReport(parsed.valid_lines, parsed.rejected_lines)
     log.info("Loaded %s: %s", path, report)
     return report
 
@@ -73,6 +73,6 @@ def stage_hourly_fact_csv(
     """Stage the log in two runs, through ``cut`` and after it, and read the folder back."""
     tracking, jobs = read_tables(spark, data_dir, "tracking", "job")
     folder = new_folder(spark, "staging")
-    stage_fact(tracking, jobs, folder, until=cut)
-    stage_fact(tracking, jobs, folder, cursor=cut)
+    stage_fact(tracking, job_owners(jobs), folder, until=cut)
+    stage_fact(tracking, job_owners(jobs), folder, cursor=cut)
     return read_staged_fact(spark, folder)

@@ -11,6 +11,7 @@ from clickledger import defaults, schemas
 from clickledger.functions.numbers import or_zero
 from clickledger.operators.dimensions import job_owners
 from clickledger.operators.hourly import build_fact
+from clickledger.operators.joins import join_lookup
 from clickledger.operators.warehouse_layout import (
     WAREHOUSE_KEY,
     has_real_hour,
@@ -45,6 +46,7 @@ def publish_rows(fresh: DataFrame, target: Location, *, target_assigns_ids: bool
     table = open_target(rows.sparkSession, target, schemas.like(rows.schema))
     table.create_if_absent()
     if not target_assigns_ids:
+        table = table.pinned()
         (greatest,) = table.read().agg(F.max("id")).first()
         # Sorting makes a retried task give every row the id that the lost one gave it.
         ordered = rows.sortWithinPartitions(*WAREHOUSE_KEY)
@@ -57,9 +59,10 @@ def merge_into_warehouse(store: StoredTable, fresh: DataFrame) -> DataFrame:
 
     Returns the whole merged table with each row's ``action``.
     """
+    store = store.pinned()
     before = store.read()
     with cached(fresh):
-        dates = store.dates_of(fresh)
+        dates = list(store.rows_per_date(fresh))
         merged = materialize(merge_fresh_rows(store.read(dates), fresh))
     store.replace_dates(merged, dates)
     untouched = before.where(F.col("dates").isNull() | ~F.col("dates").isin(*dates))
@@ -81,20 +84,21 @@ def backfill_dates(store: StoredTable, fresh: DataFrame, first: date, last: date
 def repair_rows(warehouse: DataFrame, jobs: DataFrame, folder: str) -> DataFrame:
     """Store the warehouse at ``folder/rows`` so that it keeps the fact's laws, and return it.
 
-    Each key keeps its newest row, under its job's owner. Spend is what was paid, so a mean bid that
-    disagrees with it is derived anew. Superseded rows and those beyond repair (no real hour, or
-    spend without clicks) go unchanged to ``folder/quarantine``.
+    Each key keeps its newest row, under its job's owner; a row of an unknown job keeps its company.
+    Spend is what was paid, so a mean bid that disagrees with it is derived anew. Superseded rows and
+    those beyond repair (no real hour, or spend without clicks) go unchanged to ``folder/quarantine``.
     """
     spark = warehouse.sparkSession
     mean_bid = F.when(spend_disagrees(), F.try_divide(or_zero("spend_hour"), "clicks"))
     store = warehouse_store(spark, f"{folder}/rows")
-    store.replace(
+    consistent = (
         newest_rows(warehouse.where(has_real_hour()))
         .withColumn("bid_set", mean_bid.otherwise(F.col("bid_set")))
         .where(~spend_disagrees())
-        .drop("company_id")
-        .join(job_owners(jobs), "job_id", "left")
     )
+    owners = job_owners(jobs).select("job_id", F.struct("company_id").alias("job"))
+    company = F.when(F.isnull("job"), F.col("company_id")).otherwise(F.col("job.company_id"))
+    store.replace(join_lookup(consistent, owners, "job_id").withColumn("company_id", company))
     quarantine = StoredTable(spark, f"{folder}/quarantine", schemas.WAREHOUSE_EVENTS)
     quarantine.replace(warehouse.join(store.read(), "id", "left_anti"))
     return store.read()

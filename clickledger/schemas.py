@@ -1,4 +1,4 @@
-"""The declared layout of every table. Nothing in the library infers a schema."""
+"""The declared layout of every table."""
 
 from __future__ import annotations
 
@@ -23,6 +23,11 @@ def like(schema: T.StructType) -> T.StructType:
     return layout(**{column.name: column.dataType for column in schema})
 
 
+def with_ids_as_text(schema: T.StructType) -> T.StructType:
+    """The layout under which to read text files, whose ids may be printed like ``98.0``."""
+    return layout(**{c.name: STRING if c.dataType == BIGINT else c.dataType for c in schema})
+
+
 TRACKING = layout(
     create_time=STRING,
     bid=DOUBLE,

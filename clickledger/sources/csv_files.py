@@ -49,11 +49,7 @@ def read_export(spark: SparkSession, path: str, schema: T.StructType) -> DataFra
     Empty fields are null, and integers may carry a trailing ``.0``. Values may span lines, so each
     file is one task: export a large table as many files.
     """
-    as_written = {
-        column.name: schemas.STRING if column.dataType == schemas.BIGINT else column.dataType
-        for column in schema
-    }
-    reader = spark.read.schema(schemas.layout(**as_written)).options(
+    reader = spark.read.schema(schemas.with_ids_as_text(schema)).options(
         **DIALECT, multiLine="true", enforceSchema="false", mode="FAILFAST"
     )
     return conform(reader.csv(path), schema)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import copy
 import json
 import uuid
 from collections.abc import Iterator
@@ -30,7 +31,11 @@ def split_by_id(spark: SparkSession, source: Location, column: str, parts: int)
     """
     if source.format != "jdbc" or "partitionColumn" in source.options:
         return source
+    if "query" in source.options:
+        # Spark cannot split a query, but it can split the same text as a derived table.
+        source = replace(source, options=Location.jdbc_query(**source.options).options)
     url, table = source.options["url"], source.options["dbtable"]
+    column = source.columns.get(column, column)
     stored = spark.read.format("jdbc").options(**source.options).load().columns
     quoted = _quoted(spark, url, next(name for name in stored if name.lower() == column.lower()))
     query = f"(SELECT MIN({quoted}) AS least_id, MAX({quoted}) AS greatest_id FROM {table}) bounds"
@@ -65,6 +70,16 @@ class DatabaseTable:
             dbtable=f"{self._name}_marks",
             createTableColumnTypes="mark_name VARCHAR(255), mark_value VARCHAR(2000)",
         )
+        self._pinned_marks: dict[str, Any] | None = None
+
+    def pinned(self) -> DatabaseTable:
+        """A view whose loads fail with ``RuntimeError`` if another load has committed since."""
+        if self._pinned_marks is not None:
+            return self
+        view = copy.copy(self)
+        with self._transaction() as connection:
+            view._pinned_marks = self._read_marks(connection)
+        return view
 
     @property
     def loads_files(self) -> bool:
@@ -78,8 +93,7 @@ class DatabaseTable:
         self._marks.create_if_absent(self.spark, _MARKS)
 
     def mark(self, name: str, default: Any = None) -> Any:
-        found = self._marks.read(self.spark, _MARKS).where(F.col("mark_name") == name).first()
-        return default if found is None else json.loads(found.mark_value)
+        return self.pinned()._pinned_marks.get(name, default)
 
     def append(self, rows: DataFrame, marks: Marks | None = None) -> None:
         side_name = f"{self._name}_load_{uuid.uuid4().hex[:12]}"
@@ -88,9 +102,7 @@ class DatabaseTable:
         side.create_if_absent(self.spark, numbered.schema)
         try:
             side.append(numbered)
-            with self._transaction() as connection:
-                _execute(connection, self._copy_statement(side_name))
-                self._record(connection, marks or {})
+            self._load(self._copy_statement(side_name), marks)
         finally:
             with self._transaction() as connection:
                 _execute(connection, f"DROP TABLE {side_name}")
@@ -104,9 +116,28 @@ class DatabaseTable:
         """
         literal = folder.rpartition("://")[2].replace("'", "''")
         statement = Template(self._location.bulk_load).substitute(table=self._name, folder=literal)
+        self._load(statement, marks)
+
+    def _load(self, statement: str, marks: Marks | None) -> None:
+        """Check the marks, load and move them in one serializable transaction."""
         with self._transaction() as connection:
+            before = self._read_marks(connection)
+            if self._pinned_marks not in (None, before):
+                raise RuntimeError(f"Another writer has loaded {self._name} in the meantime")
             _execute(connection, statement)
-            self._record(connection, marks or {})
+            self._record(connection, {**(marks or {}), "loads": before.get("loads", 0) + 1})
+            after = self._read_marks(connection)
+        if self._pinned_marks is not None:
+            self._pinned_marks = after
+
+    def _read_marks(self, connection: Any) -> dict[str, Any]:
+        query = f"SELECT * FROM {self._marks.options['dbtable']}"
+        with closing(connection.prepareStatement(query)) as prepared:
+            found, marks = prepared.executeQuery(), {}
+            while found.next():
+                name = found.getString(1)
+                marks[name] = json.loads(found.getString(2))
+        return marks
 
     def _numbered(self, rows: DataFrame) -> DataFrame:
         """Give rows a number that a retried task repeats, and a stamp that it does not."""
@@ -138,6 +169,7 @@ class DatabaseTable:
         for name, value in self._location.options.items():
             properties.setProperty(name, value)
         with closing(java.sql.DriverManager.getConnection(self._url, properties)) as connection:
+            connection.setTransactionIsolation(java.sql.Connection.TRANSACTION_SERIALIZABLE)
             connection.setAutoCommit(False)
             try:
                 yield connection

@@ -6,24 +6,61 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# From these magnitudes on, a floating-point type no longer tells neighbouring integers apart.
+_EXACT_BELOW = {T.FloatType(): 2.0**24, T.DoubleType(): 2.0**53}
+
 
 def conform(rows: DataFrame, schema: T.StructType) -> DataFrame:
     """Pick the columns of ``schema`` by name, in any case, and cast them to its types.
 
-    Integers held as text may carry a trailing ``.0``.
+    Integers held as text may carry a trailing ``.0``. Held as floating point, NaN means null, and a
+    value that is no exact integer fails the job instead of being rounded.
     """
-    found = {column.name.lower(): column.dataType for column in rows.schema}
+    found = _types(rows.schema)
 
-    def cast(wanted: T.StructField) -> Column:
-        value = F.col(wanted.name)
-        from_text = isinstance(found.get(wanted.name.lower()), T.StringType)
-        if from_text and isinstance(wanted.dataType, T.IntegralType):
-            value = F.regexp_replace(value, r"\.0*\z", "")
+    def cast(wanted: T.StructField) -> Column | str:
+        value, held = F.col(wanted.name), found.get(wanted.name.lower())
+        if held == wanted.dataType:
+            return wanted.name
+        if isinstance(wanted.dataType, T.IntegralType):
+            if isinstance(held, T.StringType):
+                value = F.regexp_replace(value, r"\.0*\z", "")
+            elif held in _EXACT_BELOW:
+                complaint = F.concat(F.lit(f"{wanted.name} is no exact integer: "), value)
+                checked = F.when(_is_inexact(value, held), F.raise_error(complaint))
+                value = checked.when(~F.isnan(value), value)
         return value.cast(wanted.dataType).alias(wanted.name)
 
     return rows.select(*[cast(wanted) for wanted in schema])
 
 
+def keeping_floats(schema: T.StructType, stored: T.StructType) -> T.StructType:
+    """``schema``, but with the ``stored`` type for integers that are held as floating point."""
+    found = _types(stored)
+
+    def kept(wanted: T.StructField) -> T.StructField:
+        held = found.get(wanted.name.lower())
+        is_float = isinstance(wanted.dataType, T.IntegralType) and held in _EXACT_BELOW
+        return T.StructField(wanted.name, held) if is_float else wanted
+
+    return T.StructType([kept(wanted) for wanted in schema])
+
+
+def inexact_integers(rows: DataFrame, schema: T.StructType) -> list[Column]:
+    """For each integer held as floating point, whether :func:`conform` refuses it. Never null."""
+    held = keeping_floats(schema, rows.schema)
+    return [_is_inexact(F.col(c.name), c.dataType) for c in held if c != schema[c.name]]
+
+
+def _is_inexact(value: Column, held: T.DataType) -> Column:
+    is_exact = (F.abs(value) < _EXACT_BELOW[held]) & (F.rint(value) == value)
+    return value.isNotNull() & ~F.isnan(value) & ~is_exact
+
+
+def _types(schema: T.StructType) -> dict[str, T.DataType]:
+    return {column.name.lower(): column.dataType for column in schema}
+
+
 def no_rows(spark: SparkSession, schema: T.StructType) -> DataFrame:
     """An empty table that the optimizer knows to be empty."""
     nulls = [f"CAST(NULL AS {c.dataType.simpleString()}) AS `{c.name}`" for c in schema]

@@ -5,16 +5,18 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from clickledger import schemas
-from clickledger.sources.declared import conform, no_rows
+from clickledger.sources.declared import conform, keeping_floats, no_rows
 from clickledger.sources.stored_table import is_stored_table, read_stored
 
-# These take the declared schema directly. Connectors bring their own, which is cast afterwards.
-_FILE_FORMATS = frozenset({"parquet", "orc", "avro", "json", "csv"})
+# Files are read under the declared schema. Connectors bring their own, which is cast afterwards.
+_TYPED_FORMATS = frozenset({"parquet", "orc", "avro"})
+_TEXT_FORMATS = frozenset({"json", "csv"})
 
 # By default a file stream silently skips a file that is dated a week before the newest one.
 FILE_STREAM_OPTIONS = {"maxFileAge": "36500d"}
@@ -56,14 +58,20 @@ class Location:
         return cls.jdbc(url, f"({query}) query_result", **options)
 
     def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
+        """The table under ``schema``. Its integers may be held as floating point; see ``conform``."""
+        return conform(self.read_unchecked(spark, schema), schema)
+
+    def read_unchecked(self, spark: SparkSession, schema: StructType) -> DataFrame:
+        """Like :meth:`read`, but integers that are held as floating point stay so."""
         if self._is_stored_table(spark):
             stored = read_stored(spark, self.path)
             return conform(stored, self._at_source(schema)).toDF(*schema.names)
-        return self._load(spark.read, schema)
+        return self._load(spark, spark.read, schema)
 
     def read_stream(self, spark: SparkSession, schema: StructType) -> DataFrame:
         self._refuse_stored_table(spark)
-        return self._load(spark.readStream.options(**FILE_STREAM_OPTIONS), schema)
+        reader = spark.readStream.options(**FILE_STREAM_OPTIONS)
+        return conform(self._load(spark, reader, schema), schema)
 
     def create_if_absent(self, spark: SparkSession, schema: StructType) -> None:
         self._write(no_rows(spark, schema), "ignore")
@@ -71,13 +79,25 @@ class Location:
     def append(self, rows: DataFrame) -> None:
         self._write(rows, "append")
 
-    def _load(self, reader: DataFrameReader | DataStreamReader, schema: StructType) -> DataFrame:
-        reader = reader.format(self.format).options(**self.options)
-        if self.format in _FILE_FORMATS:
-            rows = reader.schema(self._at_source(schema)).load(self.path)
-        else:
-            rows = conform(reader.load(self.path), self._at_source(schema))
-        return rows.toDF(*schema.names) if self.columns else rows
+    def _load(
+        self, spark: SparkSession, reader: DataFrameReader | DataStreamReader, schema: StructType
+    ) -> DataFrame:
+        declared, reader = self._at_source(schema), reader.format(self.format).options(**self.options)
+        if self.format in _TYPED_FORMATS:
+            reader = reader.schema(keeping_floats(declared, self._types_in_files(spark)))
+        elif self.format in _TEXT_FORMATS:
+            reader = reader.schema(schemas.with_ids_as_text(declared))
+        rows = reader.load(self.path)
+        return conform(rows, keeping_floats(declared, rows.schema)).toDF(*schema.names)
+
+    def _types_in_files(self, spark: SparkSession) -> StructType:
+        """The schema of one of the files; no columns if there are no files yet."""
+        try:
+            return spark.read.format(self.format).options(**self.options).load(self.path).schema
+        except AnalysisException as error:
+            if error.getCondition() not in ("UNABLE_TO_INFER_SCHEMA", "PATH_NOT_FOUND"):
+                raise
+            return StructType()
 
     def _at_source(self, schema: StructType) -> StructType:
         return schemas.layout(**{self.columns.get(c.name, c.name): c.dataType for c in schema})

@@ -4,13 +4,16 @@ Spark writes each change to a new folder. One small commit file then lists the f
 the table, and readers follow only the newest such file. A commit also carries *marks* (a cursor, a
 batch number, the name of a load), so a job's progress can never disagree with its data.
 
-Nothing is overwritten or removed. A table takes one writer at a time and any number of readers.
+Nothing is overwritten or removed. Rows are changed by noting where they lie as *retired* and adding
+their successors, and compaction later folds both in. Of two writers that build on the same commit,
+only the first succeeds.
 """
 
 from __future__ import annotations
 
+import copy
 import uuid
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Collection, Iterable, Mapping
 from dataclasses import asdict, dataclass, field
 from datetime import date
 from typing import Any
@@ -19,23 +22,32 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from clickledger import schemas
 from clickledger.sources.declared import no_rows
 from clickledger.sources.files import SharedPath
 
 Marks = Mapping[str, Any]
 Dates = Collection[date | None]
+Step = Callable[[DataFrame], DataFrame]
+_Folders = dict[str, list[str]]
+
+# A part with more folders than this is compacted by the write that finds it so.
+MAX_FOLDERS = 24
 
 _PARTITION = "stored_date"
 _UNDATED = "none"
+_PLACE = schemas.layout(stored_file=schemas.STRING, stored_row=schemas.BIGINT)
 
 _SMALL_FOLDER_BYTES = 1 << 30
+_TOLERATED_RETIRED_SHARE = 0.25
 
 
 @dataclass(frozen=True)
 class _Commit:
     version: int = 0
     columns: str = ""
-    folders: dict[str, list[str]] = field(default_factory=dict)
+    folders: _Folders = field(default_factory=dict)
+    retired: _Folders = field(default_factory=dict)
     marks: dict[str, Any] = field(default_factory=dict)
     is_dated: bool = False
 
@@ -58,122 +70,185 @@ class StoredTable:
         self.schema = schema
         self._date = F.col(by_date) if isinstance(by_date, str) else by_date
         self._seen = _Commit()
+        self._is_pinned = False
 
-    def read(self, dates: Dates | None = None) -> DataFrame:
-        """The current rows. With ``dates``, no file of any other date is listed or opened."""
-        folders = self._newest().folders
-        if dates is not None:
-            self._require_parts(is_dated=True)
-        parts = folders.keys() if dates is None else folders.keys() & _part_names(dates)
-        return self._rows_in([folder for part in sorted(parts) for folder in folders[part]])
+    def pinned(self, version: int | None = None) -> StoredTable:
+        """A view that stays at the current commit, or at ``version``, and sees only its own writes.
+
+        Use it wherever a write depends on what was read. If another writer has committed since, the
+        write fails with ``FileExistsError`` and changes nothing.
+        """
+        if self._is_pinned and version is None:
+            return self
+        view = copy.copy(self)
+        view._seen = _read_commit(self.spark, self.path, version) if version else self._newest()
+        view._is_pinned = True
+        return view
+
+    @property
+    def version(self) -> int:
+        return self._newest().version
+
+    def dates(self) -> set[date | None]:
+        """The parts that the table has."""
+        parts = self._newest().folders
+        return {None if part == _UNDATED else date.fromisoformat(part) for part in parts}
+
+    def read(self, dates: Dates | None = None, pick: Step | None = None) -> DataFrame:
+        """The current rows. With ``dates``, no file of any other date is listed or opened.
+
+        ``pick`` filters the rows where they are read. It must keep all the columns that it gets.
+        """
+        return self._current(dates, pick).select(*self.schema.names)
 
     def mark(self, name: str, default: Any = None) -> Any:
         """The value last committed under ``name``."""
         return self._newest().marks.get(name, default)
 
-    def dates_of(self, rows: DataFrame) -> set[date | None]:
-        """The parts that ``rows`` belong in. The calendar bounds their number."""
-        return {day for (day,) in rows.select(self._date).distinct().collect()}
+    def rows_per_date(self, rows: DataFrame) -> dict[date | None, int]:
+        """How many of ``rows`` belong in each part. The calendar bounds the number of parts."""
+        return dict(rows.groupBy(self._date).count().collect())
 
     def create_if_absent(self) -> None:
-        base = self._newest()
-        if base.version == 0:
-            self._commit(base, {}, None)
+        table = self.pinned()
+        if not table.version:
+            table._commit({}, {}, None)
 
     def append(self, rows: DataFrame, marks: Marks | None = None) -> None:
         self.replace_dates(rows, (), marks)
 
     def replace(self, rows: DataFrame, marks: Marks | None = None) -> None:
-        base = self._newest()
-        self._commit(base, {part: [folder] for part, folder in self._write(rows).items()}, marks)
+        table = self.pinned()
+        table._commit(table._write(rows), {}, marks)
 
     def replace_dates(self, rows: DataFrame, dates: Dates, marks: Marks | None = None) -> None:
         """Drop all rows of ``dates`` and add ``rows``. The files of other dates stay in place."""
-        base = self._newest()
-        dropped = _part_names(dates)
-        folders = {part: kept for part, kept in base.folders.items() if part not in dropped}
-        for part, folder in self._write(rows).items():
-            folders[part] = [*folders.get(part, []), folder]
-        self._commit(base, folders, marks)
-
-    def merge(
-        self,
-        changes: DataFrame,
-        combine: Callable[[DataFrame, DataFrame], DataFrame],
-        marks: Marks | None = None,
-    ) -> set[date | None]:
-        """Replace the dates that ``changes`` touch by ``combine(stored, changes)``; return them.
+        table = self.pinned()
+        table._change(table._write(rows), {}, marks, dropped=_part_names(dates))
+
+    def revise(self, dates: Dates, pick: Step, rewrite: Step, marks: Marks | None = None) -> None:
+        """Replace the rows of ``dates`` that ``pick`` keeps by what ``rewrite`` makes of them.
 
-        ``changes`` is read twice, so cache it if it is costly.
+        Only those rows and their successors are written. ``pick`` is as in :meth:`read`.
         """
-        dates = self.dates_of(changes)
-        if dates:
-            self.replace_dates(combine(self.read(dates), changes), dates, marks)
-        elif marks:
-            base = self._newest()
-            self._commit(base, base.folders, marks)
-        return dates
+        table = self.pinned()
+        has_rows = table._seen.folders.keys() & _part_names(dates)
+        stale = table._write(table._current(dates, pick), _PLACE) if has_rows else {}
+        table._change(table._write(rewrite(table._rows_in(_listed(stale)))), stale, marks)
 
     def compact(self, small_bytes: int = _SMALL_FOLDER_BYTES) -> None:
-        """Fold the small folders that appends have left in each part into one. No row changes."""
-        base = self._newest()
-        folders = dict(base.folders)
-        for part, held in base.folders.items():
-            small = [folder for folder in held if self._at(folder).total_bytes() < small_bytes]
-            if len(small) > 1:
-                folded = _new_data_folder()
-                self._rows_in(small).hint("rebalance").write.parquet(self._at(folded).uri)
-                folders[part] = [*sorted(set(held) - set(small)), folded]
-        if folders != base.folders:
-            self._commit(base, folders, None)
+        """Fold each part's small folders into one, and purge its retired rows. No row changes."""
+        table = self.pinned()
+        table._compact(list(table._seen.folders), small_bytes, retired_share=0)
 
     def superseded_folders(self) -> list[str]:
         """The data folders that the table no longer uses, for a retention job to clear.
 
         A write in progress is not yet in use either, so ask between writes.
         """
-        in_use = {folder for folders in self._newest().folders.values() for folder in folders}
+        commit = self._newest()
+        in_use = {*_listed(commit.folders), *_listed(commit.retired)}
         writes = [f"data/{name}" for name in self._at("data").child_names()]
-        written = {part for write in writes for part in self._dates_in(write).values() or [write]}
+        written = {part for write in writes for part in _listed(self._parts_in(write)) or [write]}
         return sorted(f"{self.path}/{folder}" for folder in written - in_use)
 
     def _at(self, folder: str) -> SharedPath:
         return SharedPath(self.spark, f"{self.path}/{folder}")
 
-    def _rows_in(self, folders: list[str]) -> DataFrame:
+    def _current(self, dates: Dates | None, pick: Step | None) -> DataFrame:
+        """The current rows with their places. Only parts that have retired rows need a join."""
+        commit, pick = self._newest(), pick or (lambda rows: rows)
+        if dates is not None:
+            self._require_parts(is_dated=True)
+        parts = commit.folders.keys() if dates is None else commit.folders.keys() & _part_names(dates)
+        revised = parts & commit.retired.keys()
+        intact = pick(self._placed(_listed(commit.folders, parts - revised)))
+        if not revised:
+            return intact
+        rows = pick(self._placed(_listed(commit.folders, revised)))
+        retired = pick(self._rows_in(_listed(commit.retired, revised), _PLACE))
+        return intact.unionByName(_without(rows, retired))
+
+    def _rows_in(self, folders: list[str], *further: StructType) -> DataFrame:
+        schema = schemas.layout(self.schema, *further)
         if not folders:
-            return no_rows(self.spark, self.schema)
+            return no_rows(self.spark, schema)
         paths = [f"{self.path}/{folder}" for folder in folders]
-        return self.spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)
+        return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
 
-    def _write(self, rows: DataFrame) -> dict[str, str]:
-        """Write ``rows`` where no reader looks yet, and return the new folder of each part."""
-        rows = rows.select(*self.schema.names)
-        self._require_columns(rows.schema.simpleString())
+    def _placed(self, folders: list[str]) -> DataFrame:
+        if not folders:
+            return self._rows_in(folders, _PLACE)
+        file = "concat('data/', substring_index(_metadata.file_path, '/', -3)) AS stored_file"
+        return self._rows_in(folders).selectExpr("*", file, "_metadata.row_index AS stored_row")
+
+    def _write(self, rows: DataFrame, *further: StructType) -> _Folders:
+        """Write ``rows`` where no reader looks yet. Only a part that gets rows gets a folder."""
+        rows = rows.select(*schemas.layout(self.schema, *further).names)
+        self._require_columns(rows.schema[: len(self.schema)].simpleString())
         self._require_parts(is_dated=self._date is not None)
-        folder = _new_data_folder()
-        target = f"{self.path}/{folder}"
         if self._date is None:
-            rows.write.parquet(target)
-            return {_UNDATED: folder}
-        part = F.coalesce(self._date.cast("string"), F.lit(_UNDATED))
-        # Rebalancing gives a quiet date one file and spreads a busy date over many tasks.
-        balanced = rows.withColumn(_PARTITION, part).hint("rebalance", _PARTITION)
-        balanced.write.partitionBy(_PARTITION).parquet(target)
-        return self._dates_in(folder)
-
-    def _dates_in(self, folder: str) -> dict[str, str]:
+            rows = rows.withColumn(_PARTITION, F.lit(_UNDATED))
+        else:
+            part = F.coalesce(self._date.cast("string"), F.lit(_UNDATED))
+            # Rebalancing gives a quiet date one file and spreads a busy date over many tasks.
+            rows = rows.withColumn(_PARTITION, part).hint("rebalance", _PARTITION)
+        folder = _new_data_folder()
+        rows.write.partitionBy(_PARTITION).parquet(f"{self.path}/{folder}")
+        return self._parts_in(folder)
+
+    def _parts_in(self, folder: str) -> _Folders:
         return {
-            name.removeprefix(f"{_PARTITION}="): f"{folder}/{name}"
+            name.removeprefix(f"{_PARTITION}="): [f"{folder}/{name}"]
             for name in self._at(folder).child_names()
             if name.startswith(_PARTITION)
         }
 
-    def _commit(self, base: _Commit, folders: dict[str, list[str]], marks: Marks | None) -> None:
+    def _change(
+        self, added: _Folders, retired: _Folders, marks: Marks | None, dropped: Collection[str] = ()
+    ) -> None:
+        def extended(old: _Folders, new: _Folders) -> _Folders:
+            kept = {part: folders for part, folders in old.items() if part not in dropped}
+            return kept | {part: kept.get(part, []) + folders for part, folders in new.items()}
+
+        base = self._seen
+        self._commit(extended(base.folders, added), extended(base.retired, retired), marks)
+        lists = [*self._seen.folders.items(), *self._seen.retired.items()]
+        crowded = {part for part, folders in lists if len(folders) > MAX_FOLDERS}
+        self._compact(crowded & {*added, *retired}, _SMALL_FOLDER_BYTES, _TOLERATED_RETIRED_SHARE)
+
+    def _compact(self, parts: Iterable[str], small_bytes: int, retired_share: float) -> None:
+        """Fold small folders, and large ones too once more than ``retired_share`` is retired."""
+        folders, retired = dict(self._seen.folders), dict(self._seen.retired)
+        for part in parts:
+            sizes = {folder: self._at(folder).total_bytes() for folder in folders[part]}
+            stale = retired.pop(part, [])
+            stale_bytes = sum(self._at(folder).total_bytes() for folder in stale)
+            is_worn = stale_bytes > retired_share * sum(sizes.values())
+            large = [folder for folder in sizes if sizes[folder] >= small_bytes and not is_worn]
+            small = [folder for folder in sizes if folder not in large]
+            if len(small) > 1 or (small and stale):
+                rows = _without(self._placed(small), self._rows_in(stale, _PLACE))
+                folders[part] = [*large, self._fold(rows.select(*self.schema.names), part)]
+            if large and stale:
+                home = F.substring_index("stored_file", "/", 3)
+                remaining = self._rows_in(stale, _PLACE).where(home.isin(large))
+                retired[part] = [self._fold(remaining, part)]
+        if (folders, retired) != (self._seen.folders, self._seen.retired):
+            self._commit(folders, retired, None)
+
+    def _fold(self, rows: DataFrame, part: str) -> str:
+        folder = f"{_new_data_folder()}/{_PARTITION}={part}"
+        rows.hint("rebalance").write.parquet(self._at(folder).uri)
+        return folder
+
+    def _commit(self, folders: _Folders, retired: _Folders, marks: Marks | None) -> None:
+        base = self._seen
         commit = _Commit(
             version=base.version + 1,
             columns=self.schema.simpleString(),
             folders=folders,
+            retired=retired,
             marks={**base.marks, **(marks or {})},
             is_dated=base.is_dated if base.version else self._date is not None,
         )
@@ -181,6 +256,8 @@ class StoredTable:
         self._seen = commit
 
     def _newest(self) -> _Commit:
+        if self._is_pinned:
+            return self._seen
         commit = _newest_commit(self.spark, self.path, self._seen)
         if commit.version:
             self._require_columns(commit.columns)
@@ -234,8 +311,10 @@ def _newest_commit(spark: SparkSession, path: str, known: _Commit) -> _Commit:
             version, step = version + step, step * 2
         else:
             step //= 2
-    if version == known.version:
-        return known
+    return known if version == known.version else _read_commit(spark, path, version)
+
+
+def _read_commit(spark: SparkSession, path: str, version: int) -> _Commit:
     return _Commit(**_commit_file(spark, path, version).read_json())
 
 
@@ -243,5 +322,15 @@ def _commit_file(spark: SparkSession, path: str, version: int) -> SharedPath:
     return SharedPath(spark, f"{path}/commits/{version:010d}.json")
 
 
+def _without(placed: DataFrame, retired: DataFrame) -> DataFrame:
+    """An outer join, since the optimizer would move an anti join below what picked the rows."""
+    places = retired.select(*_PLACE.names, F.lit(True).alias("retired"))
+    return placed.join(places, _PLACE.names, "left").where(F.isnull("retired")).drop("retired")
+
+
+def _listed(folders: _Folders, parts: Iterable[str] | None = None) -> list[str]:
+    return [name for part in sorted(folders if parts is None else parts) for name in folders[part]]
+
+
 def _part_names(dates: Dates) -> set[str]:
     return {_UNDATED if day is None else day.isoformat() for day in dates}

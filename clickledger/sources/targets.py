@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from typing import Any, Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from clickledger.sources.csv_files import read_staged_fact
@@ -18,6 +19,9 @@ class Target(Protocol):
 
     def create_if_absent(self) -> None: ...
 
+    def pinned(self) -> Target:
+        """A view whose writes fail if another writer has committed since it was taken."""
+
     def append(self, rows: DataFrame, marks: Marks | None = None) -> None:
         """Add the rows and record the marks, all or nothing."""
 
@@ -26,18 +30,26 @@ class Target(Protocol):
     def read(self) -> DataFrame: ...
 
 
-def open_target(spark: SparkSession, location: Location, schema: StructType) -> Target:
+def open_target(
+    spark: SparkSession, location: Location, schema: StructType, by_date: Column | None = None
+) -> Target:
     """A JDBC location as a database table, and a Parquet one as a stored table."""
     if location.format == "jdbc":
         return DatabaseTable(spark, location, schema)
     if location.format == "parquet":
-        return StoredTable(spark, location.path, schema)
+        return StoredTable(spark, location.path, schema, by_date)
     raise ValueError(f"A load cannot commit as a whole to format {location.format!r}")
 
 
-def load_staged_fact(spark: SparkSession, folder: str, table: Target, marks: Marks) -> None:
-    """Add a folder of staged fact files to a table, past Spark if the warehouse can fetch them."""
-    if isinstance(table, DatabaseTable) and table.loads_files:
+def load_staged_fact(
+    spark: SparkSession, folder: str, table: Target, marks: Marks, **labels: object
+) -> None:
+    """Add a folder of staged fact files to a table, with ``labels`` as further constant columns.
+
+    Without labels the rows go past Spark if the warehouse can fetch the files itself.
+    """
+    if isinstance(table, DatabaseTable) and table.loads_files and not labels:
         table.load_files(folder, marks)
     else:
-        table.append(read_staged_fact(spark, folder), marks)
+        constants = [F.lit(value).alias(name) for name, value in labels.items()]
+        table.append(read_staged_fact(spark, folder).select("*", *constants), marks)

@@ -9,6 +9,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -22,6 +23,16 @@ from clickledger.workspace import cached, materialize, scratch_folder
 _BLOCK = ["file_path", "file_block_start"]
 
 
+@dataclass(frozen=True)
+class ParsedFiles:
+    """The lines below the headers: typed rows with their ``file_name``, and numbered damaged lines."""
+
+    valid: DataFrame
+    rejected: DataFrame
+    valid_lines: int
+    rejected_lines: int
+
+
 def scan_text(spark: SparkSession, path: str) -> DataFrame:
     """Every ``line`` of the files at or below ``path``, blank ones included, with its block."""
     return _with_block(spark.read.text(path, recursiveFileLookup=True))
@@ -36,19 +47,40 @@ def watch_text(spark: SparkSession, source: Location) -> DataFrame:
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The files at or below ``path`` as rows of ``file_name``, ``line_no`` and ``line``."""
     lines = materialize(_with_read_order(scan_text(spark, path)))
-    return _numbered(lines, path).select(*schemas.FILE_LINES.names)
+    return _numbered(lines, materialize(_blocks(lines, path)))
 
 
 @contextmanager
 def parsed_files(
     scanned: DataFrame, path: str, columns: tuple[CsvColumn, ...]
-) -> Iterator[DataFrame]:
-    """What ``parse_lines`` gives for the text scanned from ``path``, read and parsed only once."""
+) -> Iterator[ParsedFiles]:
+    """Read and parse the text scanned from ``path`` once. Only damaged lines are kept as text."""
+    is_valid = F.col("is_valid")
+    typed = with_fields(_with_read_order(scanned), columns)
     with (
-        cached(with_fields(_with_read_order(scanned), columns)) as parsed,
+        cached(typed.withColumn("line", F.when(~is_valid, F.col("line")))) as parsed,
         scratch_folder(scanned.sparkSession, "line-numbers") as scratch,
     ):
-        yield _numbered(parsed, path, scratch).where(is_data_line())
+        verdicts = F.count_if(is_valid).alias("valid"), F.min_by(is_valid, "read_order").alias("opens")
+        blocks = materialize(_blocks(parsed, path, *verdicts), scratch)
+        is_first = F.col("file_block_start") == 0
+        lines, valid_lines, headers, valid_headers = blocks.agg(
+            *[F.zeroifnull(F.sum(name)) for name in ("lines", "valid")],
+            F.count_if(is_first),
+            F.count_if(is_first & F.col("opens")),
+        ).first()
+
+        valid = parsed.where(is_valid)
+        if valid_headers:
+            first_lines = blocks.select(*_BLOCK, (1 - F.col("offset")).alias("read_order"))
+            valid = valid.join(first_lines, first_lines.columns, "left_anti")
+        file_name = _name_below(SharedPath(scanned.sparkSession, path)).alias("file_name")
+        yield ParsedFiles(
+            valid.select(file_name, *[column.name for column in columns]),
+            _numbered(parsed.where(~is_valid), blocks).where(is_data_line()),
+            valid_lines - valid_headers,
+            lines - headers - (valid_lines - valid_headers),
+        )
 
 
 def _with_block(text: DataFrame) -> DataFrame:
@@ -59,28 +91,25 @@ def _with_read_order(scanned: DataFrame) -> DataFrame:
     return scanned.withColumn("read_order", F.monotonically_increasing_id())
 
 
-def _numbered(lines: DataFrame, path: str, scratch: str | None = None) -> DataFrame:
-    """Swap block and read order for ``file_name`` and ``line_no``.
+def _blocks(lines: DataFrame, path: str, *further: Column) -> DataFrame:
+    """Per block its ``file_name``, its ``lines`` and the ``offset`` from read order to line number.
 
     ``lines`` must be cached or written, because a second scan might cut the blocks elsewhere.
     """
     lines_so_far = F.sum("lines").over(Window.partitionBy("file_path").orderBy("file_block_start"))
-    blocks = (
-        lines.groupBy(*_BLOCK)
-        .agg(F.count("*").alias("lines"), F.max("read_order").alias("last_read"))
-        .select(
-            *_BLOCK,
-            _name_below(SharedPath(lines.sparkSession, path)).alias("file_name"),
-            (lines_so_far - F.col("last_read")).alias("offset"),
-        )
-    )
     return (
-        lines.join(materialize(blocks, scratch), _BLOCK)
-        .withColumn("line_no", F.col("read_order") + F.col("offset"))
-        .drop(*_BLOCK, "read_order", "offset")
+        lines.groupBy(*_BLOCK)
+        .agg(F.count("*").alias("lines"), F.max("read_order").alias("last_read"), *further)
+        .withColumn("file_name", _name_below(SharedPath(lines.sparkSession, path)))
+        .withColumn("offset", lines_so_far - F.col("last_read"))
     )
 
 
+def _numbered(lines: DataFrame, blocks: DataFrame) -> DataFrame:
+    numbered = lines.join(blocks, _BLOCK).withColumn("line_no", F.col("read_order") + F.col("offset"))
+    return numbered.select(*schemas.FILE_LINES.names)
+
+
 def _name_below(root: SharedPath) -> Column:
     """The URI in ``file_path`` as a path relative to ``root``; the bare name if it is the root."""
     decoded = F.url_decode(F.replace("file_path", F.lit("+"), F.lit("%2B")))

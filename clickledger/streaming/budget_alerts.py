@@ -15,7 +15,7 @@ from clickledger.operators.events import funnel_events, written_after
 from clickledger.operators.running import running_sum, with_running
 from clickledger.sources.location import Location
 from clickledger.sources.stored_table import Marks, StoredTable
-from clickledger.streaming.job import TableJob, Update, adding_on
+from clickledger.streaming.job import StreamJob, Update, adding_on
 from clickledger.workspace import cached
 
 THRESHOLD_PERCENTS = [50, 80, 100]
@@ -30,7 +30,7 @@ ALERTS = schemas.layout(
 _BALANCES = schemas.layout(group_id=schemas.BIGINT, balance=schemas.DOUBLE)
 
 
-class BudgetAlertJob(TableJob):
+class BudgetAlertJob(StreamJob):
     """Appends one alert per group and threshold, in the batch whose clicks first reach it.
 
     The source must deliver rows in ``ts`` order. The state is one balance per group. Alerts are
@@ -57,7 +57,7 @@ class BudgetAlertJob(TableJob):
     def result(self) -> DataFrame:
         return self.alerts.read()
 
-    def _raise_alerts(self, costs: DataFrame, marks: Marks) -> None:
+    def _raise_alerts(self, alerts: StoredTable, costs: DataFrame, marks: Marks) -> None:
         running = with_running(
             costs,
             {"in_batch": running_sum(F.col("cost"))},
@@ -72,7 +72,7 @@ class BudgetAlertJob(TableJob):
             .groupBy("group_id", "threshold_percent")
             .agg(F.min("ts").alias("reached_at"), F.min_by("spend", "ts").alias("spend"))
         )
-        self.alerts.append(reached, marks)
+        alerts.append(reached, marks)
 
     def _open_thresholds(self) -> DataFrame:
         """The thresholds without an alert yet, each with its ``amount`` and the group's balance."""
@@ -86,6 +86,6 @@ class BudgetAlertJob(TableJob):
             .join(self.balances.read(), "group_id", "left")
         )
 
-    def _move_balances(self, costs: DataFrame, marks: Marks) -> None:
+    def _move_balances(self, balances: StoredTable, costs: DataFrame, marks: Marks) -> None:
         spent = costs.select("group_id", F.col("cost").alias("balance"))
-        self.balances.replace(adding_on("group_id")(self.balances.read(), spent), marks)
+        balances.replace(adding_on("group_id")(balances.read(), spent), marks)

@@ -12,9 +12,11 @@ from clickledger.functions import clock
 from clickledger.functions.funnel import CLICK
 from clickledger.operators.events import PLACEMENT, event_date, funnel_events, has_placement
 from clickledger.operators.intervals import merge_intervals
+from clickledger.operators.joins import counted
+from clickledger.operators.upserts import among
 from clickledger.sources.location import Location
-from clickledger.sources.stored_table import Marks, StoredTable
-from clickledger.streaming.job import TableJob, Update
+from clickledger.sources.stored_table import Marks, Step, StoredTable
+from clickledger.streaming.job import StreamJob, Update
 
 MAX_GAP_SECONDS = 10
 MIN_BURST_CLICKS = 20
@@ -38,12 +40,12 @@ _RUNS = schemas.layout(
 )
 
 
-class ClickBurstJob(TableJob):
+class ClickBurstJob(StreamJob):
     """Keeps the runs of at least 20 clicks that follow each other within 10 seconds.
 
     Short runs are remembered too, because a late click may join two of them. A run is stored under
     its date, unless a click of another date could extend it. Those few runs near midnight share
-    the undated part, which every batch revisits.
+    the undated part, which every batch consults. A batch revises only the runs near its own clicks.
     """
 
     def __init__(self, spark: SparkSession, source: Location, folder: str) -> None:
@@ -62,22 +64,45 @@ class ClickBurstJob(TableJob):
     def result(self) -> DataFrame:
         return self.bursts.read()
 
-    def _extend_runs(self, clicks: DataFrame, marks: Marks) -> None:
-        dates = _parts_within_reach(clicks)
+    def _extend_runs(self, runs: StoredTable, clicks: DataFrame, marks: Marks) -> None:
         seconds = (
             clicks.groupBy(*PLACEMENT, F.col("event_second").alias("first"))
             .agg(F.count("*").alias("clicks"), F.sum("bid").alias("spend"))
             .withColumn("last", F.col("first"))
         )
-        pieces = self.runs.read(dates).unionByName(seconds)
-        runs = merge_intervals(pieces, PLACEMENT, ["clicks", "spend"], MAX_GAP_SECONDS)
-        self.runs.replace_dates(runs, dates, marks)
 
-    def _publish_bursts(self, clicks: DataFrame, marks: Marks) -> None:
-        dates = _parts_within_reach(clicks)
-        long_runs = self.runs.read(dates).where(F.col("clicks") >= MIN_BURST_CLICKS)
+        def extended(nearby: DataFrame) -> DataFrame:
+            pieces = nearby.unionByName(seconds)
+            return merge_intervals(pieces, PLACEMENT, ["clicks", "spend"], MAX_GAP_SECONDS)
+
+        near = _near(clicks, F.col("first"), F.col("last"))
+        runs.revise(_parts_within_reach(clicks), near, extended, marks)
+
+    def _publish_bursts(self, bursts: StoredTable, clicks: DataFrame, marks: Marks) -> None:
+        dates, near = _parts_within_reach(clicks), _near(clicks, F.col("first"), F.col("last"))
+        is_long = F.col("clicks") >= MIN_BURST_CLICKS
+        long_runs = self.runs.read(dates, lambda runs: near(runs.where(is_long)))
         ends = {f"{end}_click": F.timestamp_seconds(end) for end in ("first", "last")}
-        self.bursts.replace_dates(long_runs.withColumns(ends), dates, marks)
+        outdated = _near(clicks, *map(F.unix_seconds, ends))
+        bursts.revise(dates, outdated, lambda _: long_runs.withColumns(ends), marks)
+
+
+def _near(clicks: DataFrame, first: Column, last: Column) -> Step:
+    """Picks the runs that come within reach of a minute in which their placement has new clicks."""
+
+    def minute(second: Column) -> Column:
+        return clock.period_of(second, clock.MINUTE)
+
+    clicked = clicks.select(*PLACEMENT, minute(F.col("event_second")).alias("minute")).distinct()
+    size = counted(clicked)
+    reached = F.sequence(minute(first - MAX_GAP_SECONDS), minute(last + MAX_GAP_SECONDS))
+
+    def pick(runs: DataFrame) -> DataFrame:
+        minutes = runs.withColumn("minute", F.explode(reached))
+        hour = clock.period_of(F.col("minute"), 60)
+        return among(minutes, clicked, hour, size).drop("minute").distinct()
+
+    return pick
 
 
 def _only_date(first: Column, last: Column) -> Column:

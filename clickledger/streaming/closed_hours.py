@@ -4,27 +4,27 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from clickledger import schemas
 from clickledger.functions import clock
-from clickledger.operators.events import EVENT_IDS, funnel_events
-from clickledger.operators.hourly import hourly_totals, label_hours
+from clickledger.operators.events import END_OF_TIME, event_hour, funnel_events
+from clickledger.operators.hourly import add_up, fact_hour, hourly_metrics
 from clickledger.sources.location import Location
-from clickledger.streaming.job import SCHEDULE, StreamJob, start_query
+from clickledger.sources.stored_table import Marks, StoredTable
+from clickledger.streaming.job import StreamJob, Update
 
-_END_MARKER = schemas.layout(event_second=schemas.BIGINT)
-
-# Later than any time that an event key can hold.
-_END_OF_TIME = clock.to_second(clock.utc("9000-01-01 00:00:00"))
+# Hours since the epoch that lie before and after any time that an event key can hold.
+_LAST_HOUR = clock.to_second(END_OF_TIME) // clock.HOUR
+_FIRST_HOUR = -_LAST_HOUR
 
 
 class ClosedHoursJob(StreamJob):
     """Appends an hour's metrics when it can no longer change, and forgets it.
 
-    An event is timely if it was written within ``tolerance_seconds`` of its own time. All others go
-    to a side table. The source must deliver rows in ``ts`` order. A timely event then trails the
-    newest one by at most twice the tolerance, so a watermark of that length drops nothing.
+    An event is timely if it was written within ``tolerance_seconds`` of its own time. Delivered in
+    ``ts`` order, it trails the newest timely one by at most twice that, which is when an hour closes.
+    Untimely events go to a side table, and so does any event whose hour has closed because it came
+    out of order. Every event is therefore either published or diverted.
     """
 
     def __init__(
@@ -36,54 +36,65 @@ class ClosedHoursJob(StreamJob):
     ) -> None:
         super().__init__(spark, source, folder)
         self.tolerance_seconds = tolerance_seconds
-        self._end_marker = Location(f"{folder}/end_of_input")
-
-    def start(self, interval: str | None = SCHEDULE) -> list[StreamingQuery]:
-        events = funnel_events(self.tracking())
-        outputs = {
-            "hours": self._closed_hours(events.where(self._is_timely())),
-            "diverted": events.where(~self._is_timely()).select(*schemas.TRACKING.names),
-        }
+        self._diverted = self.table("diverted", schemas.TRACKING)
+        self._published = self.table("hours", schemas.HOURLY_METRICS)
+        self._open = self.table("open_hours", schemas.HOURLY_METRICS)
+
+    def rows(self) -> DataFrame:
+        return funnel_events(self.tracking())
+
+    def updates(self) -> list[tuple[StoredTable, Update]]:
+        """The open hours move last, so a replayed batch is judged as it was the first time."""
         return [
-            start_query(
-                rows.writeStream.format("parquet").option("path", f"{self.folder}/{name}"),
-                f"{self.folder}/progress/{name}",
-                interval,
-            )
-            for name, rows in outputs.items()
+            (self._diverted, self._divert),
+            (self._published, self._publish),
+            (self._open, self._keep_open),
         ]
 
     def finish(self) -> None:
-        """Consume the remaining input and publish the hours that are still open.
-
-        A marker moves the watermark past every event, so the job accepts nothing afterwards.
-        """
-        self.catch_up()
-        marker = self.spark.range(_END_OF_TIME, _END_OF_TIME + 1, numPartitions=1)
-        self._end_marker.append(marker.toDF(*_END_MARKER.names))
+        """Consume the remaining input and publish the open hours. Later events are diverted."""
         self.catch_up()
+        published, marks = self._published.pinned(), {"first_open_hour": _LAST_HOUR}
+        if _first_open_hour(published) < _LAST_HOUR:
+            published.append(self._open.read(), marks)
+        self._open.replace(self._open.read().limit(0), marks)
 
     def result(self) -> DataFrame:
-        return Location(f"{self.folder}/hours").read(self.spark, schemas.HOURLY_METRICS)
+        return self._published.read()
 
     def diverted(self) -> DataFrame:
         """The events that came too late or too early to be counted."""
-        return Location(f"{self.folder}/diverted").read(self.spark, schemas.TRACKING)
+        return self._diverted.read()
 
-    def _is_timely(self) -> Column:
+    def _counts(self) -> Column:
         earliest = F.timestamp_seconds(F.col("event_second") - self.tolerance_seconds)
         latest = F.timestamp_seconds(F.col("event_second") + self.tolerance_seconds)
-        return F.col("ts").between(earliest, latest).eqNullSafe(True)
-
-    def _closed_hours(self, timely: DataFrame) -> DataFrame:
-        self._end_marker.create_if_absent(self.spark, _END_MARKER)
-        marker = self._end_marker.read_stream(self.spark, _END_MARKER)
-        totals = (
-            timely.unionByName(marker, allowMissingColumns=True)
-            .withColumn("event_time", F.timestamp_seconds("event_second"))
-            .withWatermark("event_time", f"{2 * self.tolerance_seconds} seconds")
-            .groupBy(*EVENT_IDS, F.window("event_time", "1 hour"))
-            .agg(*hourly_totals())
-        )
-        hour = clock.period_of(F.unix_seconds("window.start"), clock.HOUR)
-        return label_hours(totals.withColumn("event_hour", hour))
+        is_timely = F.col("ts").between(earliest, latest).eqNullSafe(True)
+        return is_timely & (event_hour() >= self._open_before_batch())
+
+    def _open_before_batch(self) -> int:
+        is_finished = _first_open_hour(self._published) == _LAST_HOUR
+        return _LAST_HOUR if is_finished else _first_open_hour(self._open)
+
+    def _totals(self, events: DataFrame) -> DataFrame:
+        still_open = self._open.read().where(fact_hour() >= self._open_before_batch())
+        return add_up(still_open.unionByName(hourly_metrics(events.where(self._counts()))))
+
+    def _divert(self, table: StoredTable, events: DataFrame, marks: Marks) -> None:
+        table.append(events.where(~self._counts()), marks)
+
+    def _publish(self, table: StoredTable, events: DataFrame, marks: Marks) -> None:
+        reach = clock.period_of(F.max("event_second") - 2 * self.tolerance_seconds, clock.HOUR)
+        counted = events.where(self._counts())
+        (first_open,) = counted.agg(F.greatest(reach, F.lit(self._open_before_batch()))).first()
+        closed = self._totals(events).where(fact_hour() < first_open)
+        table.append(closed, {**marks, "first_open_hour": first_open})
+
+    def _keep_open(self, table: StoredTable, events: DataFrame, marks: Marks) -> None:
+        first_open = _first_open_hour(self._published)
+        still_open = self._totals(events).where(fact_hour() >= first_open)
+        table.replace(still_open, {**marks, "first_open_hour": first_open})
+
+
+def _first_open_hour(table: StoredTable) -> int:
+    return table.mark("first_open_hour", _FIRST_HOUR)

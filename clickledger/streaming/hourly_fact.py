@@ -12,11 +12,11 @@ from clickledger.operators.hourly import hourly_metrics
 from clickledger.plans.refresh import add_metrics, fact_store
 from clickledger.sources.location import Location
 from clickledger.sources.stored_table import Marks, StoredTable
-from clickledger.streaming.job import TableJob, Update
+from clickledger.streaming.job import StreamJob, Update
 from clickledger.workspace import cached
 
 
-class HourlyFactJob(TableJob):
+class HourlyFactJob(StreamJob):
     """Adds each batch to the stored fact. However late an event is, it corrects its own hour.
 
     The job table is read anew for every batch, so new jobs get their company without a restart.
@@ -39,5 +39,5 @@ class HourlyFactJob(TableJob):
     def result(self) -> DataFrame:
         return self.fact.read()
 
-    def _count(self, metrics: DataFrame, marks: Marks) -> None:
-        add_metrics(self.fact, metrics, self.jobs.read(self.spark, schemas.JOB), marks)
+    def _count(self, fact: StoredTable, metrics: DataFrame, marks: Marks) -> None:
+        add_metrics(fact, metrics, self.jobs.read(self.spark, schemas.JOB), marks)

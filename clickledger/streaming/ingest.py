@@ -2,14 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from clickledger import schemas
+from clickledger.functions import clock
 from clickledger.operators.events import event_date, has_valid_key, timed_events
+from clickledger.operators.upserts import among
 from clickledger.sources.location import Location
 from clickledger.sources.stored_table import Marks, StoredTable
-from clickledger.streaming.job import TableJob, Update
+from clickledger.streaming.job import StreamJob, Update
+
+# A batch that touches more dates than this is looked up without a filter on the times.
+_MAX_PUSHED_RANGES = 32
 
 CLEAN_EVENTS = schemas.layout(
     create_time=schemas.STRING,
@@ -24,11 +32,11 @@ CLEAN_EVENTS = schemas.layout(
 )
 
 
-class IngestJob(TableJob):
+class IngestJob(StreamJob):
     """Appends each event once, decoded and stored by event date; invalid keys go to quarantine.
 
     Rows that differ only in ``ts`` or the case of their key are one event. All its copies share an
-    event date, so checking that date's stored rows catches a retry after any length of time.
+    event time, so looking its key up at that time catches a retry after any length of time.
     """
 
     def __init__(self, spark: SparkSession, source: Location, folder: str) -> None:
@@ -45,15 +53,31 @@ class IngestJob(TableJob):
     def result(self) -> DataFrame:
         return self.events.read()
 
-    def _set_aside(self, batch: DataFrame, marks: Marks) -> None:
-        self.quarantine.append(batch.where(~has_valid_key()), marks)
+    def _set_aside(self, quarantine: StoredTable, batch: DataFrame, marks: Marks) -> None:
+        quarantine.append(batch.where(~has_valid_key()), marks)
 
-    def _append_unseen(self, batch: DataFrame, marks: Marks) -> None:
+    def _append_unseen(self, table: StoredTable, batch: DataFrame, marks: Marks) -> None:
         decoded = {
             "create_time": F.lower("create_time"),
             "event_time": F.timestamp_seconds("event_second"),
             "event_date": event_date(),
         }
         events = timed_events(batch).withColumns(decoded).select(*CLEAN_EVENTS.names)
-        stored = self.events.read(self.events.dates_of(events))
-        self.events.append(events.distinct().subtract(stored), marks)
+        second = F.unix_seconds("event_time")
+        extent = F.min(second).alias("first"), F.max(second).alias("last"), F.count("*").alias("size")
+        days = events.groupBy("event_date").agg(*extent).collect()
+
+        def under_the_same_keys(stored: DataFrame) -> DataFrame:
+            keys, size = events.select("event_time", "create_time"), sum(day.size for day in days)
+            return among(stored.where(_within(days)), keys, clock.period_of(second, clock.HOUR), size)
+
+        earlier = table.read([day.event_date for day in days], under_the_same_keys)
+        table.append(events.distinct().subtract(earlier), marks)
+
+
+def _within(days: list[Row]) -> Column:
+    """A filter on the times that the batch spans on each date, by which Parquet skips row groups."""
+    if not 0 < len(days) <= _MAX_PUSHED_RANGES:
+        return F.lit(True)
+    spans = [[F.timestamp_seconds(F.lit(end)) for end in (day.first, day.last)] for day in days]
+    return reduce(or_, [F.col("event_time").between(*span) for span in spans])

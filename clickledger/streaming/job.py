@@ -1,8 +1,8 @@
 """What the streaming jobs share: their triggers and an exactly-once way to fold in a batch.
 
-Events arrive up to days late and none may be lost, so most jobs here cannot use a watermark, and
-Spark's state store would grow for ever. Their state is a stored table instead, kept by date. A
-batch reads and rewrites only the dates it touches.
+Events arrive up to days late and none may be lost. A watermark would drop them, and without one
+Spark's state store would grow for ever. So the state is a stored table, kept by date. A batch reads
+only the dates that it touches, and shuffles and writes only the rows that it changes.
 """
 
 from __future__ import annotations
@@ -10,9 +10,10 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Callable
 from contextlib import AbstractContextManager
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from clickledger import schemas
@@ -23,18 +24,12 @@ from clickledger.workspace import cached
 
 SCHEDULE = "5 minutes"
 
-# Folds one batch into one table, in a single commit that carries the given marks.
-Update = Callable[[DataFrame, Marks], object]
-
-
-def start_query(writer: DataStreamWriter, checkpoint: str, interval: str | None) -> StreamingQuery:
-    """Run every ``interval`` or, without one, until the input that is there now is consumed."""
-    trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+# Folds one prepared batch into the given table, in a single commit that carries the given marks.
+Update = Callable[[StoredTable, Any, Marks], object]
 
 
 def adding_on(*key: str) -> Callable[[DataFrame, DataFrame], DataFrame]:
-    """A rule for ``StoredTable.merge`` that adds up every column outside the key."""
+    """A rule for ``upsert`` that adds up every column outside the key."""
 
     def combine(stored: DataFrame, changes: DataFrame) -> DataFrame:
         amounts = [name for name in stored.columns if name not in key]
@@ -44,47 +39,17 @@ def adding_on(*key: str) -> Callable[[DataFrame, DataFrame], DataFrame]:
 
 
 class StreamJob(ABC):
-    """A job that keeps its tables and its progress below ``folder`` and resumes from there."""
+    """A job that folds each batch into stored tables below ``folder``, and resumes from there.
+
+    Every table commits the batch's number together with its rows. When Spark replays a batch after
+    a failure, the tables that already have it are skipped and the others catch up.
+    """
 
     def __init__(self, spark: SparkSession, source: Location, folder: str) -> None:
         self.spark = spark
         self.source = source
         self.folder = folder
 
-    @abstractmethod
-    def start(self, interval: str | None = SCHEDULE) -> list[StreamingQuery]:
-        """Start the job's queries; see :func:`start_query` for ``interval``."""
-
-    @abstractmethod
-    def result(self) -> DataFrame:
-        """What the job has stored so far."""
-
-    def catch_up(self) -> None:
-        """Consume the available input and stop."""
-        queries = self.start(interval=None)
-        try:
-            for query in queries:
-                query.awaitTermination()
-        finally:
-            for query in queries:
-                query.stop()
-
-    def finish(self) -> None:
-        """Consume the last of the input, when no more will come."""
-        self.catch_up()
-
-    def tracking(self) -> DataFrame:
-        """The source as a stream of raw events."""
-        return self.source.read_stream(self.spark, schemas.TRACKING)
-
-
-class TableJob(StreamJob):
-    """A job that folds each batch into stored tables.
-
-    Every table commits the batch's number together with its rows. When Spark replays a batch after
-    a failure, the tables that already have it are skipped and the others catch up.
-    """
-
     @abstractmethod
     def rows(self) -> DataFrame:
         """The stream, filtered and narrowed row by row so that this reaches the source."""
@@ -93,26 +58,49 @@ class TableJob(StreamJob):
     def updates(self) -> list[tuple[StoredTable, Update]]:
         """The tables in the order in which they take a batch, each with its update."""
 
-    def prepared(self, batch: DataFrame) -> AbstractContextManager[DataFrame]:
+    @abstractmethod
+    def result(self) -> DataFrame:
+        """What the job has stored so far."""
+
+    def prepared(self, batch: DataFrame) -> AbstractContextManager[Any]:
         """The batch in the form that the updates take, kept on the executors while they run."""
         return cached(batch)
 
+    def tracking(self) -> DataFrame:
+        """The source as a stream of raw events."""
+        return self.source.read_stream(self.spark, schemas.TRACKING)
+
     def table(
         self, name: str, schema: StructType, by_date: Column | str | None = None
     ) -> StoredTable:
         return StoredTable(self.spark, f"{self.folder}/{name}", schema, by_date)
 
-    def start(self, interval: str | None = SCHEDULE) -> list[StreamingQuery]:
+    def start(self, interval: str | None = SCHEDULE) -> StreamingQuery:
+        """Run every ``interval`` or, without one, until the input that is there now is consumed."""
         for table, _ in self.updates():
             table.create_if_absent()
-        writer = self.rows().writeStream.foreachBatch(self.apply)
-        return [start_query(writer, f"{self.folder}/progress", interval)]
+        trigger = {"processingTime": interval} if interval else {"availableNow": True}
+        writer = self.rows().writeStream.foreachBatch(self.apply).trigger(**trigger)
+        return writer.option("checkpointLocation", f"{self.folder}/progress").start()
+
+    def catch_up(self) -> None:
+        """Consume the available input and stop."""
+        query = self.start(interval=None)
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
+
+    def finish(self) -> None:
+        """Consume the last of the input, when no more will come."""
+        self.catch_up()
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         with self.prepared(batch) as rows:
-            for table, update in self.updates():
+            for stored, update in self.updates():
+                table = stored.pinned()
                 applied = table.mark("batch", -1)
                 if applied > batch_id:
                     raise RuntimeError(f"{table.path} is ahead of the stream's saved progress")
                 if applied < batch_id:
-                    update(rows, {"batch": batch_id})
+                    update(table, rows, {"batch": batch_id})

@@ -11,9 +11,10 @@ from clickledger import schemas
 from clickledger.functions import clock
 from clickledger.functions.funnel import FUNNEL_COUNTS, click_spend, type_counts
 from clickledger.operators.events import funnel_events
+from clickledger.operators.upserts import upsert
 from clickledger.sources.location import Location
 from clickledger.sources.stored_table import Marks, StoredTable
-from clickledger.streaming.job import TableJob, Update, adding_on
+from clickledger.streaming.job import StreamJob, Update, adding_on
 from clickledger.workspace import cached
 
 WINDOW_SECONDS = clock.HOUR
@@ -27,7 +28,7 @@ PUBLISHER_WINDOWS = schemas.layout(
 )
 
 
-class LastHourJob(TableJob):
+class LastHourJob(StreamJob):
     """Keeps each publisher's totals for hour-long windows that start every five minutes.
 
     Events are summed per five-minute slot first, so only those sums are copied into twelve windows.
@@ -51,11 +52,13 @@ class LastHourJob(TableJob):
     def result(self) -> DataFrame:
         return self.windows.read()
 
-    def _add(self, slots: DataFrame, marks: Marks) -> None:
+    def _add(self, windows: StoredTable, slots: DataFrame, marks: Marks) -> None:
         first_slots = F.sequence(F.col("slot") - (WINDOW_SECONDS // SLIDE_SECONDS - 1), "slot")
         changes = (
             slots.withColumn("first_slot", F.explode(first_slots))
             .withColumn("window_start", F.timestamp_seconds(F.col("first_slot") * SLIDE_SECONDS))
             .select(*PUBLISHER_WINDOWS.names)
         )
-        self.windows.merge(changes, adding_on("publisher_id", "window_start"), marks)
+        key = ["publisher_id", "window_start"]
+        hour = clock.period_of(F.unix_seconds("window_start"), clock.HOUR)
+        upsert(windows, changes, key, adding_on(*key), hour, marks)

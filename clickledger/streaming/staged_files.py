@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from clickledger import schemas
 from clickledger.functions.funnel import FUNNEL_COUNTS
 from clickledger.functions.numbers import sums
-from clickledger.operators.csv_lines import STAGED_FACT_COLUMNS, rejected_lines, valid_lines
+from clickledger.operators.csv_lines import STAGED_FACT_COLUMNS
+from clickledger.operators.upserts import upsert
 from clickledger.sources.location import Location
 from clickledger.sources.stored_table import Marks, StoredTable
-from clickledger.sources.text_files import parsed_files, watch_text
-from clickledger.streaming.job import TableJob, Update, adding_on
+from clickledger.sources.text_files import ParsedFiles, parsed_files, watch_text
+from clickledger.streaming.job import StreamJob, Update, adding_on
 
 LOADED_FACT = schemas.layout(schemas.HOURLY_FACT, file_name=schemas.STRING)
 
@@ -28,7 +29,7 @@ DAILY_TOTALS = schemas.layout(
 )
 
 
-class StagedFileJob(TableJob):
+class StagedFileJob(StreamJob):
     """Loads each file in the source folder exactly once and keeps totals per day and publisher.
 
     A file never spans two batches, so even the count of distinct files adds up across them.
@@ -43,7 +44,7 @@ class StagedFileJob(TableJob):
     def rows(self) -> DataFrame:
         return watch_text(self.spark, self.source)
 
-    def prepared(self, batch: DataFrame) -> AbstractContextManager[DataFrame]:
+    def prepared(self, batch: DataFrame) -> AbstractContextManager[ParsedFiles]:
         return parsed_files(batch, self.source.path, STAGED_FACT_COLUMNS)
 
     def updates(self) -> list[tuple[StoredTable, Update]]:
@@ -56,22 +57,18 @@ class StagedFileJob(TableJob):
     def result(self) -> DataFrame:
         return self.totals.read()
 
-    def _set_aside(self, parsed: DataFrame, marks: Marks) -> None:
-        self.quarantine.append(rejected_lines(parsed), marks)
+    def _set_aside(self, table: StoredTable, parsed: ParsedFiles, marks: Marks) -> None:
+        table.append(parsed.rejected, marks)
 
-    def _load(self, parsed: DataFrame, marks: Marks) -> None:
-        self.warehouse.append(valid_lines(parsed), marks)
+    def _load(self, table: StoredTable, parsed: ParsedFiles, marks: Marks) -> None:
+        table.append(parsed.valid, marks)
 
-    def _add_totals(self, parsed: DataFrame, marks: Marks) -> None:
+    def _add_totals(self, table: StoredTable, parsed: ParsedFiles, marks: Marks) -> None:
         key = ["Date", "publisher_id"]
-        totals = (
-            valid_lines(parsed)
-            .groupBy(*key)
-            .agg(
-                F.count("*").alias("row_count"),
-                F.count_distinct("file_name").alias("file_count"),
-                F.sum("spend_hour").alias("spend"),
-                *sums(*FUNNEL_COUNTS),
-            )
+        totals = parsed.valid.groupBy(*key).agg(
+            F.count("*").alias("row_count"),
+            F.count_distinct("file_name").alias("file_count"),
+            F.sum("spend_hour").alias("spend"),
+            *sums(*FUNNEL_COUNTS),
         )
-        self.totals.merge(totals, adding_on(*key), marks)
+        upsert(table, totals, key, adding_on(*key), F.unix_date("Date"), marks)

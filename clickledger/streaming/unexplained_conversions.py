@@ -11,10 +11,11 @@ from clickledger import schemas
 from clickledger.functions import clock
 from clickledger.functions.funnel import CLICK, CONVERSION, is_type
 from clickledger.operators.events import PLACEMENT, funnel_events, has_placement
-from clickledger.operators.joins import join_summary
+from clickledger.operators.joins import counted, join_summary
+from clickledger.operators.upserts import among
 from clickledger.sources.location import Location
-from clickledger.sources.stored_table import Marks, StoredTable
-from clickledger.streaming.job import TableJob, Update
+from clickledger.sources.stored_table import Marks, Step, StoredTable
+from clickledger.streaming.job import StreamJob, Update
 
 LOOKBACK_SECONDS = 30 * clock.MINUTE
 
@@ -30,7 +31,7 @@ _CLICK_SPANS = schemas.layout(
 )
 
 
-class UnexplainedConversionJob(TableJob):
+class UnexplainedConversionJob(StreamJob):
     """Keeps the conversions without a click of their placement in the half hour before.
 
     A click that arrives late withdraws the flag. Time is cut into periods as long as the lookback,
@@ -55,24 +56,45 @@ class UnexplainedConversionJob(TableJob):
     def result(self) -> DataFrame:
         return self.flagged.read()
 
-    def _remember_clicks(self, events: DataFrame, marks: Marks) -> None:
+    def _remember_clicks(self, clicks: StoredTable, events: DataFrame, marks: Marks) -> None:
         second = F.col("event_second")
         spans = (
             events.where(F.col("conversion_key").isNull())
             .groupBy(*PLACEMENT, clock.period_of(second, LOOKBACK_SECONDS))
             .agg(F.min(second).alias("first"), F.max(second).alias("last"))
         )
-        self.clicks.append(spans, marks)
+        clicks.append(spans, marks)
 
-    def _judge(self, events: DataFrame, marks: Marks) -> None:
+    def _judge(self, flagged: StoredTable, events: DataFrame, marks: Marks) -> None:
         """Judge the new conversions, and again the flagged ones that a new click could reach."""
         timed = events.withColumn("conversion_time", F.timestamp_seconds("event_second"))
-        touched = self.flagged.dates_of(timed)
+        touched = set(flagged.rows_per_date(timed))
         dates = touched | {day + timedelta(days=1) for day in touched}
         arrived = timed.select(*FLAGGED_CONVERSIONS.names).dropna(subset="conversion_key")
-        conversions = self.flagged.read(dates).unionByName(arrived).distinct()
-        spans = self.clicks.read(dates | {day - timedelta(days=1) for day in touched})
-        self.flagged.replace_dates(_unexplained(conversions, spans), dates, marks)
+        second = F.unix_seconds("conversion_time")
+
+        def still_unexplained(reached: DataFrame) -> DataFrame:
+            conversions = reached.unionByName(arrived).distinct()
+            relevant = _in_periods(conversions, second, [-1, 0], F.col("first"))
+            spans = self.clicks.read(dates | {day - timedelta(days=1) for day in touched}, relevant)
+            return _unexplained(conversions, spans)
+
+        within_reach = _in_periods(events, F.col("event_second"), [0, 1], second)
+        flagged.revise(dates, within_reach, still_unexplained, marks)
+
+
+def _in_periods(events: DataFrame, second: Column, steps: list[int], stored_second: Column) -> Step:
+    """Picks the stored rows that lie some ``steps`` of periods from an event of their placement."""
+    period = clock.period_of(second, LOOKBACK_SECONDS)
+    nearby = F.explode(F.array(*[period + step for step in steps])).alias("period")
+    wanted = events.select(*PLACEMENT, nearby).distinct()
+    size = counted(wanted)
+
+    def pick(stored: DataFrame) -> DataFrame:
+        placed = stored.withColumn("period", clock.period_of(stored_second, LOOKBACK_SECONDS))
+        return among(placed, wanted, F.col("period"), size).drop("period")
+
+    return pick
 
 
 def _unexplained(conversions: DataFrame, spans: DataFrame) -> DataFrame:

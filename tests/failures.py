@@ -1,8 +1,8 @@
-"""Making a job stop at a chosen point."""
+"""Making a job stop, or fall behind another, at a chosen point."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 import pytest
@@ -24,3 +24,18 @@ def stopping_before_commit_to(path: str) -> Iterator[None]:
         patch.setattr(SharedPath, "publish_json", publish_or_stop)
         with pytest.raises(Exception, match="stopped on purpose"):
             yield
+
+
+@contextmanager
+def overtaken_by(rival: Callable[[], object], owner: object, name: str) -> Iterator[None]:
+    """Let ``rival`` run from start to end when the block first calls ``owner.name``."""
+    original = getattr(owner, name)
+
+    def after_the_rival(*arguments: object) -> object:
+        patch.undo()
+        rival()
+        return original(*arguments)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(owner, name, after_the_rival)
+        yield

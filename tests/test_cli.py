@@ -44,6 +44,27 @@ def test_a_row_stamped_in_the_future_does_not_move_the_cursor(command, tmp_path)
     assert utc(receipt["next_cursor"]) == utc("2024-01-01")
 
 
+def test_the_legacy_lookup_can_replace_the_job_table(spark, command, tmp_path):
+    (tmp_path / "companies.csv").write_text("id\n7\n")
+    line = "etl --tracking ~/tracking.parquet --staging ~/staging --table ~/result"
+    with pytest.raises(SystemExit, match="either"):
+        command(line)
+    command(f"{line} --company-files ~/companies.csv")
+    assert rows_of(read_stored(spark, f"{tmp_path}/result"), "company_id") == [(7,), (7,)]
+
+
+def test_a_cycle_an_archive_run_and_the_end_of_a_stream(spark, command, tmp_path):
+    sources = "--jobs ~/job.parquet --publishers ~/master_publisher.parquet --tracking ~/events"
+    cycle = f"cycle {sources} --staging ~/staging --table ~/result --count 5 --seed 1"
+    (receipt,) = command(f"{cycle} --run-no 1 --run-time 2024-03-12")
+    assert (receipt["run_no"], receipt["rows_read"]) == (1, 5)
+    assert command("archive --store ~/events --folder ~/old --cut-off 2024-04-01") == {
+        "moved_dates": ["2024-03-12"]
+    }
+    command("stream --kind closed-hours --source ~/track* --folder ~/hours --finish")
+    assert read_stored(spark, f"{tmp_path}/hours/hours").count() == 2
+
+
 def test_staging_and_loading_as_separate_steps(command):
     command(f"stage {INPUTS} --staging ~/staging --cursor 2000-01-01 --single-file")
     report = command("load --files ~/staging --table ~/result --quarantine ~/rejects")

@@ -16,6 +16,7 @@ from clickledger.sources.database import DatabaseTable, split_by_id
 from clickledger.sources.location import Location, read_table, table_location
 from tests.builders import event, frame, write_folder
 from tests.comparison import assert_same_table, rows_of
+from tests.failures import overtaken_by
 
 
 @pytest.fixture
@@ -57,6 +58,24 @@ def test_the_chain_loads_a_database_table_once(spark, url, data_dir, tmp_path):
     assert_same_table(table.read(), etl_end_to_end(spark, data_dir))
 
 
+def test_the_slower_of_two_overlapping_loads_fails(spark, url, data_dir, tmp_path):
+    table = DatabaseTable(spark, Location.jdbc(url, "hourly"), schemas.HOURLY_FACT)
+    sources = table_location(data_dir, "tracking"), table_location(data_dir, "job")
+
+    def run():
+        run_etl(spark, *sources, f"{tmp_path}/staging", table)
+
+    with overtaken_by(run, DatabaseTable, "append"), pytest.raises(RuntimeError, match="Another"):
+        run()
+    assert table.read().count() == 5
+
+
+def test_a_job_source_may_be_given_by_the_query_option(spark, url, tmp_path):
+    Location.jdbc(url, "job").append(frame(spark, schemas.JOB, [{"id": n} for n in range(9)]))
+    source = Location(format="jdbc", options={"url": url, "query": 'SELECT * FROM job WHERE "id" > 2'})
+    assert rows_of(copy_job_dimension(spark, source, str(tmp_path)), "job_id") == list(zip(range(3, 9)))
+
+
 def test_a_database_load_is_whole_and_keeps_true_repeats_only(spark, url, monkeypatch):
     table = DatabaseTable(spark, Location.jdbc(url, "ids"), PUBLISHER_IDS)
     table.create_if_absent()

@@ -1,18 +1,21 @@
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from clickledger import schemas
+from clickledger.functions import clock
 from clickledger.functions.clock import utc
 from clickledger.operators.events import FIRST_CURSOR
 from clickledger.plans.etl import run_etl
+from clickledger.plans.lookups import CompanyFiles
 from clickledger.plans.staging import LoadReport, load_staged_files, stage_fact
 from clickledger.sources.location import Location
 from clickledger.sources.stored_table import StoredTable, read_stored
 from tests.builders import FACT_HEADER, event, frame
 from tests.comparison import rows_of
-from tests.failures import stopping_before_commit_to
+from tests.failures import overtaken_by, stopping_before_commit_to
 
 EVENTS = [
     event("2024-01-01 09:10:00", bid=0.1),
@@ -80,8 +83,50 @@ def test_runs_follow_each_other_even_after_one_that_found_nothing_to_count(chain
     assert chain.clicks() == 3
 
 
+def test_the_slower_of_two_overlapping_runs_fails(chain):
+    with overtaken_by(chain.run, StoredTable, "append"), pytest.raises(FileExistsError):
+        chain.run()
+    assert chain.clicks() == 2
+
+
+def test_a_second_that_writers_are_still_filling_is_left_for_later(chain, monkeypatch):
+    now = clock.current_second()
+    chain.write([event(now)])
+    chain.run()
+    chain.write([event(now)])
+    monkeypatch.setattr(clock, "current_second", lambda: now + timedelta(minutes=5))
+    chain.run()
+    assert chain.clicks() == 4
+
+
+def test_floating_point_ids_are_made_exact_or_quarantined(spark, chain, tmp_path):
+    ids = [98.0, 2.0**53 - 1, float("nan"), None, 0.5, float("-inf"), 2.0**53]
+    events = frame(spark, schemas.TRACKING, EVENTS[:1]).withColumn("job_id", F.explode(F.lit(ids)))
+    log, companies = Location(f"{tmp_path}/floats"), Path(tmp_path, "companies.csv")
+    log.append(events)
+    companies.write_text("id,name\n98,Acme\n")
+    for _ in range(2):
+        receipt = run_etl(
+            spark, log, CompanyFiles(str(companies)), chain.staging, chain.table, FIRST_CURSOR
+        )
+    assert (receipt.rows_read, receipt.rejected_rows) == (4, 3)
+    loaded = rows_of(chain.table.read(), "job_id", "clicks", "company_id")
+    assert loaded == [(0, 2, None), (98, 1, 98), (2**53 - 1, 1, None)]
+    assert rows_of(spark.read.parquet(receipt.quarantine), "job_id") == sorted(zip(ids[4:]))
+    with pytest.raises(Exception, match="job_id is no exact integer"):
+        log.read(spark, schemas.TRACKING).collect()
+
+
+@pytest.mark.parametrize("file_format", ["parquet", "orc", "json", "csv"])
+def test_whole_floating_point_ids_are_read_from_any_file_format(spark, tmp_path, file_format):
+    jobs = Location(str(tmp_path), file_format)
+    jobs.append(spark.sql("SELECT 98D AS id, 2F AS campaign_id, 3L AS group_id, 4L AS company_id"))
+    assert jobs.read(spark, schemas.JOB).dtypes == [(name, "bigint") for name in schemas.JOB.names]
+    assert rows_of(jobs.read(spark, schemas.JOB)) == [(98, 2, 3, 4)]
+
+
 def test_staging_appends_headed_files_and_quotes_a_null_company(spark, tmp_path):
-    tracking, jobs = frame(spark, schemas.TRACKING, EVENTS), frame(spark, schemas.JOB, [])
+    tracking, jobs = frame(spark, schemas.TRACKING, EVENTS), frame(spark, schemas.JOB_LOOKUP, [])
     stage_fact(tracking, jobs, str(tmp_path), until=utc("2024-01-01 09:10:00"), single_file=True)
     (first,) = tmp_path.glob("*.csv")
     expected = [FACT_HEADER, '7,1,4,2,2024-01-01,9,0.1,1,0.1,0,0,0,Cassandra,""']

@@ -12,7 +12,7 @@ from clickledger.plans.refresh import fact_store, refresh_fact
 from clickledger.sources.location import Location
 from tests.builders import event, frame
 from tests.comparison import assert_same_table
-from tests.failures import stopping_before_commit_to
+from tests.failures import overtaken_by, stopping_before_commit_to
 
 CURSOR = "2024-01-02 09:00:00"
 FIRST_EVENTS = [event("2024-01-01 09:00:00"), event(CURSOR, bid=2.0)]
@@ -85,3 +85,11 @@ def test_a_row_that_reaches_a_live_log_during_a_run_counts_once(spark, tmp_path,
     for _ in range(2):
         refresh_fact(store, log.read(spark, schemas.TRACKING), frame(spark, schemas.JOB, []))
     assert_holds(store, [*FIRST_EVENTS, arrival])
+
+
+def test_the_slower_of_two_overlapping_runs_fails(store):
+    events = [*FIRST_EVENTS, event("2024-01-02 09:05:00")]
+    with overtaken_by(lambda: refresh(store, events), clock, "from_micros"):
+        with pytest.raises(FileExistsError):
+            refresh(store, events)
+    assert_holds(store, events)

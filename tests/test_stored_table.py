@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickledger import schemas, workspace
+from clickledger.sources import stored_table
 from clickledger.sources.files import SharedPath
 from clickledger.sources.stored_table import StoredTable, compact_stored, read_stored
 from tests.builders import frame
@@ -72,6 +73,52 @@ def test_compaction_spares_large_folders_and_keeps_rows_under_their_date(spark,
     assert rows_of(table.read()) == [(None, 0), (TUESDAY, 2)]
 
 
+def raise_amount(table, amount):
+    table.revise(
+        [MONDAY],
+        lambda rows: rows.where(F.col("amount") == amount),
+        lambda stale: stale.withColumn("amount", F.col("amount") + 1),
+    )
+
+
+def test_a_revision_leaves_all_files_and_compaction_purges_what_it_retired(spark, table):
+    table.append(amounts(spark, (MONDAY, 10), (MONDAY, 20)))
+    files = set(table.read().inputFiles())
+    for amount in (10, 11, 10):
+        raise_amount(table, amount)
+    assert files < set(table.read().inputFiles())
+    for _ in range(2):
+        assert rows_of(read_stored(spark, table.path, [MONDAY]), "amount") == [(1,), (12,), (20,)]
+        compact_stored(spark, table.path)
+    assert len(table.read().inputFiles()) == 3
+
+
+def test_folders_do_not_pile_up_and_a_large_one_is_left_alone(spark, table, monkeypatch):
+    monkeypatch.setattr(stored_table, "MAX_FOLDERS", 3)
+    monkeypatch.setattr(stored_table, "_SMALL_FOLDER_BYTES", 100_000)
+    table.replace(spark.range(-50_000, 1).select(F.lit(MONDAY).alias("day"), F.col("id").alias("amount")))
+    large_files = set(table.read().inputFiles())
+    for amount in range(6):
+        raise_amount(table, amount)
+    assert large_files < set(table.read().inputFiles()) and len(table.read().inputFiles()) <= 6
+    assert rows_of(table.read().where("amount >= -1"), "amount") == [(-1,), (6,)]
+
+
+def test_an_empty_append_adds_no_file(spark, tmp_path):
+    undated = StoredTable(spark, str(tmp_path), LAYOUT)
+    undated.append(amounts(spark), {"step": 1})
+    assert undated.read().inputFiles() == [] and undated.mark("step") == 1
+
+
+def test_a_pinned_view_cannot_commit_over_another_writer(spark, table):
+    view = table.pinned()
+    table.append(amounts(spark, (MONDAY, 5)))
+    assert rows_of(view.read()) == FIRST_ROWS
+    with pytest.raises(FileExistsError):
+        view.append(amounts(spark, (MONDAY, 6)))
+    assert table.read().count() == 4
+
+
 def test_other_columns_are_refused(spark, table):
     with pytest.raises(ValueError, match="expected"):
         StoredTable(spark, table.path, schemas.JOB).read()

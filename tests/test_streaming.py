@@ -76,7 +76,7 @@ def test_lost_progress_stops_the_job_instead_of_skipping_batches(new_job):
 def test_a_running_job_picks_up_files_on_its_schedule(new_job):
     job = new_job(LastHourJob)
     deliver(job, event("2024-01-01 00:04:59", bid=2.0))
-    (query,) = job.start(interval="100 milliseconds")
+    query = job.start(interval="100 milliseconds")
     try:
         query.processAllAvailable()
         deliver(job, event("2024-01-01 00:05:00", "conversion"))
@@ -135,6 +135,20 @@ def test_hours_are_published_once_when_nothing_timely_can_follow(new_job):
     assert job.diverted().count() == 2
 
 
+def test_early_and_out_of_order_events_are_published_or_diverted(new_job):
+    job = new_job(ClosedHoursJob)
+    feed(job, event("1582-10-15 00:00:00"), event("1969-12-31 23:30:00"), event("2024-01-01 12:00"))
+    deliver(job, event("2024-01-01 09:59:59"), event("2024-01-01 10:00"), event("2024-01-01 14:00"))
+    catch_up_with_stops(job)
+    with stopping_before_commit_to(f"{job.folder}/open_hours"):
+        job.finish()
+    deliver(job, event("2024-01-01 14:01"))
+    job.finish()
+    assert rows_of(job.result(), "Hour", "clicks") == [(hour, 1) for hour in (0, 10, 12, 14, 23)]
+    diverted = [datetime(2024, 1, 1, 9, 59, 59), datetime(2024, 1, 1, 14, 1)]
+    assert rows_of(job.diverted(), "ts") == list(zip(diverted))
+
+
 def test_each_budget_alert_is_raised_once_in_its_own_batch(new_job):
     job = new_job(BudgetAlertJob, schemas.JOB_GROUP, [{"id": 2, "budget_group": 1.0}])
     feed(job, event("2024-01-01", bid=0.7), event("2024-01-02", bid=-0.6))

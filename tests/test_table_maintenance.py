@@ -6,12 +6,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickledger import schemas
-from clickledger.plans import companies, event_table, history, staged_files, warehouse
+from clickledger.functions.clock import utc
+from clickledger.plans import companies, event_table, history, staged_files, star_schema, warehouse
 from clickledger.plans.refresh import fact_store, refresh_fact
 from clickledger.quality.warehouse import broken_rules
 from clickledger.sources.location import Location, read_table, read_tables
 from clickledger.sources.stored_table import StoredTable, read_stored
 from clickledger.statements import statements
+from tests.builders import FACT_HEADER, event, file_lines, frame
 from tests.comparison import assert_same_table, rows_of, run_sql
 from tests.failures import stopping_before_commit_to
 
@@ -119,9 +121,44 @@ def test_a_repaired_warehouse_breaks_no_rule_and_loses_no_row(spark, awkward_dir
     assert_same_table(repaired.union(quarantined).select("id"), table.select("id"))
 
 
-def test_history_cannot_be_seeded_over_counted_events(spark, awkward_dir, tmp_path):
-    tables = read_tables(spark, awkward_dir, "warehouse_events", "staged_result_csv", "job")
+def test_a_repair_keeps_the_company_of_a_deleted_job(spark, tmp_path):
+    hour = {"dates": date(2024, 1, 1), "hours": 3, "company_id": 50}
+    table = frame(spark, schemas.WAREHOUSE_EVENTS, [{"id": n, "job_id": n, **hour} for n in (1, 2, 3)])
+    jobs = frame(spark, schemas.JOB, [{"id": 1, "company_id": 33}, {"id": 2}])
+    repaired = warehouse.repair_rows(table, jobs, str(tmp_path))
+    assert rows_of(repaired, "job_id", "company_id") == [(1, 33), (2, None), (3, 50)]
+
+
+@pytest.mark.parametrize("day", [date(2024, 1, 14), date(2024, 7, 14)])
+def test_history_takes_each_hour_from_its_best_source_and_can_be_refreshed(spark, tmp_path, day):
+    ids = {"job_id": 7, "publisher_id": 1, "campaign_id": 4, "group_id": 2, "dates": day}
+    published = [{"id": hour, "hours": hour, "clicks": 300, **ids} for hour in (1, 2, 3)]
+    staged = [f"7,1,4,2,{day},{hour},20,20,1,0,0,0,Cassandra," for hour in (1, 2)]
+    events = [event(f"{day} 01:00"), event(f"{day} 04:00", ts=None), event(f"{day} 05:00")]
+    log = frame(spark, schemas.TRACKING, events), frame(spark, schemas.JOB, [])
+    sources = (
+        frame(spark, schemas.WAREHOUSE_EVENTS, published),
+        frame(spark, schemas.FILE_LINES, file_lines("a.csv", FACT_HEADER, *staged)),
+        *log,
+    )
     store = fact_store(spark, str(tmp_path))
-    refresh_fact(store, *read_tables(spark, awkward_dir, "tracking", "job"))
+    history.rebuild_history(store, *sources, until=utc(f"{day} 04:30"))
+    expected = [(1, 1), (2, 20), (3, 300), (4, 1)]
+    assert rows_of(store.read(), "Hour", "clicks") == expected
+    refresh_fact(store, *log)
+    assert rows_of(store.read(), "Hour", "clicks") == [*expected, (5, 1)]
     with pytest.raises(ValueError, match="has been refreshed"):
-        history.seed_history(store, *tables, date(2024, 1, 1), date(2024, 1, 15))
+        history.rebuild_history(store, *sources)
+
+
+def test_loading_the_star_again_doubles_nothing(spark, awkward_dir, tmp_path):
+    for _ in range(2):
+        star = star_schema.build_star_schema(spark, awkward_dir, str(tmp_path))
+    assert_same_table(star, run_sql(statements()["build_star_schema"], awkward_dir))
+    fact, publishers = (read_stored(spark, f"{tmp_path}/{name}") for name in ("fact", "publisher"))
+    assert not any(name.endswith("_name") for name in fact.columns)
+    listed = rows_of(read_table(spark, awkward_dir, "master_publisher"), "id")
+    assert set(listed) <= set(rows_of(publishers, "publisher_id"))
+    for members in (publishers.limit(0), publishers.union(publishers)):
+        with pytest.raises(ValueError, match="must have one member"):
+            star_schema.check_references(fact, {"publisher": members})
