@@ -17,6 +17,7 @@ from clickledger.functions import clock
 from clickledger.functions.numbers import clamp, without_nan
 from clickledger.models.evaluation import Prediction, Quality
 from clickledger.operators.dimensions import job_lookup
+from clickledger.operators.joins import join_lookup
 from clickledger.sources.location import read_tables
 from clickledger.workspace import cached, new_folder
 
@@ -39,7 +40,7 @@ _FLAG_STRETCH = 2.0
 def application_features(applications: DataFrame, jobs: DataFrame) -> DataFrame:
     """What is known of each application on arrival, and its ``label`` if it has been judged."""
     is_labelled = (F.col("is_review") == 1) & F.col("is_match").isin(0, 1)
-    return applications.join(job_lookup(jobs), "job_id", "left").select(
+    return join_lookup(applications, job_lookup(jobs), "job_id").select(
         F.col("id").alias("application_id"),
         F.when(is_labelled, F.col("is_match").cast("double")).alias("label"),
         *[value.alias(name) for name, value in _inputs().items()],

@@ -1,10 +1,13 @@
 """Scoring each placement's hours for robot traffic, so that invalid spend can be disputed.
 
-There are no labels to learn from, so the score adds up three kinds of evidence on the log-odds
+There are no labels to learn from, so the score adds up five kinds of evidence on the log-odds
 scale. Each is reported beside it, because a dispute has to give its reasons:
 
 * ``crowding``: how many clicks share a click's minute, over what evenly spread arrivals would give.
   It stays near 1 for people at any volume.
+* ``steady_minutes``: how many minutes repeat the count of the one before more closely than chance
+  would. This catches the robot that runs long enough to fill the hour evenly.
+* ``surge``: the hour's clicks over those of the placement's typical other hour.
 * ``expected_conversions`` against ``conversions``: robots click but hardly ever apply.
 * ``off_price_share``: the share of clicks priced outside the publisher's limits.
 """
@@ -13,7 +16,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickledger.functions import clock
@@ -35,6 +38,17 @@ _ROBOT_CONVERSION_FACTOR = 0.1
 # Some jobs simply convert badly, so a dead funnel alone cannot outweigh the base odds.
 _FUNNEL_LIMIT = 5.0
 
+# Two busy minutes in a row are steady if they differ by at most this many standard deviations.
+# That happens to people and to robots with about these probabilities.
+_BUSY_PAIR_CLICKS = 4
+_STEADY_DEVIATIONS = 0.2
+_STEADY_IF_HUMAN, _STEADY_IF_ROBOT = 0.25, 0.8
+_STEADINESS_LIMIT = 10.0
+
+# A campaign may well take off, so only a surge beyond this factor counts, and only up to a limit.
+_ORDINARY_SURGE = 8.0
+_SURGE_LIMIT = 3.0
+
 
 def robot_scores(tracking: DataFrame, publishers: DataFrame, threshold: float = 0.5) -> DataFrame:
     """Every placement's hours with clicks, with their evidence and ``fraud_score`` from 0 to 1.
@@ -46,7 +60,10 @@ def robot_scores(tracking: DataFrame, publishers: DataFrame, threshold: float =
     usual_rate = (F.sum("conversions") + 0.5) / (F.sum("clicks") + 5)
     norms = hours.groupBy("publisher_id").agg(usual_rate.alias("usual_rate"))
     if_evenly_spread = 1 + (F.col("clicks") - 1) / 60
-    evidence = join_summary(hours.where("clicks > 0"), norms, "publisher_id").select(
+    clicked, volume = hours.where("clicks > 0"), F.log("clicks")
+    habits = clicked.groupBy(*PLACEMENT).agg(F.sum(volume).alias("volume"), F.count("*").alias("hours"))
+    typical_volume = F.try_divide(F.col("volume") - volume, F.col("hours") - 1)
+    evidence = join_summary(join_summary(clicked, habits, PLACEMENT), norms, "publisher_id").select(
         *PLACEMENT,
         "hour_start",
         "clicks",
@@ -54,6 +71,9 @@ def robot_scores(tracking: DataFrame, publishers: DataFrame, threshold: float =
         "conversions",
         (F.col("clicks") * F.col("usual_rate")).alias("expected_conversions"),
         (F.col("same_minute") / F.col("clicks") / if_evenly_spread).alias("crowding"),
+        "steady_minutes",
+        "unsteady_minutes",
+        F.exp(F.zeroifnull(volume - typical_volume)).alias("surge"),
         (F.col("off_price") / F.col("clicks")).alias("off_price_share"),
     )
     unexplained = clamp(1 - F.col("conversions") / F.col("expected_conversions"), 0.0, 1.0)
@@ -71,9 +91,13 @@ def detect_click_fraud(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _hourly_patterns(tracking: DataFrame, publishers: DataFrame) -> DataFrame:
-    """Totals per placement and hour. Timing comes from counts per minute, so nothing is sorted."""
+    """Totals per placement and hour. Timing comes from counts per minute, at most 60 to a window."""
     off_price = (F.col("bid") < F.col("min_bid")) | (F.col("bid") > F.col("max_bid"))
     hour_start = F.timestamp_seconds(clock.period_of(F.col("minute"), 60) * clock.HOUR)
+    in_order = Window.partitionBy(*PLACEMENT, "hour_start").orderBy("minute")
+    before = F.sum("clicks").over(in_order.rangeBetween(-1, -1))
+    pair = F.col("clicks") + before
+    is_close = F.abs(F.col("clicks") - before) <= _STEADY_DEVIATIONS * F.sqrt(pair)
     limits = broadcast_if_small(in_ascending_order(bid_limits(publishers)))
     return (
         funnel_events(tracking.where(has_placement()), CLICK, CONVERSION)
@@ -84,21 +108,29 @@ def _hourly_patterns(tracking: DataFrame, publishers: DataFrame) -> DataFrame:
             click_spend(),
             F.count_if(is_type(CLICK) & (F.col("bid") != 0) & off_price).alias("off_price"),
         )
-        .groupBy(*PLACEMENT, hour_start.alias("hour_start"))
+        .withColumn("hour_start", hour_start)
+        .withColumn("is_steady", F.when(pair >= _BUSY_PAIR_CLICKS, is_close))
+        .groupBy(*PLACEMENT, "hour_start")
         .agg(
             *sums("clicks", "spend", "off_price"),
             F.sum("conversion").alias("conversions"),
             F.sum(F.col("clicks") ** 2).alias("same_minute"),
+            F.count_if("is_steady").alias("steady_minutes"),
+            F.count_if(~F.col("is_steady")).alias("unsteady_minutes"),
         )
     )
 
 
 def _log_odds() -> Column:
-    """The evidence added up. The funnel term is a Poisson log-likelihood ratio."""
+    """The evidence added up. The funnel and steadiness terms are log-likelihood ratios."""
     missing = F.col("expected_conversions") * (1 - _ROBOT_CONVERSION_FACTOR)
     funnel = missing + F.col("conversions") * math.log(_ROBOT_CONVERSION_FACTOR)
+    steady = F.col("steady_minutes") * math.log(_STEADY_IF_ROBOT / _STEADY_IF_HUMAN)
+    unsteady = F.col("unsteady_minutes") * math.log((1 - _STEADY_IF_ROBOT) / (1 - _STEADY_IF_HUMAN))
     return (
         _BASE_LOG_ODDS
+        + clamp(steady + unsteady, 0.0, _STEADINESS_LIMIT)
+        + clamp(F.log(F.col("surge") / _ORDINARY_SURGE), 0.0, _SURGE_LIMIT)
         + _CROWDING_WEIGHT * F.log("crowding")
         + clamp(funnel, -_FUNNEL_LIMIT, _FUNNEL_LIMIT)
         + _PRICE_WEIGHT * F.col("off_price_share")

@@ -25,7 +25,9 @@ from clickledger.operators.running import running_sum, with_range_slices, with_r
 from clickledger.sources.location import read_table
 from clickledger.workspace import materialize
 
+# Two jobs are linked if they lie at most this many applications apart in a user's history.
 LINK_DISTANCE = 6
+
 HALF_LIFE_DAYS = 10
 
 # Added to a job's number of links, so that a single coincidence does not look like certainty.
@@ -34,20 +36,24 @@ _PRIOR_LINKS = 5.0
 # How much the trending list counts beside a user's own lists.
 _TREND_WEIGHT = 0.5
 
-# A longer history is dealt into strands of about this length, so that no window is larger.
-_STRAND_LENGTH = 10_000
+# A history is linked in overlapping slices of this length. It changes the cost, never the links.
+_SLICE_LENGTH = 10_000
 
 # Lists are joined in pages of this many entries.
 _PAGE = 16
 
 
 def job_recommendations(
-    applications: DataFrame, holdout_start: datetime, k: int = 10
+    applications: DataFrame,
+    holdout_start: datetime,
+    k: int = 10,
+    link_distance: int = LINK_DISTANCE,
 ) -> Prediction:
     """``k`` new jobs for each user who applied before ``holdout_start``, learnt from that time.
 
     Quality is the number of users who later applied to one of them. The baseline recommends the
-    jobs with the most applicants.
+    jobs with the most applicants. A greater ``link_distance`` gives more and weaker links, at a cost
+    in proportion.
     """
     pairs = (
         applications.select("user_id", "job_id", "created_date")
@@ -63,7 +69,7 @@ def job_recommendations(
     own_lists = history.select("user_id", "history_length", _list_of(F.col("job_id")))
     common_list = history.select("user_id", "history_length", _common_list()).distinct()
     trending = demand.select(_common_list(), "job_id", F.col("trend") * _TREND_WEIGHT)
-    suggestions = _linked_jobs(history, demand).union(trending)
+    suggestions = _linked_jobs(job_links(history, link_distance), demand).union(trending)
     rows = materialize(_best_unseen(own_lists.union(common_list), suggestions, history, k))
 
     popular = demand.select(_common_list(), "job_id", F.col("users").alias("score"))
@@ -72,6 +78,31 @@ def job_recommendations(
     return Prediction(rows, _hits(held_out, rows, baseline))
 
 
+def job_links(history: DataFrame, distance: int, slice_length: int = _SLICE_LENGTH) -> DataFrame:
+    """How often (``count``) ``source`` and ``job_id`` lie within ``distance`` in a user's history."""
+    order = ["applied_at", "job_id"]
+    numbered = with_running(
+        with_range_slices(history.select("user_id", *order), "user_id", *order),
+        {"place": running_sum(F.lit(1))},
+        keys=["user_id"],
+        order=order,
+        slice_by=F.col("slice"),
+    )
+    # An application also joins the earlier slices whose last rows it follows within the distance.
+    own_slice = F.floor(F.col("place") / slice_length)
+    first_slice = F.floor(F.greatest(F.col("place") - distance, F.lit(0)) / slice_length)
+    onward = Window.partitionBy("user_id", "slice").orderBy("place").rowsBetween(1, distance)
+    return (
+        numbered.withColumn("slice", F.explode(F.sequence(first_slice, own_slice)))
+        .withColumn("following", F.collect_list("job_id").over(onward))
+        .where(F.col("slice") == own_slice)
+        .select("job_id", F.explode("following").alias("other"))
+        .selectExpr("stack(2, job_id, other, other, job_id) AS (source, job_id)")
+        .groupBy("source", "job_id")
+        .count()
+    )
+
+
 def recommend_jobs(
     spark: SparkSession, data_dir: str, holdout_start: datetime = defaults.HOLDOUT_START
 ) -> DataFrame:
@@ -104,18 +135,8 @@ def _demand(history: DataFrame, now: datetime) -> DataFrame:
     )
 
 
-def _linked_jobs(history: DataFrame, demand: DataFrame) -> DataFrame:
+def _linked_jobs(links: DataFrame, demand: DataFrame) -> DataFrame:
     """Each job's list: the share of its links that lead to another, times that one's momentum."""
-    strand = F.pmod(F.xxhash64("job_id"), F.ceil(F.col("history_length") / _STRAND_LENGTH))
-    in_order = Window.partitionBy("user_id", strand).orderBy("applied_at", "job_id")
-    following = F.collect_list("job_id").over(in_order.rowsBetween(1, LINK_DISTANCE))
-    links = (
-        history.withColumn("following", following)
-        .select("job_id", F.explode("following").alias("other"))
-        .selectExpr("stack(2, job_id, other, other, job_id) AS (source, job_id)")
-        .groupBy("source", "job_id")
-        .count()
-    )
     totals = links.groupBy("source").agg(F.sum("count").alias("links"))
     score = F.col("count") / (F.col("links") + _PRIOR_LINKS) * F.col("momentum")
     weighted = join_summary(join_summary(links, totals, "source"), demand, "job_id")

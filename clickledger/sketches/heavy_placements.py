@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickledger.functions.funnel import CLICK
@@ -14,6 +14,9 @@ from clickledger.workspace import materialize
 # Gives a table of 2^17 counters, so a count is off by less than 0.00003 of all clicks.
 TRACKED_PLACEMENTS = 98_000
 
+# A short list is filled from one placement per hash bucket, with this many buckets per place.
+_BUCKETS_PER_PLACE = 64
+
 
 def top_placements(
     tracking: DataFrame, k: int = 20, tracked: int = TRACKED_PLACEMENTS
@@ -21,9 +24,11 @@ def top_placements(
     """The ``k`` placements with the most clicks, their estimated counts and the exact total.
 
     The summary names only placements that stand out from its error. If traffic is so flat that
-    fewer than ``k`` do, any others are as good within that error, and fill the list at one click.
+    fewer than ``k`` do, any others are as good within that error, and a bounded set of them is
+    counted exactly to fill the list.
     """
-    clicks = funnel_events(tracking, CLICK).select(F.concat_ws("/", *PLACEMENT).alias("item"))
+    events = funnel_events(tracking, CLICK)
+    clicks = events.select(_item())
     size = F.lit(tracked)
     merged = F.call_function("approx_top_k_combine", F.col("summary"), size)
     leaders = materialize(
@@ -39,11 +44,12 @@ def top_placements(
             F.sum("clicks").alias("total"),
         )
     )
-    found, total = leaders.select(F.size("top"), "total").first() or (0, 0)
+    listed = F.aggregate("top.count", F.lit(0).cast("bigint"), lambda a, b: a + b)
+    found, listed_clicks, total = leaders.select(F.size("top"), listed, "total").first() or (0, 0, 0)
     counts = leaders.select(F.inline("top"))
-    if found < k:
-        others = clicks.distinct().orderBy("item").limit(k).join(counts, "item", "left_anti")
-        counts = counts.union(others.withColumn("count", F.lit(1)))
+    if found < k and listed_clicks != total:
+        candidates = _one_per_bucket(events, _BUCKETS_PER_PLACE * k).union(counts.select("item"))
+        counts = clicks.join(F.broadcast(candidates), "item", "left_semi").groupBy("item").count()
 
     ids = [F.split("item", "/")[n].cast("bigint").alias(name) for n, name in enumerate(PLACEMENT)]
     order = [F.desc("clicks"), *PLACEMENT]
@@ -58,3 +64,13 @@ def top_placements(
 def approx_heavy_placements(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty job and publisher pairs with the most clicks."""
     return top_placements(read_table(spark, data_dir, "tracking"))
+
+
+def _item() -> Column:
+    return F.concat_ws("/", *PLACEMENT).alias("item")
+
+
+def _one_per_bucket(events: DataFrame, buckets: int) -> DataFrame:
+    draw = F.xxhash64(*PLACEMENT)
+    least = [F.min_by(name, draw).alias(name) for name in PLACEMENT]
+    return events.groupBy(F.pmod(draw, F.lit(buckets))).agg(*least).select(_item())

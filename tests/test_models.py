@@ -17,7 +17,7 @@ from clickledger.models.click_forecast import weekly_forecast
 from clickledger.models.click_fraud import detect_click_fraud, robot_scores
 from clickledger.models.conversion_share import conversion_shares
 from clickledger.models.job_segments import FEATURES, assign_segments, segment_jobs
-from clickledger.models.recommendations import job_recommendations
+from clickledger.models.recommendations import job_links, job_recommendations
 from clickledger.operators.events import timed_events
 from clickledger.sources.location import read_table, read_tables
 from clickledger.statements import statements
@@ -185,6 +185,16 @@ def test_a_busy_user_gets_all_that_is_left_and_the_future_is_ignored(spark):
     assert_same_table(past_only.rows, offered)
 
 
+@pytest.mark.parametrize("slice_length", [2, 7, 10_000])
+def test_job_links_are_the_same_at_any_slice_length(spark, slice_length):
+    histories = {1: random.Random(1).sample(range(60), 40), 2: [3, 5, 4]}
+    rows = [(user, job, time) for user, jobs in histories.items() for time, job in enumerate(jobs)]
+    history = spark.createDataFrame(rows, "user_id long, job_id long, applied_at long")
+    expected = Counter((a, b) for u, a, s in rows for v, b, t in rows if u == v and 0 < abs(s - t) <= 6)
+    links = rows_of(job_links(history, 6, slice_length))
+    assert links == sorted((*pair, count) for pair, count in expected.items())
+
+
 def test_planted_robots_are_found_and_busy_honest_hours_are_not(spark):
     rng = random.Random(5)
     start = clock.utc("2024-01-01")
@@ -194,7 +204,8 @@ def test_planted_robots_are_found_and_busy_honest_hours_are_not(spark):
             moment = start + timedelta(seconds=rng.randrange(3_600))
             kinds = ["click", "conversion"] if rng.random() < 0.1 else ["click"]
             events += [event(moment, kind, job_id=job) for kind in kinds]
-    robots = {101: (40, 1), 102: (120, 5), 103: (300, 4)}
+    robots = {101: (40, 1), 102: (120, 5), 103: (300, 4), 104: (360, 10), 105: (18_000, 0.2)}
+    robots |= {200 + minutes: (60 * minutes, 1) for minutes in (2, 5, 10, 20, 30, 45, 60)}
     for job, (clicks, pause) in robots.items():
         events += [event(start + timedelta(seconds=n * pause), job_id=job) for n in range(clicks)]
     tracking = frame(spark, schemas.TRACKING, events)

@@ -91,6 +91,11 @@ def test_heavy_placements_stand_out_of_flat_traffic_and_the_list_is_full(spark):
     assert {row[1] for row in rows[:2]} == {0, 1}
 
 
+def test_a_list_filled_from_flat_traffic_has_real_counts(spark):
+    rows = rows_of(top_placements(many_clicks(spark, 90_000, "id % 30000"), tracked=40))
+    assert len({row[1] for row in rows}) == 20 and {row[3:] for row in rows} == {(3, 90_000)}
+
+
 def test_overlaps_are_exact_while_all_fit_the_summary(spark, data_dir):
     applications = read_table(spark, data_dir, "job_application")
     people = defaultdict(set)
