@@ -1,20 +1,15 @@
 """Who shares groups with whom, exactly, without listing the pairs of a large group.
 
 Users share chats and jobs share applicants. A group's pairs grow with the square of its size, so
-only groups up to a fixed size are paired directly, which keeps that work linear in the input.
-Larger groups are accounted for in two other ways, and no membership is dropped:
-
-* Members who sit in exactly the same large groups form a *cohort*, and are handled as one.
-* A cohort's largest group is its *anchor*. It is never expanded, only counted and probed.
+only groups up to a fixed size are paired directly, which keeps that work linear in the input. For
+the larger ones, members who sit in exactly the same of them form a *cohort* and are handled as one.
+Neighbours are then counted in bitmaps, and similar members are sought under an exact bound. No
+membership is dropped.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-from dataclasses import dataclass
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickledger.functions.digests import multiset_digest
@@ -25,21 +20,12 @@ from clickledger.workspace import materialize, scratch_folder
 # Groups above this size take the cohort route. The limit changes the cost, never the result.
 PAIRING_LIMIT = 128
 
-# Two members are similar only if they share this many groups. It must stay above 1, because
-# members who share nothing but an anchor are never brought together.
+# Two members are similar only if they share this many groups.
 MIN_SHARED = 2
 
-
-@dataclass(frozen=True)
-class _Cohorts:
-    """What the large groups contribute."""
-
-    # member, cohort, anchor, anchor_size
-    members: DataFrame
-    # cohort, group
-    groups: DataFrame
-    # cohort, other_cohort, other_size, shared_off_anchor, in_anchor; only where the former is not 0
-    links: DataFrame
+# A member first meets the others in its block of a large group, and then probes it slice by slice.
+_BLOCK_MEMBERS = 16
+_SLICE_MEMBERS = 4096
 
 
 def neighbour_counts(memberships: DataFrame, limit: int = PAIRING_LIMIT) -> DataFrame:
@@ -47,14 +33,15 @@ def neighbour_counts(memberships: DataFrame, limit: int = PAIRING_LIMIT) -> Data
 
     ``memberships`` holds distinct rows of ``member`` and ``group``, with the group's ``size``.
     """
-    with _overlaps(memberships, limit) as (pairs, cohorts):
-        counts = pairs.where("shared_large = 0").select("member", F.lit(1).alias("neighbours"))
-        if cohorts:
-            outside = cohorts.links.where("in_anchor = 0").groupBy("cohort")
-            beyond_anchor = outside.agg(F.sum("other_size").alias("further"))
-            reach = F.col("anchor_size") - 1 + F.zeroifnull("further")
-            members = join_summary(cohorts.members, beyond_anchor, "cohort", "left")
-            counts = counts.union(members.select("member", reach))
+    pairs, large = _small_group_pairs(memberships, limit), memberships.where(F.col("size") > limit)
+    one = F.lit(1).alias("neighbours")
+    with scratch_folder(memberships.sparkSession, "cohorts") as scratch:
+        if large.isEmpty():
+            counts = pairs.select("member", one)
+        else:
+            cohorts = _Cohorts(large, scratch)
+            only_small = cohorts.with_shared_large(pairs).where("shared_large = 0")
+            counts = only_small.select("member", one).union(cohorts.neighbour_counts())
         return materialize(counts.groupBy("member").agg(F.sum("neighbours").alias("neighbours")))
 
 
@@ -65,101 +52,162 @@ def most_similar(memberships: DataFrame, k: int, limit: int = PAIRING_LIMIT) ->
     ``shared`` and ``similarity``. Ties go to the smaller ``other``.
     """
     degrees = memberships.groupBy("member").agg(F.count("*").alias("degree"))
-    other_degrees = degrees.toDF("other", "other_degree")
-    with _overlaps(memberships, limit) as (pairs, cohorts):
-        shared = (F.col("shared_small") + F.col("shared_large")).alias("shared")
-        candidates = pairs.select("member", "other", shared).where(F.col("shared") >= MIN_SHARED)
-        if cohorts:
-            everyone = candidates.union(_best_in_cohorts(cohorts, other_degrees, k))
-            candidates = everyone.groupBy("member", "other").agg(F.max("shared").alias("shared"))
-        sized = join_summary(join_summary(candidates, other_degrees, "other"), degrees, "member")
-        in_either = F.col("degree") + F.col("other_degree") - F.col("shared")
-        scored = sized.withColumn("similarity", F.col("shared") / in_either)
-        best = top_per_group(scored, ["member"], [F.desc("similarity"), "other"], k, "rank")
-        return materialize(best.select("member", "rank", "other", "shared", "similarity"))
-
-
-@contextmanager
-def _overlaps(memberships: DataFrame, limit: int) -> Iterator[tuple[DataFrame, _Cohorts | None]]:
-    """The pairs that share a small group, and the cohorts if any group is large.
-
-    A pair has ``member``, ``other``, ``shared_small`` and ``shared_large``.
-    """
+    pairs, large = _small_group_pairs(memberships, limit), memberships.where(F.col("size") > limit)
+    with scratch_folder(memberships.sparkSession, "cohorts") as scratch:
+        if not large.isEmpty():
+            cohorts = _Cohorts(large, scratch)
+            in_all = (F.col("shared") + F.col("shared_large")).alias("shared")
+            direct = cohorts.with_shared_large(pairs).select("member", "other", in_all)
+            everyone = direct.union(cohorts.most_similar(degrees, k))
+            pairs = everyone.groupBy("member", "other").agg(F.max("shared").alias("shared"))
+        return materialize(_closest(pairs, degrees, k))
+
+
+def _small_group_pairs(memberships: DataFrame, limit: int) -> DataFrame:
+    """``member``, ``other`` and how many small groups they have ``shared``, both ways round."""
     small = memberships.where(F.col("size").between(2, limit)).select("group", "member")
-    pairs = (
+    return (
         small.join(small.toDF("group", "other"), "group")
         .where("member < other")
         .groupBy("member", "other")
-        .agg(F.count("*").alias("shared_small"))
-        .selectExpr("stack(2, member, other, other, member) AS (member, other)", "shared_small")
-    )
-    large = memberships.where(F.col("size") > limit)
-    if large.isEmpty():
-        yield pairs.withColumn("shared_large", F.lit(0)), None
-        return
-    with scratch_folder(memberships.sparkSession, "cohorts") as scratch:
-        cohorts = _form_cohorts(large, scratch)
-        yield _with_shared_large(pairs, cohorts), cohorts
-
-
-def _form_cohorts(large: DataFrame, scratch: str) -> _Cohorts:
-    members = materialize(
-        large.groupBy("member").agg(
-            multiset_digest(F.col("group")).alias("cohort"),
-            F.max_by("group", F.struct("size", "group")).alias("anchor"),
-            F.max("size").alias("anchor_size"),
-        ),
-        scratch,
-    )
-    seats = materialize(
-        large.join(members, "member").groupBy("cohort", "anchor", "group").count(), scratch
-    )
-    groups = seats.select("cohort", "group")
-    others = seats.select("group", "cohort", "count").toDF("group", "other_cohort", "other_size")
-    links = (
-        seats.where(F.col("group") != F.col("anchor"))
-        .join(others, "group")
-        .groupBy("cohort", "anchor", "other_cohort", "other_size")
-        .agg(F.count("*").alias("shared_off_anchor"))
+        .agg(F.count("*").alias("shared"))
+        .selectExpr("stack(2, member, other, other, member) AS (member, other)", "shared")
     )
-    return _Cohorts(members, groups, materialize(_probe_anchor(links, groups), scratch))
 
 
-def _probe_anchor(rows: DataFrame, cohort_groups: DataFrame) -> DataFrame:
-    """Add ``in_anchor``: 1 if ``other_cohort`` sits in the group ``anchor``, else 0."""
-    seats = cohort_groups.toDF("other_cohort", "anchor").withColumn("in_anchor", F.lit(1))
-    return rows.join(seats, ["other_cohort", "anchor"], "left").fillna({"in_anchor": 0})
+def _closest(pairs: DataFrame, degrees: DataFrame, k: int) -> DataFrame:
+    related = join_summary(pairs.where(F.col("shared") >= MIN_SHARED), degrees, "member")
+    sized = join_summary(related, degrees.toDF("other", "other_degree"), "other")
+    scored = sized.withColumn("similarity", _similarity(F.col("shared")))
+    best = top_per_group(scored, ["member"], [F.desc("similarity"), "other"], k, "rank")
+    return best.select("member", "rank", "other", "shared", "similarity")
 
 
-def _with_shared_large(pairs: DataFrame, cohorts: _Cohorts) -> DataFrame:
-    own = cohorts.members.select("member", "cohort", "anchor")
-    links = cohorts.links.select("cohort", "other_cohort", "shared_off_anchor")
-    linked = (
-        pairs.join(own, "member", "left")
-        .join(_other_members(cohorts), "other", "left")
-        .join(links, ["cohort", "other_cohort"], "left")
-    )
-    shared_large = F.zeroifnull("shared_off_anchor") + F.col("in_anchor")
-    probed = _probe_anchor(linked, cohorts.groups)
-    return probed.select(*pairs.columns, shared_large.alias("shared_large"))
+def _similarity(shared: Column) -> Column:
+    return shared / (F.col("degree") + F.col("other_degree") - shared)
 
 
-def _best_in_cohorts(cohorts: _Cohorts, other_degrees: DataFrame, k: int) -> DataFrame:
-    """All who can reach a member's top ``k`` through large groups alone.
+class _Cohorts:
+    """What the large groups contribute. A cohort's *anchor* is the largest of its groups."""
 
-    At an equal number of shared groups, similarity falls as the other's degree rises. So only the
-    ``k`` lowest degrees can win, and one more is kept because the member may be among them.
+    def __init__(self, large: DataFrame, scratch: str) -> None:
+        self._scratch = scratch
+        members = large.groupBy("member").agg(
+            multiset_digest(F.col("group")).alias("cohort"),
+            F.max_by("group", F.struct("size", "group")).alias("anchor"),
+            F.count("*").alias("groups"),
+            F.expr("bit_or(shiftleft(1L, hash(`group`) & 63))").alias("mask"),
+        )
+        self._members = self._numbered(members, "anchor", "cohort", "member")
+        seats = large.join(self._members, "member").select("cohort", "anchor", "group", "size")
+        self._seats = materialize(seats.distinct(), scratch)
+
+    def with_shared_large(self, pairs: DataFrame) -> DataFrame:
+        """Add ``shared_large``, by looking up the groups of the cohort that has fewer in the other."""
+        cohorts = self._members.select("member", F.struct("groups", "cohort"))
+        ends = F.sort_array(F.array("mine", "theirs"))
+        named = (
+            pairs.join(cohorts.toDF("member", "mine"), "member", "left")
+            .join(cohorts.toDF("other", "theirs"), "other", "left")
+            .withColumns({"narrow": ends[0]["cohort"], "wide": ends[1]["cohort"]})
+        )
+        seats = self._seats.select("cohort", "group")
+        shared = (
+            named.select("narrow", "wide")
+            .distinct()
+            .join(seats.toDF("narrow", "group"), "narrow")
+            .join(seats.toDF("wide", "group"), ["wide", "group"], "left_semi")
+            .groupBy("narrow", "wide")
+            .count()
+        )
+        counted = join_summary(named, shared, ["narrow", "wide"], "left")
+        return counted.select(*pairs.columns, F.zeroifnull("count").alias("shared_large"))
+
+    def neighbour_counts(self) -> DataFrame:
+        """Per ``member``, the others in its anchor plus those that its further groups add.
+
+        Each group's members are bitmaps over ranges of member numbers, which are united per cohort.
+        The anchor's bitmaps are read only for the ranges that the further groups reach.
+        """
+        bitmaps = materialize(
+            self._members.join(self._seats, "cohort")
+            .groupBy("group", F.bitmap_bucket_number(F.col("number") + 1).alias("range"))
+            .agg(F.bitmap_construct_agg(F.bitmap_bit_position(F.col("number") + 1)).alias("bits")),
+            self._scratch,
+        )
+        further = self._seats.where("`group` != anchor").join(bitmaps, "group")
+        reached = further.select("cohort", "range", "anchor").distinct()
+        anchored = reached.withColumn("group", F.col("anchor")).join(bitmaps, ["group", "range"])
+        in_anchor = F.max(F.when(F.col("group") == F.col("anchor"), F.bitmap_count("bits")))
+        beyond = (
+            further.drop("size")
+            .unionByName(anchored)
+            .groupBy("cohort", "range")
+            .agg((F.bitmap_count(F.bitmap_or_agg("bits")) - F.zeroifnull(in_anchor)).alias("size"))
+        )
+        anchors = self._seats.where("`group` = anchor").select("cohort", "size")
+        reach = anchors.union(beyond.drop("range")).groupBy("cohort").agg(F.sum("size").alias("all"))
+        return join_summary(self._members, reach, "cohort").select("member", F.col("all") - 1)
+
+    def most_similar(self, degrees: DataFrame, k: int) -> DataFrame:
+        """``member``, ``other`` and ``shared`` of all who can reach a top ``k`` by large groups alone.
+
+        Members of one cohort and degree are interchangeable, so the first of them asks for all, for
+        ``k + 1`` others since it finds itself too. Its block mates give a similarity to beat.
+        """
+        members = self._members.drop("number").join(degrees, "member")
+        standing_in = top_per_group(members, ["cohort", "degree"], ["member"], k + 1, "place")
+        largest_first = Window.partitionBy("cohort").orderBy(F.desc("size"), F.desc("group"))
+        ranked = self._seats.drop("anchor").withColumn("larger", F.row_number().over(largest_first))
+        seats = self._numbered(standing_in.join(ranked, "cohort"), "group", "mask", "degree", "member")
+        askers = seats.where((F.col("place") == 1) & (F.col("larger") >= MIN_SHARED))
+
+        def best(pairs: DataFrame) -> DataFrame:
+            counted = self.with_shared_large(materialize(pairs.distinct(), self._scratch))
+            return _closest(counted.withColumnRenamed("shared_large", "shared"), degrees, k + 1)
+
+        block = F.expr(f"number div {_BLOCK_MEMBERS} AS block")
+        mates = askers.select(block, "member").join(seats.select(block, _other("member")), "block")
+        last = best(mates.drop("block")).where(F.col("rank") == k + 1)
+        bars = last.select("member", "similarity", "other").toDF("member", "bar", "rival")
+        found = best(_within_bounds(askers.join(bars, "member", "left"), seats))
+
+        kinds = standing_in.where("place = 1").select("member", "cohort", "degree")
+        lists = found.join(kinds, "member").drop("member")
+        offered = join_summary(members, lists, ["cohort", "degree"]).where("member != other")
+        return offered.select("member", "other", "shared")
+
+    def _numbered(self, rows: DataFrame, *order: str) -> DataFrame:
+        """Add ``number``, which counts up along ``order`` with a jump between tasks."""
+        ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+        return materialize(ordered.withColumn("number", F.monotonically_increasing_id()), self._scratch)
+
+
+def _other(name: str) -> Column:
+    return F.col(name).alias("other" if name == "member" else f"other_{name}")
+
+
+def _within_bounds(askers: DataFrame, seats: DataFrame) -> DataFrame:
+    """The ``member`` and ``other`` whose similarity could beat the ``bar`` that a ``rival`` has set.
+
+    A pair is sought in the smallest group that it shares, so it shares at most the groups from there
+    to the ``larger`` end, and no more than its 64-bit masks allow. The bounds are part of the join,
+    so the pairs that they rule out never become rows.
     """
-    order = ["other_degree", "other"]
-    members = _other_members(cohorts).join(other_degrees, "other")
-    leaders = top_per_group(members, ["other_cohort"], order, k + 1, "place")
-    shared = (F.col("shared_off_anchor") + F.col("in_anchor")).alias("shared")
-    links = cohorts.links.select("cohort", "other_cohort", shared)
-    contenders = links.where(F.col("shared") >= MIN_SHARED).join(leaders, "other_cohort")
-    finalists = top_per_group(contenders, ["cohort", "shared"], order, k + 1, "place")
-    offered = cohorts.members.join(finalists.hint("rebalance"), "cohort")
-    return offered.where("member != other").select("member", "other", "shared")
-
-
-def _other_members(cohorts: _Cohorts) -> DataFrame:
-    return cohorts.members.select("member", "cohort").toDF("other", "other_cohort")
+    slices, bar = F.ceil(F.col("size") / _SLICE_MEMBERS), F.zeroifnull("bar")
+    probes = askers.where(F.col("larger") / F.col("degree") >= bar)
+    offers = seats.where(F.col("larger") >= MIN_SHARED).select(
+        "group",
+        F.pmod(F.xxhash64("member"), slices).alias("slice"),
+        *map(_other, ("member", "degree", "larger", "groups", "mask")),
+    )
+    hidden = [F.col(f"{side}groups") - F.bit_count(f"{side}mask") for side in ("", "other_")]
+    by_masks = F.bit_count(F.col("mask").bitwiseAND(F.col("other_mask"))) + F.least(*hidden)
+    at_most = F.least("larger", "other_larger", by_masks)
+    ties = (_similarity(at_most) == bar) & (F.col("other") <= F.col("rival"))
+    return (
+        probes.withColumn("slice", F.explode(F.sequence(F.lit(0), slices - 1)))
+        .join(offers, ["group", "slice"])
+        .where((at_most >= MIN_SHARED) & ((_similarity(at_most) > bar) | ties))
+        .select("member", "other")
+    )

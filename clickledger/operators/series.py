@@ -2,24 +2,44 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+SLICE_STEPS = 8192
 
-def fill_gaps(totals: DataFrame, key: str, step: str, amounts: Sequence[str]) -> DataFrame:
-    """Add a row with ``amounts`` of 0 for each missing ``step`` between a key's first and last.
 
-    ``totals`` has one row per key and integer step. Each row produces the steps up to the next, so
-    there is no calendar table to join.
+def gap_free(
+    totals: DataFrame,
+    key: str,
+    step: str,
+    amounts: Sequence[str],
+    lookback: int,
+    trailing: Callable[[WindowSpec], Mapping[str, Column]],
+    slice_steps: int = SLICE_STEPS,
+) -> DataFrame:
+    """A row for each ``step`` from a key's first to its last, with ``trailing`` window columns.
+
+    ``totals`` has one row per key and integer step. An added row has ``amounts`` of 0 and repeats
+    the other columns of the row before. ``trailing`` gets the ordered window, in which it may look
+    ``lookback`` rows behind. The series is made in slices that overlap by that much, so a stray time
+    centuries away is spread over many tasks.
     """
     following = F.lead(step).over(Window.partitionBy(key).orderBy(step))
-    is_original = F.col("_offset") == 0
+    first, last, start = F.col(step), F.col("_last"), F.col("_slice") * slice_steps
+    slices = F.sequence(F.floor(first / slice_steps), F.floor((last + lookback) / slice_steps))
+    steps = F.sequence(F.greatest(first, start - lookback), F.least(last, start + slice_steps - 1))
+    # Slices are tiny until they are expanded, so adaptive execution must not merge their tasks.
+    tasks = int(totals.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        totals.withColumn("_span", F.coalesce(following - F.col(step), F.lit(1)))
-        .withColumn("_offset", F.explode(F.sequence(F.lit(0), F.col("_span") - 1)))
-        .withColumn(step, F.col(step) + F.col("_offset"))
-        .withColumns({name: F.when(is_original, F.col(name)).otherwise(0) for name in amounts})
-        .drop("_span", "_offset")
+        totals.withColumn("_last", F.coalesce(following - 1, first))
+        .withColumn("_slice", F.explode(slices))
+        .repartition(tasks, key, "_slice")
+        .withColumn("_step", F.explode(steps))
+        .withColumns({n: F.when(F.col("_step") == first, F.col(n)).otherwise(0) for n in amounts})
+        .withColumn(step, F.col("_step").cast(totals.schema[step].dataType))
+        .withColumns(dict(trailing(Window.partitionBy(key, "_slice").orderBy(step))))
+        .where(F.col(step) >= start)
+        .drop("_last", "_slice", "_step")
     )

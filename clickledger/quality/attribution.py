@@ -88,27 +88,36 @@ def daily_gaps(tracking: DataFrame, jobs: DataFrame) -> DataFrame:
 def likely_job_rows(tracking: DataFrame, jobs: DataFrame, groups: DataFrame) -> DataFrame:
     """A stand-in row for each job that has traffic but is absent from the job table.
 
-    It takes the campaign and group that its events name together most often, the smaller ids on a
-    tie, and that group's company. ``agreement`` is the share of its events that name this pair.
+    It takes the campaign and group that its events name together most often. Events that name
+    neither have no vote; on a tie the fuller pair wins, then the smaller ids. ``agreement`` is the
+    winner's share of the votes. The company is that group's, or else the campaign's only owner.
     """
-    most_named = F.struct(-F.col("events"), "campaign_id", "group_id")
-    votes = (
+    unknown_ids = sum((F.col(name) == 0).cast("int") for name in ("campaign_id", "group_id"))
+    has_vote = unknown_ids < 2
+    votes = F.when(has_vote, F.col("events"))
+    winner = F.min(F.when(has_vote, F.struct(-votes, unknown_ids, "campaign_id", "group_id")))
+    named = (
         funnel_events(tracking.where(F.col("job_id") != 0))
         .groupBy("job_id", "campaign_id", "group_id")
         .agg(F.count("*").alias("events"), click_spend())
         .join(job_lookup(jobs), "job_id", "left_anti")
         .groupBy("job_id")
         .agg(
-            F.nullifzero(F.min(most_named)["campaign_id"]).alias("campaign_id"),
-            F.nullifzero(F.min(most_named)["group_id"]).alias("group_id"),
+            F.nullifzero(winner["campaign_id"]).alias("campaign_id"),
+            F.nullifzero(winner["group_id"]).alias("group_id"),
             F.sum("events").alias("event_count"),
-            (F.max("events") / F.sum("events")).alias("agreement"),
+            (F.max(votes) / F.sum(votes)).alias("agreement"),
             F.sum("spend").alias("spend"),
         )
     )
-    owners = groups.select(F.col("id").alias("group_id"), "company_id")
-    return votes.join(owners, "group_id", "left").select(
-        *schemas.JOB_LOOKUP.names, "event_count", "agreement", "spend"
+    group_owners = groups.select(F.col("id").alias("group_id"), "company_id")
+    only_owner = F.when(F.min("company_id") == F.max("company_id"), F.min("company_id"))
+    campaign_owners = jobs.groupBy("campaign_id").agg(only_owner.alias("campaign_owner"))
+    return (
+        named.join(group_owners, "group_id", "left")
+        .join(campaign_owners, "campaign_id", "left")
+        .withColumn("company_id", F.coalesce("company_id", "campaign_owner"))
+        .select(*schemas.JOB_LOOKUP.names, "event_count", "agreement", "spend")
     )
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from clickledger.operators.dimensions import job_owners
 from clickledger.operators.events import event_date, funnel_events
 from clickledger.operators.hourly import hourly_metrics
-from clickledger.operators.joins import join_summary
+from clickledger.operators.joins import join_lookup, join_summary
 from clickledger.operators.warehouse_layout import (
     SPEND_TOLERANCE,
     WAREHOUSE_KEY,
@@ -95,7 +95,7 @@ def broken_rules(warehouse: DataFrame, jobs: DataFrame) -> DataFrame:
     }
     names = F.array(*[F.when(is_broken, name) for name, is_broken in rules.items()])
     return (
-        warehouse.join(owners, "job_id", "left")
+        join_lookup(warehouse, owners, "job_id")
         .select("id", F.explode(names).alias("rule_name"))
         .dropna(subset="rule_name")
         .union(superseded.select("id", F.lit("superseded")))

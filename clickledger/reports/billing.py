@@ -33,16 +33,17 @@ def restated_click_fees(
     """Each month's percentage fee as billed from the company table, and as due under ``periods``.
 
     New terms apply from the day after they were entered, and the table's apply before any. Changes
-    and spend are reduced to days first, so the window holds one row per day of a company.
+    and spend are reduced to days first, so the window holds one row per day of a company. A company
+    that the table lacks had no statement: it is marked as not billed, with all of its fee still due.
     """
-    percentage = or_zero("percentage_of_click")
+    percentage, stated = or_zero("percentage_of_click"), F.zeroifnull("stated")
     first_day = F.date_add(clock.date_of(F.unix_seconds("valid_from")), 1)
     changes = periods.groupBy("company_id", first_day.alias("event_date")).agg(
         F.max_by(percentage, "valid_from").alias("agreed")
     )
     days = _charges_per(F.col("event_date"), tracking, jobs)
     so_far = Window.partitionBy("company_id").orderBy("event_date")
-    terms = companies.select(F.col("id").alias("company_id"), "percentage_of_click")
+    terms = companies.select(F.col("id").alias("company_id"), percentage.alias("stated"))
     return (
         days.withColumnRenamed("period", "event_date")
         .join(changes, ["company_id", "event_date"], "full")
@@ -52,8 +53,9 @@ def restated_click_fees(
         .groupBy("company_id", _month_start().alias("month_start"))
         .agg(
             F.sum("spend").alias("spend"),
-            F.sum(F.col("spend") * percentage / 100).alias("billed_fee"),
-            F.sum(F.col("spend") * F.coalesce("agreed", percentage) / 100).alias("due_fee"),
+            F.bool_or(F.col("stated").isNotNull()).alias("was_billed"),
+            F.sum(F.col("spend") * stated / 100).alias("billed_fee"),
+            F.sum(F.col("spend") * F.coalesce("agreed", stated) / 100).alias("due_fee"),
         )
         .withColumn("adjustment", F.col("due_fee") - F.col("billed_fee"))
     )

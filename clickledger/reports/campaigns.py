@@ -5,14 +5,14 @@ Events are reduced to daily totals first, so every window here holds at most one
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from clickledger.functions.funnel import CLICK, CONVERSION, click_spend, type_counts
 from clickledger.functions.numbers import as_money, without_nan
 from clickledger.operators.dimensions import group_budgets
 from clickledger.operators.events import event_date, funnel_events
-from clickledger.operators.series import fill_gaps
+from clickledger.operators.series import gap_free
 from clickledger.sources.location import read_table, read_tables
 
 # A baseline flatter than this gives no meaningful z-score.
@@ -56,14 +56,22 @@ def unusual_days(tracking: DataFrame, baseline_days: int = 14, min_z: float = 3.
         .groupBy("campaign_id", F.unix_date(event_date()).alias("day"))
         .agg(click_spend())
     )
-    baseline = Window.partitionBy("campaign_id").orderBy("day").rowsBetween(-baseline_days, -1)
-    judged = fill_gaps(daily, "campaign_id", "day", ["spend"]).select(
+
+    def baselines(in_order: WindowSpec) -> dict[str, Column]:
+        before = in_order.rowsBetween(-baseline_days, -1)
+        return {
+            "baseline_mean": F.avg("spend").over(before),
+            "baseline_stddev": F.stddev_samp("spend").over(before),
+            "days_known": F.count("*").over(before),
+        }
+
+    judged = gap_free(daily, "campaign_id", "day", ["spend"], baseline_days, baselines).select(
         "campaign_id",
         F.date_from_unix_date("day").alias("event_date"),
         "spend",
-        F.avg("spend").over(baseline).alias("baseline_mean"),
-        F.stddev_samp("spend").over(baseline).alias("baseline_stddev"),
-        F.count("*").over(baseline).alias("days_known"),
+        "baseline_mean",
+        "baseline_stddev",
+        "days_known",
     )
     z_score = F.try_divide(F.col("spend") - F.col("baseline_mean"), "baseline_stddev")
     return (

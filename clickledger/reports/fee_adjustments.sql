@@ -13,6 +13,7 @@ WITH charges AS (
 rated AS (
     SELECT
         c.*,
+        t.id IS NOT NULL AS has_statement,
         CASE WHEN NOT isnan(t.percentage_of_click) THEN t.percentage_of_click ELSE 0 END AS billed,
         CASE
             WHEN h.company_id IS NULL THEN billed
@@ -30,6 +31,7 @@ SELECT
     company_id,
     date_trunc('month', event_date)::DATE AS month_start,
     sum(charge) AS spend,
+    bool_or(has_statement) AS was_billed,
     sum(charge * billed / 100) AS billed_fee,
     sum(charge * due / 100) AS due_fee,
     due_fee - billed_fee AS adjustment

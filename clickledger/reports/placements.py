@@ -60,23 +60,24 @@ def last_clicks(tracking: DataFrame, lookback_seconds: int = clock.DAY) -> DataF
     placed = tracking.where(has_placement())
     second, key = F.col("event_second"), F.lower("create_time")
     click = F.when(is_type(CLICK), F.struct(second.alias("second"), key.alias("key"), "bid"))
-    period = clock.period_of(second, lookback_seconds)
-    own_place = F.struct(period.alias("period"), second.alias("second"))
-    # Each click also competes for one slot that opens the following period.
-    before_any_second = F.lit(None).cast("bigint")
-    next_opening = F.struct((period + 1).alias("period"), before_any_second.alias("second"))
-    places = F.when(is_type(CLICK), F.array(own_place, next_opening)).otherwise(F.array(own_place))
     seconds = (
         funnel_events(placed, CLICK, CONVERSION)
-        .select("*", F.inline(places))
-        .groupBy(*PLACEMENT, "period", "second")
+        .groupBy(*PLACEMENT, second.alias("second"))
         .agg(F.max(click).alias("click"), F.bool_or(is_type(CONVERSION)).alias("converted"))
+        .withColumn("period", clock.period_of(F.col("second"), lookback_seconds))
     )
-    so_far = Window.partitionBy(*PLACEMENT, "period").orderBy(F.asc_nulls_first("second"))
+    in_order = Window.partitionBy(*PLACEMENT, "period").orderBy("second")
+    latest = F.last("click", ignorenulls=True).over(in_order)
+    # Two kinds of row go on: conversions, and each period's last second to open the next period.
+    onward = F.array(F.when(F.col("converted"), 0), F.when(F.col("closes"), 1))
     delay = F.col("second") - F.col("click.second")
     answers = (
-        seconds.withColumn("click", F.last("click", ignorenulls=True).over(so_far))
-        .where(F.col("converted") & (delay <= lookback_seconds))
+        seconds.withColumns({"click": latest, "closes": F.lead("second").over(in_order).isNull()})
+        .withColumn("ahead", F.explode(onward))
+        .dropna(subset="ahead")
+        .withColumn("period", F.col("period") + F.col("ahead"))
+        .withColumn("click", latest)
+        .where((F.col("ahead") == 0) & (delay <= lookback_seconds))
         .select(*PLACEMENT, "second", "click")
     )
     conversions = funnel_events(placed, CONVERSION).select(

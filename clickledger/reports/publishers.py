@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from clickledger.functions import clock
@@ -11,7 +11,7 @@ from clickledger.functions.numbers import sums, zero_if_absent
 from clickledger.operators.dimensions import job_owners
 from clickledger.operators.events import PLACEMENT, event_hour, funnel_events
 from clickledger.operators.joins import broadcast_if_small
-from clickledger.operators.series import fill_gaps
+from clickledger.operators.series import gap_free
 from clickledger.sources.location import read_table, read_tables
 
 # A time zone label that starts like "(UTC+05:30)".
@@ -52,23 +52,27 @@ def scorecard(tracking: DataFrame, publishers: DataFrame) -> DataFrame:
 def hourly_series(tracking: DataFrame) -> DataFrame:
     """Every hour from a publisher's first event to its last, with the going bid and 24-hour clicks.
 
-    The windows hold one row per hour, however busy the publisher is.
+    The going bid is carried along the hours that have events, before the gaps are filled.
     """
     hours = (
         funnel_events(tracking)
         .groupBy("publisher_id", event_hour())
         .agg(*type_counts(CLICK, CONVERSION), click_spend())
     )
-    in_order = Window.partitionBy("publisher_id").orderBy("event_hour")
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy("publisher_id").orderBy("event_hour")
+    going_bid = F.last(F.try_divide("spend", "clicks"), ignorenulls=True).over(so_far)
     amounts = ["clicks", "conversion", "spend"]
-    mean_bid = F.try_divide("spend", "clicks")
-    return fill_gaps(hours, "publisher_id", "event_hour", amounts).select(
+
+    def last_day(in_order: WindowSpec) -> dict[str, Column]:
+        return {"clicks_24h": F.sum("clicks").over(in_order.rowsBetween(-23, 0))}
+
+    priced = hours.withColumn("last_bid_set", going_bid)
+    return gap_free(priced, "publisher_id", "event_hour", amounts, 23, last_day).select(
         "publisher_id",
         F.timestamp_seconds(F.col("event_hour") * clock.HOUR).alias("hour_start"),
         *amounts,
-        F.last(mean_bid, ignorenulls=True).over(so_far).alias("last_bid_set"),
-        F.sum("clicks").over(in_order.rowsBetween(-23, 0)).alias("clicks_24h"),
+        "last_bid_set",
+        "clicks_24h",
     )
 
 
@@ -102,16 +106,21 @@ def sharing_grants(publishers: DataFrame) -> DataFrame:
     """The distinct companies that each publisher's JSON list names by an integer ``id``.
 
     Malformed text grants nothing. The parser stops at the end of the first value, so the text is
-    followed by a marker that it only reaches if nothing else trails the list.
+    followed by its own digest, which it cannot contain and which is reached only if nothing trails
+    the list. Only the ids are then parsed strictly, so a repeated name voids nothing.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), "data_sharing", F.lit(',"end"]')))
-    is_whole = F.try_variant_get(wrapped, "$[1]", "string") == "end"
-    items = F.when(is_whole, F.try_variant_get(wrapped, "$[0]", "array<variant>"))
-    listed_id = F.try_variant_get("item", "$.id", "variant")
+    text, marker = F.col("data_sharing"), F.md5("data_sharing")
+    wrapped = F.concat(F.lit("["), text, F.lit(',"'), marker, F.lit('"]'))
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    is_whole = F.get(F.from_json(wrapped, "array<string>", strict), 1) == marker
+    # A path with a single match gives no array, so two items without an integer id go in front.
+    padded = F.regexp_replace(text, r"\A\s*\[", '[{"id":""},{"id":""},')
+    ids = F.try_parse_json(F.when(is_whole, F.get_json_object(padded, "$[*].id")))
+    listed = F.explode(F.try_variant_get(ids, "$", "array<variant>")).alias("listed")
     return (
-        publishers.select(F.col("id").alias("publisher_id"), F.explode(items).alias("item"))
-        .where(F.schema_of_variant(listed_id) == "BIGINT")
-        .select("publisher_id", listed_id.try_cast("bigint").alias("company_id"))
+        publishers.select(F.col("id").alias("publisher_id"), listed)
+        .where(F.schema_of_variant("listed") == "BIGINT")
+        .select("publisher_id", F.col("listed").try_cast("bigint").alias("company_id"))
         .distinct()
     )
 

@@ -12,9 +12,11 @@ from clickledger.operators import running
 from clickledger.operators.components import connected_components
 from clickledger.operators.intervals import merge_intervals
 from clickledger.operators.overlaps import most_similar, neighbour_counts
+from clickledger.operators.series import gap_free
 from tests.brute_force import smallest_connected
 from tests.builders import frame
 from tests.comparison import assert_same_table, rows_of
+from tests.costs import moved_rows
 
 
 def numbers(spark, names, rows):
@@ -117,3 +119,28 @@ def test_most_similar_is_exact_at_any_pairing_limit(spark, groups_of, limit):
         best = sorted(entry for entry in scored if entry[2] >= 2)[:3]
         expected += [(a, rank, b, shared, -s) for rank, (s, b, shared) in enumerate(best, 1)]
     assert rows_of(most_similar(memberships(spark, groups_of), 3, limit)) == expected
+
+
+@pytest.mark.parametrize("operator", [neighbour_counts, lambda rows: most_similar(rows, 5)])
+def test_twice_the_members_in_mixed_large_groups_move_about_twice_the_rows(spark, operator):
+    rng, moved = random.Random(4), []
+    for members in (800, 1_600):
+        rows = memberships(spark, {n: set(rng.sample(range(24), 6)) for n in range(members)})
+        with moved_rows(spark) as counts:
+            operator(rows)
+        moved.append(counts)
+    assert all(moved[1][kind] < 2.7 * moved[0][kind] for kind in ("written", "shuffled")), moved
+
+
+@pytest.mark.parametrize("slice_steps", [2, 7, 1_000])
+def test_a_gap_free_series_is_the_same_at_any_slice_length(spark, slice_steps):
+    totals = {-9: 1, -8: 2, 0: 4, 30: 8}
+
+    def trailing(in_order):
+        return {"recent": F.sum("amount").over(in_order.rowsBetween(-3, 0))}
+
+    sparse = numbers(spark, ["key", "step", "amount"], [(1, *total) for total in totals.items()])
+    assert rows_of(gap_free(sparse, "key", "step", ["amount"], 3, trailing, slice_steps)) == [
+        (1, step, totals.get(step, 0), sum(totals.get(step - back, 0) for back in range(4)))
+        for step in range(-9, 31)
+    ]

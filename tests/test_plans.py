@@ -5,11 +5,14 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from clickledger import schemas
 from clickledger.operators import joins
 from clickledger.operators.ranking import top_per_group
 from clickledger.plans.event_log import extract_new_events, latest_event_time
-from clickledger.plans.fact import hourly_fact
+from clickledger.plans.fact import hourly_fact, merge_metrics
 from clickledger.reports.campaigns import group_budget_pacing
+from clickledger.reports.publishers import hourly_series
+from tests.builders import event, frame
 from tests.comparison import assert_same_table, rows_of
 
 SHUFFLE_JOINS_ONLY = {
@@ -49,6 +52,20 @@ def test_the_hourly_fact_reads_the_log_once_and_shuffles_only_totals(spark, samp
     assert "Python" not in plan and "Sort" not in plan
 
 
+def test_the_metric_tables_are_merged_after_one_scan_and_one_shuffle(spark, sample_dir, plan_of):
+    merged = merge_metrics(spark, sample_dir)
+    merged.collect()
+    final_plan = plan_of(merged).partition("== Initial Plan ==")[0]
+    assert final_plan.count("tracking.parquet") == final_plan.count("+- Exchange") == 1
+
+
+def test_the_hours_back_to_a_stray_key_are_spread_over_the_tasks(spark):
+    series = hourly_series(frame(spark, schemas.TRACKING, [event("1582-10-15"), event("2024-01-01")]))
+    tasks = series.withColumn("task", F.spark_partition_id()).groupBy("task")
+    hours = [count for _, count in tasks.agg(F.count("clicks_24h")).collect()]
+    assert sum(hours) == 3_867_601 and max(hours) < sum(hours) / 4
+
+
 def test_the_cursor_reaches_the_source(spark, sample_dir, plan_of):
     plan = plan_of(extract_new_events(spark, sample_dir))
     assert re.search(r"PushedFilters: \[.*GreaterThan\(ts,", plan)
