@@ -36,7 +36,7 @@ class SuffixAutomaton:
         self._recurs = recurs.tobytes()
 
     def repeated_spans(self, texts: Words, min_words: int) -> Spans:
-        """The maximal spans of ``texts``, of ``min_words`` or more, that occur twice in the shard."""
+        """The maximal spans of at least ``min_words`` that occur twice in the shard."""
         known = pc.index_in(texts.vocabulary, self._vocabulary).fill_null(-1).to_numpy()
         codes = known[texts.codes]
         # An unknown word ends every match, so only long enough runs of known ones are walked.

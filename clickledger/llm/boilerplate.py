@@ -59,7 +59,8 @@ def remove_boilerplate(
 
     Lines end at line feeds and are compared without the white space around them. Blank lines
     always stay, and so does a line exactly at ``ratio``. A null text stays null and has no lines.
-    Every row counts as a page of its host, be it empty or repeated; one without a host is unchanged.
+    Every row counts as a page of its host, be it empty or repeated; one without a host is
+    unchanged.
     """
     cleaned = _cleaned(docs, host, ratio, min_pages)
     return cleaned.select("row.doc_id", "text", "n_lines", "n_removed")

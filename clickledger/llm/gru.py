@@ -82,7 +82,8 @@ def backward(weights: Weights, run: Pass, d_logits: np.ndarray) -> tuple[Weights
     kept, transposed = 1 - update * run.live, weights["recurrent"].mT
     for step in range(len(d_states) - 1, 0, -1):
         thrice = np.concatenate([d_states[step]] * 3, axis=1)
-        d_states[step - 1] += d_states[step] * kept[step] + transposed @ (thrice * to_recurrent[step])
+        through_gates = transposed @ (thrice * to_recurrent[step])
+        d_states[step - 1] += d_states[step] * kept[step] + through_gates
 
     thrice = np.concatenate([d_states] * 3, axis=2)
     d_fed = thrice * to_fed

@@ -1,9 +1,10 @@
 """Sorting the suffixes of one shard, with their common prefixes, by external induced sorting.
 
 A *valley* is a place where the text has fallen and next rises. Once the suffixes at the valleys are
-in order, two sweeps through a priority queue induce the order of all the others, and the same sweeps
-induce each suffix's common prefix with its neighbour. The valleys are ordered by naming the
-stretches between them and sorting the suffixes of that text of names, which is at most half as long.
+in order, two sweeps through a priority queue induce the order of all the others, and the same
+sweeps induce each suffix's common prefix with its neighbour. The valleys are ordered by naming the
+stretches between them and sorting the suffixes of that text of names, which is at most half as
+long.
 
 This follows Bingmann, Fischer and Osipov, "Inducing suffix and LCP arrays in external memory"
 (2013), but pops a block of tuples at a time so that numpy does the work. Queues and sorted
@@ -283,7 +284,7 @@ def _matching(
 def _run_lengths(
     holds: Callable[[np.ndarray, np.ndarray], np.ndarray], limits: np.ndarray
 ) -> np.ndarray:
-    """For how many steps in a row ``holds(rows, steps)``, taking longer strides as rows drop out."""
+    """For how many steps in a row ``holds(rows, steps)``, in longer strides as rows drop out."""
     lengths = limits.astype(np.int64)
     rows, done = np.flatnonzero(limits > 0), 0
     while len(rows):

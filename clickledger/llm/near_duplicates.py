@@ -5,8 +5,8 @@ bucket may hold a large part of the corpus, so it is never expanded into pairs:
 
 1. Each node is compared with the one bucket leader that it meets most often. This linear step
    joins up nearly every group of near copies, however large.
-2. A bucket that still holds several components is cut into blocks, and pairs of blocks (*tiles*) are
-   screened by Hamming distance. Its largest component is never tiled against itself.
+2. A bucket that still holds several components is cut into blocks, and pairs of blocks (*tiles*)
+   are screened by Hamming distance. Its largest component is never tiled against itself.
 
 Both steps confirm on the full sets, in *panels* of bounded size, and return a spanning forest.
 """
@@ -35,11 +35,11 @@ def near_duplicate_groups(
 ) -> DataFrame:
     """Per row: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
 
-    A component is named after its smallest id, and the rows with that id are kept. Words lie between
-    ASCII white space, with A to Z in lower case. A text that is too short for a shingle has all its
-    words as its only one; a null or blank text has none and is linked with nothing. Rows that share
-    an id are judged by their own texts. A null id names a component only if it has no other.
-    ``block_nodes`` bounds a tile and does not change the result.
+    A component is named after its smallest id, and the rows with that id are kept. Words lie
+    between ASCII white space, with A to Z in lower case. A text that is too short for a shingle has
+    all its words as its only one; a null or blank text has none and is linked with nothing. Rows
+    that share an id are judged by their own texts. A null id names a component only if it has no
+    other. ``block_nodes`` bounds a tile and does not change the result.
     """
     kept = F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept")
     grouped = _grouped(docs, similarity, block_nodes)
@@ -72,8 +72,9 @@ def _grouped(docs: DataFrame, similarity: Similarity, block_nodes: int) -> DataF
         components = _Linker(texts, nodes, similarity, scratch).components(block_nodes)
         placed = _placed(nodes.select("node", "digest", "first"), components)
         firsts = placed.groupBy("component").agg(F.min("first").alias("first"))
-        groups = settle(join_summary(placed.drop("first"), firsts, "component"))
-        rows = join_salted(sketches, groups.select("digest", "first"), "digest", "left", counts=nodes)
+        named = join_summary(placed.drop("first"), firsts, "component")
+        groups = settle(named.select("digest", "first"))
+        rows = join_salted(sketches, groups, "digest", "left", counts=nodes)
     return rows.withColumns(
         {
             "component_id": F.coalesce("first.doc_id", "doc_id"),
@@ -99,7 +100,8 @@ class _Linker:
         self._members = settle(join_salted(probes, shared, "bucket", counts=shared), scratch)
 
         met = nodes.join(self._members.select("node").distinct(), "node", "left_semi")
-        self._suspects = materialize(met.select("node", "n_shingles", "signature", "first.key"), scratch)
+        suspects = met.select("node", "n_shingles", "signature", "first.key")
+        self._suspects = materialize(suspects, scratch)
         wanted = broadcast_if_small(self._suspects.select("node", "key"))
         self._texts = settle(texts.join(wanted, "key").select("node", "text").distinct(), scratch)
 

@@ -36,8 +36,8 @@ _EXACT_IN_DOUBLE = 2.0**52
 class Tiling:
     """How the join is cut up, none of which changes its result.
 
-    ``max_pivots`` bounds all that is collected or broadcast: 16 sampled rows and ``k + 1`` distances
-    per pivot, and at most one route for each pair of pivots.
+    ``max_pivots`` bounds all that is collected or broadcast: 16 sampled rows and ``k + 1``
+    distances per pivot, and at most one route for each pair of pivots.
     """
 
     max_pivots: int = 512
@@ -49,7 +49,7 @@ TILING = Tiling()
 
 
 def quantized(vector: Column | str, scale: int) -> Column:
-    """Each component as ``floor(scale * x)``; null where it is null, not finite or beyond a long."""
+    """Each component as ``floor(scale * x)``; null if it is null, not finite or too large."""
 
     def component(value: Column) -> Column:
         scaled = value.cast("double") * scale
@@ -167,7 +167,7 @@ def _routes(
 
 
 def _dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
-    """Put each row in one slice of its ``own`` side, and copy it to every slice of the ``other``."""
+    """Put each row in one slice of its ``own`` side, and in every slice of the ``other``."""
     return rows.select(
         "vec_id",
         "vector",

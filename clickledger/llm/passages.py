@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from clickledger.llm.arrays import changes, over_windows, window_hashes
 from clickledger.llm.tasks import map_groups, map_texts, settle
 from clickledger.llm.texts import SPANS_TYPE, Bytes, Spans, Texts, Words
-from clickledger.operators.joins import broadcast_if_small, join_salted, join_summary
+from clickledger.operators.joins import broadcast_if_small, join_salted
 from clickledger.workspace import materialize, scratch_folder
 
 # Given a shard's passages and whether each has copies, finds the spans that repeated windows cover.
@@ -128,7 +128,7 @@ class Passages:
 
         def search_shard(shard: pa.RecordBatch) -> pa.RecordBatch:
             spans = search(Texts.of(shard["text"]), shard["copies"].to_numpy() > 1).merged()
-            return pa.record_batch({"passage": shard["passage"], "spans": spans.to_arrow(len(shard))})
+            return shard.select(["passage"]).append_column("spans", spans.to_arrow(len(shard)))
 
         def searched(passages: DataFrame) -> DataFrame:
             schema = f"passage binary, spans {SPANS_TYPE}"

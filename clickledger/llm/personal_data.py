@@ -27,8 +27,8 @@ _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _ANY_IDENTIFIER = r"@|[0-9]"
 
-_SPANS = pa.list_(
-    pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "disguised": pa.bool_()})
+_SPAN = pa.struct(
+    {"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "disguised": pa.bool_()}
 )
 
 
@@ -106,8 +106,8 @@ def _scan(batch: pa.RecordBatch) -> pa.RecordBatch:
     return pa.record_batch(
         {
             "doc_id": batch["doc_id"],
-            "spans": pa.array(spans, _SPANS),
-            "redacted": pc.coalesce(pa.array(redacted, pa.string()), batch["text"].cast(pa.string())),
+            "spans": pa.array(spans, pa.list_(_SPAN)),
+            "redacted": pc.coalesce(pa.array(redacted, batch["text"].type), batch["text"]),
         }
     )
 

@@ -63,7 +63,8 @@ def write_sequences(
     waiting, total = np.empty(0, dtype), 0
     with _writer(uri, schema) as sequences, _writer(uri + _INDEX_SUFFIX, _INDEX) as index:
         for doc_ids, lengths, ids in documents:
-            index.write(pa.record_batch([doc_ids, total + offsets_of(lengths)[:-1], lengths], _INDEX))
+            starts = total + offsets_of(lengths)[:-1]
+            index.write(pa.record_batch([doc_ids, starts, lengths], _INDEX))
             waiting, total = np.concatenate([waiting, ids]), total + len(ids)
             while len(waiting) >= batch_tokens:
                 sequences.write(as_batch(waiting[:batch_tokens]))
@@ -74,7 +75,7 @@ def write_sequences(
 
 
 class SequenceFile:
-    """Random access to one file. A local one is memory-mapped; others are read a batch at a time."""
+    """Random access to one file. A local one is memory-mapped; others are read by batch."""
 
     def __init__(self, uri: str) -> None:
         self._uri = uri
@@ -103,8 +104,9 @@ class SequenceFile:
         """A stretch of the file's ids, across sequences."""
         batch_tokens = self._batch_sequences * self.sequence_length
         first, last = start // batch_tokens, (end - 1) // batch_tokens
-        batches = [self._get_batch(n)["input_ids"].values.to_numpy() for n in range(first, last + 1)]
-        return np.concatenate(batches)[start - first * batch_tokens : end - first * batch_tokens]
+        batches = map(self._get_batch, range(first, last + 1))
+        ids = np.concatenate([batch["input_ids"].values.to_numpy() for batch in batches])
+        return ids[start - first * batch_tokens : end - first * batch_tokens]
 
     def _get_batch(self, number: int) -> pa.RecordBatch:
         if number != self._number:

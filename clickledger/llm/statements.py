@@ -42,7 +42,9 @@ windows AS (
     FROM words
     WINDOW onward AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 34 FOLLOWING)
 ),
-repeats AS (SELECT *, is_whole AND count(*) OVER (PARTITION BY content) > 1 AS repeats FROM windows),
+repeats AS (
+    SELECT *, is_whole AND count(*) OVER (PARTITION BY content) > 1 AS repeats FROM windows
+),
 judged AS (
     SELECT *, bool_or(repeats) OVER (PARTITION BY doc_id ORDER BY place ROWS 34 PRECEDING) AS goes
     FROM repeats

@@ -46,12 +46,12 @@ def remove_repeated_words(
 ) -> DataFrame:
     """Remove each word under a sequence of ``min_words`` that also starts anywhere else.
 
-    Returns per row ``doc_id``, ``n_words``, the maximal removed ``spans`` in words and the remaining
-    ``text``. That keeps its white space, unless ``single_spaces`` asks for one space between words.
-    Words lie between ASCII white space and are compared unchanged. All occurrences go, also
-    overlapping ones in one text, and no match crosses two texts. Null counts as empty. Every row is
-    a document of its own, so a repeated row is a copy; null and repeated ids are passed through.
-    ``sharding`` and ``broadcast_passages`` do not change the result.
+    Returns per row ``doc_id``, ``n_words``, the maximal removed ``spans`` in words and the
+    remaining ``text``. That keeps its white space, unless ``single_spaces`` asks for one space
+    between words. Words lie between ASCII white space and are compared unchanged. All occurrences
+    go, also overlapping ones in one text, and no match crosses two texts. Null counts as empty.
+    Every row is a document of its own, so a repeated row is a copy; null and repeated ids are
+    passed through. ``sharding`` and ``broadcast_passages`` do not change the result.
     """
     texts = keyed_bytes(docs)
     with scratch_folder(docs.sparkSession, "substrings") as scratch:

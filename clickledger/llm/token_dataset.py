@@ -38,10 +38,10 @@ def write_token_dataset(
 ) -> DataFrame:
     """Write the ids of every text, each followed by ``end_id``, in ascending order of ``doc_id``.
 
-    Returns the manifest: per ``file`` its ``n_tokens``, ``n_sequences``, and the ``first_token`` and
-    ``first_sequence`` in the whole dataset. ``folder`` must not hold a dataset yet. A null or empty
-    text gives just the end id. Every row is written: null ids last, and rows that share an id in the
-    order of a hash of their text. An empty table gives an empty manifest.
+    Returns the manifest: per ``file`` its ``n_tokens``, ``n_sequences``, and the ``first_token``
+    and ``first_sequence`` in the whole dataset. ``folder`` must not hold a dataset yet. A null or
+    empty text gives just the end id. Every row is written: null ids last, and rows that share an id
+    in the order of a hash of their text. An empty table gives an empty manifest.
     """
     spark = docs.sparkSession
     folder, definition = _qualified(spark, folder), share_tokenizer(spark, tokenizer_path)

@@ -20,10 +20,12 @@ from clickledger.llm.rows import valid_text
 from clickledger.llm.tasks import BATCH_BYTES, ship_library, text_lengths
 from clickledger.llm.texts import Texts, Words
 
-# Each worker remembers the ids of this many words, in about 80 MB.
+# Each worker remembers the ids of this many words of up to this length, in about 80 MB.
 _REMEMBERED_WORDS = 600_000
+_REMEMBERED_BYTES = 32
 
-_PROBE = " It's  a test,\tof 12 wörds'\r\n\n's .. ! \v\f e ́ x  "
+# Only a tokenizer that drops all white space encodes this text as it does its words.
+_PROBE = " It's  a test,\tof 12 wörds'\r\n\n's .. ! \v\f e \u0301 x  "
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -43,7 +45,8 @@ def token_count(spark: SparkSession, tokenizer_path: str) -> Column:
 
     @F.arrow_udf("long")
     def count_tokens(texts: pa.Array) -> pa.Array:
-        encoder, parts = encoder_for(definition.value), slices_within(text_lengths(texts), BATCH_BYTES)
+        encoder = encoder_for(definition.value)
+        parts = slices_within(text_lengths(texts), BATCH_BYTES)
         return pa.array(np.concatenate([np.diff(encoder.encode(texts[part])[1]) for part in parts]))
 
     return count_tokens(valid_text())
@@ -83,8 +86,8 @@ class Encoder:
         fresh = self._encoded([words[place].decode() for place in places])
         for place, found in zip(places, fresh, strict=True):
             ids[place] = found
-        room = _REMEMBERED_WORDS - len(self._known)
-        self._known.update(islice(((words[p], ids[p]) for p in places if len(words[p]) <= 32), room))
+        short = ((words[p], ids[p]) for p in places if len(words[p]) <= _REMEMBERED_BYTES)
+        self._known.update(islice(short, _REMEMBERED_WORDS - len(self._known)))
         return pa.array(ids, pa.large_binary())
 
     def _encoded(self, texts: list[str]) -> list[bytes]:

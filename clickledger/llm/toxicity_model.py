@@ -200,10 +200,8 @@ class ToxicityModel:
         settings = self._settings
         network, embeddings = gru.Adam(self._weights), gru.Adam(self._embeddings)
         for step in range(settings.steps):
-            drawn = [
-                self._windows(texts.take(random.choice(len(texts), settings.texts_per_class)), label)
-                for label, texts in enumerate(classes)
-            ]
+            rows = [random.choice(len(texts), settings.texts_per_class) for texts in classes]
+            drawn = [self._windows(classes[label].take(rows[label]), label) for label in (0, 1)]
             of_network, of_embeddings = self._gradients(drawn)
             cooling = min(1, 2 * (1 - step / settings.steps))
             network.step(of_network, settings.rate * cooling)

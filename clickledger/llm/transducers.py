@@ -40,9 +40,10 @@ _DIGITS = {name: str(n) for names in _DIGIT_NAMES for n, name in enumerate(names
 _DIGITS["oh"] = "0"
 _DIGIT_NAME = "|".join(_DIGITS)
 _DIGIT = rf"(?:{_DIGIT_NAME}|[0-9]++)\b"
+_DIGIT_GAP = rf"(?: (?:{_DOT_NAMES}) |[ ,.-]{{1,2}})"
 
 _BEYOND_LATIN = re.compile(r"[^\x00-\x7f\xc0-\xff]")
-_DIGIT_RUN = re.compile(rf"\b(plus[ -]?)?{_DIGIT}(?:(?:[ ,.-]{{1,2}}| (?:{_DOT_NAMES}) ){_DIGIT}){{2,}}+", re.I)
+_DIGIT_RUN = re.compile(rf"\b{_DIGIT}(?:{_DIGIT_GAP}{_DIGIT}){{2,}}+", re.I)
 _PLUS_DIGITS = re.compile(r"\bplus ?(?=[0-9])", re.I)
 _RUN_PART = re.compile(r"([^\W\d]+|[0-9]+)([ ,.-]*)")
 
@@ -140,9 +141,7 @@ def spelled_email(text: str) -> Iterator[Edit]:
 CASCADE: dict[Transducer, str] = {
     homoglyphs: _BEYOND_LATIN.pattern,
     bracketed_signs: f"(?i){_BRACKETED.pattern}",
-    spelled_digits: (
-        rf"(?i)(?:{_DIGIT_NAME}|[0-9])(?:(?:[ ,.-]+| (?:{_DOT_NAMES}) )(?:{_DIGIT_NAME}|[0-9]+)){{2}}"
-    ),
+    spelled_digits: rf"(?i)(?:{_DIGIT_NAME}|[0-9])(?:{_DIGIT_GAP}(?:{_DIGIT_NAME}|[0-9]+)){{2}}",
     spelled_plus: r"(?i)plus ?[0-9]",
     spelled_address: rf"(?i)[0-9]{_LOOSE_DOT}[0-9]",
     spelled_email: rf"(?i)[a-z0-9-]{_ANY_DOT}(?:{_TOP_LEVEL_DOMAINS})",

@@ -12,6 +12,8 @@ from typing import NamedTuple
 
 import numpy as np
 
+from clickledger.llm.arrays import slices_within
+
 # Bounds are widened by this share of the radius, far more than rounding can take from them.
 _TOLERANCE = 1e-5
 _REFINEMENTS = 5
@@ -53,7 +55,7 @@ class Summary(NamedTuple):
 
 @dataclass(frozen=True)
 class Cells:
-    """What is known of all cells. ``closest`` has each one's least data distances, padded by inf."""
+    """What is known of all cells. ``closest`` has their least data distances, padded by inf."""
 
     pivots: np.ndarray
     radius: float
@@ -67,7 +69,7 @@ class Cells:
         free = np.flatnonzero(self.queries.counts)
         while len(free):
             free = free[np.argsort(apart[free[-1], free], kind="stable")]
-            taken = max(1, np.searchsorted(self.queries.counts[free].cumsum(), group_queries, "right"))
+            taken = next(slices_within(self.queries.counts[free], group_queries)).stop
             groups.append(free[:taken])
             free = free[taken:]
         return groups

@@ -19,7 +19,9 @@ def removed_units(texts: Sequence[bytes | tuple], window: int) -> list[list[bool
 
 
 def runs_of(marks: Sequence[bool]) -> list[tuple[int, int]]:
-    runs = [list(places) for is_set, places in groupby(range(len(marks)), marks.__getitem__) if is_set]
+    runs = [
+        list(places) for is_set, places in groupby(range(len(marks)), marks.__getitem__) if is_set
+    ]
     return [(places[0], places[-1] + 1) for places in runs]
 
 

@@ -12,7 +12,19 @@ from pyspark.sql import functions as F
 DOCUMENTS = pa.schema({"doc_id": pa.int64(), "text": pa.string(), "source": pa.string()})
 
 # Names that the operators use for columns of their own, and one that needs quoting.
-CLASHING = ["key", "row", "count", "host", "lines", "spans", "hash", "node", "score", "length", "a.b"]
+CLASHING = [
+    "key",
+    "row",
+    "count",
+    "host",
+    "lines",
+    "spans",
+    "hash",
+    "node",
+    "score",
+    "length",
+    "a.b",
+]
 
 Row = tuple[int | None, str | None, str | None]
 
@@ -25,7 +37,9 @@ def documents(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
 
 def prose(rng: random.Random, words: int) -> str:
     """Words that almost never recur, some with letters of two bytes."""
-    return " ".join("".join(rng.choices("abcdefghijklmnoéü", k=rng.randint(3, 7))) for _ in range(words))
+    return " ".join(
+        "".join(rng.choices("abcdefghijklmnoéü", k=rng.randint(3, 7))) for _ in range(words)
+    )
 
 
 def edited(rng: random.Random, text: str, edits: int) -> str:

@@ -36,7 +36,9 @@ def test_a_shard_far_beyond_the_memory_budget_is_sorted_on_disk(folder):
     text[:500_000] = text[500_000:-1] = np.random.default_rng(0).integers(1, 30, 500_000)
     tracemalloc.start()
     try:
-        repeats = sum(int((common == 50).sum()) for _, common in descending_suffixes(text, 50, disk))
+        repeats = sum(
+            int((common == 50).sum()) for _, common in descending_suffixes(text, 50, disk)
+        )
         _, peak = tracemalloc.get_traced_memory()
     finally:
         tracemalloc.stop()

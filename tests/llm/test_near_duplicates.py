@@ -16,7 +16,8 @@ from tests.llm.corpora import documents, edited, in_order, odd_rows, prose
 
 def related_rows(rng):
     """Tight and loose groups, a chain, texts that only share a passage, and borderline pairs."""
-    tight, loose, passage, chain = prose(rng, 300), prose(rng, 120), prose(rng, 80), [prose(rng, 200)]
+    tight, loose, passage = prose(rng, 300), prose(rng, 120), prose(rng, 80)
+    chain = [prose(rng, 200)]
     for _ in range(25):
         chain.append(edited(rng, chain[-1], 4))
     texts = [tight] * 20 + [edited(rng, tight, 2) for _ in range(60)] + chain
@@ -53,7 +54,9 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark, rng):
     assert in_order(result.collect()) == in_order(documents(spark, kept).collect())
 
 
-@pytest.mark.parametrize("index", [HammingIndex(), HammingIndex(4, 6, 8, 2), HammingIndex(8, 8, 2, 0)])
+@pytest.mark.parametrize(
+    "index", [HammingIndex(), HammingIndex(4, 6, 8, 2), HammingIndex(8, 8, 2, 0)]
+)
 def test_every_pair_within_the_distance_meets_and_is_reported_once(spark, index):
     """The differences are spread as evenly as can be, which is the worst case."""
     random = np.random.default_rng(0)
@@ -64,13 +67,16 @@ def test_every_pair_within_the_distance_meets_and_is_reported_once(spark, index)
     assert set(symbols[1:].sum(axis=(1, 2))) == {index.max_distance}
     packed = (symbols << np.arange(index.chunk_symbols, dtype=np.uint64) * index.bits).sum(axis=2)
     table = pa.table({"node": range(30), "signature": packed.view(np.int64).tolist()})
-    buckets = F.flatten(F.transform("signature", lambda chunk, number: index.buckets(number, chunk)))
+    buckets = F.flatten(
+        F.transform("signature", lambda chunk, number: index.buckets(number, chunk))
+    )
     probes = dict(spark.createDataFrame(table).select("node", buckets).collect())
 
     unpacked, wanted = index.symbols(table["signature"].combine_chunks()), np.ones((1, 1), bool)
     for node in range(1, 30):
         shared = set(probes[0]) & set(probes[node])
-        assert sum(index.close_pairs(b, unpacked[:1], unpacked[[node]], wanted) for b in shared) == 1
+        pair = unpacked[:1], unpacked[[node]]
+        assert sum(index.close_pairs(bucket, *pair, wanted) for bucket in shared) == 1
 
 
 def test_clusters_are_joined_across_tasks(spark, rng, tmp_path):

@@ -11,7 +11,9 @@ from tests.llm.corpora import in_order
 
 def vectors(spark, rows):
     table = spark.createDataFrame(rows, "vec_id long, vector array<long>")
-    return table.withColumns(dict.fromkeys(["cell", "distance", "rank", "group", "place"], F.lit("x")))
+    return table.withColumns(
+        dict.fromkeys(["cell", "distance", "rank", "group", "place"], F.lit("x"))
+    )
 
 
 def clustered(count):
@@ -49,7 +51,7 @@ def test_scores_beyond_a_double_are_exact_and_short_lists_are_whole(spark):
 def test_the_bounds_keep_distant_clusters_from_being_replicated():
     points = clustered(2_000)
     radius = np.linalg.norm(points, axis=1).max()
-    data = voronoi.lifted(np.rint(points * radius / np.linalg.norm(points, axis=1)[:, None]), radius, True)
+    data = voronoi.lifted(points, radius, True)
     pivots = voronoi.choose_pivots(data[:400], 16)
     apart = voronoi.distances(data, pivots)
     own = [np.sort(apart.min(axis=1)[apart.argmin(axis=1) == n]) for n in range(len(pivots))]

@@ -33,7 +33,9 @@ def packed(docs):
 
 def test_every_token_has_one_place_and_no_bin_has_a_conflict(spark, rng):
     copy = prose(rng, 10)
-    rows = [(n, prose(rng, rng.randrange(1, 300)), rng.choice("aaaaabcdefghijk")) for n in range(400)]
+    rows = [
+        (n, prose(rng, rng.randrange(1, 300)), rng.choice("aaaaabcdefghijk")) for n in range(400)
+    ]
     rows += [(500 + n, copy, None) for n in range(30)] + odd_rows(rng)
     pieces = packed(documents(spark, rows))
 
@@ -42,7 +44,8 @@ def test_every_token_has_one_place_and_no_bin_has_a_conflict(spark, rng):
         for doc_id, text, _ in rows
         for start in range(0, len(text or " "), 1_000)
     ]
-    assert in_order((p.doc_id, p.piece, p.token_start, p.n_tokens) for p in pieces) == in_order(expected)
+    found = [(piece.doc_id, piece.piece, piece.token_start, piece.n_tokens) for piece in pieces]
+    assert in_order(found) == in_order(expected)
     assert all((piece.bin_id is None) == (piece.n_tokens == 0) for piece in pieces)
 
     bins = defaultdict(list)

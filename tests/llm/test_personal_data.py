@@ -3,7 +3,6 @@
 import hashlib
 import re
 
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -20,7 +19,7 @@ DISGUISED = [
     ("email", "jane@example[.]com"),
     ("email", "juan arroba ejemplo punto es"),
     ("email", "jаne＠ехample．com"),
-    ("email", "ja​ne@exam­ple.com"),
+    ("email", "ja\u200bne@exam\u00adple.com"),
     ("email", "oﬃce@example.com"),
     ("ip", "192 dot 0 dot 2 dot 17"),
     ("ip", "192[.]0[.]2[.]17"),
@@ -59,8 +58,23 @@ def plain_spans(text):
     ]
 
 
-pieces = ["a", "_", "@", ".", "b.c", "-", " ", "+", "(", "1", "25", "0256", "1.2", "4111111111111111"]
-pieces += ["😀", "​", "ﬃ", " at ", " dot ", "com", "[at]", "one ", "plus "]
+pieces = [
+    "a",
+    "_",
+    "@",
+    ".",
+    "b.c",
+    "-",
+    " ",
+    "+",
+    "(",
+    "1",
+    "25",
+    "0256",
+    "1.2",
+    "4111111111111111",
+]
+pieces += ["😀", "\u200b", "ﬃ", " at ", " dot ", "com", "[at]", "one ", "plus "]
 
 
 @settings(deadline=None, max_examples=1_500, database=None, derandomize=True)
@@ -72,11 +86,13 @@ def test_plain_spans_equal_the_plain_patterns_and_all_lie_in_the_text(text):
 
 
 def test_disguised_identifiers_map_back_to_their_source_characters(spark):
-    texts = [f"😀 ﬁrst​: {hidden}; é" for _, hidden in DISGUISED]
+    texts = [f"😀 ﬁrst\u200b: {hidden}; é" for _, hidden in DISGUISED]
     rows = find_personal_data(documents(spark, enumerate(texts))).orderBy("doc_id").collect()
     for row, text, (kind, hidden) in zip(rows, texts, DISGUISED, strict=True):
-        assert [(s.kind, text[s.start : s.end]) for s in row.spans if s.disguised] == [(kind, hidden)]
-        assert row.redacted == f"😀 ﬁrst​: [{kind.upper()}]; é"
+        assert [(s.kind, text[s.start : s.end]) for s in row.spans if s.disguised] == [
+            (kind, hidden)
+        ]
+        assert row.redacted == f"😀 ﬁrst\u200b: [{kind.upper()}]; é"
 
 
 def test_each_disguise_is_noticed_on_its_own(spark):
@@ -86,7 +102,13 @@ def test_each_disguise_is_noticed_on_its_own(spark):
 
 
 def test_prose_odd_rows_and_very_long_runs_are_left_alone(spark, rng):
-    runs = ["a" * 1_000_000 + "@", "7" * 1_000_000, "@" * 200_000, "one " * 50_000, " at a." * 50_000]
+    runs = [
+        "a" * 1_000_000 + "@",
+        "7" * 1_000_000,
+        "@" * 200_000,
+        "one " * 50_000,
+        " at a." * 50_000,
+    ]
     rows = [*enumerate(HARMLESS + runs), *odd_rows(rng)]
     expected = [(row[0], [], row[1] or "") for row in rows]
     assert in_order(find_personal_data(documents(spark, rows)).collect()) == in_order(expected)
@@ -98,7 +120,9 @@ def test_the_job_equals_the_plain_patterns_on_the_sample(spark, sample_dir, samp
     for row, text in zip(rows, sample_texts.values(), strict=True):
         spans = plain_spans(text)
         listed = [f"{kind}:{start}:{end}" for kind, start, end in spans]
-        counts = [sum(span[0] == kind for span in spans) for kind in ("email", "ip", "card", "phone")]
+        counts = [
+            sum(span[0] == kind for span in spans) for kind in ("email", "ip", "card", "phone")
+        ]
         assert row[1:6] == (*counts, hashlib.sha256(",".join(listed).encode()).hexdigest())
         assert set(listed) <= set(row.spans.split(","))
     assert any(row.spans for row in rows)

@@ -30,7 +30,12 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, rng, tmp_path)
     item, clean = prose(rng, 25), [prose(rng, 100) for _ in range(200)]
     texts = [f"{text}\nAll rights reserved." for text in clean]
     texts += [f"{prose(rng, 30)} nincompoop {prose(rng, 30)} dunderhead" for _ in range(50)]
-    texts += ["All rights reserved.", clean[0], edited(rng, clean[1], 1), f"{prose(rng, 90)} {item}"]
+    texts += [
+        "All rights reserved.",
+        clean[0],
+        edited(rng, clean[1], 1),
+        f"{prose(rng, 90)} {item}",
+    ]
     rows = [(n, text, "web") for n, text in enumerate(texts)] + odd_rows(rng)
     folder = write_corpus(tmp_path, rows, {n: int(n >= 200) for n in range(10, 240)}, [item])
 

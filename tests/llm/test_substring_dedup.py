@@ -26,7 +26,10 @@ def test_an_automaton_finds_what_occurs_twice_in_its_shard(shard, window):
 
 
 @pytest.mark.parametrize(
-    "plan", [{}, {"sharding": Sharding(5_000, 3_000), "broadcast_passages": 2}], ids=["wide", "narrow"]
+    "plan", [{}, {"sharding": Sharding(5_000, 3_000), "broadcast_passages": 2}], ids=[
+        "wide",
+        "narrow",
+    ]
 )
 def test_removal_equals_brute_force_whatever_is_broadcast(spark, rng, plan):
     rows = repetitive_rows(rng)

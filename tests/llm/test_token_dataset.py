@@ -14,9 +14,9 @@ from clickledger.llm.tokens import Encoder, tokenizer_file
 from tests.llm.corpora import documents, in_order, odd_rows, prose
 
 TRICKY = [
-    'He said "it\'s" fine\x1c… ΟΔΟΣ İ',
+    'He said "it\'s"\u00a0fine\x1c…\u2003ΟΔΟΣ İ',
     "a<|endoftext|>b <|ENDOFTEXT|>",
-    "e ́ é 12,5\x85x",
+    "e \u0301 e\u0301 12,5\x85x",
     "",
     " \n",
 ]
@@ -48,7 +48,9 @@ def test_a_round_trip_keeps_every_row_in_order(spark, configure, rng, tokenizer_
     ids = plain_ids(tokenizer_path, [row[1] or "" for row in rows])
     expected = [(row[0], [*own, 1]) for row, own in zip(rows, ids)]
     assert in_order((row.doc_id, row.ids) for row in found) == in_order(expected)
-    assert [row.doc_id for row in found] == sorted((r[0] for r in rows), key=lambda n: (n is None, n))
+    assert [row.doc_id for row in found] == sorted(
+        (r[0] for r in rows), key=lambda n: (n is None, n)
+    )
     assert [row.start for row in found] == [0, *accumulate(len(row.ids) for row in found[:-1])]
 
     stream, sequences = [], 0
@@ -74,7 +76,9 @@ def test_any_sequence_is_read_without_a_copy(spark, rng, tokenizer_path, tmp_pat
         write_token_dataset(docs, str(tmp_path), tokenizer_path, 1)
 
 
-def test_the_job_equals_plain_encoding_of_the_sample(spark, sample_dir, sample_texts, tokenizer_path):
+def test_the_job_equals_plain_encoding_of_the_sample(
+    spark, sample_dir, sample_texts, tokenizer_path
+):
     ids = [np.array([*own, 1], "<u4") for own in plain_ids(tokenizer_path, sample_texts.values())]
     starts = accumulate(map(len, ids), initial=0)
     expected = zip(sample_texts, starts, map(len, ids), map(zlib.crc32, ids))

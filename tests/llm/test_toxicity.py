@@ -74,7 +74,9 @@ def test_odd_rows_are_scored_and_kept(spark, model, rng):
         ([(1, 1), (2, 0)], SampleBounds(clean=1, toxic=1, bytes_per_id=3), 0.5),
     ],
 )
-def test_without_two_classes_in_the_sample_the_score_is_the_toxic_share(spark, labels, bounds, score):
+def test_without_two_classes_in_the_sample_the_score_is_the_toxic_share(
+    spark, labels, bounds, score
+):
     docs = documents(spark, [(1, "some words"), (2, "other words"), (3, None)])
     model = fit_toxicity(docs, labelled(spark, labels), bounds)
     assert in_order(score_toxicity(docs, model).collect()) == [(1, score), (2, score), (3, 0.0)]
