@@ -3,8 +3,8 @@
     spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py DATA_DIR OUTPUT
 
 Each stage is written to the shared folder and read back as the next one's input, so a lost executor
-costs only its tasks of the current stage. All stages but the last return the columns of their input.
-They treat null, empty, very long and repeated rows as the operators that they call describe.
+costs only its tasks of the current stage. All stages but the last return the columns of their
+input. They treat null, empty, very long and repeated rows as the operators that they call describe.
 """
 
 from __future__ import annotations
