@@ -76,7 +76,9 @@ def cycle(
 ) -> object:
     """Generate events into the event table, then stage and load all that is new."""
     events = open_target(spark, tracking, schemas.TRACKING, retention_date())
-    chain = Chain(spark, jobs, publishers, events, staging, open_target(spark, table, NUMBERED_FACT))
+    chain = Chain(
+        spark, jobs, publishers, events, staging, open_target(spark, table, NUMBERED_FACT)
+    )
     return [asdict(receipt) for receipt in chain.run(run_no, run_time, count, seed)]
 
 

@@ -61,7 +61,9 @@ def robot_scores(tracking: DataFrame, publishers: DataFrame, threshold: float =
     norms = hours.groupBy("publisher_id").agg(usual_rate.alias("usual_rate"))
     if_evenly_spread = 1 + (F.col("clicks") - 1) / 60
     clicked, volume = hours.where("clicks > 0"), F.log("clicks")
-    habits = clicked.groupBy(*PLACEMENT).agg(F.sum(volume).alias("volume"), F.count("*").alias("hours"))
+    habits = clicked.groupBy(*PLACEMENT).agg(
+        F.sum(volume).alias("volume"), F.count("*").alias("hours")
+    )
     typical_volume = F.try_divide(F.col("volume") - volume, F.col("hours") - 1)
     evidence = join_summary(join_summary(clicked, habits, PLACEMENT), norms, "publisher_id").select(
         *PLACEMENT,
@@ -91,7 +93,7 @@ def detect_click_fraud(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _hourly_patterns(tracking: DataFrame, publishers: DataFrame) -> DataFrame:
-    """Totals per placement and hour. Timing comes from counts per minute, at most 60 to a window."""
+    """Totals per placement and hour. Timing comes from the hour's counts per minute."""
     off_price = (F.col("bid") < F.col("min_bid")) | (F.col("bid") > F.col("max_bid"))
     hour_start = F.timestamp_seconds(clock.period_of(F.col("minute"), 60) * clock.HOUR)
     in_order = Window.partitionBy(*PLACEMENT, "hour_start").orderBy("minute")

@@ -52,8 +52,8 @@ def job_recommendations(
     """``k`` new jobs for each user who applied before ``holdout_start``, learnt from that time.
 
     Quality is the number of users who later applied to one of them. The baseline recommends the
-    jobs with the most applicants. A greater ``link_distance`` gives more and weaker links, at a cost
-    in proportion.
+    jobs with the most applicants. A greater ``link_distance`` gives more and weaker links, at a
+    cost in proportion.
     """
     pairs = (
         applications.select("user_id", "job_id", "created_date")
@@ -79,7 +79,7 @@ def job_recommendations(
 
 
 def job_links(history: DataFrame, distance: int, slice_length: int = _SLICE_LENGTH) -> DataFrame:
-    """How often (``count``) ``source`` and ``job_id`` lie within ``distance`` in a user's history."""
+    """The ``count`` of histories in which ``source`` and ``job_id`` lie within ``distance``."""
     order = ["applied_at", "job_id"]
     numbered = with_running(
         with_range_slices(history.select("user_id", *order), "user_id", *order),

@@ -65,9 +65,10 @@ def join_salted(
     """An inner or left join of two large tables that spreads the hot keys of ``rows`` over tasks.
 
     A hot key's rows are salted by the task that read them, which a retry repeats, and its lookup
-    rows are copied once per salt. ``counts`` gives each ``key`` once, with its ``count``; by default they
-    are estimated from a sample of ``rows``. They only steer the work and never change the result.
-    As many keys are salted as can be broadcast, so any other holds a negligible share of the rows.
+    rows are copied once per salt. ``counts`` gives each ``key`` once, with its ``count``; by
+    default they are estimated from a sample of ``rows``. They only steer the work and never change
+    the result. As many keys are salted as can be broadcast, so any other holds a negligible share
+    of the rows.
     """
     if counts is None:
         estimate = (F.count("*") / _SAMPLE_SHARE).alias("count")

@@ -103,7 +103,7 @@ class _Cohorts:
         self._seats = materialize(seats.distinct(), scratch)
 
     def with_shared_large(self, pairs: DataFrame) -> DataFrame:
-        """Add ``shared_large``, by looking up the groups of the cohort that has fewer in the other."""
+        """Add ``shared_large``, by looking up the narrower cohort's groups in the other's."""
         cohorts = self._members.select("member", F.struct("groups", "cohort"))
         ends = F.sort_array(F.array("mine", "theirs"))
         named = (
@@ -146,11 +146,12 @@ class _Cohorts:
             .agg((F.bitmap_count(F.bitmap_or_agg("bits")) - F.zeroifnull(in_anchor)).alias("size"))
         )
         anchors = self._seats.where("`group` = anchor").select("cohort", "size")
-        reach = anchors.union(beyond.drop("range")).groupBy("cohort").agg(F.sum("size").alias("all"))
+        parts = anchors.union(beyond.drop("range"))
+        reach = parts.groupBy("cohort").agg(F.sum("size").alias("all"))
         return join_summary(self._members, reach, "cohort").select("member", F.col("all") - 1)
 
     def most_similar(self, degrees: DataFrame, k: int) -> DataFrame:
-        """``member``, ``other`` and ``shared`` of all who can reach a top ``k`` by large groups alone.
+        """``member``, ``other`` and ``shared`` of each top ``k`` by large groups alone.
 
         Members of one cohort and degree are interchangeable, so the first of them asks for all, for
         ``k + 1`` others since it finds itself too. Its block mates give a similarity to beat.
@@ -159,7 +160,8 @@ class _Cohorts:
         standing_in = top_per_group(members, ["cohort", "degree"], ["member"], k + 1, "place")
         largest_first = Window.partitionBy("cohort").orderBy(F.desc("size"), F.desc("group"))
         ranked = self._seats.drop("anchor").withColumn("larger", F.row_number().over(largest_first))
-        seats = self._numbered(standing_in.join(ranked, "cohort"), "group", "mask", "degree", "member")
+        alike_together = ["group", "mask", "degree", "member"]
+        seats = self._numbered(standing_in.join(ranked, "cohort"), *alike_together)
         askers = seats.where((F.col("place") == 1) & (F.col("larger") >= MIN_SHARED))
 
         def best(pairs: DataFrame) -> DataFrame:
@@ -180,7 +182,8 @@ class _Cohorts:
     def _numbered(self, rows: DataFrame, *order: str) -> DataFrame:
         """Add ``number``, which counts up along ``order`` with a jump between tasks."""
         ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-        return materialize(ordered.withColumn("number", F.monotonically_increasing_id()), self._scratch)
+        numbered = ordered.withColumn("number", F.monotonically_increasing_id())
+        return materialize(numbered, self._scratch)
 
 
 def _other(name: str) -> Column:
@@ -188,11 +191,11 @@ def _other(name: str) -> Column:
 
 
 def _within_bounds(askers: DataFrame, seats: DataFrame) -> DataFrame:
-    """The ``member`` and ``other`` whose similarity could beat the ``bar`` that a ``rival`` has set.
+    """The ``member`` and ``other`` whose similarity could beat the ``bar`` of a ``rival``.
 
-    A pair is sought in the smallest group that it shares, so it shares at most the groups from there
-    to the ``larger`` end, and no more than its 64-bit masks allow. The bounds are part of the join,
-    so the pairs that they rule out never become rows.
+    A pair is sought in the smallest group that it shares, so it shares at most the groups from
+    there to the ``larger`` end, and no more than its 64-bit masks allow. The bounds are part of the
+    join, so the pairs that they rule out never become rows.
     """
     slices, bar = F.ceil(F.col("size") / _SLICE_MEMBERS), F.zeroifnull("bar")
     probes = askers.where(F.col("larger") / F.col("degree") >= bar)

@@ -23,8 +23,8 @@ def gap_free(
 
     ``totals`` has one row per key and integer step. An added row has ``amounts`` of 0 and repeats
     the other columns of the row before. ``trailing`` gets the ordered window, in which it may look
-    ``lookback`` rows behind. The series is made in slices that overlap by that much, so a stray time
-    centuries away is spread over many tasks.
+    ``lookback`` rows behind. The series is made in slices that overlap by that much, so a stray
+    time centuries away is spread over many tasks.
     """
     following = F.lead(step).over(Window.partitionBy(key).orderBy(step))
     first, last, start = F.col(step), F.col("_last"), F.col("_slice") * slice_steps

@@ -22,8 +22,9 @@ def among(
     """The ``rows`` that equal a ``wanted`` row in its columns, found without shuffling the others.
 
     Few wanted rows, counted unless ``size`` is given, are broadcast. Many are first reduced to a
-    bitmap of fixed size that screens the rows where they are read. ``period`` derives from the wanted
-    columns and picks the bitmap's region, so a busy current hour cannot clog the quiet earlier ones.
+    bitmap of fixed size that screens the rows where they are read. ``period`` derives from the
+    wanted columns and picks the bitmap's region, so a busy current hour cannot clog the quiet
+    earlier ones.
     """
     size = joins.counted(wanted) if size is None else size
     if size <= joins.BROADCAST_ROWS:

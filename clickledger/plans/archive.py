@@ -1,8 +1,8 @@
 """Keeping the live event table small by moving old events to an archive.
 
 A move takes two commits: the archive gains the rows, and then the live table loses them. The first
-notes which version of the live table it copied from. Whoever finds a move half done completes it from
-that note, and spares the rows that have arrived since.
+notes which version of the live table it copied from. Whoever finds a move half done completes it
+from that note, and spares the rows that have arrived since.
 """
 
 from __future__ import annotations
@@ -73,8 +73,9 @@ def _complete_move(live: StoredTable, archive: StoredTable) -> None:
         return
     source = live.pinned(move["version"])
     dates = _due(source, date.fromisoformat(move["cut_off"]))
-    arrived = live.read(dates).exceptAll(source.read(dates))
-    live.replace_dates(live.read(()) if live.version == source.version else arrived, dates, {"move": move})
+    changed = dates if live.version > source.version else []
+    arrived = live.read(changed).exceptAll(source.read(changed))
+    live.replace_dates(arrived, dates, {"move": move})
 
 
 def _due(table: StoredTable, cut_off: date) -> list[date]:

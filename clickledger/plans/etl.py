@@ -73,9 +73,9 @@ def run_etl(
 ) -> Receipt:
     """Bring the events written after ``cursor`` into the warehouse table.
 
-    Without a cursor, the run continues from the table's last load. Without ``until`` it stops at the
-    settled time, so that no writer is still filling its last second. ``owners`` is the job table, or
-    the company exports for the legacy lookup.
+    Without a cursor, the run continues from the table's last load. Without ``until`` it stops at
+    the settled time, so that no writer is still filling its last second. ``owners`` is the job
+    table, or the company exports for the legacy lookup.
     """
     table.create_if_absent()
     cursor = clock.utc(cursor or table.mark("cursor", FIRST_CURSOR))
@@ -112,7 +112,8 @@ def stage_run(
     if faults := inexact_integers(rows, schemas.TRACKING):
         is_damaged, quarantine = reduce(or_, faults), (run_folder / "_quarantine" / attempt).uri
         rows.where(is_damaged).write.parquet(quarantine)
-        rejects = {"rejected_rows": spark.read.parquet(quarantine).count(), "quarantine": quarantine}
+        count = spark.read.parquet(quarantine).count()
+        rejects = {"rejected_rows": count, "quarantine": quarantine}
         rows = conform(rows.where(~is_damaged), schemas.TRACKING)
 
     keys, folder = KeyReport(), (run_folder / attempt).uri

@@ -7,7 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from clickledger import schemas
 from clickledger.functions.funnel import CLICK, CONVERSION, QUALIFIED, UNQUALIFIED
 from clickledger.operators.events import KeyReport
-from clickledger.operators.hourly import build_fact, merge_metric_tables, metric_table, metric_tables
+from clickledger.operators.hourly import (
+    build_fact,
+    merge_metric_tables,
+    metric_table,
+    metric_tables,
+)
 from clickledger.plans.lookups import CompanyFiles, read_owners
 from clickledger.sources.location import Location, read_table, table_location
 

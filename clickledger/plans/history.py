@@ -1,7 +1,7 @@
 """One continuous hourly fact from the three places that each hold a part of it.
 
-The log reaches back only so far. Earlier hours survive in the staged files or in the warehouse table.
-Each key is taken from one source alone, the one closest to the events that has it.
+The log reaches back only so far. Earlier hours survive in the staged files or in the warehouse
+table. Each key is taken from one source alone, the one closest to the events that has it.
 """
 
 from __future__ import annotations
@@ -36,12 +36,12 @@ def rebuild_history(
     """Fill a new fact store, and set its cursor so that refreshes continue where the log was left.
 
     The log counts through ``until``, by default the settled time, and with its rows that have no
-    ``ts``. A key that it lacks adds up its staged lines, without reruns; failing those, it takes its
-    newest warehouse row. Every row gets its job's real owner.
+    ``ts``. A key that it lacks adds up its staged lines, without reruns; failing those, it takes
+    its newest warehouse row. Every row gets its job's real owner.
     """
     store = store.pinned()
     if store.mark("cursor") is not None:
-        raise ValueError(f"{store.path} has been refreshed; rebuilding it could lose counted events")
+        raise ValueError(f"{store.path} has been refreshed; a rebuild could lose counted events")
     log = tracking.where(F.isnull("ts") | (F.col("ts") <= clock.instant(until or settled_time())))
     best_first = [
         hourly_metrics(funnel_events(log)),

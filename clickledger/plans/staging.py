@@ -7,7 +7,6 @@ from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from clickledger import defaults, schemas
 from clickledger.operators.csv_lines import STAGED_FACT_COLUMNS

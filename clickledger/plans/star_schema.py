@@ -44,7 +44,7 @@ def load_star(
     periods: DataFrame,
     folder: str,
 ) -> None:
-    """Replace the stored tables ``publisher``, ``group``, ``company`` and ``fact`` below ``folder``.
+    """Replace the tables ``publisher``, ``group``, ``company`` and ``fact`` below ``folder``.
 
     Nothing is stored unless each fact row finds exactly one member in each dimension.
     """
@@ -54,7 +54,7 @@ def load_star(
         fact = materialize(_with_company_period(fact.fillna({"company_id": 0}), periods), scratch)
         known = {
             "publisher": publishers.select(F.col("id").alias("publisher_id"), "publisher_name"),
-            "group": groups.select(F.col("id").alias("group_id"), F.col("name").alias("group_name")),
+            "group": groups.select("id", "name").toDF("group_id", "group_name"),
             "company": _company_members(companies, periods),
         }
         dimensions = {
@@ -80,7 +80,8 @@ def read_star(spark: SparkSession, folder: str) -> DataFrame:
     """The stored fact with the names of its members, and the start of its company's period."""
 
     def joined(rows: DataFrame, name: str) -> DataFrame:
-        return rows.join(broadcast_if_small(read_stored(spark, f"{folder}/{name}")), REFERENCES[name])
+        members = read_stored(spark, f"{folder}/{name}")
+        return rows.join(broadcast_if_small(members), REFERENCES[name])
 
     names = [f"{name}_name" for name in REFERENCES]
     star = reduce(joined, REFERENCES, read_stored(spark, f"{folder}/fact"))

@@ -85,8 +85,9 @@ def repair_rows(warehouse: DataFrame, jobs: DataFrame, folder: str) -> DataFrame
     """Store the warehouse at ``folder/rows`` so that it keeps the fact's laws, and return it.
 
     Each key keeps its newest row, under its job's owner; a row of an unknown job keeps its company.
-    Spend is what was paid, so a mean bid that disagrees with it is derived anew. Superseded rows and
-    those beyond repair (no real hour, or spend without clicks) go unchanged to ``folder/quarantine``.
+    Spend is what was paid, so a mean bid that disagrees with it is derived anew. Superseded rows
+    and those beyond repair (no real hour, or spend without clicks) go unchanged to
+    ``folder/quarantine``.
     """
     spark = warehouse.sparkSession
     mean_bid = F.when(spend_disagrees(), F.try_divide(or_zero("spend_hour"), "clicks"))

@@ -34,7 +34,8 @@ def restated_click_fees(
 
     New terms apply from the day after they were entered, and the table's apply before any. Changes
     and spend are reduced to days first, so the window holds one row per day of a company. A company
-    that the table lacks had no statement: it is marked as not billed, with all of its fee still due.
+    that the table lacks had no statement: it is marked as not billed, with all of its fee still
+    due.
     """
     percentage, stated = or_zero("percentage_of_click"), F.zeroifnull("stated")
     first_day = F.date_add(clock.date_of(F.unix_seconds("valid_from")), 1)

@@ -45,9 +45,9 @@ def top_placements(
         )
     )
     listed = F.aggregate("top.count", F.lit(0).cast("bigint"), lambda a, b: a + b)
-    found, listed_clicks, total = leaders.select(F.size("top"), listed, "total").first() or (0, 0, 0)
+    found, covered, total = leaders.select(F.size("top"), listed, "total").first() or (0, 0, 0)
     counts = leaders.select(F.inline("top"))
-    if found < k and listed_clicks != total:
+    if found < k and covered != total:
         candidates = _one_per_bucket(events, _BUCKETS_PER_PLACE * k).union(counts.select("item"))
         counts = clicks.join(F.broadcast(candidates), "item", "left_semi").groupBy("item").count()
 

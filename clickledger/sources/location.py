@@ -58,7 +58,7 @@ class Location:
         return cls.jdbc(url, f"({query}) query_result", **options)
 
     def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
-        """The table under ``schema``. Its integers may be held as floating point; see ``conform``."""
+        """The table under ``schema``. Its integers may be held as exact floating point."""
         return conform(self.read_unchecked(spark, schema), schema)
 
     def read_unchecked(self, spark: SparkSession, schema: StructType) -> DataFrame:
@@ -82,7 +82,8 @@ class Location:
     def _load(
         self, spark: SparkSession, reader: DataFrameReader | DataStreamReader, schema: StructType
     ) -> DataFrame:
-        declared, reader = self._at_source(schema), reader.format(self.format).options(**self.options)
+        declared = self._at_source(schema)
+        reader = reader.format(self.format).options(**self.options)
         if self.format in _TYPED_FORMATS:
             reader = reader.schema(keeping_floats(declared, self._types_in_files(spark)))
         elif self.format in _TEXT_FORMATS:

@@ -158,9 +158,10 @@ class StoredTable:
     def _current(self, dates: Dates | None, pick: Step | None) -> DataFrame:
         """The current rows with their places. Only parts that have retired rows need a join."""
         commit, pick = self._newest(), pick or (lambda rows: rows)
+        parts = set(commit.folders)
         if dates is not None:
             self._require_parts(is_dated=True)
-        parts = commit.folders.keys() if dates is None else commit.folders.keys() & _part_names(dates)
+            parts &= _part_names(dates)
         revised = parts & commit.retired.keys()
         intact = pick(self._placed(_listed(commit.folders, parts - revised)))
         if not revised:

@@ -25,7 +25,7 @@ _BLOCK = ["file_path", "file_block_start"]
 
 @dataclass(frozen=True)
 class ParsedFiles:
-    """The lines below the headers: typed rows with their ``file_name``, and numbered damaged lines."""
+    """The lines below the headers: typed rows with their ``file_name``, and damaged lines."""
 
     valid: DataFrame
     rejected: DataFrame
@@ -61,7 +61,8 @@ def parsed_files(
         cached(typed.withColumn("line", F.when(~is_valid, F.col("line")))) as parsed,
         scratch_folder(scanned.sparkSession, "line-numbers") as scratch,
     ):
-        verdicts = F.count_if(is_valid).alias("valid"), F.min_by(is_valid, "read_order").alias("opens")
+        opens_validly = F.min_by(is_valid, "read_order").alias("opens")
+        verdicts = F.count_if(is_valid).alias("valid"), opens_validly
         blocks = materialize(_blocks(parsed, path, *verdicts), scratch)
         is_first = F.col("file_block_start") == 0
         lines, valid_lines, headers, valid_headers = blocks.agg(
@@ -106,8 +107,10 @@ def _blocks(lines: DataFrame, path: str, *further: Column) -> DataFrame:
 
 
 def _numbered(lines: DataFrame, blocks: DataFrame) -> DataFrame:
-    numbered = lines.join(blocks, _BLOCK).withColumn("line_no", F.col("read_order") + F.col("offset"))
-    return numbered.select(*schemas.FILE_LINES.names)
+    line_no = F.col("read_order") + F.col("offset")
+    return lines.join(blocks, _BLOCK).withColumn("line_no", line_no).select(
+        *schemas.FILE_LINES.names
+    )
 
 
 def _name_below(root: SharedPath) -> Column:

@@ -22,9 +22,9 @@ class ClosedHoursJob(StreamJob):
     """Appends an hour's metrics when it can no longer change, and forgets it.
 
     An event is timely if it was written within ``tolerance_seconds`` of its own time. Delivered in
-    ``ts`` order, it trails the newest timely one by at most twice that, which is when an hour closes.
-    Untimely events go to a side table, and so does any event whose hour has closed because it came
-    out of order. Every event is therefore either published or diverted.
+    ``ts`` order, it trails the newest timely one by at most twice that, which is when an hour
+    closes. Untimely events go to a side table, and so does any event whose hour has closed because
+    it came out of order. Every event is therefore either published or diverted.
     """
 
     def __init__(

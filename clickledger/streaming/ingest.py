@@ -64,19 +64,20 @@ class IngestJob(StreamJob):
         }
         events = timed_events(batch).withColumns(decoded).select(*CLEAN_EVENTS.names)
         second = F.unix_seconds("event_time")
-        extent = F.min(second).alias("first"), F.max(second).alias("last"), F.count("*").alias("size")
-        days = events.groupBy("event_date").agg(*extent).collect()
+        extent = F.min(second).alias("first"), F.max(second).alias("last")
+        days = events.groupBy("event_date").agg(*extent, F.count("*").alias("size")).collect()
 
         def under_the_same_keys(stored: DataFrame) -> DataFrame:
             keys, size = events.select("event_time", "create_time"), sum(day.size for day in days)
-            return among(stored.where(_within(days)), keys, clock.period_of(second, clock.HOUR), size)
+            hour = clock.period_of(second, clock.HOUR)
+            return among(stored.where(_within(days)), keys, hour, size)
 
         earlier = table.read([day.event_date for day in days], under_the_same_keys)
         table.append(events.distinct().subtract(earlier), marks)
 
 
 def _within(days: list[Row]) -> Column:
-    """A filter on the times that the batch spans on each date, by which Parquet skips row groups."""
+    """The times that the batch spans on each date, by which Parquet can skip row groups."""
     if not 0 < len(days) <= _MAX_PUSHED_RANGES:
         return F.lit(True)
     spans = [[F.timestamp_seconds(F.lit(end)) for end in (day.first, day.last)] for day in days]

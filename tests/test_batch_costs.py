@@ -44,7 +44,12 @@ def assert_late_batch_is_cheap(spark, apply):
 
 @pytest.mark.parametrize(
     ("kind", "rows"),
-    [(HourlyFactJob, 20_000), (IngestJob, 20_002), (ClickBurstJob, 0), (UnexplainedConversionJob, 9_999)],
+    [
+        (HourlyFactJob, 20_000),
+        (IngestJob, 20_002),
+        (ClickBurstJob, 0),
+        (UnexplainedConversionJob, 9_999),
+    ],
 )
 def test_streams(spark, tmp_path, kind, rows):
     jobs = Location(f"{tmp_path}/jobs")

@@ -72,8 +72,11 @@ def test_the_slower_of_two_overlapping_loads_fails(spark, url, data_dir, tmp_pat
 
 def test_a_job_source_may_be_given_by_the_query_option(spark, url, tmp_path):
     Location.jdbc(url, "job").append(frame(spark, schemas.JOB, [{"id": n} for n in range(9)]))
-    source = Location(format="jdbc", options={"url": url, "query": 'SELECT * FROM job WHERE "id" > 2'})
-    assert rows_of(copy_job_dimension(spark, source, str(tmp_path)), "job_id") == list(zip(range(3, 9)))
+    source = Location(
+        format="jdbc", options={"url": url, "query": 'SELECT * FROM job WHERE "id" > 2'}
+    )
+    lookup = copy_job_dimension(spark, source, str(tmp_path))
+    assert rows_of(lookup, "job_id") == [(n,) for n in range(3, 9)]
 
 
 def test_a_database_load_is_whole_and_keeps_true_repeats_only(spark, url, monkeypatch):

@@ -190,7 +190,9 @@ def test_job_links_are_the_same_at_any_slice_length(spark, slice_length):
     histories = {1: random.Random(1).sample(range(60), 40), 2: [3, 5, 4]}
     rows = [(user, job, time) for user, jobs in histories.items() for time, job in enumerate(jobs)]
     history = spark.createDataFrame(rows, "user_id long, job_id long, applied_at long")
-    expected = Counter((a, b) for u, a, s in rows for v, b, t in rows if u == v and 0 < abs(s - t) <= 6)
+    expected = Counter(
+        (a, b) for u, a, s in rows for v, b, t in rows if u == v and 0 < abs(s - t) <= 6
+    )
     links = rows_of(job_links(history, 6, slice_length))
     assert links == sorted((*pair, count) for pair, count in expected.items())
 

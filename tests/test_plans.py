@@ -60,7 +60,9 @@ def test_the_metric_tables_are_merged_after_one_scan_and_one_shuffle(spark, samp
 
 
 def test_the_hours_back_to_a_stray_key_are_spread_over_the_tasks(spark):
-    series = hourly_series(frame(spark, schemas.TRACKING, [event("1582-10-15"), event("2024-01-01")]))
+    series = hourly_series(
+        frame(spark, schemas.TRACKING, [event("1582-10-15"), event("2024-01-01")])
+    )
     tasks = series.withColumn("task", F.spark_partition_id()).groupBy("task")
     hours = [count for _, count in tasks.agg(F.count("clicks_24h")).collect()]
     assert sum(hours) == 3_867_601 and max(hours) < sum(hours) / 4

@@ -96,7 +96,9 @@ def test_a_revision_leaves_all_files_and_compaction_purges_what_it_retired(spark
 def test_folders_do_not_pile_up_and_a_large_one_is_left_alone(spark, table, monkeypatch):
     monkeypatch.setattr(stored_table, "MAX_FOLDERS", 3)
     monkeypatch.setattr(stored_table, "_SMALL_FOLDER_BYTES", 100_000)
-    table.replace(spark.range(-50_000, 1).select(F.lit(MONDAY).alias("day"), F.col("id").alias("amount")))
+    table.replace(
+        spark.range(-50_000, 1).select(F.lit(MONDAY).alias("day"), F.col("id").alias("amount"))
+    )
     large_files = set(table.read().inputFiles())
     for amount in range(6):
         raise_amount(table, amount)

@@ -123,7 +123,9 @@ def test_a_repaired_warehouse_breaks_no_rule_and_loses_no_row(spark, awkward_dir
 
 def test_a_repair_keeps_the_company_of_a_deleted_job(spark, tmp_path):
     hour = {"dates": date(2024, 1, 1), "hours": 3, "company_id": 50}
-    table = frame(spark, schemas.WAREHOUSE_EVENTS, [{"id": n, "job_id": n, **hour} for n in (1, 2, 3)])
+    table = frame(
+        spark, schemas.WAREHOUSE_EVENTS, [{"id": n, "job_id": n, **hour} for n in (1, 2, 3)]
+    )
     jobs = frame(spark, schemas.JOB, [{"id": 1, "company_id": 33}, {"id": 2}])
     repaired = warehouse.repair_rows(table, jobs, str(tmp_path))
     assert rows_of(repaired, "job_id", "company_id") == [(1, 33), (2, None), (3, 50)]

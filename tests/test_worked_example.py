@@ -53,17 +53,19 @@ TABLES = {
         {"id": 33, "name": "Acme", "flat_rate": 10.0, "percentage_of_click": 50.0}
         | {"last_modified_date": utc("2024-01-01")}
     ],
-    "company_csv": file_lines("a.csv", "header", "33,,,,2024-01-20 00:00:00,1,Acme Ltd,,,,,,,,,10,25,"),
+    "company_csv": file_lines(
+        "a.csv", "header", "33,,,,2024-01-20 00:00:00,1,Acme Ltd,,,,,,,,,10,25,"
+    ),
     "master_publisher": [
         {"id": 1, "publisher_name": "Board", "time_zone": "(UTC+05:30) East", "min_bid": 1.5}
         | {"max_bid": 3.0, "data_sharing": '[{"id": 33}]'},
         {"id": 2, "publisher_name": "Idle"},
     ],
     "job_application": [
-        {"id": 1, "job_id": 7, "publisher_id": 1, "user_id": 100, "created_date": utc(after(seconds=31))}
-        | {"email": "A@example.com", "is_review": 1, "is_match": 1, "score": 0.8},
-        {"id": 2, "job_id": 7, "publisher_id": 2, "user_id": 100, "created_date": utc(after(seconds=91))}
-        | {"email": " a@example.com", "is_rejected": 1},
+        {"id": 1, "job_id": 7, "publisher_id": 1, "user_id": 100, "email": "A@example.com"}
+        | {"created_date": utc(after(seconds=31)), "is_review": 1, "is_match": 1, "score": 0.8},
+        {"id": 2, "job_id": 7, "publisher_id": 2, "user_id": 100, "email": " a@example.com"}
+        | {"created_date": utc(after(seconds=91)), "is_rejected": 1},
         {"id": 3, "job_id": 8, "publisher_id": 1, "user_id": 100},
         {"id": 4, "job_id": 7, "publisher_id": 1, "user_id": 101},
         {"id": 5, "job_id": 8, "publisher_id": 1, "user_id": 101},
@@ -73,7 +75,9 @@ TABLES = {
         {"id": 2, "name": "100&&x&&102", "created_date": utc(EVENING)},
     ],
     "user_client_assignee": [
-        {"id": user, "user_id": user, "company_id": 33, "is_active": int(user < 3)} for user in (1, 2, 3)
+        {"id": user, "user_id": user, "company_id": 33, "is_active": int(user < 3)} for user in (
+            1, 2, 3
+        )
     ],
     "warehouse_events": [
         {"id": 1, "job_id": 7, "group_id": 2, "hours": 9, "company_id": 33, "conversion": 1, **HOUR}
@@ -144,7 +148,11 @@ EXPECTED = {
     ],
     "repeat_applications": [(2, 7, 1, 2, 60, True)],
     "related_jobs": [(7, 1, 8, 2, 1.0), (8, 1, 7, 2, 1.0)],
-    "conversation_contacts": [(100, 2, 2, EVENING, 3), (101, 1, 1, MORNING, 2), (102, 1, 1, EVENING, 0)],
+    "conversation_contacts": [
+        (100, 2, 2, EVENING, 3),
+        (101, 1, 1, MORNING, 2),
+        (102, 1, 1, EVENING, 0),
+    ],
     "assignee_portfolio": [(1, 1, 2, 3, 8.0, 4.0), (2, 1, 2, 3, 8.0, 4.0)],
     "publisher_data_sharing": [(1, 33, "Acme", 3, 1, 1, 0, 8.0)],
     "reconcile_warehouse": [
@@ -179,7 +187,11 @@ EXPECTED = {
         (SECOND, 5, 1, 0, 0, 0, 1.0, 1.0),
     ],
     "infer_missing_jobs": [(9, 4, None, 33, 1, 1.0, 1.0)],
-    "hourly_clicks": [(*MORNING_KEY, 4.0, 2, 2.0), (*EVENING_KEY, 4.0, 1, 4.0), (*STRAY_KEY, 1.0, 1, 1.0)],
+    "hourly_clicks": [
+        (*MORNING_KEY, 4.0, 2, 2.0),
+        (*EVENING_KEY, 4.0, 1, 4.0),
+        (*STRAY_KEY, 1.0, 1, 1.0),
+    ],
     "hourly_conversions": [(*MORNING_KEY, 1)],
     "hourly_qualified": [(*MORNING_KEY, 1)],
     "hourly_unqualified": [],
@@ -240,8 +252,19 @@ def test_a_click_explains_conversions_for_exactly_a_day(spark):
 
 def test_only_a_well_formed_list_grants_and_its_names_do_not_matter(spark):
     # The damaged texts are made up for the test.
-    granting = ['[{"id":1,"companyName":"A","companyName":"B"}]', ' [7, "x", [{"id":2}], {"id":1}] ']
-    void = ['[{"id":1}],"end"', '[{"id":1}],"end"]', '[{"id":1}', "[{'id':1}]", '{"id":1}', "[]", None]
+    granting = [
+        '[{"id":1,"companyName":"A","companyName":"B"}]',
+        ' [7, "x", [{"id":2}], {"id":1}] ',
+    ]
+    void = [
+        '[{"id":1}],"end"',
+        '[{"id":1}],"end"]',
+        '[{"id":1}',
+        "[{'id':1}]",
+        '{"id":1}',
+        "[]",
+        None,
+    ]
     void += ['[{"id":"1"},{"id":1.5},{"id":[1]}]', '["{\\"id\\":1}"]', '"[{\\"id\\":1}]"']
     rows = [{"id": n, "data_sharing": text} for n, text in enumerate(granting + void)]
     assert rows_of(sharing_grants(frame(spark, schemas.MASTER_PUBLISHER, rows))) == [(0, 1), (1, 1)]
@@ -252,7 +275,9 @@ def test_events_without_ids_have_no_vote_and_a_shared_campaign_names_no_owner(sp
     events = [event(MORNING, job_id=job, **blank) for job in (1, 1, 3)]
     events += [event(MORNING, job_id=job, campaign_id=10 * job, group_id=None) for job in (1, 2)]
     owners = {7: (10, 33), 8: (20, 33), 9: (20, 34)}
-    jobs = [{"id": job, "campaign_id": c, "company_id": owner} for job, (c, owner) in owners.items()]
+    jobs = [
+        {"id": job, "campaign_id": c, "company_id": owner} for job, (c, owner) in owners.items()
+    ]
     tables = frame(spark, schemas.TRACKING, events), frame(spark, schemas.JOB, jobs)
     assert rows_of(likely_job_rows(*tables, frame(spark, schemas.JOB_GROUP, []))) == [
         (1, 10, None, 33, 3, 1.0, 3.0),
