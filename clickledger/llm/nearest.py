@@ -81,9 +81,8 @@ def top_k_neighbours(
 
     width = max(query_width, data_width)
     n_pivots = min(tiling.max_pivots, math.isqrt(n_rows))
-    sample = data.orderBy(F.xxhash64("vec_id")).take(_SAMPLES_PER_PIVOT * n_pivots)
-    vectors = _matrix(pa.array([row.vector for row in sample], pa.list_(pa.int64())), width)
-    pivots = voronoi.choose_pivots(voronoi.lifted(vectors, radius, False), n_pivots)
+    sample = _matrix(_sample(data, n_rows, _SAMPLES_PER_PIVOT * n_pivots), width)
+    pivots = voronoi.choose_pivots(voronoi.lifted(sample, radius, False), n_pivots)
     queries, data = _in_cells(queries, pivots, radius, True), _in_cells(data, pivots, radius, False)
     summaries = _summary(queries, len(pivots)), _summary(data, len(pivots))
     cells = voronoi.Cells(pivots, radius, *summaries, _closest(data, len(pivots), k + 1))
@@ -116,6 +115,13 @@ def _extent(rows: DataFrame) -> tuple[int, int, float]:
     return rows.agg(F.count("*"), F.max(F.size("vector")), F.sqrt(F.max(_squared_norm()))).first()
 
 
+def _sample(data: DataFrame, n_rows: int, size: int) -> pa.ListArray:
+    """Up to ``size`` vectors, drawn by a hash of the id."""
+    draw = F.pmod(F.xxhash64("vec_id"), F.lit(n_rows))
+    rows = data.where(draw < 4 * size).orderBy(draw, "vec_id").take(size)
+    return pa.array([row.vector for row in rows], pa.list_(pa.int64()))
+
+
 def _in_cells(rows: DataFrame, pivots: np.ndarray, radius: float, are_queries: bool) -> DataFrame:
     """Add the ``cell`` of the nearest pivot and the ``distance`` to it."""
 

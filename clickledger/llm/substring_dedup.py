@@ -67,9 +67,11 @@ def remove_repeated_words(
 
 
 def _most_copied(passages: DataFrame, count: int) -> DataFrame:
+    """The passages to broadcast, brought together so that they make few automata."""
     is_short = F.octet_length("text") <= _BROADCAST_PASSAGE_BYTES
-    copied = passages.where((F.col("copies") > 1) & is_short)
-    return copied.orderBy(F.desc("copies"), "passage").limit(count)
+    copied = passages.where((F.col("copies") > 1) & is_short).select("passage", "copies")
+    leaders = copied.orderBy(F.desc("copies"), "passage").limit(count)
+    return passages.join(F.broadcast(leaders), "passage", "left_semi").repartition(1)
 
 
 def _broadcast_automata(passages: DataFrame, shard_bytes: int) -> Broadcast:
