@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickledger.operators.joins import join_salted, join_summary
 from clickledger.workspace import materialize, scratch_folder
 
 # A star needs two steps under the same priorities to collapse, so they are kept for that long.
@@ -23,14 +24,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """Label each ``node`` of undirected edges (``a``, ``b``) with one node of its ``component``.
 
     A node whose only edges lead to itself is left out. Each step is written to shared storage, and
-    a hub's edges are only ever aggregated or joined, never gathered.
+    a hub's edges are only ever aggregated or joined with a salt, never gathered.
     """
     with scratch_folder(edges.sparkSession, "components") as scratch:
         graph = materialize(_simplified(edges), scratch)
         steps = []
         while not graph.isEmpty():
             merges = materialize(_merge_targets(graph, len(steps) // _STEPS_PER_DRAW), scratch)
-            steps.append(merges)
+            steps.append(merges.drop("count"))
             graph = materialize(_contracted(graph, merges), scratch)
         if not steps:
             return edges.select("a", "b").toDF("node", "component").limit(0)
@@ -49,15 +50,19 @@ def _merge_targets(graph: DataFrame, draw: int) -> DataFrame:
 
     better_end = F.when(priority("a") <= priority("b"), F.col("a")).otherwise(F.col("b"))
     offers = graph.select(F.explode(F.array("a", "b")).alias("node"), better_end.alias("offer"))
-    return offers.groupBy("node").agg(F.min_by("offer", priority("offer")).alias("component"))
+    best = F.min_by("offer", priority("offer")).alias("component")
+    return offers.groupBy("node").agg(best, F.count("*").alias("count"))
 
 
 def _contracted(graph: DataFrame, merges: DataFrame) -> DataFrame:
-    moved = graph.join(merges.toDF("a", "new_a"), "a").join(merges.toDF("b", "new_b"), "b")
+    moved = graph
+    for end in ("a", "b"):
+        targets = merges.toDF(end, f"new_{end}", "count")
+        moved = join_salted(moved, targets.drop("count"), end, counts=targets)
     return _simplified(moved.select("new_a", "new_b").toDF("a", "b"))
 
 
 def _followed_through(later: DataFrame, earlier: DataFrame) -> DataFrame:
     """Send the nodes of an earlier step on to where their targets ended up."""
-    onward = earlier.join(later.toDF("component", "final"), "component", "left")
+    onward = join_summary(earlier, later.toDF("component", "final"), "component", "left")
     return onward.select("node", F.coalesce("final", "component").alias("component"))
