@@ -43,6 +43,9 @@ _STRETCH_UNITS = 1 << 14
 _SLACK_SHARE = 0.6
 _SLACK_DIVISOR = 8
 
+# Keeps the work arrays in the processor's cache, however long a text is.
+_WINDOWS_AT_ONCE = 1 << 15
+
 
 @dataclass(frozen=True)
 class Sharding:
@@ -152,21 +155,28 @@ class Passages:
 def _anchors(windows: Windows, slack: int, batch: pa.RecordBatch) -> pa.RecordBatch:
     """A row for each run of windows that have the same anchor."""
     units = windows.units(Texts.of(batch["text"]))
-    pieces = window_hashes(units.hashes(), windows.length - slack)
-    anchors = over_windows(pieces, slack + 1, np.minimum)
-
+    hashes = units.hashes()
     window_ends = np.maximum(units.offsets[1:] - windows.length + 1, units.offsets[:-1])
-    opens = np.append(changes(anchors), True)
-    opens[np.minimum(np.concatenate([units.offsets, window_ends]), len(anchors))] = True
-    bounds = np.flatnonzero(opens)
+    opens, outlives = np.zeros((2, len(hashes) + 1), bool)
+    opens[units.offsets] = opens[window_ends] = True
+
+    count, found = max(len(hashes) - windows.length + 1, 0), [np.empty(0, np.uint64)]
+    for first in range(0, count, _WINDOWS_AT_ONCE):
+        part = hashes[first : first + _WINDOWS_AT_ONCE + windows.length]
+        pieces = window_hashes(part, windows.length - slack)
+        anchors = over_windows(pieces, slack + 1, np.minimum)
+        later = slice(first + 1, first + len(anchors))
+        opens[later] |= anchors[1:] != anchors[:-1]
+        outlives[later] = anchors[1:] == pieces[: len(anchors) - 1]
+        found.append(anchors[np.flatnonzero(opens[first:count][:_WINDOWS_AT_ONCE])])
+
+    bounds = np.append(np.flatnonzero(opens[:count]), count)
     # A run that outlives the piece behind its anchor holds that piece twice, and may repeat itself.
-    outlived = np.flatnonzero((pieces[: len(anchors)] == anchors) & ~opens[1:])
-    recurs = np.diff(np.searchsorted(outlived, bounds)) > 0
-
+    recurs = np.diff(np.searchsorted(np.flatnonzero(outlives & ~opens), bounds)) > 0
     runs = Spans.located(units.offsets, bounds[:-1], bounds[1:])
     rows = {
         "key": batch["key"].take(runs.owner),
-        "anchor": anchors[bounds[:-1]].view(np.int64),
+        "anchor": np.concatenate(found).view(np.int64),
         "start": runs.start.astype(np.int32),
         "end": runs.end.astype(np.int32),
         "count": batch["copies"].to_numpy()[runs.owner] + recurs,

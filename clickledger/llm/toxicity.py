@@ -23,7 +23,7 @@ class SampleBounds:
     """At most so many ``clean`` and ``toxic`` ids train the model, drawn by a hash of the id.
 
     Each class may bring ``bytes_per_id`` of text for every id that it is allowed. Texts are taken
-    whole or not at all. These bounds are all that reaches the driver: 32 MiB by default.
+    whole or not at all. Nothing else is collected, and by default this is 32 MiB.
     """
 
     clean: int = 6656

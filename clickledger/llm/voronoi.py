@@ -34,7 +34,7 @@ def distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
 
 
 def choose_pivots(sample: np.ndarray, count: int) -> np.ndarray:
-    """Up to ``count`` pivots: points far apart, moved by a few rounds of k-means."""
+    """Up to ``count`` pivots: points far apart, moved by a few steps of k-means."""
     chosen, gaps = [0], distances(sample, sample[:1])[:, 0]
     while len(chosen) < count and gaps.max() > 0:
         chosen.append(int(gaps.argmax()))
