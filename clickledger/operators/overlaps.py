@@ -64,7 +64,7 @@ def most_similar(memberships: DataFrame, k: int, limit: int = PAIRING_LIMIT) ->
 
 
 def _small_group_pairs(memberships: DataFrame, limit: int) -> DataFrame:
-    """``member``, ``other`` and how many small groups they have ``shared``, both ways round."""
+    """``member``, ``other`` and how many small groups they have ``shared``, in both orders."""
     small = memberships.where(F.col("size").between(2, limit)).select("group", "member")
     return (
         small.join(small.toDF("group", "other"), "group")
