@@ -81,7 +81,7 @@ def generate_tracking(
 ) -> DataFrame:
     """Append generated traffic for the jobs and publishers to a new event table, and return it."""
     jobs, publishers = read_tables(spark, data_dir, "job", "master_publisher")
-    table = Location(new_folder(spark, "generated"))
+    table = Location(new_folder(spark, "generated"), as_declared=True)
     table.append(generate_events(jobs, publishers, events_per_job * jobs.count(), seed, write_time))
     return table.read(spark, schemas.TRACKING)
 

@@ -27,7 +27,7 @@ from clickledger.operators.events import FIRST_CURSOR, funnel_events, settled_ti
 from clickledger.operators.hourly import FACT_KEY, add_to_fact, fact_hour, hourly_metrics
 from clickledger.operators.upserts import upsert
 from clickledger.sources.declared import no_rows
-from clickledger.sources.location import Location, read_tables
+from clickledger.sources.location import read_tables
 from clickledger.sources.stored_table import Marks, StoredTable
 from clickledger.workspace import cached, materialize, new_folder, scratch_folder
 
@@ -92,7 +92,7 @@ def incremental_refresh(
 def _kept_copy(store: StoredTable, name: str | None) -> DataFrame:
     if name is None:
         return no_rows(store.spark, schemas.TRACKING)
-    return Location(f"{store.path}/{name}").read(store.spark, schemas.TRACKING)
+    return store.spark.read.schema(schemas.TRACKING).parquet(f"{store.path}/{name}")
 
 
 def _before_second_of(moment: datetime) -> Column:

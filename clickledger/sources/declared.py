@@ -16,6 +16,8 @@ def conform(rows: DataFrame, schema: T.StructType) -> DataFrame:
     Integers held as text may carry a trailing ``.0``. Held as floating point, NaN means null, and a
     value that is no exact integer fails the job instead of being rounded.
     """
+    if rows.schema.simpleString() == schema.simpleString():
+        return rows
     found = _types(rows.schema)
 
     def cast(wanted: T.StructField) -> Column | str:

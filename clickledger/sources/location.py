@@ -29,7 +29,8 @@ class Location:
     ``options`` go to Spark unchanged. ``columns`` maps a declared column to the name it is read
     from, where the two differ. ``bulk_load`` is the statement with which a warehouse fetches
     staged files itself; see ``DatabaseTable.load_files``. Options and statement may hold
-    credentials, so they are never printed.
+    credentials, so they are never printed. ``as_declared`` says that the files have the declared
+    types, which saves looking into one of them.
     """
 
     path: str | None = None
@@ -37,6 +38,7 @@ class Location:
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     columns: Mapping[str, str] = field(default_factory=dict)
     bulk_load: str | None = field(default=None, repr=False)
+    as_declared: bool = False
 
     @classmethod
     def cassandra(cls, keyspace: str, table: str, **options: str) -> Location:
@@ -85,11 +87,13 @@ class Location:
         declared = self._at_source(schema)
         reader = reader.format(self.format).options(**self.options)
         if self.format in _TYPED_FORMATS:
-            reader = reader.schema(keeping_floats(declared, self._types_in_files(spark)))
+            stored = declared if self.as_declared else self._types_in_files(spark)
+            reader = reader.schema(keeping_floats(declared, stored))
         elif self.format in _TEXT_FORMATS:
             reader = reader.schema(schemas.with_ids_as_text(declared))
         rows = reader.load(self.path)
-        return conform(rows, keeping_floats(declared, rows.schema)).toDF(*schema.names)
+        rows = conform(rows, keeping_floats(declared, rows.schema))
+        return rows.toDF(*schema.names) if self.columns else rows
 
     def _types_in_files(self, spark: SparkSession) -> StructType:
         """The schema of one of the files; no columns if there are no files yet."""
@@ -116,8 +120,11 @@ class Location:
 
 
 def table_location(data_dir: str, name: str) -> Location:
-    """A data folder holds each table as ``<name>.parquet``: a file, a folder or a stored table."""
-    return Location(f"{data_dir}/{name}.parquet")
+    """A data folder holds each table as ``<name>.parquet``: a file, a folder or a stored table.
+
+    Only the event log may differ from its declared types, by ids that are floating point.
+    """
+    return Location(f"{data_dir}/{name}.parquet", as_declared=name != "tracking")
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -29,7 +29,7 @@ LATE = [RETRY, event(DAY[9_001]["ts"], job_id=9_002, ts=utc("2024-01-05"))]
 @pytest.fixture(autouse=True, params=["broadcast", "screened"])
 def route(request, monkeypatch, configure):
     """Automatic broadcasts would hide a shuffle of the stored rows."""
-    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "2"})
     if request.param == "screened":
         monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
 
