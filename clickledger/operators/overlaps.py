@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from clickledger.functions.digests import multiset_digest
 from clickledger.operators.joins import join_summary
 from clickledger.operators.ranking import top_per_group
+from clickledger.operators.running import with_row_numbers
 from clickledger.workspace import materialize, scratch_folder
 
 # Groups above this size take the cohort route. The limit changes the cost, never the result.
@@ -98,7 +99,7 @@ class _Cohorts:
             F.count("*").alias("groups"),
             F.expr("bit_or(shiftleft(1L, hash(`group`) & 63))").alias("mask"),
         )
-        self._members = self._numbered(members, "anchor", "cohort", "member")
+        self._members = with_row_numbers(members, ["anchor", "cohort", "member"], scratch)
         seats = large.join(self._members, "member").select("cohort", "anchor", "group", "size")
         self._seats = materialize(seats.distinct(), scratch)
 
@@ -161,7 +162,7 @@ class _Cohorts:
         largest_first = Window.partitionBy("cohort").orderBy(F.desc("size"), F.desc("group"))
         ranked = self._seats.drop("anchor").withColumn("larger", F.row_number().over(largest_first))
         alike_together = ["group", "mask", "degree", "member"]
-        seats = self._numbered(standing_in.join(ranked, "cohort"), *alike_together)
+        seats = with_row_numbers(standing_in.join(ranked, "cohort"), alike_together, self._scratch)
         askers = seats.where((F.col("place") == 1) & (F.col("larger") >= MIN_SHARED))
 
         def best(pairs: DataFrame) -> DataFrame:
@@ -179,12 +180,6 @@ class _Cohorts:
         offered = join_summary(members, lists, ["cohort", "degree"]).where("member != other")
         return offered.select("member", "other", "shared")
 
-    def _numbered(self, rows: DataFrame, *order: str) -> DataFrame:
-        """Add ``number``, which counts up along ``order`` with a jump between tasks."""
-        ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-        numbered = ordered.withColumn("number", F.monotonically_increasing_id())
-        return materialize(numbered, self._scratch)
-
 
 def _other(name: str) -> Column:
     return F.col(name).alias("other" if name == "member" else f"other_{name}")

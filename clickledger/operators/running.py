@@ -84,6 +84,17 @@ def with_range_slices(rows: DataFrame, *order: str) -> DataFrame:
     return materialize(rows.repartitionByRange(*order).withColumn("slice", F.spark_partition_id()))
 
 
+def with_row_numbers(rows: DataFrame, order: Sequence[str], scratch: str) -> DataFrame:
+    """Add ``number``: 0, 1, 2, ... along ``order``. The result is written below ``scratch``."""
+    labels = {"_task": F.spark_partition_id(), "number": F.monotonically_increasing_id()}
+    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    labelled = materialize(ordered.withColumns(labels), scratch)
+    gap = F.max("number") + 1 - F.sum(F.count("*")).over(Window.orderBy("_task"))
+    one_per_task = F.broadcast(labelled.groupBy("_task").agg(gap.alias("_gap")))
+    closed = labelled.join(one_per_task, "_task").withColumn("number", F.expr("number - _gap"))
+    return materialize(closed.drop("_task", "_gap"), scratch)
+
+
 def with_positions(rows: DataFrame, unique_key: str, within: Sequence[str] = ()) -> DataFrame:
     """Add ``position``: 0, 1, 2, ... per group, in an order that depends only on the keys."""
     return with_running(
