@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
+import pickle
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickledger.llm.arrays import slices_within
 from clickledger.llm.rows import valid_text
-from clickledger.llm.tasks import BATCH_BYTES, ship_library, text_lengths
+from clickledger.llm.tasks import BATCH_BYTES, Batches, map_batches, ship_library, text_lengths
 from clickledger.llm.toxicity_model import Settings, ToxicityModel
 from clickledger.workspace import materialize, scratch_folder
 
@@ -23,7 +24,7 @@ class SampleBounds:
     """At most so many ``clean`` and ``toxic`` ids train the model, drawn by a hash of the id.
 
     Each class may bring ``bytes_per_id`` of text for every id that it is allowed. Texts are taken
-    whole or not at all. Nothing else is collected, and by default this is 32 MiB.
+    whole or not at all. The training task thus holds at most 32 MiB by default.
     """
 
     clean: int = 6656
@@ -43,16 +44,22 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Train on the texts of ``docs`` that ``labels`` (``doc_id``, ``toxic``) marks as 0 or 1.
 
-    Other and null labels are ignored, and an id with both labels is toxic. Repeated texts count
-    once. With examples of only one class, or of none, the model gives the share of toxic labels.
+    Other and null labels are ignored. An id with both labels is toxic, one with several texts
+    brings its least, and repeated texts count once. With examples of only one class, or of none,
+    the model gives the share of toxic labels. Only the trained model is collected.
     """
     usable = labels.where(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull())
+    worst = F.max("toxic").cast("int").alias("toxic")
     with scratch_folder(docs.sparkSession, "toxicity") as scratch:
-        verdicts = materialize(usable.groupBy("doc_id").agg(F.max("toxic").alias("toxic")), scratch)
+        verdicts = materialize(usable.groupBy("doc_id").agg(worst), scratch)
         toxic_share = verdicts.agg(F.avg("toxic")).first()[0] or 0.0
-        sample = materialize(_sample(docs, verdicts, bounds), scratch)
-        clean, toxic = (_texts(sample.where(F.col("toxic") == label)) for label in (0, 1))
-    return ToxicityModel(clean, toxic, toxic_share, settings)
+
+        def train(sample: Batches) -> Batches:
+            model = ToxicityModel(*_texts_by_label(sample, bounds), toxic_share, settings)
+            yield pa.record_batch({"model": [pickle.dumps(model)]})
+
+        (trained,) = map_batches(_sample(docs, verdicts, bounds), train, "model binary").collect()
+    return pickle.loads(trained.model)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -87,14 +94,20 @@ def _sample(docs: DataFrame, verdicts: DataFrame, bounds: SampleBounds) -> DataF
 
     chosen = drawn(0, bounds.clean).union(drawn(1, bounds.toxic))
     texts = docs.select("doc_id", valid_text()).join(F.broadcast(chosen), "doc_id")
-    allowed_ids = F.when(F.col("toxic") == 1, bounds.toxic).otherwise(bounds.clean).cast("long")
-    size, budget = F.octet_length("text"), allowed_ids * bounds.bytes_per_id
-    in_turn = Window.partitionBy("toxic").orderBy(F.xxhash64("text"))
-    distinct = texts.select("toxic", "text").where(size <= budget).distinct()
-    return distinct.withColumn("used", F.sum(size).over(in_turn)).where(F.col("used") <= budget)
-
-
-def _texts(sample: DataFrame) -> pa.Array:
-    """The sample's texts, in an order that does not depend on how it was partitioned."""
-    rows = sorted(sample.select("used", "text").collect())
-    return pa.array([text for _, text in rows], pa.string())
+    one_each = texts.groupBy("doc_id", "toxic").agg(F.min("text").alias("text"))
+    # A text without words teaches nothing, but makes the task run even if nothing is labelled.
+    blank = docs.sparkSession.range(1, numPartitions=1).select("id", F.lit(0), F.lit(""))
+    return one_each.union(blank).repartition(1).sortWithinPartitions(F.xxhash64("text"))
+
+
+def _texts_by_label(sample: Batches, bounds: SampleBounds) -> list[pa.Array]:
+    """The distinct texts of each class that fit its budget."""
+    room = [ids * bounds.bytes_per_id for ids in (bounds.clean, bounds.toxic)]
+    taken: list[dict[bytes, None]] = [{}, {}]
+    for batch in sample:
+        texts = batch["text"].cast(pa.large_binary()).to_pylist()
+        for label, text in zip(batch["toxic"].to_pylist(), texts, strict=True):
+            if len(text) <= room[label] and text not in taken[label]:
+                taken[label][text] = None
+                room[label] -= len(text)
+    return [pa.array(list(texts), pa.string()) for texts in taken]
