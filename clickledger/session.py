@@ -15,11 +15,6 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike the INT96 default, this encoding has statistics, so cursor filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # A small write to many dates is spread over the cores instead of merged into one task.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
-    # Batch after batch runs the same plans, whose compiled code is thus kept and shared.
-    "spark.sql.codegen.cache.maxEntries": "1000",
-    "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
