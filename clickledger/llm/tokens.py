@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 from array import array
 from functools import lru_cache
 from itertools import islice
@@ -20,12 +21,12 @@ from clickledger.llm.rows import valid_text
 from clickledger.llm.tasks import BATCH_BYTES, ship_library, text_lengths
 from clickledger.llm.texts import Texts, Words
 
-# Each worker remembers the ids of this many words of up to this length, in about 80 MB.
-_REMEMBERED_WORDS = 600_000
+# Each worker remembers the ids of this many words of up to this length, in about 130 MB.
+_REMEMBERED_WORDS = 1_000_000
 _REMEMBERED_BYTES = 32
 
 # Only a tokenizer that drops all white space encodes this text as it does its words.
-_PROBE = " It's  a test,\tof 12 wörds'\r\n\n's .. ! \v\f e \u0301 x  "
+_PROBE = " It's  a test,\tof 12 wörds'\r\n\n's .. ! \v\f e \u0301 x. The end.,  "
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -56,7 +57,8 @@ class Encoder:
     """Gives the ids that the tokenizer gives, in the narrowest type that holds them.
 
     A tokenizer that drops white space encodes each word alike wherever it stands. It is then asked
-    only about words that this worker has not met, which is several times faster.
+    only about words that this worker has not met, which is several times faster. If it also ignores
+    case and splits off punctuation, those variants of a word are one.
     """
 
     def __init__(self, definition: str) -> None:
@@ -67,12 +69,17 @@ class Encoder:
         self._tokenizer.no_padding()
         self.dtype = np.dtype("H" if max(self._tokenizer.get_vocab().values()) < 1 << 16 else "I")
         self._is_wordwise = self._encoded([_PROBE]) == [b"".join(self._encoded(_PROBE.split()))]
+        plain_probe = _with_fewer_spellings(Texts.of(pa.array([_PROBE]))).data.decode()
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        keeps_added = not any(re.search(r"^[A-Za-z]|[\s.,]", token) for token in added)
+        self._may_respell = keeps_added and self._encoded([plain_probe]) == self._encoded([_PROBE])
         self._known: dict[bytes, bytes] = {}
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all ``texts`` in one array, and the offsets of each text's ids in it."""
         if self._is_wordwise:
-            words = Words(Texts.of(texts))
+            content = Texts.of(texts)
+            words = Words(_with_fewer_spellings(content) if self._may_respell else content)
             ids = Texts.of(self._of_words(words.distinct()).take(words.codes))
             offsets = ids.offsets[words.offsets]
         else:
@@ -99,3 +106,16 @@ class Encoder:
 def encoder_for(definition: str) -> Encoder:
     """The worker's encoder, which outlives a task."""
     return Encoder(definition)
+
+
+def _with_fewer_spellings(texts: Texts) -> Texts:
+    """Lower initial capitals and detach full stops and commas, next to a small letter."""
+    data = np.frombuffer(texts.data, np.uint8).copy()
+    is_small = (data >= ord("a")) & (data <= ord("z"))
+    is_capital = (data >= ord("A")) & (data <= ord("Z"))
+    is_gap = (data == ord(" ")) | (data == ord("\n"))
+    is_stop = (data == ord(".")) | (data == ord(","))
+    data[np.flatnonzero(is_gap[:-2] & is_capital[1:-1] & is_small[2:]) + 1] += ord("a") - ord("A")
+    stops = np.flatnonzero(is_small[:-1] & is_stop[1:]) + 1
+    offsets = texts.offsets + np.searchsorted(stops, texts.offsets)
+    return Texts(np.insert(data, stops, ord(" ")).tobytes(), offsets)

@@ -5,6 +5,8 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from clickledger.llm.jobs import token_sequences
@@ -36,6 +38,21 @@ def test_the_encoder_gives_the_tokenizers_own_ids(name):
         assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == plain_ids(path, TRICKY)
 
 
+def test_respelling_changes_no_id(tokenizer_path):
+    encoder = Encoder(Path(tokenizer_path).read_text("utf-8"))
+    tokenizer = Tokenizer.from_file(tokenizer_path)
+    pieces = [*"aJIs.,'é1 \n\u030c\xa0", "The", "'ll", "<|endoftext|>", "<|Endoftext|>"]
+
+    @settings(deadline=None, max_examples=500, database=None, derandomize=True)
+    @given(st.lists(st.lists(st.sampled_from(pieces), max_size=40).map("".join), min_size=1))
+    def check(texts):
+        ids, offsets = encoder.encode(pa.array(texts))
+        expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+        assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == expected
+
+    check()
+
+
 def test_a_round_trip_keeps_every_row_in_order(spark, configure, rng, tokenizer_path, tmp_path):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     texts = TRICKY + [prose(rng, rng.randrange(200)) for _ in range(40)]
