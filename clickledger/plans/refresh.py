@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from clickledger import defaults, schemas
 from clickledger.functions import clock
+from clickledger.functions.digests import multiset_digest
 from clickledger.operators.dimensions import job_owners
 from clickledger.operators.events import FIRST_CURSOR, funnel_events, settled_time, written_after
 from clickledger.operators.hourly import FACT_KEY, add_to_fact, fact_hour, hourly_metrics
@@ -58,13 +59,15 @@ def refresh_fact(
     due = written_after(tracking, until=until or settled_time()).where(~_before_second_of(cursor))
     with scratch_folder(store.spark, "unread") as scratch:
         unread = materialize(due, scratch)
-        newest, found = unread.agg(F.unix_micros(F.max("ts")), F.count("*")).first()
-        if not found or (newest <= clock.to_micros(cursor) and found <= seen.count()):
+        is_reread = _in_second_of(cursor)
+        newest, has_grown, second_differs = _news(unread, seen, is_reread)
+        if newest is None or (newest <= clock.to_micros(cursor) and not has_grown):
             return set()
 
         marks = cursor_marks(store, unread, clock.from_micros(newest))
-        surplus = unread.where(_in_second_of(cursor)).exceptAll(seen)
-        new_rows = unread.where(~_in_second_of(cursor)).unionByName(surplus)
+        new_rows = unread.where(~is_reread)
+        if second_differs:
+            new_rows = new_rows.unionByName(unread.where(is_reread).exceptAll(seen))
         with cached(hourly_metrics(funnel_events(new_rows))) as metrics:
             dates = add_metrics(store, metrics, jobs, marks)
     log.info("Refreshed %d dates of %s through %s", len(dates), store.path, marks["cursor"])
@@ -95,6 +98,21 @@ def _kept_copy(store: StoredTable, name: str | None) -> DataFrame:
     return store.spark.read.schema(schemas.TRACKING).parquet(f"{store.path}/{name}")
 
 
+def _news(unread: DataFrame, seen: DataFrame, is_reread: Column) -> tuple[int | None, bool, bool]:
+    """The newest ``ts``, whether there are more rows than were seen, and whether those differ.
+
+    The cursor's second has nearly always settled. Equal digests show that, and spare its shuffle.
+    """
+    is_copy = F.col("is_copy")
+    both = unread.withColumn("is_copy", F.lit(False)).union(seen.withColumn("is_copy", F.lit(True)))
+    row = F.when(is_reread, F.struct(*unread.columns).cast("string"))
+    return both.agg(
+        F.unix_micros(F.max(F.when(~is_copy, F.col("ts")))),
+        F.count_if(~is_copy) > F.count_if(is_copy),
+        multiset_digest(F.when(~is_copy, row)) != multiset_digest(F.when(is_copy, row)),
+    ).first()
+
+
 def _before_second_of(moment: datetime) -> Column:
     return F.col("ts") < F.timestamp_seconds(F.lit(clock.to_second(moment)))
 

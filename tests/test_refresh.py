@@ -53,6 +53,12 @@ def test_rows_written_later_within_the_cursor_second_count_once(store):
         assert_holds(store, events)
 
 
+def test_a_straggler_counts_though_another_row_of_its_second_has_left_the_log(store):
+    arrivals = [event(CURSOR, bid=3.0), event("2024-01-03")]
+    refresh(store, arrivals)
+    assert_holds(store, [*FIRST_EVENTS, *arrivals])
+
+
 def test_a_run_without_news_rewrites_nothing(store):
     files = store.read().inputFiles()
     assert refresh(store, FIRST_EVENTS) == set()
