@@ -17,6 +17,7 @@ Anchors only steer. Whether a window repeats is decided by the index, on the tex
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
@@ -51,11 +52,21 @@ _WINDOWS_AT_ONCE = 1 << 15
 class Sharding:
     """Shards are closed at ``shard_bytes``, and routes beyond ``route_bytes`` are dealt again.
 
-    Neither changes the result.
+    A task indexes about ``task_shards`` shards. None of the three changes the result.
     """
 
     shard_bytes: int = 2 << 20
     route_bytes: int = 8 << 20
+    task_shards: int = 2
+
+    def tasks(self, text_bytes: int, cores: int, most: int) -> int:
+        """How many tasks should index so much text, in whole waves over ``cores``.
+
+        Adaptive execution would size them like any other, though a byte takes far longer to index
+        than to join, and a lost executor would then take minutes of work with it.
+        """
+        shards = max(math.ceil(text_bytes / self.shard_bytes), 1)
+        return min(shards, cores * math.ceil(shards / (cores * self.task_shards)), most)
 
 
 @dataclass(frozen=True)
@@ -134,16 +145,24 @@ class Passages:
             return shard.select(["passage"]).append_column("spans", spans.to_arrow(len(shard)))
 
         def searched(passages: DataFrame) -> DataFrame:
+            spark, sharding = passages.sparkSession, self._sharding
+            most = int(spark.conf.get("spark.sql.shuffle.partitions"))
+            tasks = sharding.tasks(light_bytes or 0, spark.sparkContext.defaultParallelism, most)
             schema = f"passage binary, spans {SPANS_TYPE}"
-            found = map_groups(passages, "route", search_shard, schema, self._sharding.shard_bytes)
+            found = map_groups(passages, "route", search_shard, schema, sharding.shard_bytes, tasks)
             return found.where(F.array_size("spans") > 0)
 
-        size = F.octet_length("text")
-        loads = self.distinct.groupBy("route").agg((F.sum(size) - F.max(size)).alias("load"))
-        heavy = loads.where(F.col("load") > self._sharding.route_bytes).select("route")
-        if not self._slack or not (heavy_routes := heavy.count()):
+        size, is_heavy = F.octet_length("text"), F.col("is_heavy")
+        is_overloaded = F.sum(size) - F.max(size) > self._sharding.route_bytes
+        loads = self.distinct.groupBy("route").agg(
+            F.sum(size).alias("bytes"), (is_overloaded & F.lit(self._slack > 0)).alias("is_heavy")
+        )
+        totals = F.count_if(is_heavy), F.sum(F.when(~is_heavy, F.col("bytes")))
+        heavy_routes, light_bytes = loads.agg(*totals).first()
+        if not heavy_routes:
             return searched(self.distinct)
-        heavy = broadcast_if_small(materialize(heavy, self._scratch), heavy_routes)
+        heavy = materialize(loads.where(is_heavy).select("route"), self._scratch)
+        heavy = broadcast_if_small(heavy, heavy_routes)
         crowd = self.distinct.join(heavy, "route", "left_semi")
         texts = crowd.select(F.col("passage").alias("key"), "text", "copies")
         slack = self._slack // _SLACK_DIVISOR

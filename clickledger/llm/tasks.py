@@ -67,19 +67,25 @@ def map_texts(
 
 
 def map_groups(
-    rows: DataFrame, group: str, function: BatchFunction, schema: str, batch_bytes: int
+    rows: DataFrame,
+    group: str,
+    function: BatchFunction,
+    schema: str,
+    batch_bytes: int,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Apply ``function`` to batches of whole groups, closed once ``text`` reaches ``batch_bytes``.
 
     Unlike ``applyInArrow`` this pays for one call per batch, however small the groups are. The
-    caller must see to it that no group is too large for a task.
+    caller must see to it that no group is too large for a task. Without a number of ``tasks``,
+    adaptive execution chooses one.
     """
 
     def per_batch_of_groups(batches: Batches) -> Batches:
         return map(function, _whole_groups(batches, group, batch_bytes))
 
-    together = rows.repartition(group).sortWithinPartitions(group)
-    return map_batches(together, per_batch_of_groups, schema)
+    dealt = rows.repartition(tasks, group) if tasks else rows.repartition(group)
+    return map_batches(dealt.sortWithinPartitions(group), per_batch_of_groups, schema)
 
 
 def text_lengths(column: pa.Array) -> np.ndarray:

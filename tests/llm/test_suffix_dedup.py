@@ -34,5 +34,11 @@ def test_the_job_equals_brute_force_on_the_sample(spark, sample_dir, sample_text
     assert in_order(suffix_array_dedup(spark, sample_dir).collect()) == in_order(expected)
 
 
+def test_tasks_grow_in_number_with_the_text_and_not_in_size():
+    sharding = Sharding(shard_bytes=100, task_shards=2)
+    sizes = [0, 250, 1_200, 1_201, 12_000, 10**9]
+    assert [sharding.tasks(size, cores=6, most=200) for size in sizes] == [1, 3, 6, 12, 60, 200]
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert remove_repeated_bytes(documents(spark, [])).collect() == []
