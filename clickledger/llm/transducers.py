@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import html
 import re
 import unicodedata
 from bisect import bisect_right
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
+from urllib.parse import unquote
 
 # Replace text[start:end] by a string. A transducer gives its edits in order, without overlaps.
 Edit = tuple[int, int, str]
@@ -29,7 +31,10 @@ _DIGIT_NAMES = (
     "cero uno dos tres cuatro cinco seis siete ocho nueve",
 )
 
-# The names of the at sign and of the dot in those languages.
+# Words that repeat the digit after them.
+_MULTIPLES = {"double": 2, "triple": 3, "treble": 3}
+
+# The names of the at sign and of the dot in the same four languages.
 _AT_NAMES = "at|ät|arobase|arroba"
 _DOT_NAMES = "dot|punkt|point|punto"
 
@@ -42,6 +47,11 @@ _DIGIT_NAME = "|".join(_DIGITS)
 _DIGIT = rf"(?:{_DIGIT_NAME}|[0-9]++)\b"
 _DIGIT_GAP = rf"(?: (?:{_DOT_NAMES}) |[ ,.-]{{1,2}})"
 
+_ESCAPE = re.compile(r"&(?:#[0-9]{1,7}|#x[0-9a-f]{1,6}|[a-z]{3,6});|%(?:40|2b|2e)", re.I)
+_SPACED = "(?:[A-Za-z0-9@._+-] ){7,}"
+_SPACED_RUN = re.compile(rf"(?<![\w@.+-]){_SPACED}[A-Za-z0-9]\b")
+_MULTIPLE = rf"({'|'.join(_MULTIPLES)})[ -]({_DIGIT_NAME}|[0-9])"
+_MULTIPLE_DIGIT = re.compile(rf"\b{_MULTIPLE}\b", re.I | re.A)
 _BEYOND_LATIN = re.compile(r"[^\x00-\x7f\xc0-\xff]")
 _DIGIT_RUN = re.compile(rf"\b{_DIGIT}(?:{_DIGIT_GAP}{_DIGIT}){{2,}}+", re.I)
 _PLUS_DIGITS = re.compile(r"\bplus ?(?=[0-9])", re.I)
@@ -85,6 +95,13 @@ class Rewrite:
         return (start, end) if beyond < 0 else (end + beyond, end + beyond + 1)
 
 
+def escapes(text: str) -> Iterator[Edit]:
+    """HTML character references such as ``&#64;``, and percent-encoded signs, are decoded."""
+    for match in _ESCAPE.finditer(text):
+        if (decoded := html.unescape(unquote(match[0]))) != match[0]:
+            yield *match.span(), decoded
+
+
 def homoglyphs(text: str) -> Iterator[Edit]:
     """Look-alike, full-width and styled characters become ASCII, and invisible ones go."""
     for match in _BEYOND_LATIN.finditer(text):
@@ -92,12 +109,27 @@ def homoglyphs(text: str) -> Iterator[Edit]:
             yield *match.span(), plain
 
 
+def spaced_characters(text: str) -> Iterator[Edit]:
+    """Eight or more single characters with a space between each two close up.
+
+    A word of one letter next to such a run cannot be told from it, and becomes part of it.
+    """
+    for run in _SPACED_RUN.finditer(text):
+        yield from ((gap, gap + 1, "") for gap in range(run.start() + 1, run.end(), 2))
+
+
 def bracketed_signs(text: str) -> Iterator[Edit]:
     """``[at]``, ``(dot)``, ``[.]`` and their like become the sign, wherever they stand."""
     for match in _BRACKETED.finditer(text):
         yield *match.span(), "@" if match[1] else "."
 
 
+def multiple_digits(text: str) -> Iterator[Edit]:
+    """A digit that is said once for several, as in "double five", is written out each time."""
+    for match in _MULTIPLE_DIGIT.finditer(text):
+        yield *match.span(), " ".join([match[2]] * _MULTIPLES[match[1].lower()])
+
+
 def spelled_digits(text: str) -> Iterator[Edit]:
     """In a run of three or more numbers, digit names become digits and close up."""
     for run in _DIGIT_RUN.finditer(text):
@@ -139,8 +171,11 @@ def spelled_email(text: str) -> Iterator[Edit]:
 
 # The transducers in their order, each with a pattern (RE2) that any text it changes must match.
 CASCADE: dict[Transducer, str] = {
+    escapes: f"(?i){_ESCAPE.pattern}",
     homoglyphs: _BEYOND_LATIN.pattern,
+    spaced_characters: _SPACED,
     bracketed_signs: f"(?i){_BRACKETED.pattern}",
+    multiple_digits: f"(?i){_MULTIPLE}",
     spelled_digits: rf"(?i)(?:{_DIGIT_NAME}|[0-9])(?:{_DIGIT_GAP}(?:{_DIGIT_NAME}|[0-9]+)){{2}}",
     spelled_plus: r"(?i)plus ?[0-9]",
     spelled_address: rf"(?i)[0-9]{_LOOSE_DOT}[0-9]",

@@ -3,11 +3,14 @@
 import hashlib
 import re
 
+import pyarrow.compute as pc
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from clickledger.llm.jobs import personal_data_spans
-from clickledger.llm.personal_data import find_personal_data, identifiers
+from clickledger.llm.personal_data import KINDS, find_personal_data, identifiers
+from clickledger.llm.transducers import CASCADE
 from tests.llm.corpora import documents, in_order, odd_rows
 
 DISGUISED = [
@@ -21,6 +24,11 @@ DISGUISED = [
     ("email", "jаne＠ехample．com"),
     ("email", "ja\u200bne@exam\u00adple.com"),
     ("email", "oﬃce@example.com"),
+    ("email", "&#106;ane&#x40;example&period;co&#109;"),
+    ("email", "jane%40example.com"),
+    ("email", "jane&#65312;example.com"),
+    ("email", "j a n e @ e x a m p l e . c o m"),
+    ("ip", "1 9 2 . 0 . 2 . 1 7"),
     ("ip", "192 dot 0 dot 2 dot 17"),
     ("ip", "192[.]0[.]2[.]17"),
     ("ip", "one nine two dot zero dot two dot one seven"),
@@ -28,6 +36,8 @@ DISGUISED = [
     ("card", "４１１１ １１１１ 1111 ١١١١"),
     ("phone", "plus one two zero two five five five zero one four three"),
     ("phone", "+1 202 Five-Five-Five 0143"),
+    ("phone", "plus one two oh two triple five oh one double four"),
+    ("phone", "%2B1&nbsp;202&nbsp;555&nbsp;0143"),
     ("phone", "plus vier neun drei null fünf fünf fünf null eins"),
 ]
 
@@ -35,9 +45,24 @@ HARMLESS = [
     "Look at example.com, or meet me at noon on the dot.",
     "One, two, three: she scored nine points at the point of no return.",
     "Version 1.2.3 costs 4111 1111 1111 1112 or 999.1.1.1, plus 20 percent.",
+    "Q&amp;A: a double six beats 50%40 odds, a b c d e f g h and &nosuch; &#9999999; too.",
     "Привет, это обычный текст — без адресов.",
 ]
 
+DIGIT_NAMES = "zero one two three four five six seven eight nine".split()
+
+DISGUISES = {
+    "references": lambda plain: "".join(f"&#{ord(sign)};" for sign in plain),
+    "full width": lambda plain: re.sub("[!-~]", lambda sign: chr(ord(sign[0]) + 0xFEE0), plain),
+    "invisible gaps": "\u200b".join,
+    "Cyrillic": lambda plain: plain.translate(str.maketrans("aceop", "асеор")),
+    "brackets": lambda plain: plain.replace(".", " [dot] ").replace("@", " (at) "),
+    "spaces": lambda plain: " ".join(re.sub("[ ()]", "", plain)) if "." in plain else plain,
+    "digit names": lambda plain: plain
+    if "@" in plain or "(" in plain
+    else re.sub("[0-9]+", lambda run: " ".join(DIGIT_NAMES[int(d)] for d in run[0]), plain),
+}
+
 
 def plain_spans(text):
     def is_luhn(digits):
@@ -75,6 +100,7 @@ pieces = [
     "4111111111111111",
 ]
 pieces += ["😀", "\u200b", "ﬃ", " at ", " dot ", "com", "[at]", "one ", "plus "]
+pieces += ["&#64;", "%40", "a b c d ", "double "]
 
 
 @settings(deadline=None, max_examples=1_500, database=None, derandomize=True)
@@ -85,6 +111,26 @@ def test_plain_spans_equal_the_plain_patterns_and_all_lie_in_the_text(text):
     assert all(0 <= span.start < span.end <= len(text) for span in found)
 
 
+@settings(deadline=None, max_examples=500, database=None, derandomize=True)
+@given(st.lists(st.sampled_from(pieces), max_size=30).map("".join))
+def test_skipping_the_transducers_whose_pattern_is_absent_changes_nothing(text):
+    likely = [step for step in CASCADE if pc.match_substring_regex(text, CASCADE[step]).as_py()]
+    assert identifiers(text, likely) == identifiers(text)
+
+
+@pytest.mark.parametrize("disguise", DISGUISES.values(), ids=DISGUISES)
+def test_every_identifier_of_the_sample_is_found_again_in_disguise(sample_texts, disguise):
+    planted = [(text, *span) for text in sample_texts.values() for span in plain_spans(text)]
+    assert {kind for _, kind, *_ in planted} == set(KINDS)
+    for text, kind, start, end in planted:
+        hidden = disguise(text[start:end])
+        found = identifiers(text[:start] + hidden + text[end:])
+        end = start + len(hidden)
+        if kind == "email" and disguise is DISGUISES["spaces"]:
+            start -= len(re.search(r"(\b[A-Za-z0-9] )*\Z", text[:start])[0])
+        assert (kind, start, end) in [span[:3] for span in found], hidden
+
+
 def test_disguised_identifiers_map_back_to_their_source_characters(spark):
     texts = [f"😀 ﬁrst\u200b: {hidden}; é" for _, hidden in DISGUISED]
     rows = find_personal_data(documents(spark, enumerate(texts))).orderBy("doc_id").collect()
