@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from clickledger.llm.arrays import scrambled
 from clickledger.llm.tasks import Batches, map_batches
-from clickledger.operators.joins import join_summary
+from clickledger.operators.joins import join_summary, never_broadcast
 from clickledger.workspace import materialize
 
 LINKS_PER_TASK = 250_000
@@ -39,7 +39,8 @@ def clusters(
     best = roots.groupBy("node").agg(F.min_by("root", "priority").alias("component"))
     merges = materialize(best.coalesce(tasks), scratch)
 
-    moved = graph.join(merges.toDF("a", "new_a"), "a").join(merges.toDF("b", "new_b"), "b")
+    new_a, new_b = (never_broadcast(merges.toDF(end, f"new_{end}")) for end in ("a", "b"))
+    moved = graph.join(new_a, "a").join(new_b, "b")
     ends = F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b")
     remaining = moved.select(*ends).where("a != b").distinct().coalesce(tasks)
     return followed(merges, clusters(remaining, scratch, links_per_task, step + 1))
@@ -47,7 +48,8 @@ def clusters(
 
 def followed(components: DataFrame, merges: DataFrame) -> DataFrame:
     """Move each node on to where its ``component`` went, as a node of ``merges``."""
-    onward = join_summary(components, merges.toDF("component", "merged"), "component", "left")
+    moves = never_broadcast(merges.toDF("component", "merged"))
+    onward = join_summary(components, moves, "component", "left")
     return onward.select("node", F.coalesce("merged", "component").alias("component"))
 
 

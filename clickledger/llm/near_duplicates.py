@@ -9,6 +9,8 @@ bucket may hold a large part of the corpus, so it is never expanded into pairs:
    are screened by Hamming distance. Its largest component is never tiled against itself.
 
 Both steps confirm on the full sets, in *panels* of bounded size, and return a spanning forest.
+
+Every table here grows with the corpus, so none is broadcast unless it has been counted as small.
 """
 
 from __future__ import annotations
@@ -20,7 +22,12 @@ from clickledger.llm.clusters import clusters, followed
 from clickledger.llm.rows import keyed_bytes, keyed_rows
 from clickledger.llm.shingle_sets import Similarity
 from clickledger.llm.tasks import BATCH_BYTES, map_batches, map_groups, map_texts, settle
-from clickledger.operators.joins import broadcast_if_small, join_salted, join_summary
+from clickledger.operators.joins import (
+    broadcast_only_if_small,
+    join_salted,
+    join_summary,
+    never_broadcast,
+)
 from clickledger.workspace import materialize, scratch_folder
 
 SIMILARITY = Similarity()
@@ -51,8 +58,8 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row of ``docs`` per component, one with its smallest id, even if rows repeat."""
     keepers = _grouped(docs, similarity, block_nodes).where("key = keeper").select("key").distinct()
-    kept = keyed_rows(docs).dropDuplicates(["key"]).join(keepers, "key", "left_semi")
-    return kept.select("row.*")
+    rows = keyed_rows(docs).dropDuplicates(["key"])
+    return rows.join(never_broadcast(keepers), "key", "left_semi").select("row.*")
 
 
 def _grouped(docs: DataFrame, similarity: Similarity, block_nodes: int) -> DataFrame:
@@ -72,9 +79,9 @@ def _grouped(docs: DataFrame, similarity: Similarity, block_nodes: int) -> DataF
         components = _Linker(texts, nodes, similarity, scratch).components(block_nodes)
         placed = _placed(nodes.select("node", "digest", "first"), components)
         firsts = placed.groupBy("component").agg(F.min("first").alias("first"))
-        named = join_summary(placed.drop("first"), firsts, "component")
+        named = join_summary(placed.drop("first"), never_broadcast(firsts), "component")
         groups = settle(named.select("digest", "first"))
-        rows = join_salted(sketches, groups, "digest", "left", counts=nodes)
+        rows = join_salted(sketches, groups, "digest", "left", counts=nodes, may_broadcast=False)
     return rows.withColumns(
         {
             "component_id": F.coalesce("first.doc_id", "doc_id"),
@@ -97,12 +104,14 @@ class _Linker:
             F.count("*").alias("count"), F.min("node").alias("leader")
         )
         shared = settle(sizes.where("count > 1"), scratch)
-        self._members = settle(join_salted(probes, shared, "bucket", counts=shared), scratch)
+        members = join_salted(probes, shared, "bucket", counts=shared, may_broadcast=False)
+        self._members = settle(members, scratch)
 
-        met = nodes.join(self._members.select("node").distinct(), "node", "left_semi")
+        sharing = self._members.select("node").distinct()
+        met = nodes.join(never_broadcast(sharing), "node", "left_semi")
         suspects = met.select("node", "n_shingles", "signature", "first.key")
         self._suspects = materialize(suspects, scratch)
-        wanted = broadcast_if_small(self._suspects.select("node", "key"))
+        wanted = broadcast_only_if_small(self._suspects.select("node", "key"))
         self._texts = settle(texts.join(wanted, "key").select("node", "text").distinct(), scratch)
 
     def components(self, block_nodes: int) -> DataFrame:
@@ -133,7 +142,7 @@ class _Linker:
     def _tiles(self, components: DataFrame, block_nodes: int) -> DataFrame:
         """The ``members`` of blocks ``low`` and ``high`` of each ``bucket`` that is not yet one."""
         suspects = _placed(self._suspects.drop("key"), components)
-        members = self._members.select("bucket", "node").join(suspects, "node")
+        members = self._members.select("bucket", "node").join(never_broadcast(suspects), "node")
         parts = members.groupBy("bucket", "component").count()
         largest = F.max(F.struct("count", "component"))
         layout = parts.groupBy("bucket").agg(
@@ -151,7 +160,7 @@ class _Linker:
         met_blocks = F.when(block < outer, outer + inner).otherwise(outer)
         member = F.struct("block", "node", "component", "n_shingles", "signature")
         return (
-            members.join(open_buckets, "bucket")
+            members.join(never_broadcast(open_buckets), "bucket")
             .withColumn("block", own_block)
             .repartition("bucket", "block")
             .groupBy("bucket", "block", met_blocks.alias("met"))
@@ -166,11 +175,12 @@ class _Linker:
         )
 
     def _confirmed(self, seats: DataFrame) -> DataFrame:
-        seated = join_salted(materialize(seats, self._scratch), self._texts, "node")
+        seats = materialize(seats, self._scratch)
+        seated = join_salted(seats, self._texts, "node", may_broadcast=False)
         return map_groups(seated, "panel", self._similarity.confirm, "a long, b long", BATCH_BYTES)
 
 
 def _placed(nodes: DataFrame, components: DataFrame) -> DataFrame:
     """Add each node's ``component``. One without links is its own."""
-    placed = nodes.join(components, "node", "left")
+    placed = nodes.join(never_broadcast(components), "node", "left")
     return placed.withColumn("component", F.coalesce("component", "node"))

@@ -1,4 +1,4 @@
-"""Counting the rows that a piece of work shuffles and writes, from an event log of its own."""
+"""Counting the rows that a piece of work moves, from an event log of its own."""
 
 from __future__ import annotations
 
@@ -14,7 +14,7 @@ from pyspark.sql import SparkSession
 
 @contextmanager
 def moved_rows(spark: SparkSession) -> Iterator[Counter[str]]:
-    """Once the block has ended, the counter holds its ``shuffled`` and ``written`` rows."""
+    """Once the block has ended, the counter holds its rows: shuffled, written and broadcast."""
     jvm, context, totals = spark._jvm, spark.sparkContext._jsc.sc(), Counter()
     folder, settings = Path(tempfile.mkdtemp(prefix="events-")), context.getConf()
     for name in ("compress", "rolling.enabled"):
@@ -31,7 +31,21 @@ def moved_rows(spark: SparkSession) -> Iterator[Counter[str]]:
         context.listenerBus().waitUntilEmpty()
         context.removeSparkListener(log)
         log.stop()
+    broadcasts, values = set(), Counter()
     for event in map(json.loads, (folder / "work").read_text().splitlines()):
+        if plan := event.get("sparkPlanInfo"):
+            broadcasts.update(_broadcast_row_counters(plan))
+        if event["Event"].endswith("DriverAccumUpdates"):
+            values |= dict(event["accumUpdates"])
         if metrics := event.get("Task Metrics"):
             totals["shuffled"] += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
             totals["written"] += metrics["Output Metrics"]["Records Written"]
+    totals["broadcast"] = sum(values[counter] for counter in broadcasts)
+
+
+def _broadcast_row_counters(plan: dict) -> Iterator[int]:
+    if plan["nodeName"] == "BroadcastExchange":
+        counters = {metric["name"]: metric["accumulatorId"] for metric in plan["metrics"]}
+        yield counters["number of output rows"]
+    for child in plan["children"]:
+        yield from _broadcast_row_counters(child)

@@ -5,7 +5,8 @@ import pytest
 import corpus_pipeline
 from clickledger.llm.jobs import read_table
 from clickledger.workspace import materialize
-from tests.llm.corpora import DOCUMENTS, edited, odd_rows, prose
+from tests.costs import moved_rows
+from tests.llm.corpora import DOCUMENTS, documents, edited, odd_rows, prose
 
 LABELS = pa.schema({"doc_id": pa.int64(), "toxic": pa.int32()})
 BENCHMARK = pa.schema({"item_id": pa.int64(), "text": pa.string()})
@@ -50,6 +51,15 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, rng, tmp_path)
     assert {piece.doc_id for piece in corpus_pipeline.pack(spark, docs, folder).collect()} == ids
 
 
+def test_dropping_near_copies_broadcasts_only_the_counted_suspects(spark, rng):
+    texts = [prose(rng, 200) for _ in range(100)]
+    docs = materialize(documents(spark, enumerate([*texts, edited(rng, texts[0], 1)])))
+    with moved_rows(spark) as moved:
+        kept = corpus_pipeline.dedup_near_copies(spark, docs, "").collect()
+    assert sorted(row.doc_id for row in kept) == list(range(100))
+    assert moved["broadcast"] == 2
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None, None), (2, "just this", "web")]])
 def test_a_whole_run_without_labels_or_benchmark_packs_everything(spark, tmp_path, rows):
     pieces = corpus_pipeline.run(spark, write_corpus(tmp_path, rows, {}, [])).collect()
