@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from clickledger.llm.clusters import clusters
 from clickledger.llm.hamming_index import HammingIndex
 from clickledger.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
+from clickledger.operators import joins
 from tests.brute_force import smallest_connected
+from tests.costs import moved_rows
 from tests.llm.brute_force import shingles
 from tests.llm.corpora import documents, edited, in_order, odd_rows, prose
 
@@ -46,6 +48,19 @@ def test_groups_equal_brute_force_at_any_block_size(spark, rng, block_nodes):
     assert in_order(groups.collect()) == in_order(expected)
 
 
+@pytest.mark.parametrize("hot_key_rows", [joins.HOT_KEY_ROWS, 20], ids=["plain", "salted"])
+def test_the_index_stays_on_the_executors(spark, rng, monkeypatch, hot_key_rows):
+    """Only the flags of hot keys are broadcast, by each of four joins that may be salted."""
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 5)
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", hot_key_rows)
+    originals = [prose(rng, 200) for _ in range(4)]
+    docs = documents(spark, [(n, edited(rng, originals[n % 4], 1)) for n in range(200)])
+    with moved_rows(spark) as moved:
+        groups = dict(near_duplicate_groups(docs).select("doc_id", "component_id").collect())
+    assert groups == {n: n % 4 for n in range(200)}
+    assert moved["broadcast"] <= 4 * joins.BROADCAST_ROWS
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark, rng):
     text, other = prose(rng, 200), prose(rng, 50)
     kept = [(2, text, "a"), (2, other, None), (5, "", "a"), (6, "", "a"), (None, None, None)]
