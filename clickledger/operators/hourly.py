@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import uuid
 from collections.abc import Iterable
 from functools import reduce
@@ -35,6 +36,9 @@ FACT_KEY = (*EVENT_IDS, "Date", "Hour")
 # The label that the warehouse shows for rows built from the event log.
 EVENT_SOURCE = "Cassandra"
 
+# A task that merges the hourly tables gets the keys of about this many events.
+EVENTS_PER_TASK = 500_000
+
 
 def build_fact(
     tracking: DataFrame,
@@ -104,13 +108,21 @@ def metric_table(tracking: DataFrame, event_type: str) -> DataFrame:
 
 
 def metric_tables(tracking: DataFrame) -> dict[str, DataFrame]:
-    """The hourly table of each event type. Used together, they share one scan and one shuffle.
+    """The hourly table of each event type. Used together, they share one scan and aggregation.
+
+    The log is counted first. If it is too long for one task, its totals are dealt out again over a
+    number of tasks that follows its length. Otherwise each task would add up its share once per
+    table, and merge them, all in memory at once.
 
     The grand totals go to the session's query listeners. Observing them also keeps the optimizer
     from giving each table a narrower scan of its own.
     """
     events = funnel_events(tracking).select("*", event_hour()).withColumns(_date_and_hour())
     totals = events.groupBy(*FACT_KEY).agg(*hourly_totals())
+    tasks = math.ceil(tracking.count() / EVENTS_PER_TASK)
+    if tasks > 1:
+        # In the key's own order, Spark drops this shuffle if the session has as many partitions.
+        totals = totals.repartition(tasks, *reversed(FACT_KEY))
     shared = totals.observe(f"totals-{uuid.uuid4().hex}", *sums("spend_hour", *FUNNEL_COUNTS))
     metrics = shared.withColumn("bid_set", _mean_bid())
     return {event_type: _of_type(metrics, event_type) for event_type in FUNNEL_TYPES}

@@ -6,13 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickledger import schemas
-from clickledger.operators import joins
+from clickledger.operators import hourly, joins
 from clickledger.operators.ranking import top_per_group
 from clickledger.plans.event_log import extract_new_events, latest_event_time
 from clickledger.plans.fact import hourly_fact, merge_metrics
 from clickledger.reports.campaigns import group_budget_pacing
 from clickledger.reports.publishers import hourly_series
-from tests.builders import event, frame
+from tests.builders import event, frame, write_folder
 from tests.comparison import assert_same_table, rows_of
 
 SHUFFLE_JOINS_ONLY = {
@@ -59,6 +59,24 @@ def test_the_metric_tables_are_merged_after_one_scan_and_one_shuffle(spark, samp
     assert final_plan.count("tracking.parquet") == final_plan.count("+- Exchange") == 1
 
 
+@pytest.mark.parametrize("partitions", ["2", "10"])
+def test_a_long_log_is_merged_in_tasks_of_bounded_size(
+    spark, tmp_path, configure, monkeypatch, plan_of, partitions
+):
+    configure({"spark.sql.shuffle.partitions": partitions})
+    kinds = ["click", "click", "conversion", "qualified", "unqualified"] * 400
+    rows = [event("2024-01-01", kind, job_id=n // 2) for n, kind in enumerate(kinds)]
+    folder = write_folder(tmp_path, tracking=rows)
+    in_one_task = merge_metrics(spark, folder)
+    monkeypatch.setattr(hourly, "EVENTS_PER_TASK", 200)
+    merged = merge_metrics(spark, folder)
+    assert len(merged.collect()) == 1_000
+    final_plan = plan_of(merged).partition("== Initial Plan ==")[0]
+    assert final_plan.count("tracking.parquet") == 1
+    assert largest_task_share(merged) < 0.2
+    assert_same_table(merged, in_one_task)
+
+
 def test_the_hours_back_to_a_stray_key_are_spread_over_the_tasks(spark):
     series = hourly_series(
         frame(spark, schemas.TRACKING, [event("1582-10-15"), event("2024-01-01")])
