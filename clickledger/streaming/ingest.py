@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from contextlib import AbstractContextManager, nullcontext
 from functools import reduce
 from operator import or_
 
@@ -15,6 +16,7 @@ from clickledger.operators.upserts import among
 from clickledger.sources.location import Location
 from clickledger.sources.stored_table import Marks, StoredTable
 from clickledger.streaming.job import StreamJob, Update
+from clickledger.workspace import cached
 
 # A batch that touches more dates than this is looked up without a filter on the times.
 _MAX_PUSHED_RANGES = 32
@@ -47,6 +49,10 @@ class IngestJob(StreamJob):
     def rows(self) -> DataFrame:
         return self.tracking()
 
+    def prepared(self, batch: DataFrame) -> AbstractContextManager[DataFrame]:
+        """Each update reads the raw rows just once, so only the decoded events are kept."""
+        return nullcontext(batch)
+
     def updates(self) -> list[tuple[StoredTable, Update]]:
         return [(self.quarantine, self._set_aside), (self.events, self._append_unseen)]
 
@@ -62,18 +68,38 @@ class IngestJob(StreamJob):
             "event_time": F.timestamp_seconds("event_second"),
             "event_date": event_date(),
         }
-        events = timed_events(batch).withColumns(decoded).select(*CLEAN_EVENTS.names)
-        second = F.unix_seconds("event_time")
-        extent = F.min(second).alias("first"), F.max(second).alias("last")
-        days = events.groupBy("event_date").agg(*extent, F.count("*").alias("size")).collect()
-
-        def under_the_same_keys(stored: DataFrame) -> DataFrame:
-            keys, size = events.select("event_time", "create_time"), sum(day.size for day in days)
-            hour = clock.period_of(second, clock.HOUR)
-            return among(stored.where(_within(days)), keys, hour, size)
-
-        earlier = table.read([day.event_date for day in days], under_the_same_keys)
-        table.append(events.distinct().subtract(earlier), marks)
+        clean = timed_events(batch).withColumns(decoded).select(*CLEAN_EVENTS.names)
+        # Uncached, each key would be decoded anew for every time that it is compared with.
+        with cached(clean) as events:
+            table.append(_unseen(events, _possible_copies(table, events)), marks)
+
+
+def _possible_copies(table: StoredTable, events: DataFrame) -> DataFrame:
+    """Stored rows that include every copy of ``events``, in a number that follows the batch.
+
+    They are those of the times that it spans, cut down to its keys if they outnumber it.
+    """
+    second = F.unix_seconds("event_time")
+    extent = F.min(second).alias("first"), F.max(second).alias("last")
+    days = events.groupBy("event_date").agg(*extent, F.count("*").alias("size")).collect()
+    dates, size = [day.event_date for day in days], sum(day.size for day in days)
+    is_spanned = _within(days)
+
+    def under_the_same_keys(stored: DataFrame) -> DataFrame:
+        keys, hour = events.select("event_time", "create_time"), clock.period_of(second, clock.HOUR)
+        return among(stored.where(is_spanned), keys, hour, size)
+
+    spanned = table.read(dates).where(is_spanned)
+    return spanned if spanned.count() <= size else table.read(dates, under_the_same_keys)
+
+
+def _unseen(events: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The distinct ``events`` that are not among the ``earlier`` ones, from a single shuffle."""
+    both = events.withColumn("is_new", F.lit(True)).unionByName(
+        earlier.withColumn("is_new", F.lit(False))
+    )
+    judged = both.groupBy(*events.columns).agg(F.every("is_new").alias("is_new"))
+    return judged.where("is_new").drop("is_new")
 
 
 def _within(days: list[Row]) -> Column:

@@ -64,6 +64,16 @@ def test_streams(spark, tmp_path, kind, rows):
     assert job.result().count() == rows
 
 
+def test_ingest_moves_a_large_batch_only_twice(spark, tmp_path):
+    """An event is shuffled once to meet its copies and once to reach its file."""
+    job = IngestJob(spark, Location(), str(tmp_path))
+    job.apply(frame(spark, schemas.TRACKING, [DAY[5_000], RETRY]), 0)
+    with moved_rows(spark) as moved:
+        job.apply(frame(spark, schemas.TRACKING, DAY), 1)
+    assert moved["written"] == len(DAY) - 1 and job.result().count() == len(DAY) + 1
+    assert moved["shuffled"] + moved["broadcast"] < 2 * len(DAY) + 200
+
+
 def test_refresh(spark, tmp_path):
     store, jobs = fact_store(spark, str(tmp_path)), frame(spark, schemas.JOB, [])
     assert_late_batch_is_cheap(spark, lambda batch, _: refresh_fact(store, batch, jobs))
