@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickledger.llm.arrays import scrambled
-from clickledger.llm.tasks import Batches, map_batches
+from clickledger.llm.tasks import Batches, map_batches, settle
 from clickledger.operators.joins import join_summary, never_broadcast
 from clickledger.workspace import materialize
 
@@ -28,9 +28,9 @@ def clusters(
 ) -> DataFrame:
     """Label each ``node`` of links (``a``, ``b``) with one node of its ``component``.
 
-    The result reads tables below ``scratch``.
+    The result reads one table below ``scratch``, so its plan does not grow with the steps taken.
     """
-    graph = materialize(links, scratch)
+    graph = settle(links, scratch)
     tasks = math.ceil(graph.count() / links_per_task)
     if not tasks:
         return graph.toDF("node", "component").limit(0)
@@ -38,12 +38,15 @@ def clusters(
     roots = map_batches(graph.repartition(tasks), partial(_local_roots, step), schema)
     best = roots.groupBy("node").agg(F.min_by("root", "priority").alias("component"))
     merges = materialize(best.coalesce(tasks), scratch)
+    if tasks == 1:
+        return merges  # That task saw every link, so none is left between components.
 
     new_a, new_b = (never_broadcast(merges.toDF(end, f"new_{end}")) for end in ("a", "b"))
     moved = graph.join(new_a, "a").join(new_b, "b")
     ends = F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b")
     remaining = moved.select(*ends).where("a != b").distinct().coalesce(tasks)
-    return followed(merges, clusters(remaining, scratch, links_per_task, step + 1))
+    later = clusters(remaining, scratch, links_per_task, step + 1)
+    return materialize(followed(merges, later), scratch)
 
 
 def followed(components: DataFrame, merges: DataFrame) -> DataFrame:

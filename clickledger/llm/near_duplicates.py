@@ -11,6 +11,8 @@ bucket may hold a large part of the corpus, so it is never expanded into pairs:
 Both steps confirm on the full sets, in *panels* of bounded size, and return a spanning forest.
 
 Every table here grows with the corpus, so none is broadcast unless it has been counted as small.
+Each step reads the written result of the one before. Spark plans a query anew after each of its
+shuffles, so the memory that planning takes rises steeply with the joins in one plan.
 """
 
 from __future__ import annotations
@@ -77,7 +79,7 @@ def _grouped(docs: DataFrame, similarity: Similarity, block_nodes: int) -> DataF
             scratch,
         )
         components = _Linker(texts, nodes, similarity, scratch).components(block_nodes)
-        placed = _placed(nodes.select("node", "digest", "first"), components)
+        placed = materialize(_placed(nodes.select("node", "digest", "first"), components), scratch)
         firsts = placed.groupBy("component").agg(F.min("first").alias("first"))
         named = join_summary(placed.drop("first"), never_broadcast(firsts), "component")
         groups = settle(named.select("digest", "first"))
@@ -117,13 +119,14 @@ class _Linker:
     def components(self, block_nodes: int) -> DataFrame:
         """The ``component`` of each ``node`` that is linked with another."""
         stars = clusters(self._confirmed(self._leader_seats()), self._scratch)
+        suspects = materialize(_placed(self._suspects.drop("key"), stars), self._scratch)
         seats = map_batches(
-            self._tiles(stars, block_nodes),
+            self._tiles(suspects, block_nodes),
             self._similarity.screen,
             "panel long, node long, component long, partners array<long>",
         )
         merges = clusters(self._confirmed(seats), self._scratch)
-        return followed(_placed(self._suspects.select("node"), stars), merges)
+        return materialize(followed(suspects, merges), self._scratch)
 
     def _leader_seats(self) -> DataFrame:
         """A panel of two for each node and the leader that it meets in most buckets."""
@@ -139,18 +142,17 @@ class _Linker:
         both = F.array(seat("panel", F.array("leader")), seat("leader", F.array()))
         return pairs.select("panel", F.inline(both))
 
-    def _tiles(self, components: DataFrame, block_nodes: int) -> DataFrame:
+    def _tiles(self, suspects: DataFrame, block_nodes: int) -> DataFrame:
         """The ``members`` of blocks ``low`` and ``high`` of each ``bucket`` that is not yet one."""
-        suspects = _placed(self._suspects.drop("key"), components)
-        members = self._members.select("bucket", "node").join(never_broadcast(suspects), "node")
-        parts = members.groupBy("bucket", "component").count()
+        members, suspects = self._members.select("bucket", "node"), never_broadcast(suspects)
+        parts = members.join(suspects, "node").groupBy("bucket", "component").count()
         largest = F.max(F.struct("count", "component"))
         layout = parts.groupBy("bucket").agg(
             largest["component"].alias("largest"),
             F.ceil(largest["count"] / block_nodes).alias("inner_blocks"),
             F.ceil((F.sum("count") - largest["count"]) / block_nodes).alias("outer_blocks"),
         )
-        open_buckets = materialize(layout.where("outer_blocks > 0"), self._scratch)
+        open_buckets = settle(layout.where("outer_blocks > 0"), self._scratch)
 
         # Outsiders fill the first blocks and meet every block; the others meet only those.
         inner, outer, block = F.col("inner_blocks"), F.col("outer_blocks"), F.col("block")
@@ -161,6 +163,7 @@ class _Linker:
         member = F.struct("block", "node", "component", "n_shingles", "signature")
         return (
             members.join(never_broadcast(open_buckets), "bucket")
+            .join(suspects, "node")
             .withColumn("block", own_block)
             .repartition("bucket", "block")
             .groupBy("bucket", "block", met_blocks.alias("met"))
@@ -175,7 +178,7 @@ class _Linker:
         )
 
     def _confirmed(self, seats: DataFrame) -> DataFrame:
-        seats = materialize(seats, self._scratch)
+        seats = settle(seats, self._scratch)
         seated = join_salted(seats, self._texts, "node", may_broadcast=False)
         return map_groups(seated, "panel", self._similarity.confirm, "a long, b long", BATCH_BYTES)
 

@@ -1,4 +1,4 @@
-"""Counting the rows that a piece of work moves, from an event log of its own."""
+"""The rows that a piece of work moves and the plans it runs, from an event log of its own."""
 
 from __future__ import annotations
 
@@ -15,7 +15,33 @@ from pyspark.sql import SparkSession
 @contextmanager
 def moved_rows(spark: SparkSession) -> Iterator[Counter[str]]:
     """Once the block has ended, the counter holds its rows: shuffled, written and broadcast."""
-    jvm, context, totals = spark._jvm, spark.sparkContext._jsc.sc(), Counter()
+    totals = Counter()
+    with _logged_events(spark) as events:
+        yield totals
+    broadcasts, values = set(), Counter()
+    for event in events:
+        if plan := event.get("sparkPlanInfo"):
+            broadcasts.update(_broadcast_row_counters(plan))
+        if event["Event"].endswith("DriverAccumUpdates"):
+            values |= dict(event["accumUpdates"])
+        if metrics := event.get("Task Metrics"):
+            totals["shuffled"] += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
+            totals["written"] += metrics["Output Metrics"]["Records Written"]
+    totals["broadcast"] = sum(values[counter] for counter in broadcasts)
+
+
+@contextmanager
+def joins_per_plan(spark: SparkSession) -> Iterator[list[int]]:
+    """Once the block has ended, the list holds the number of joins in each of its plans."""
+    counts = []
+    with _logged_events(spark) as events:
+        yield counts
+    counts += [_joins(event["sparkPlanInfo"]) for event in events if "sparkPlanInfo" in event]
+
+
+@contextmanager
+def _logged_events(spark: SparkSession) -> Iterator[list[dict]]:
+    jvm, context, events = spark._jvm, spark.sparkContext._jsc.sc(), []
     folder, settings = Path(tempfile.mkdtemp(prefix="events-")), context.getConf()
     for name in ("compress", "rolling.enabled"):
         settings.set(f"spark.eventLog.{name}", "false")
@@ -26,21 +52,16 @@ def moved_rows(spark: SparkSession) -> Iterator[Counter[str]]:
     context.listenerBus().waitUntilEmpty()
     context.addSparkListener(log)
     try:
-        yield totals
+        yield events
     finally:
         context.listenerBus().waitUntilEmpty()
         context.removeSparkListener(log)
         log.stop()
-    broadcasts, values = set(), Counter()
-    for event in map(json.loads, (folder / "work").read_text().splitlines()):
-        if plan := event.get("sparkPlanInfo"):
-            broadcasts.update(_broadcast_row_counters(plan))
-        if event["Event"].endswith("DriverAccumUpdates"):
-            values |= dict(event["accumUpdates"])
-        if metrics := event.get("Task Metrics"):
-            totals["shuffled"] += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
-            totals["written"] += metrics["Output Metrics"]["Records Written"]
-    totals["broadcast"] = sum(values[counter] for counter in broadcasts)
+    events += map(json.loads, (folder / "work").read_text().splitlines())
+
+
+def _joins(plan: dict) -> int:
+    return ("Join" in plan["nodeName"]) + sum(map(_joins, plan["children"]))
 
 
 def _broadcast_row_counters(plan: dict) -> Iterator[int]:

@@ -11,7 +11,7 @@ from clickledger.llm.hamming_index import HammingIndex
 from clickledger.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from clickledger.operators import joins
 from tests.brute_force import smallest_connected
-from tests.costs import moved_rows
+from tests.costs import joins_per_plan, moved_rows
 from tests.llm.brute_force import shingles
 from tests.llm.corpora import documents, edited, in_order, odd_rows, prose
 
@@ -61,6 +61,13 @@ def test_the_index_stays_on_the_executors(spark, rng, monkeypatch, hot_key_rows)
     assert moved["broadcast"] <= 4 * joins.BROADCAST_ROWS
 
 
+def test_no_plan_repeats_the_joins_of_earlier_steps(spark, rng):
+    docs = documents(spark, related_rows(rng))
+    with joins_per_plan(spark) as counts:
+        near_duplicate_groups(docs).collect()
+    assert max(counts) <= 2
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark, rng):
     text, other = prose(rng, 200), prose(rng, 50)
     kept = [(2, text, "a"), (2, other, None), (5, "", "a"), (6, "", "a"), (None, None, None)]
@@ -103,5 +110,15 @@ def test_clusters_are_joined_across_tasks(spark, rng, tmp_path):
     assert len(set(labels.values())) == len(set(expected.values()))
 
 
+def test_reading_clusters_repeats_none_of_their_steps(spark, tmp_path):
+    chain = spark.createDataFrame([(n, n + 1) for n in range(200)], "a long, b long")
+    found = clusters(chain, str(tmp_path), 50)
+    with joins_per_plan(spark) as counts:
+        labels = found.collect()
+    assert sorted(row.node for row in labels) == list(range(201))
+    assert len({row.component for row in labels}) == 1
+    assert max(counts) == 0
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert near_duplicate_groups(documents(spark, [])).collect() == []
