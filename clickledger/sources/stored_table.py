Look up the clicks of a stream_click_bursts batch only once

Symptom: stream_click_bursts rebuilt the lookup of a batch's clicked minutes for every piece of its two tables, and scanned the stored runs a second time to publish the long ones.
Evidence: Three batches over 3 million events built that lookup 13 times and counted it 9 times, in 183 stages. The plans held 40 scans of the cached clicks and 112 exchanges.
Fix: Search once per batch. A stored table filters its current and retired rows together, and the bursts follow the runs that the batch retired and added. Only after a compaction are those searched for again.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1580 -> 891 s, shuffle 5.42 -> 2.36 GB, spill 0.00 -> 0.00 GB, read 6.53 -> 3.53 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 6078 -> 3108 s, shuffle 35.21 -> 14.27 GB, spill 0.16 -> 0.00 GB, read 42.33 -> 21.30 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 1174 -> 1174 MB; with hot keys, at 1 GB of input CPU 1520 -> 896 s, shuffle 5.17 -> 2.34 GB, spill 0.00 -> 0.00 GB, read 6.50 -> 3.51 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -18,7 +18,7 @@ from dataclasses import asdict, dataclass, field
 from datetime import date
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -52,6 +52,15 @@ class _Commit:
     is_dated: bool = False
 
 
+@dataclass(frozen=True)
+class Revision:
+    """The rows that one commit added and retired, and the parts that held the retired ones."""
+
+    added: DataFrame
+    retired: DataFrame
+    retired_dates: set[date | None]
+
+
 class StoredTable:
     """The table at ``path``, kept in one part per date if ``by_date`` gives each row's date.
 
@@ -91,8 +100,7 @@ class StoredTable:
 
     def dates(self) -> set[date | None]:
         """The parts that the table has."""
-        parts = self._newest().folders
-        return {None if part == _UNDATED else date.fromisoformat(part) for part in parts}
+        return _part_dates(self._newest().folders)
 
     def read(self, dates: Dates | None = None, pick: Step | None = None) -> DataFrame:
         """The current rows. With ``dates``, no file of any other date is listed or opened.
@@ -101,6 +109,20 @@ class StoredTable:
         """
         return self._current(dates, pick).select(*self.schema.names)
 
+    def last_revision(self) -> Revision | None:
+        """What the newest commit changed, read from only the folders that it wrote.
+
+        None if it also put folders out of use, as compaction does.
+        """
+        new = self._newest()
+        old = _read_commit(self.spark, self.path, new.version - 1) if new.version > 1 else _Commit()
+        if _beyond(old.folders, new.folders) or _beyond(old.retired, new.retired):
+            return None
+        added, retired = _beyond(new.folders, old.folders), _beyond(new.retired, old.retired)
+        return Revision(
+            self._rows_in(_listed(added)), self._rows_in(_listed(retired)), _part_dates(retired)
+        )
+
     def mark(self, name: str, default: Any = None) -> Any:
         """The value last committed under ``name``."""
         return self._newest().marks.get(name, default)
@@ -156,18 +178,22 @@ class StoredTable:
         return SharedPath(self.spark, f"{self.path}/{folder}")
 
     def _current(self, dates: Dates | None, pick: Step | None) -> DataFrame:
-        """The current rows with their places. Only parts that have retired rows need a join."""
-        commit, pick = self._newest(), pick or (lambda rows: rows)
+        """The current rows with their places. ``pick`` may be costly, so it is applied once."""
+        commit = self._newest()
         parts = set(commit.folders)
         if dates is not None:
             self._require_parts(is_dated=True)
             parts &= _part_names(dates)
         revised = parts & commit.retired.keys()
-        intact = pick(self._placed(_listed(commit.folders, parts - revised)))
         if not revised:
-            return intact
-        rows = pick(self._placed(_listed(commit.folders, revised)))
-        retired = pick(self._rows_in(_listed(commit.retired, revised), _PLACE))
+            rows = self._placed(_listed(commit.folders, parts))
+            return pick(rows) if pick else rows
+        retired = self._rows_in(_listed(commit.retired, revised), _PLACE)
+        if pick:
+            return _picked_without(self._placed(_listed(commit.folders, parts)), retired, pick)
+        # Only parts that have retired rows need a join.
+        intact = self._placed(_listed(commit.folders, parts - revised))
+        rows = self._placed(_listed(commit.folders, revised))
         return intact.unionByName(_without(rows, retired))
 
     def _rows_in(self, folders: list[str], *further: StructType) -> DataFrame:
@@ -329,9 +355,29 @@ def _without(placed: DataFrame, retired: DataFrame) -> DataFrame:
     return placed.join(places, _PLACE.names, "left").where(F.isnull("retired")).drop("retired")
 
 
+def _picked_without(placed: DataFrame, retired: DataFrame, pick: Step) -> DataFrame:
+    """A retired row is a copy, so ``pick`` keeps it whenever it keeps the row that it cancels."""
+    both = placed.withColumn("retired", F.lit(False)).unionByName(
+        retired.withColumn("retired", F.lit(True))
+    )
+    is_retired = F.bool_or("retired").over(Window.partitionBy(*_PLACE.names))
+    return pick(both).withColumn("retired", is_retired).where(~F.col("retired")).drop("retired")
+
+
+def _beyond(folders: _Folders, others: _Folders) -> _Folders:
+    """The ``folders`` that are not among the ``others``, in the parts that have any."""
+    known = set(_listed(others))
+    rest = {part: [name for name in names if name not in known] for part, names in folders.items()}
+    return {part: names for part, names in rest.items() if names}
+
+
 def _listed(folders: _Folders, parts: Iterable[str] | None = None) -> list[str]:
     return [name for part in sorted(folders if parts is None else parts) for name in folders[part]]
 
 
 def _part_names(dates: Dates) -> set[str]:
     return {_UNDATED if day is None else day.isoformat() for day in dates}
+
+
+def _part_dates(parts: Iterable[str]) -> set[date | None]:
+    return {None if part == _UNDATED else date.fromisoformat(part) for part in parts}

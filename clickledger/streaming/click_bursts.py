@@ -79,12 +79,36 @@ class ClickBurstJob(StreamJob):
         runs.revise(_parts_within_reach(clicks), near, extended, marks)
 
     def _publish_bursts(self, bursts: StoredTable, clicks: DataFrame, marks: Marks) -> None:
+        """Bursts are the long runs, so they change just as the batch has changed those."""
+        revision = self.runs.last_revision()
+        if revision is None:
+            self._publish_after_compaction(bursts, clicks, marks)
+            return
+        replaced = _as_bursts(_long(revision.retired)).select(*PLACEMENT, "first_click")
+        fresh = _as_bursts(_long(revision.added))
+
+        def outdated(stored: DataFrame) -> DataFrame:
+            hour = clock.period_of(F.unix_seconds("first_click"), clock.HOUR)
+            return among(stored, replaced, hour)
+
+        bursts.revise(revision.retired_dates, outdated, lambda _: fresh, marks)
+
+    def _publish_after_compaction(
+        self, bursts: StoredTable, clicks: DataFrame, marks: Marks
+    ) -> None:
+        """The batch's runs have been folded in with the others, so its clicks must find them."""
         dates, near = _parts_within_reach(clicks), _near(clicks, F.col("first"), F.col("last"))
-        is_long = F.col("clicks") >= MIN_BURST_CLICKS
-        long_runs = self.runs.read(dates, lambda runs: near(runs.where(is_long)))
-        ends = {f"{end}_click": F.timestamp_seconds(end) for end in ("first", "last")}
-        outdated = _near(clicks, *map(F.unix_seconds, ends))
-        bursts.revise(dates, outdated, lambda _: long_runs.withColumns(ends), marks)
+        fresh = _as_bursts(self.runs.read(dates, lambda runs: near(_long(runs))))
+        outdated = _near(clicks, F.unix_seconds("first_click"), F.unix_seconds("last_click"))
+        bursts.revise(dates, outdated, lambda _: fresh, marks)
+
+
+def _long(runs: DataFrame) -> DataFrame:
+    return runs.where(F.col("clicks") >= MIN_BURST_CLICKS)
+
+
+def _as_bursts(runs: DataFrame) -> DataFrame:
+    return runs.withColumns({f"{end}_click": F.timestamp_seconds(end) for end in ("first", "last")})
 
 
 def _near(clicks: DataFrame, first: Column, last: Column) -> Step:
@@ -94,13 +118,12 @@ def _near(clicks: DataFrame, first: Column, last: Column) -> Step:
         return clock.period_of(second, clock.MINUTE)
 
     clicked = clicks.select(*PLACEMENT, minute(F.col("event_second")).alias("minute")).distinct()
-    size = counted(clicked)
     reached = F.sequence(minute(first - MAX_GAP_SECONDS), minute(last + MAX_GAP_SECONDS))
 
     def pick(runs: DataFrame) -> DataFrame:
         minutes = runs.withColumn("minute", F.explode(reached))
         hour = clock.period_of(F.col("minute"), 60)
-        return among(minutes, clicked, hour, size).drop("minute").distinct()
+        return among(minutes, clicked, hour, counted(clicked)).drop("minute").distinct()
 
     return pick
 

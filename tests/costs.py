@@ -14,7 +14,7 @@ from pyspark.sql import SparkSession
 
 @contextmanager
 def moved_rows(spark: SparkSession) -> Iterator[Counter[str]]:
-    """Once the block has ended, the counter holds its rows: shuffled, written and broadcast."""
+    """After the block, the counter holds its rows: read, shuffled, written and broadcast."""
     totals = Counter()
     with _logged_events(spark) as events:
         yield totals
@@ -25,6 +25,7 @@ def moved_rows(spark: SparkSession) -> Iterator[Counter[str]]:
         if event["Event"].endswith("DriverAccumUpdates"):
             values |= dict(event["accumUpdates"])
         if metrics := event.get("Task Metrics"):
+            totals["read"] += metrics["Input Metrics"]["Records Read"]
             totals["shuffled"] += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
             totals["written"] += metrics["Output Metrics"]["Records Written"]
     totals["broadcast"] = sum(values[counter] for counter in broadcasts)

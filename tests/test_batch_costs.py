@@ -64,6 +64,20 @@ def test_streams(spark, tmp_path, kind, rows):
     assert job.result().count() == rows
 
 
+def apply_clicks(job, rows, number):
+    job.tracking = lambda: frame(job.spark, schemas.TRACKING, rows)
+    job.apply(job.rows(), number)
+
+
+def test_bursts_scan_the_stored_runs_once_per_batch(spark, tmp_path):
+    job, clicks = ClickBurstJob(spark, Location(), str(tmp_path)), DAY[::2]
+    apply_clicks(job, clicks + [RETRY] * 19, 0)
+    with moved_rows(spark) as moved:
+        apply_clicks(job, LATE, 1)
+    assert moved["read"] < len(clicks) + 200
+    assert [burst.clicks for burst in job.result().collect()] == [21]
+
+
 def test_ingest_moves_a_large_batch_only_twice(spark, tmp_path):
     """An event is shuffled once to meet its copies and once to reach its file."""
     job = IngestJob(spark, Location(), str(tmp_path))

@@ -93,6 +93,30 @@ def test_a_revision_leaves_all_files_and_compaction_purges_what_it_retired(spark
     assert len(table.read().inputFiles()) == 3
 
 
+def test_a_pick_is_applied_once_and_gives_no_retired_row(spark, table):
+    raise_amount(table, 1)
+    table.append(amounts(spark, (MONDAY, 1), (MONDAY, 1), (MONDAY, None), (MONDAY, 9)))
+    calls = []
+
+    def not_nine(rows):
+        calls.append(rows)
+        return rows.where(~F.col("amount").eqNullSafe(9))
+
+    expected = amounts(spark, *FIRST_ROWS, (MONDAY, 1), (MONDAY, 2), (MONDAY, None))
+    assert rows_of(table.read(pick=not_nine)) == rows_of(expected)
+    assert len(calls) == 1
+
+
+def test_the_last_revision_is_known_until_it_is_compacted(table):
+    raise_amount(table, 1)
+    raise_amount(table, 2)
+    revision = table.last_revision()
+    assert rows_of(revision.retired) == [(MONDAY, 2)] and revision.retired_dates == {MONDAY}
+    assert rows_of(revision.added) == [(MONDAY, 3)]
+    table.compact()
+    assert table.last_revision() is None
+
+
 def test_folders_do_not_pile_up_and_a_large_one_is_left_alone(spark, table, monkeypatch):
     monkeypatch.setattr(stored_table, "MAX_FOLDERS", 3)
     monkeypatch.setattr(stored_table, "_SMALL_FOLDER_BYTES", 100_000)

@@ -8,6 +8,7 @@ import pytest
 
 from clickledger import schemas
 from clickledger.functions.clock import utc
+from clickledger.sources import stored_table
 from clickledger.sources.location import Location
 from clickledger.streaming.budget_alerts import BudgetAlertJob
 from clickledger.streaming.click_bursts import ClickBurstJob
@@ -183,3 +184,30 @@ def test_a_late_click_joins_two_runs_across_midnight(new_job):
     deliver(job, clicks[25])
     catch_up_with_stops(job)
     assert rows_of(job.result()) == [(7, 1, start, start + timedelta(seconds=390), 40, 40.0)]
+
+
+@pytest.mark.parametrize("compaction", ["never", "by a write", "during a stop"])
+def test_bursts_follow_their_runs_through_odd_clicks_and_compaction(
+    new_job, monkeypatch, compaction
+):
+    if compaction == "by a write":
+        monkeypatch.setattr(stored_table, "MAX_FOLDERS", 1)
+    job, start = new_job(ClickBurstJob), datetime(2024, 1, 1, 9)
+    earlier, later, apart = (start + timedelta(seconds=n) for n in (-10, 30, 600))
+    # The damaged key is made up for the test.
+    flaws = [{"job_id": None}, {"publisher_id": 0}, {"create_time": None}, {"create_time": "junk"}]
+    left_out = [event(start, **flaw) for flaw in flaws] * 20
+    feed(job, *[event(start), event(later), event(apart)] * 20, *left_out)
+    deliver(job, event(earlier, bid=None))
+    if compaction == "during a stop":
+        with stopping_before_commit_to(job.bursts.path):
+            job.catch_up()
+        job.runs.compact()
+    job.catch_up()
+    feed(job, *left_out)
+    feed(job, event(start, bid=float("nan")))
+    assert rows_of(job.result()) == [
+        (7, 1, earlier, start, 22, 20.0),
+        (7, 1, later, later, 20, 20.0),
+        (7, 1, apart, apart, 20, 20.0),
+    ]
