Look up only the keys of stored dates in upsert_tracking

Symptom: upsert_tracking prepared a lookup for all keys of a batch, even when the table was empty or held nothing under their dates.
Evidence: On 3 million events the first batch was copied and counted for an empty table. All 1.48 million keys of the second were shuffled three times to find 13 stored rows.
Fix: Look up only keys whose date the table holds. An empty table holds none, so it takes its batch in one pass, without the copy or the count.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 870 -> 892 s, shuffle 5.55 -> 4.19 GB, spill 0.00 -> 0.00 GB, read 6.02 -> 5.00 GB, longest task 11 -> 15 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 3928 -> 3117 s, shuffle 36.04 -> 25.87 GB, spill 0.00 -> 0.00 GB, read 37.80 -> 31.67 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 902 -> 837 s, shuffle 5.53 -> 4.18 GB, spill 0.00 -> 0.00 GB, read 6.02 -> 4.99 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -51,13 +51,22 @@ def upsert(
 ) -> set[date | None]:
     """Replace the stored rows that share a ``key`` with ``changes`` by ``combine(those, changes)``.
 
-    No other row is shuffled or written. Returns the dates touched. Keys may not be null, ``period``
-    is as in :func:`among`, and ``changes`` is read three times, so cache it if it is costly.
+    No other row is shuffled or written. Returns the dates touched. A key may not be null and must
+    decide its row's date, since only the keys of stored dates are looked up. ``period`` is as in
+    :func:`among`. Unless the table is empty, ``changes`` is read up to four times, so cache it if
+    it is costly.
     """
+    table = table.pinned()
+    stored_dates = table.dates()
+    if not stored_dates:
+        table.append(combine(table.read(), changes), marks)
+        return table.dates()
+
     sizes = table.rows_per_date(changes)
 
     def with_changed_key(stored: DataFrame) -> DataFrame:
-        return among(stored, changes.select(*key), period, sum(sizes.values()))
+        keys = table.outside_dates(changes, sizes.keys() - stored_dates).select(*key)
+        return among(stored, keys, period, sum(sizes.get(day, 0) for day in stored_dates))
 
     table.revise(sizes, with_changed_key, lambda stale: combine(stale, changes), marks)
     return set(sizes)

@@ -92,8 +92,12 @@ def upsert_events(store: StoredTable, batch: DataFrame) -> None:
     """
     writes = batch.where(has_valid_key()).withColumn("create_time", F.lower("create_time"))
     key_hour = clock.period_of(uuid_second(F.col("create_time")), clock.HOUR)
+    store = store.pinned()
     with scratch_folder(store.spark, "writes") as scratch:
-        upsert(store, materialize(writes, scratch), ["create_time"], _last_writes, key_hour)
+        # An empty table takes its batch in a single pass, which needs no copy.
+        if store.dates():
+            writes = materialize(writes, scratch)
+        upsert(store, writes, ["create_time"], _last_writes, key_hour)
 
 
 def _last_writes(stored: DataFrame, writes: DataFrame) -> DataFrame:

@@ -131,6 +131,10 @@ class StoredTable:
         """How many of ``rows`` belong in each part. The calendar bounds the number of parts."""
         return dict(rows.groupBy(self._date).count().collect())
 
+    def outside_dates(self, rows: DataFrame, dates: Dates) -> DataFrame:
+        """Those of ``rows`` that belong in none of the parts ``dates``."""
+        return rows.where(~self._part().isin(sorted(_part_names(dates)))) if dates else rows
+
     def create_if_absent(self) -> None:
         table = self.pinned()
         if not table.version:
@@ -177,6 +181,9 @@ class StoredTable:
     def _at(self, folder: str) -> SharedPath:
         return SharedPath(self.spark, f"{self.path}/{folder}")
 
+    def _part(self) -> Column:
+        return F.coalesce(self._date.cast("string"), F.lit(_UNDATED))
+
     def _current(self, dates: Dates | None, pick: Step | None) -> DataFrame:
         """The current rows with their places. ``pick`` may be costly, so it is applied once."""
         commit = self._newest()
@@ -217,9 +224,8 @@ class StoredTable:
         if self._date is None:
             rows = rows.withColumn(_PARTITION, F.lit(_UNDATED))
         else:
-            part = F.coalesce(self._date.cast("string"), F.lit(_UNDATED))
             # Rebalancing gives a quiet date one file and spreads a busy date over many tasks.
-            rows = rows.withColumn(_PARTITION, part).hint("rebalance", _PARTITION)
+            rows = rows.withColumn(_PARTITION, self._part()).hint("rebalance", _PARTITION)
         folder = _new_data_folder()
         rows.write.partitionBy(_PARTITION).parquet(f"{self.path}/{folder}")
         return self._parts_in(folder)

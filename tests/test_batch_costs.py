@@ -9,12 +9,12 @@ from clickledger.functions.clock import utc
 from clickledger.operators import joins
 from clickledger.plans.event_table import event_store, upsert_events
 from clickledger.plans.refresh import fact_store, refresh_fact
-from clickledger.sources.location import Location
+from clickledger.sources.location import Location, read_table
 from clickledger.streaming.click_bursts import ClickBurstJob
 from clickledger.streaming.hourly_fact import HourlyFactJob
 from clickledger.streaming.ingest import IngestJob
 from clickledger.streaming.unexplained_conversions import UnexplainedConversionJob
-from tests.builders import event, frame
+from tests.builders import event, frame, write_folder
 from tests.costs import moved_rows
 
 DAY = [
@@ -98,3 +98,20 @@ def test_event_upsert(spark, tmp_path):
     store = event_store(spark, str(tmp_path))
     assert_late_batch_is_cheap(spark, lambda batch, _: upsert_events(store, batch))
     assert store.read().selectExpr("count(*)", "sum(bid)").first() == (20_001, 20_002)
+
+
+def test_a_first_load_reads_and_writes_each_event_once(spark, tmp_path):
+    batch = read_table(spark, write_folder(tmp_path, tracking=DAY), "tracking")
+    store = event_store(spark, f"{tmp_path}/events")
+    with moved_rows(spark) as moved:
+        upsert_events(store, batch)
+    assert moved["read"] == moved["written"] == store.read().count() == len(DAY)
+
+
+def test_an_upsert_looks_up_no_key_of_a_new_date(spark, tmp_path):
+    store, earlier = event_store(spark, str(tmp_path)), event("2023-12-31")
+    upsert_events(store, frame(spark, schemas.TRACKING, [earlier]))
+    with moved_rows(spark) as moved:
+        upsert_events(store, frame(spark, schemas.TRACKING, [earlier, *DAY]))
+    assert moved["shuffled"] + moved["broadcast"] < 2 * len(DAY) + 200
+    assert store.read().count() == len(DAY) + 1

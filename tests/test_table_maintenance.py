@@ -13,7 +13,7 @@ from clickledger.quality.warehouse import broken_rules
 from clickledger.sources.location import Location, read_table, read_tables
 from clickledger.sources.stored_table import StoredTable, read_stored
 from clickledger.statements import statements
-from tests.builders import FACT_HEADER, event, file_lines, frame
+from tests.builders import FACT_HEADER, event, file_lines, frame, write_folder
 from tests.comparison import assert_same_table, rows_of, run_sql
 from tests.failures import stopping_before_commit_to
 
@@ -77,6 +77,23 @@ def test_event_batches_may_fail_repeat_and_come_in_any_order(spark, awkward_dir,
     assert_same_table(store.read(), run_sql(statements()["upsert_tracking"], awkward_dir))
 
 
+def test_odd_writes_keep_their_winner_on_stored_and_new_dates(spark, tmp_path):
+    ancient, unstamped = event("1582-10-15", ts=utc("2024-03-01")), event("2024-01-01", ts=None)
+    recent, new = event("2024-03-01", bid=float("nan")), event("2024-01-02", job_id=None)
+    winners = [ancient, unstamped, recent, new]
+    losers = [
+        {**ancient, "ts": None},
+        {**unstamped, "bid": None},
+        {**recent, "bid": 9.0},
+        {**recent, "create_time": recent["create_time"].upper(), "ts": utc("2024-02-01")},
+    ]
+    # The damaged key is made up for the test.
+    invalid = [{**row, "create_time": key} for row in winners for key in (None, "", "junk")]
+    data_dir = write_folder(tmp_path, tracking=(winners + losers + invalid) * 2)
+    stored = event_table.upsert_tracking(spark, data_dir, cut=utc("2024-02-01"))
+    assert_same_table(stored, frame(spark, schemas.TRACKING, winners))
+
+
 def test_validation_loses_no_row_and_counts_each_rule(spark, awkward_dir, tmp_path):
     tracking = read_table(spark, awkward_dir, "tracking")
     outcome = event_table.validate_events(tracking, f"{tmp_path}/checked")
