@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from contextlib import AbstractContextManager, nullcontext
+from contextlib import AbstractContextManager
 from functools import reduce
 from operator import or_
 
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from clickledger import schemas
 from clickledger.functions import clock
-from clickledger.operators.events import event_date, has_valid_key, timed_events
+from clickledger.operators.events import event_date, timed_events
 from clickledger.operators.upserts import among
 from clickledger.sources.location import Location
 from clickledger.sources.stored_table import Marks, StoredTable
@@ -50,8 +50,19 @@ class IngestJob(StreamJob):
         return self.tracking()
 
     def prepared(self, batch: DataFrame) -> AbstractContextManager[DataFrame]:
-        """Each update reads the raw rows just once, so only the decoded events are kept."""
-        return nullcontext(batch)
+        """The batch read, checked and decoded once for both tables.
+
+        An event's own time takes the place of its ``ts``. A row with an invalid key stays as it
+        came, and has no ``event_date``.
+        """
+        key, second = F.col("create_time"), F.col("event_second")
+        decoded = {
+            "create_time": F.when(second.isNull(), key).otherwise(F.lower(key)),
+            "ts": F.coalesce(F.timestamp_seconds(second), "ts"),
+            "event_date": event_date(),
+        }
+        rows = timed_events(batch, keep_invalid=True)
+        return cached(rows.withColumns(decoded).drop("event_second"))
 
     def updates(self) -> list[tuple[StoredTable, Update]]:
         return [(self.quarantine, self._set_aside), (self.events, self._append_unseen)]
@@ -60,18 +71,12 @@ class IngestJob(StreamJob):
         return self.events.read()
 
     def _set_aside(self, quarantine: StoredTable, batch: DataFrame, marks: Marks) -> None:
-        quarantine.append(batch.where(~has_valid_key()), marks)
+        quarantine.append(batch.where(F.isnull("event_date")), marks)
 
     def _append_unseen(self, table: StoredTable, batch: DataFrame, marks: Marks) -> None:
-        decoded = {
-            "create_time": F.lower("create_time"),
-            "event_time": F.timestamp_seconds("event_second"),
-            "event_date": event_date(),
-        }
-        clean = timed_events(batch).withColumns(decoded).select(*CLEAN_EVENTS.names)
-        # Uncached, each key would be decoded anew for every time that it is compared with.
-        with cached(clean) as events:
-            table.append(_unseen(events, _possible_copies(table, events)), marks)
+        valid = batch.where(F.isnotnull("event_date"))
+        events = valid.withColumnRenamed("ts", "event_time").select(*CLEAN_EVENTS.names)
+        table.append(_unseen(events, _possible_copies(table, events)), marks)
 
 
 def _possible_copies(table: StoredTable, events: DataFrame) -> DataFrame:

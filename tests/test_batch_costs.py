@@ -88,6 +88,15 @@ def test_ingest_moves_a_large_batch_only_twice(spark, tmp_path):
     assert moved["shuffled"] + moved["broadcast"] < 2 * len(DAY) + 200
 
 
+def test_ingest_reads_a_batch_once_for_both_tables(spark, tmp_path):
+    data_dir = write_folder(tmp_path, tracking=[*DAY, event("2024-01-01", create_time=None)])
+    job = IngestJob(spark, Location(), f"{tmp_path}/job")
+    with moved_rows(spark) as moved:
+        job.apply(read_table(spark, data_dir, "tracking"), 0)
+    assert moved["read"] < len(DAY) + 200
+    assert job.result().count() == len(DAY) and job.quarantine.read().count() == 1
+
+
 def test_refresh(spark, tmp_path):
     store, jobs = fact_store(spark, str(tmp_path)), frame(spark, schemas.JOB, [])
     assert_late_batch_is_cheap(spark, lambda batch, _: refresh_fact(store, batch, jobs))

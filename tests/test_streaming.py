@@ -19,7 +19,7 @@ from clickledger.streaming.last_hour import LastHourJob
 from clickledger.streaming.staged_files import StagedFileJob
 from clickledger.streaming.unexplained_conversions import UnexplainedConversionJob
 from tests.builders import FACT_HEADER, event, frame
-from tests.comparison import rows_of
+from tests.comparison import assert_same_table, rows_of
 from tests.failures import stopping_before_commit_to
 
 
@@ -100,6 +100,18 @@ def test_ingest_drops_retries_however_late_and_quarantines_bad_keys(new_job):
     assert rows_of(job.quarantine.read(), "create_time") == [(None,), ("junk",)]
 
 
+def test_ingest_quarantines_invalid_rows_just_as_they_came(spark, new_job):
+    job, valid = new_job(IngestJob), event("2024-01-01 09:00:00", ts=None)
+    # The damaged keys are made up for the test.
+    keys = [None, "", "JUNK", "JUNK", f"{valid['create_time'].upper()} "]
+    invalid = [{}, *[event("2024-02-01", create_time=key) for key in keys]]
+    feed(job, *invalid)
+    feed(job, *invalid, valid, {**valid, "ts": utc("2024-03-01")})
+    assert_same_table(job.quarantine.read(), frame(spark, schemas.TRACKING, invalid * 2))
+    stored = rows_of(job.result(), "create_time", "event_time")
+    assert stored == [(valid["create_time"], datetime(2024, 1, 1, 9))]
+
+
 def test_each_staged_file_loads_once(new_job):
     job = new_job(StagedFileJob)
     landing = Path(job.source.path)
